@@ -1,0 +1,77 @@
+"""Working storage that outlives executors, and the few file-system calls that jobs need.
+
+Paths go through Hadoop's file system layer, so they may be local, on HDFS or in an object store.
+"""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which lies under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset; it gets a temporary folder that lasts as long as the process.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder, for a job that was given no output location."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame once and cut its lineage, in a way that survives the loss of executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to the folder was committed."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file. Having no content, it can't be half-written."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="claimlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
