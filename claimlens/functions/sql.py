@@ -12,8 +12,8 @@ def double(value: float) -> str:
 
 
 def text(value: str) -> str:
-    """A STRING literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A STRING literal. Spark would substitute a setting for ``${name}`` even inside quotes, so that is escaped too."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.fields import REASONS
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import derive, named, record, summarize, text, texts
+from claimlens.functions.sql import named, record, summarize, text, texts
 
 CLAIM_MEASURES = {
     "claims_received": "issuer_claims_received_total",
@@ -94,9 +94,8 @@ def fact_integrity(star: Star) -> DataFrame:
     checked = []
     for fact, keys in FOREIGN_KEYS.items():
         rows = summarize(star[fact], keys, copies="count(*)", denials=f"sum({_DENIALS_COLUMN[fact]})")
-        for key in keys:
-            known = star[DIMENSION_OF_KEY[key]].select(key).distinct()
-            rows = rows.join(derive(known, **{f"has_{key}": "true"}), key, "left")
+        matches = {key: star[DIMENSION_OF_KEY[key]].where(F.col(key) == F.col(f"fact.{key}").outer()) for key in keys}
+        rows = rows.alias("fact").withColumns({f"has_{key}": found.exists() for key, found in matches.items()})
         per_key = ", ".join(
             record(
                 foreign_key=text(key),

@@ -102,6 +102,13 @@ def state_summary(issuers: DataFrame) -> DataFrame:
     return states.orderBy(["denial_rate", "state"], ascending=[False, True])
 
 
+def rate_periods(yearly: DataFrame) -> DataFrame:
+    """The ``MODEL_RATES`` of each year of a yearly funnel and of all years ``pooled``, named in ``rate_period``."""
+    years = yearly.selectExpr("string(experience_year) AS rate_period", *MODEL_RATES)
+    overall = derive(pooled(yearly), rate_period="'pooled'", internal_overturn_rate="overturn_rate")
+    return years.unionByName(overall.select(*years.columns))
+
+
 def latest_rates(yearly: DataFrame) -> DataFrame:
     """The newest year of a yearly funnel and its ``MODEL_RATES``; no row if there is no year.
 

@@ -6,7 +6,7 @@ A case is a provider at base assumptions, an accepted what-if request, or the on
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.functions.cells import finite
-from claimlens.functions.sql import derive, double, named
+from claimlens.functions.sql import double, named
 from claimlens.parameters import ANNUAL_CLAIMS_RANGE, ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, Assumptions
 
 
@@ -69,3 +69,11 @@ def screen(scenarios: DataFrame, providers: DataFrame, assumptions: Assumptions
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened scenarios that can be valued."""
     return screened.where("status = 'ok'").drop("status", "provider_claims")
+
+
+def colocated(cases: DataFrame, key: str) -> DataFrame:
+    """Partition cases by their unique key while each is still one row.
+
+    The sums and windows over a case's reasons and variants, up to 130 rows, then need no shuffle of their own.
+    """
+    return cases.repartition(key)

@@ -14,12 +14,15 @@ from claimlens.functions.sql import choose, derive, double, fan_out, named, summ
 from claimlens.functions.strings import clean_code
 from claimlens.operators import valuation
 from claimlens.operators.funnel import MODEL_RATES
-from claimlens.operators.scenarios import base_values
+from claimlens.operators.scenarios import base_values, colocated
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import ASSUMPTIONS, BENCHMARK_MIN_CLAIMS, STANDARD_ANNUAL_CLAIMS, Assumptions
 
 BASE_CASE = "BASE CASE"
 
+# The taxonomy's weights are expert judgement without stated bounds, so they are stressed by this share either way.
+WEIGHT_STRESS = 0.2
+
 
 def stress_totals(
     cases: DataFrame, rates: DataFrame, mix: DataFrame, keys: Sequence[str], assumptions: Assumptions = ASSUMPTIONS
@@ -33,7 +36,7 @@ def stress_totals(
             labels = {"assumption": text(assumption.name), "scenario": text(side), "assumed_value": bound}
             variants.append(labels | own | {assumption.name: bound})
 
-    stressed = cases.repartition(*keys).selectExpr(*keys, "annual_claims", fan_out(variants))
+    stressed = cases.selectExpr(*keys, "annual_claims", fan_out(variants))
     model = valuation.recovery_model(valuation.rate_basis(stressed, rates), mix)
     totals = summarize(
         model, [*keys, "assumption", "scenario", "assumed_value"], total_opportunity=valuation.TOTAL_OPPORTUNITY
@@ -65,6 +68,50 @@ def outcome_range(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def weight_swings(basis: DataFrame, mix: DataFrame, keys: Sequence[str], stress: float = WEIGHT_STRESS) -> DataFrame:
+    """Per case, reason and taxonomy weight: the change in opportunity when that weight alone is lower or higher.
+
+    A weight affects its own reason only, so a reason is revalued six times and the other nine not at all.
+    """
+    own = {weight: weight for weight in ("preventability", "appealability", "effort_hours")}
+    variants = []
+    for weight in own:
+        for side, factor in (("low", 1 - stress), ("high", 1 + stress)):
+            moved = f"{weight} * {double(factor)}"
+            capped = moved if weight == "effort_hours" else f"least({moved}, 1D)"
+            variants.append({"weight": text(weight), "side": text(side), "base_weight": weight, **own, weight: capped})
+
+    reasons = valuation.with_reasons(basis, mix)
+    inputs = [column for column in reasons.columns if column not in own]
+    stressed = valuation.value_reasons(reasons).selectExpr(
+        *inputs, "total_opportunity_selective AS at_base", fan_out(variants)
+    )
+    change = "total_opportunity_selective - at_base"
+    return summarize(
+        valuation.value_reasons(stressed),
+        [*keys, "denial_reason", "weight", "base_weight"],
+        **{f"change_{side}": sum_or_zero(f"IF(side = '{side}', {change}, NULL)") for side in ("low", "high")},
+    )
+
+
+def break_even(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per case and reason with appeals to file: the value of each input at which they would just pay for themselves.
+
+    The return on an appeal is proportional to claim value and overturn rate, and inversely so to its cost. An
+    overturn rate above 1 means that the appeal can't pay even if it is always won.
+    """
+    cost, prize = "effort_hours * appeal_cost_per_hour", "at_risk_per_denial * collection_rate_on_overturn"
+    return model.where("appeal_roi IS NOT NULL").selectExpr(
+        *keys,
+        "denial_reason",
+        "appeal_roi",
+        f"{ratio('avg_allowed_amount_per_claim', 'appeal_roi')} AS min_claim_value",
+        f"{ratio(cost, prize)} AS min_overturn_rate",
+        "appeal_cost_per_hour * appeal_roi AS max_cost_per_hour",
+        "effort_hours * appeal_roi AS max_effort_hours",
+    )
+
+
 def what_if(screened: DataFrame, rates: DataFrame, mix: DataFrame, assumptions: Assumptions = ASSUMPTIONS) -> DataFrame:
     """Each screened request beside its provider's base case. Refused requests keep their row, without figures."""
     base = base_values(assumptions)
@@ -72,7 +119,7 @@ def what_if(screened: DataFrame, rates: DataFrame, mix: DataFrame, assumptions:
         {"requested": "true", "annual_claims": "annual_claims", **{name: name for name in base}},
         {"requested": "false", "annual_claims": "provider_claims", **base},
     ]
-    both = screened.where("status = 'ok'").repartition("scenario_id").selectExpr("scenario_id", fan_out(variants))
+    both = colocated(screened.where("status = 'ok'"), "scenario_id").selectExpr("scenario_id", fan_out(variants))
     reasons = summarize(
         valuation.recovery_model(valuation.rate_basis(both, rates), mix),
         ["scenario_id", "denial_reason"],

@@ -71,9 +71,9 @@ def with_exposure(cases: DataFrame) -> DataFrame:
     )
 
 
-def rate_basis(cases: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each case with the observed rates that its valuation rests on, and its exposure under them."""
-    return with_exposure(with_fixed_rows(cases, rates))
+def rate_basis(cases: DataFrame, rates: DataFrame, periods: int = 1) -> DataFrame:
+    """Each case with the observed rates that it is valued on, and its exposure; once for each of up to ``periods``."""
+    return with_exposure(with_fixed_rows(cases, rates, at_most=periods))
 
 
 def with_reasons(basis: DataFrame, mix: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from claimlens.parallel import run_together
 from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import published_assumptions
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize_summary
 
 _CASE = ["provider_id"]
 
@@ -40,17 +40,17 @@ def valuation_reports(
     assumptions, yearly, mix, vintage = run_together(
         spark,
         lambda: published_assumptions(outputs),
-        lambda: materialize(funnel.funnel(issuers)),
-        lambda: materialize(reasons.reason_mix(plans, taxonomy)),
-        lambda: materialize(quality.data_vintage(plans)),
+        lambda: materialize_summary(funnel.funnel(issuers)),
+        lambda: materialize_summary(reasons.reason_mix(plans, taxonomy)),
+        lambda: materialize_summary(quality.data_vintage(plans)),
     )
     case, rates = scenarios.standard_case(spark, assumptions, annual_claims), funnel.latest_rates(yearly)
     basis = valuation.rate_basis(case, rates)
     model, calibrated = valuation.recovery_model(basis, mix), valuation.with_calibration(basis)
     ranked, stressed = run_together(
         spark,
-        lambda: materialize(priorities.prioritize(model, _CASE)),
-        lambda: materialize(sensitivity.stress_totals(case, rates, mix, _CASE, assumptions)),
+        lambda: materialize_summary(priorities.prioritize(model, _CASE)),
+        lambda: materialize_summary(sensitivity.stress_totals(case, rates, mix, _CASE, assumptions)),
     )
     return {
         "national_funnel": yearly.orderBy("experience_year"),

@@ -12,7 +12,7 @@ from claimlens.sources.workbooks import decode_workbooks, decoded_files, decoded
 def scan_workbooks(outputs: Outputs, workbooks: DataFrame) -> DataFrame:
     """Publish the raw rows of the workbooks' data sheets and list the unusable files. Returns the stored rows."""
     decoded = materialize(decode_workbooks(workbooks))
-    unusable = decoded_files(decoded).where("status <> 'ok'").orderBy("file_id")
+    unusable = decoded_files(decoded).where("status <> 'ok'")
     outputs.write_all(sheet_rows=decoded_rows(decoded), rejected_workbooks=unusable)
     return outputs.read("sheet_rows")
 
@@ -42,8 +42,8 @@ def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: Data
     run_together(
         outputs.spark,
         lambda: _store_panels_and_log(outputs, lines, load_findings),
-        lambda: outputs.write("row_reconciliation", sheets.row_reconciliation(files).orderBy("file_id")),
-        lambda: outputs.write("rejected_workbooks", rejected.orderBy("file_id")),
+        lambda: outputs.write("row_reconciliation", sheets.row_reconciliation(files)),
+        lambda: outputs.write("rejected_workbooks", rejected),
     )
 
 

@@ -9,14 +9,14 @@ from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, Assumptions, with_claim_value
 from claimlens.plans.outputs import Outputs
 from claimlens.sources.payment_files import parse_payment_lines
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_summary
 
 
 def price(outputs: Outputs, payments: Mapping[str, DataFrame]) -> None:
     """Derive and publish the claim value from the payment tables, given by setting."""
 
     def publish_derivation() -> None:
-        totals = materialize(pricing.feed_totals(pricing.usable_payments(payments)))
+        totals = materialize_summary(pricing.feed_totals(pricing.usable_payments(payments)))
         run_together(
             outputs.spark,
             lambda: outputs.write("claim_value_derivation", pricing.claim_value_derivation(totals)),
@@ -46,7 +46,7 @@ def log_price_scope(outputs: Outputs, outpatient: DataFrame) -> None:
 
     The log is created if there is none, and stays as it was if the write fails.
     """
-    finding = materialize(findings.price_scope_finding(pricing.price_scope(outpatient)))
+    finding = materialize_summary(findings.price_scope_finding(pricing.price_scope(outpatient)))
     outputs.write("quality_log", findings.upsert(outputs.read("quality_log"), finding))
 
 

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import double, summarize, text
 from claimlens.operators.facts import STAR_TABLES
 from claimlens.parameters import CLAIM_VALUE, STANDARD_ANNUAL_CLAIMS
@@ -133,25 +132,30 @@ def published_rows(outputs: Outputs, datasets: Sequence[str]) -> DataFrame:
 
 def refresh_summary(outputs: Outputs) -> DataFrame:
     """One row on a finished refresh, read from what it published."""
-    figures = {
-        "plan_lines": ("plan_panel", "count(*)"),
-        "issuer_years": ("issuer_panel", "count(*)"),
-        "fact_denial_rows": ("key_check", "max(IF(fact_table = 'fact_denials', fact_rows, NULL))"),
-        "basis_year": ("national_funnel", "max(experience_year)"),
-        "denial_rate": ("national_funnel", "max_by(denial_rate, experience_year)"),
-        "total_opportunity": ("recovery_model", sum_or_zero("total_opportunity_selective")),
-        "calibration_status": ("calibration", "coalesce(max(status), 'FAIL')"),
-    }
-    columns = {
-        name: outputs.read(dataset).selectExpr(figure).scalar() for name, (dataset, figure) in figures.items()
-    }
     rejected = outputs.read("rejected_workbooks") if outputs.has("rejected_workbooks") else outputs.spark.range(0)
+    denial_rows = outputs.read("key_check").where("foreign_key = 'reason_key'").select("fact_rows")
     claim_value = next(a.base for a in published_assumptions(outputs) if a.name == CLAIM_VALUE.name)
-    names = list(figures)
-    return (
-        summarize(rejected, rejected_files="count(*)", claim_value=double(claim_value))
-        .withColumns(columns)
-        .select("rejected_files", *names[:3], "claim_value", *names[3:])
+    # Without plan lines the headline document has no row, and the aggregates supply the defaults.
+    headline = summarize(
+        outputs.read("headline_metrics"),
+        plan_lines="coalesce(max(data_vintage.plan_lines), 0)",
+        issuer_years="coalesce(max(data_vintage.issuer_years), 0)",
+        claim_value=double(claim_value),
+        basis_year="max(latest_year.experience_year)",
+        denial_rate="max(latest_year.denial_rate)",
+        total_opportunity="coalesce(max(provider_opportunity.total_opportunity), 0D)",
+        calibration_status="coalesce(max(calibration.status), 'FAIL')",
+    )
+    return headline.select(
+        rejected.selectExpr("count(*)").scalar().alias("rejected_files"),
+        "plan_lines",
+        "issuer_years",
+        denial_rows.scalar().alias("fact_denial_rows"),
+        "claim_value",
+        "basis_year",
+        "denial_rate",
+        "total_opportunity",
+        "calibration_status",
     )
 
 

@@ -33,6 +33,14 @@ def reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).mix().orderBy(["share_of_denials", "denial_reason"], ascending=[False, True])
 
 
+def state_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of denial reasons in each state and year, since a provider deals with the payers of its own state."""
+    tables = Tables(spark, data_dir)
+    lines = tables.reconciled_lines().where("state IS NOT NULL")
+    mix = reasons.reason_mix(lines, tables["reason_taxonomy"], by=["state", "experience_year"])
+    return mix.drop("x12_carc_examples", "preventability", "appealability", "effort_hours")
+
+
 def top_classified_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issuer's three leading denial reasons, beside the share that it leaves unclassified."""
     return reasons.top_classified(Tables(spark, data_dir).reconciled_lines(), by=["issuer_id"])

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from claimlens.operators import funnel, priorities, reasons, scenarios, sensitivity, valuation
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_summary
 
 _SCENARIO = ["scenario_id", "provider_id"]
+_MAX_RATE_PERIODS = 200
 
 
 def rate_basis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,7 @@ def calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_cause_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted scenario's root causes, ranked and assigned to rollout waves."""
     tables = Tables(spark, data_dir)
-    # Partitioned by scenario while it is still one row, nothing after the tenfold expansion needs a shuffle.
-    cases = scenarios.accepted(tables.screened_scenarios()).repartition("scenario_id")
-    model = valuation.recovery_model(valuation.rate_basis(cases, tables.rates()), tables.mix())
+    model = valuation.recovery_model(valuation.rate_basis(_scenario_cases(tables), tables.rates()), tables.mix())
     return priorities.prioritize(model, _SCENARIO).select(
         "scenario_id", "root_cause", "owner", "provider_id", *priorities.PRIORITY_COLUMNS
     )
@@ -43,8 +42,7 @@ def root_cause_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's yearly opportunity from appeals and prevention, and its first wave of work."""
     tables, keys = Tables(spark, data_dir), ["provider_id", "annual_claims"]
-    cases = scenarios.provider_cases(tables["provider_profiles"]).repartition("provider_id")
-    model = valuation.recovery_model(valuation.rate_basis(cases, tables.rates()), tables.mix())
+    model = valuation.recovery_model(valuation.rate_basis(_provider_cases(tables), tables.rates()), tables.mix())
     summary = priorities.opportunity_summary(priorities.prioritize(model, keys), keys)
     return summary.withColumn("wave1_root_causes", F.array_join("wave1_root_causes", "; "))
 
@@ -52,15 +50,39 @@ def opportunity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensitivity_tornado(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's opportunity with one assumption at a time at its low and its high bound."""
     tables, keys = Tables(spark, data_dir), ["provider_id"]
-    cases = scenarios.provider_cases(tables["provider_profiles"])
-    return sensitivity.tornado(sensitivity.stress_totals(cases, tables.rates(), tables.mix(), keys), keys)
+    totals = sensitivity.stress_totals(_provider_cases(tables), tables.rates(), tables.mix(), keys)
+    return sensitivity.tornado(totals, keys)
 
 
 def sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted scenario's range of outcomes, and the assumption that it is most sensitive to."""
     tables = Tables(spark, data_dir)
-    cases = scenarios.accepted(tables.screened_scenarios())
-    return sensitivity.outcome_range(sensitivity.stress_totals(cases, tables.rates(), tables.mix(), _SCENARIO), _SCENARIO)
+    totals = sensitivity.stress_totals(_scenario_cases(tables), tables.rates(), tables.mix(), _SCENARIO)
+    return sensitivity.outcome_range(totals, _SCENARIO)
+
+
+def taxonomy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each provider's opportunity hangs on each judgement in the taxonomy, moved by a fifth either way."""
+    tables = Tables(spark, data_dir)
+    basis = valuation.rate_basis(_provider_cases(tables), tables.rates())
+    return sensitivity.weight_swings(basis, tables.mix(), ["provider_id"])
+
+
+def appeal_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted scenario and reason, the claim value, overturn rate, cost and effort at which appeals pay."""
+    tables = Tables(spark, data_dir)
+    return sensitivity.break_even(valuation.recovery_model(_scenario_basis(tables), tables.mix()), _SCENARIO)
+
+
+def rate_period_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider valued under every year's rates and the pooled ones, showing what the choice of basis is worth.
+
+    Periods that lack one of the four rates are left out, since they can't carry a valuation.
+    """
+    tables = Tables(spark, data_dir)
+    rates = funnel.rate_periods(materialize_summary(funnel.funnel(tables.issuers()))).dropna()
+    basis = valuation.rate_basis(_provider_cases(tables), rates, periods=_MAX_RATE_PERIODS)
+    return valuation.case_totals(basis, tables.mix(), ["provider_id", "rate_period", *funnel.MODEL_RATES])
 
 
 def what_if_valuation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,3 +114,11 @@ def payer_appeal_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scenario_basis(tables: Tables) -> DataFrame:
     return valuation.rate_basis(scenarios.accepted(tables.screened_scenarios()), tables.rates())
+
+
+def _scenario_cases(tables: Tables) -> DataFrame:
+    return scenarios.colocated(scenarios.accepted(tables.screened_scenarios()), "scenario_id")
+
+
+def _provider_cases(tables: Tables) -> DataFrame:
+    return scenarios.colocated(scenarios.provider_cases(tables["provider_profiles"]), "provider_id")

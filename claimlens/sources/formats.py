@@ -1,11 +1,14 @@
 """Lossless CSV, JSON and Parquet datasets under a declared schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from claimlens.sources import storage
+
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
@@ -30,9 +33,14 @@ class Dataset:
     schema: str
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def struct(self) -> StructType:
+        """The schema, parsed."""
+        return StructType.fromDDL(self.schema)
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """The frame's columns in the declared order and types; a column it lacks is null."""
-        return frame.to(StructType.fromDDL(self.schema))
+        return frame.to(self.struct)
 
     def write(self, frame: DataFrame, path: str) -> None:
         """Store the frame in place of what the path held before."""
@@ -47,10 +55,18 @@ class Dataset:
         reader = spark.read.format(self.format).schema(self.schema).options(**_READ_OPTIONS[self.format])
         if self.format == "csv":
             # Only text can hold line breaks. Files without any, such as the facts, stay splittable.
-            has_text = any(isinstance(field.dataType, StringType) for field in StructType.fromDDL(self.schema))
+            has_text = any(isinstance(field.dataType, StringType) for field in self.struct)
             reader = reader.option("multiLine", has_text)
         return self.conform(reader.load(path))
 
+    def read_if_present(self, spark: SparkSession, path: str) -> DataFrame:
+        """The stored table, or an empty one if nothing has been written to the path yet."""
+        return self.read(spark, path) if storage.exists(spark, path) else self.empty(spark)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """A table of this schema without rows."""
+        return self.conform(spark.range(0))
+
     def _save(self, frame: DataFrame, path: str, overwrite: str) -> None:
         options = {
             **_WRITE_OPTIONS[self.format],

@@ -30,7 +30,7 @@ class Snapshots:
     def read(self) -> DataFrame:
         """The newest committed state; an empty table before the first."""
         path = self.current_path()
-        return self.dataset.read(self.spark, path) if path else self.dataset.conform(self.spark.range(0))
+        return self.dataset.read(self.spark, path) if path else self.dataset.empty(self.spark)
 
     def publish(self, frame: DataFrame, version: int | None = None) -> None:
         """Store a new state. Publishing again under the same ``version`` replaces it, which makes retries safe."""

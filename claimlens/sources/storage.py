@@ -39,6 +39,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_summary(frame: DataFrame) -> DataFrame:
+    """Materialize a result of a few rows, such as one per year or reason, as one partition.
+
+    Sorting, grouping and windows then need no further shuffle, which would cost far more than the work itself.
+    """
+    return materialize(frame).coalesce(1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ about a million rows. Everything after decoding, from finding the header on, is
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +23,15 @@ FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files under a folder, in the shape of the ``filing_workbooks`` table."""
-    return identify_workbooks(spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder))
+    return identify_workbooks(_files(spark, folder)).unionByName(empty_workbooks(spark, folder))
+
+
+def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes under a folder. Spark lists them but gives no row for them, which would hide them."""
+    files = _files(spark, folder)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    skipped = listed.join(files.selectExpr("input_file_name() AS path"), "path", "left_anti")
+    return identify_workbooks(skipped.selectExpr("path", "X'' AS content"))
 
 
 def identify_workbooks(files: DataFrame) -> DataFrame:
@@ -64,3 +73,7 @@ def decoded_files(decoded: DataFrame) -> DataFrame:
         "IF(plan_year IS NULL, 'no_plan_year', status) AS status",
         "IF(plan_year IS NULL, 'The file name gives no plan year', reason) AS reason",
     )
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)

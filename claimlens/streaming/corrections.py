@@ -29,7 +29,7 @@ def start_plan_corrections(filings: DataFrame, outputs: Outputs, every: str | No
 
 def current_plans(outputs: Outputs) -> DataFrame:
     """The stored table."""
-    return _CURRENT_PLANS.read(outputs.spark, outputs.path(_TABLE))
+    return _CURRENT_PLANS.read_if_present(outputs.spark, outputs.path(_TABLE))
 
 
 def plan_versions(filings: DataFrame) -> DataFrame:

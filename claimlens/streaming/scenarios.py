@@ -30,7 +30,8 @@ def start_scenario_valuation(
         # again, and a provider that sends most of the requests is split over tasks.
         received = Dataset("parquet", new_requests.schema.toDDL())
         path = runtime.append_batch(new_requests, batch_id, outputs.path("scenario_requests"), received)
-        cases = scenarios.accepted(scenarios.screen(received.read(outputs.spark, path), providers))
+        screened = scenarios.screen(received.read(outputs.spark, path), providers)
+        cases = scenarios.colocated(scenarios.accepted(screened), "scenario_id")
         basis = valuation.rate_basis(cases, funnel.latest_rates(outputs.read("national_funnel")))
         keys = ["scenario_id", "provider_id", "annual_claims"]
         answers = valuation.case_totals(basis, outputs.read("reason_mix"), keys)
@@ -41,4 +42,4 @@ def start_scenario_valuation(
 
 def stored_answers(outputs: Outputs) -> DataFrame:
     """All answers given so far."""
-    return _ANSWERS.read(outputs.spark, outputs.path(_NAME))
+    return _ANSWERS.read_if_present(outputs.spark, outputs.path(_NAME))

@@ -1,8 +1,6 @@
 """Loading XLSX filings as they land, with a ledger of what became of each file."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.sql import derive, summarize
@@ -22,23 +20,29 @@ _LEDGER = Dataset(
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def arriving_workbooks(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The XLSX files that land anywhere under a folder, as a stream. Move files in whole, don't write them there."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**workbooks.FILE_OPTIONS, **options)
-    return workbooks.identify_workbooks(reader.load(folder))
-
-
 def start_workbook_ingest(
-    files: DataFrame, column_map: DataFrame, outputs: Outputs, every: str | None = None
+    folder: str, column_map: DataFrame, outputs: Outputs, every: str | None = None, **options: object
 ) -> StreamingQuery:
-    """Append each workbook's plan lines to the plan panel, and one row for it to the ledger, exactly once."""
-    load = partial(_load_batch, outputs, column_map)
-    return runtime.writer(files, outputs, _LEDGER_NAME, every).foreachBatch(load).start()
+    """Append each workbook's plan lines to the plan panel, and one row for it to the ledger, exactly once.
+
+    Workbooks may land anywhere under ``folder``, and must be moved there whole. ``options`` go to the file source.
+    """
+    source = outputs.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    arriving = workbooks.identify_workbooks(source.options(**workbooks.FILE_OPTIONS, **options).load(folder))
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        empty = workbooks.empty_workbooks(files.sparkSession, folder)
+        if batch_id > 0:
+            entered = files.sparkSession.read.schema(_LEDGER.schema).parquet(outputs.path(_LEDGER_NAME))
+            empty = empty.join(entered.where(f"batch < {batch_id}"), "file_id", "left_anti")
+        _load_batch(outputs, column_map, files.unionByName(empty), batch_id)
+
+    return runtime.writer(arriving, outputs, _LEDGER_NAME, every).foreachBatch(load).start()
 
 
 def ledger(outputs: Outputs) -> DataFrame:
     """One row per workbook seen: its status, and for a loaded one its source, kept and reconciling rows."""
-    return _LEDGER.read(outputs.spark, outputs.path(_LEDGER_NAME))
+    return _LEDGER.read_if_present(outputs.spark, outputs.path(_LEDGER_NAME))
 
 
 def _load_batch(outputs: Outputs, column_map: DataFrame, files: DataFrame, batch_id: int) -> None:
