@@ -15,8 +15,9 @@ SUPPRESSION_MARKERS = {
 # Spark's cast also takes 1d, 2f, 0x1p3, NaN and inf, so text has to match this first.
 _DECIMAL = r"r'^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z'"
 
-# Digits with thousands separators: nearly every filled cell, and too few digits to overflow.
-_PLAIN_COUNT = r"r'^[0-9][0-9,]{0,17}+\z'"
+# Nearly every cell is one of these markers or a plain count: digits with separators, too few to overflow.
+_COMMON_MARKERS = "'N/A', '*', '**'"
+_PLAIN_COUNT = r"r'^[0-9][0-9,]{0,17}+\.?+[0-9]{0,17}+\z'"
 
 _INFINITY = "double('inf')"
 
@@ -27,20 +28,20 @@ def finite(value: str) -> str:
 
 
 def is_plain_count(cell: str) -> str:
-    """Whether the cell is an ordinary whole count that needs no closer look."""
+    """Whether the cell is an ordinary count that needs no closer look."""
     return f"{cell} RLIKE {_PLAIN_COUNT}"
 
 
 def is_flagged(cell: str) -> str:
     """Whether the cell holds a suppression marker; null for a null cell."""
-    return f"{trimmed(cell)} IN ({texts(marker for group in SUPPRESSION_MARKERS.values() for marker in group)})"
+    markers = texts(marker for group in SUPPRESSION_MARKERS.values() for marker in group)
+    return f"({_starts_without_digit(cell)} AND {trimmed(cell)} IN ({markers}))"
 
 
 def cell_flag(cell: str) -> str:
     """The label of the cell's suppression marker, or null if it holds none."""
     labels = ",".join(f"{marker}:{label}" for label, group in SUPPRESSION_MARKERS.items() for marker in group)
-    lookup = f"try_element_at(str_to_map({text(labels)}), {trimmed(cell)})"
-    return f"IF({cell} < '0' OR {cell} >= ':', {lookup}, NULL)"
+    return f"IF({_starts_without_digit(cell)}, try_element_at(str_to_map({text(labels)}), {trimmed(cell)}), NULL)"
 
 
 def decimal_number(value: str) -> str:
@@ -57,7 +58,8 @@ def cell_count(cell: str) -> str:
     """The cell's number, unless negative. Markers give null and never 0, which would distort every rate."""
     formatted = _decimal_where(_unformatted(cell), f"n >= 0 AND n < {_INFINITY}")
     return (
-        f"CASE WHEN {is_plain_count(cell)} THEN double(bigint(replace({cell}, ','))) "
+        f"CASE WHEN {cell} IN ({_COMMON_MARKERS}) THEN NULL "
+        f"WHEN {is_plain_count(cell)} THEN double(replace({cell}, ',')) "
         f"WHEN {cell} RLIKE '[0-9]' THEN abs({formatted}) END"
     )
 
@@ -70,6 +72,11 @@ def whole_number(cell: str) -> str:
     return f"IF({written_out}, try_cast({digits} AS BIGINT), try_cast({scientific} AS BIGINT))"
 
 
+def _starts_without_digit(cell: str) -> str:
+    """A cheap test that spares most cells the trimming. The colon is the character after 9."""
+    return f"({cell} < '0' OR {cell} >= ':')"
+
+
 def _unformatted(cell: str) -> str:
     return f"translate({cell}, ',$\"%', '')"
 

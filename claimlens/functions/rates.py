@@ -23,6 +23,8 @@ def sum_or_zero(value: str) -> str:
 
 def add_present(values: Sequence[str]) -> str:
     """The sum of those of a row's values that are present, null when none is."""
+    if len(values) == 2:
+        return f"coalesce({' + '.join(values)}, {', '.join(values)})"
     total = " + ".join(f"coalesce({value}, 0D)" for value in values)
     return f"IF(coalesce({', '.join(values)}) IS NULL, NULL, {total})"
 

@@ -31,18 +31,15 @@ def reallocate_by_reason(plans: DataFrame, national_weight: float = NATIONAL_WEI
         summarize(marked, ["issuer_id", "experience_year", "hidden", "complete"], **{r: sum_or_zero(r) for r in REASONS})
     )
 
-    seen = {reason: f"IF(complete, {reason}, 0D)" for reason in REASONS}
-    everything = " + ".join(seen.values())
-    national = summarize(
-        patterns,
-        **{f"national_{r}": f"(sum({seen[r]}) + 1) / (sum({everything}) + {len(REASONS)})" for r in REASONS},
-    )
-    issuer = "OVER (PARTITION BY issuer_id)"
+    seen = {reason: f"sum(IF(complete, {reason}, 0D))" for reason in REASONS}
+    national = summarize(patterns, **{f"national_{reason}": f"{seen[reason]} + 1" for reason in REASONS})
+    own = derive(patterns, **{f"own_{reason}": f"{seen[reason]} OVER (PARTITION BY issuer_id)" for reason in REASONS})
     mixes = derive(
-        with_fixed_rows(patterns, national),
+        with_fixed_rows(own, national),
+        national_all=" + ".join(national.columns),
+        own_all=" + ".join(f"own_{reason}" for reason in REASONS),
         **{
-            f"mix_{r}": f"(sum({seen[r]}) {issuer} + {national_weight} * national_{r}) "
-            f"/ (sum({everything}) {issuer} + {national_weight})"
+            f"mix_{r}": f"(own_{r} + {national_weight} * national_{r} / national_all) / (own_all + {national_weight})"
             for r in REASONS
         },
     )

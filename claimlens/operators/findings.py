@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlens.functions.cells import SUPPRESSION_MARKERS
 from claimlens.functions.rates import sum_or_zero
@@ -11,7 +12,7 @@ from claimlens.functions.sql import choose, derive, fan_out, summarize, text, te
 from claimlens.operators import quality
 from claimlens.operators.ordering import rank_values
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
-from claimlens.operators.skew import group_values, join_back, salted
+from claimlens.sources.storage import materialize_table
 
 SEVERITY_ORDER = {"Critical": 0, "High": 1, "Medium": 2, "Low": 3}
 UNKNOWN_SEVERITY_ORDER = 9
@@ -126,25 +127,28 @@ def price_scope_finding(scope: DataFrame) -> DataFrame:
 def combine(*logs: DataFrame) -> DataFrame:
     """Several logs as one, most severe first."""
     merged = derive(reduce(DataFrame.unionByName, logs), _order=_severity_order())
-    # The last columns of the ordering only let range partitioning split a very frequent finding.
-    return merged.orderBy("_order", "dq_id", "plan_year", "field", "rows_affected", "finding").drop("_order")
+    return _sorted(merged, "_order", "dq_id", "plan_year", "field").drop("_order")
 
 
 def upsert(log: DataFrame, findings: DataFrame) -> DataFrame:
     """The log with all rows of the findings' kinds replaced by them. Applying it again changes nothing."""
-    return combine(log.join(findings.select("dq_id"), "dq_id", "left_anti"), findings)
+    kinds = findings.selectExpr("collect_set(dq_id)").scalar()
+    return combine(log.where(~F.array_contains(kinds, log.dq_id)), findings)
 
 
 def in_review_order(log: DataFrame, hide: Sequence[str] = ()) -> DataFrame:
     """The log without the hidden severities, ranked by severity and then kind. Tied rows share a rank."""
     shown = log.where(f"(severity IN ({texts(hide)})) IS NOT TRUE") if hide else log
     key = ["severity_order", "dq_id"]
-    rows = salted(derive(shown, severity_order=_severity_order()), ", ".join(log.columns))
-    kinds = derive(group_values(rows, key, ties="count(*)"), whole_log="true", kind="struct(severity_order, dq_id)")
-    ranked = join_back(rows, rank_values(kinds, ["whole_log"], "kind"), key)
-    return ranked.selectExpr("below + 1 AS review_rank", "severity_order", *log.columns).orderBy(
-        "review_rank", "plan_year", "field", "rows_affected", "finding"
-    )
+    rows = derive(shown, severity_order=_severity_order())
+    kinds = derive(summarize(rows, key, ties="count(*)"), whole_log="true", kind="struct(severity_order, dq_id)")
+    ranks = materialize_table(rank_values(kinds, ["whole_log"], "kind").selectExpr(*key, "below + 1 AS review_rank"))
+    return _sorted(rows.join(ranks, key).select("review_rank", "severity_order", *log.columns), "review_rank")
+
+
+def _sorted(log: DataFrame, *order: str) -> DataFrame:
+    """Ties are broken by where a row lies now, so that a finding repeated very often isn't sorted by one task."""
+    return derive(log, _origin="spark_partition_id()").orderBy(*order, "_origin").drop("_origin")
 
 
 def _severity_order() -> str:

@@ -15,7 +15,7 @@ from claimlens.functions.sql import derive, named, summarize, text
 from claimlens.functions.strings import trimmed
 from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_reason_dimension
 from claimlens.operators.ordering import exact_medians
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_table
 
 VOLUMES = {
     "claims_received": "sum(claims_received)",
@@ -68,7 +68,7 @@ def denials_from_panel(plans: DataFrame, dim_denial_reason: DataFrame, attribute
     if attributes is not None:
         wanted = [column for column in attributes.columns if column != "plan_id"]
         # Stored first, the attributes get a shuffle of their own, which lets Spark split a plan with very many lines.
-        plans = plans.drop(*wanted).join(materialize(attributes), "plan_id", "left")
+        plans = plans.drop(*wanted).join(materialize_table(attributes), "plan_id", "left")
         keep += wanted
     return with_reason_dimension(denials_by_reason(plans, *keep), dim_denial_reason)
 

@@ -6,19 +6,12 @@ doesn't need the whole panel can take only its own part.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.fields import (
-    ENROLLMENT_MEASURES,
-    ISSUER_FIGURES,
-    ISSUER_MEASURES,
-    LINE_POSITION,
-    MEASURES,
-    PLAN_MEASURES,
-    REASONS,
-)
+from claimlens.fields import ISSUER_FIGURES, ISSUER_MEASURES, LINE_POSITION, MEASURES, PLAN_MEASURES, REASONS
 from claimlens.functions.cells import cell_count, cell_flag
 from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import add_present, agrees, guarded_rate, sum_or_zero
@@ -73,43 +66,53 @@ def with_counts(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     return derive(lines, **{measure: cell_count(measure) for measure in measures})
 
 
-def with_network_totals(lines: DataFrame, level: str) -> DataFrame:
+def with_network_totals(lines: DataFrame, *levels: str) -> DataFrame:
     """Total the ``issuer`` or ``plan`` counts. Early filings report totals, which win; later ones the two sides."""
     totals = {}
-    for stage in ("received", "denied", "resubmitted"):
+    for level, stage in product(levels, ("received", "denied", "resubmitted")):
         total, inside, outside = (f"{level}_claims_{stage}_{side}" for side in ("total", "in", "out"))
         sides = add_present([inside, outside])
         totals[total] = f"coalesce({total}, {sides})" if total in MEASURES else sides
     return derive(lines, **totals)
 
 
-def with_issuer_counts(lines: DataFrame) -> DataFrame:
-    """Parse the issuer's claim and appeal cells, and fill in its three totals."""
-    return with_network_totals(with_counts(lines, ISSUER_MEASURES), "issuer")
-
-
-def with_plan_counts(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
-    """Parse the plan's claim cells, fill in its three totals, and rate its denials overall and per network side."""
+def with_plan_rates(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+    """Rate the plan's denials overall and per network side. Needs the plan's totals."""
     rates = {
         rate: guarded_rate(f"plan_claims_denied_{side}", f"plan_claims_received_{side}", floors.claims)
         for rate, side in (("denial_rate", "total"), ("denial_rate_in", "in"), ("denial_rate_out", "out"))
     }
-    return derive(with_network_totals(with_counts(lines, PLAN_MEASURES), "plan"), **rates)
+    return derive(lines, **rates)
 
 
-def with_reason_counts(lines: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
-    """Parse the denial reasons and test whether they add up to the plan's denials. Needs the plan counts."""
+def with_reconciliation(lines: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
+    """Sum the reason counts and test whether they add up to the plan's total denials."""
     return derive(
-        with_counts(lines, REASONS),
-        plan_denials_classified=add_present(REASONS),
+        derive(lines, plan_denials_classified=add_present(REASONS)),
         reason_reconciles=f"{agrees('plan_denials_classified', 'plan_claims_denied_total', tolerance)} IS TRUE",
     )
 
 
+def with_issuer_counts(lines: DataFrame) -> DataFrame:
+    """The issuer's part of the panel: its claim and appeal counts and its three totals."""
+    return with_network_totals(with_counts(lines, ISSUER_MEASURES), "issuer")
+
+
+def with_plan_counts(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+    """The plan's part of the panel: its claim counts, its three totals and its denial rates."""
+    return with_plan_rates(with_network_totals(with_counts(lines, PLAN_MEASURES), "plan"), floors)
+
+
+def with_reason_counts(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The plan's part of the panel with its denial reasons reconciled, and the counts of the measures in ``also``."""
+    counted = with_counts(lines, (*PLAN_MEASURES, *REASONS, *also))
+    return with_reconciliation(with_plan_rates(with_network_totals(counted, "plan")))
+
+
 def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates."""
-    described = with_counts(with_flags(with_attributes(lines)), ENROLLMENT_MEASURES)
-    return with_reason_counts(with_plan_counts(with_issuer_counts(described), floors), tolerance)
+    counted = with_counts(with_flags(with_attributes(lines)), MEASURES)
+    return with_reconciliation(with_plan_rates(with_network_totals(counted, "issuer", "plan"), floors), tolerance)
 
 
 def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **roll_ups: str) -> DataFrame:

@@ -8,7 +8,7 @@ from claimlens.functions.strings import or_unknown
 from claimlens.operators.ordering import exact_medians, medians_of_ranked, percentile_rank, rank_values
 from claimlens.operators.skew import SALTS, group_values, join_back, salted, with_fixed_rows
 from claimlens.parameters import BENCHMARK_MIN_CLAIMS, TARGET_MIN_CLAIMS
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_table
 
 _SCORECARD_PERCENTILES = {
     "pct_denial_rate": "denial_rate",
@@ -91,9 +91,9 @@ def payer_quadrant(issuers: DataFrame, min_claims: float = TARGET_MIN_CLAIMS) ->
 def plan_percentiles(plans: DataFrame) -> DataFrame:
     """Rank each rated plan line among the lines of its year and metal level, and count its excess denials."""
     columns = ["line_id", "plan_id", "experience_year", "metal_level", "denial_rate"]
-    rated = materialize(where_derived(plans, "denial_rate IS NOT NULL").select(*columns, "plan_claims_received_total"))
+    rated = where_derived(plans, "denial_rate IS NOT NULL").select(*columns, "plan_claims_received_total")
     # A clean level is never empty, so empty text can stand for the group without one.
-    grouped = derive(rated, level="coalesce(metal_level, '')")
+    grouped = derive(materialize_table(rated), level="coalesce(metal_level, '')")
     return with_peer_standing(grouped, ["experience_year", "level"], "denial_rate", "line_id").selectExpr(
         *columns,
         "peers",

@@ -13,7 +13,7 @@ from claimlens.operators.ordering import exact_medians
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
 from claimlens.operators.skew import group_values, join_back, salted
 from claimlens.parameters import RATE_FLOORS
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize_table
 
 CELL_CLASSES = ("absent", *SUPPRESSION_MARKERS, "negative", "counted", "unparseable")
 
@@ -66,7 +66,7 @@ def line_exceptions(filings: DataFrame) -> DataFrame:
         for dq_id, broken, observed, expected in rules
     )
     ids = ["line_id", "plan_year", "issuer_id", "plan_id"]
-    parsed = panels.with_reason_counts(panels.with_plan_counts(filings))
+    parsed = panels.with_reason_counts(filings)
     own = parsed.selectExpr(*ids, f"inline(array_compact(array({breaches})))")
 
     key = ["plan_year", "plan_id"]
@@ -116,7 +116,7 @@ def denominator_fit(plans: DataFrame, candidates: Sequence[str] = DENOMINATOR_CA
     If another candidate fits far better than the plan's total, columns are mapped wrongly. If none fits, the
     filings themselves are inconsistent.
     """
-    figures = materialize(plans.select("plan_year", "plan_denials_classified", *candidates))
+    figures = materialize_table(plans.select("plan_year", "plan_denials_classified", *candidates))
     comparisons = figures.selectExpr(
         "plan_year",
         fan_out(
@@ -183,7 +183,7 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
 
 def data_vintage(plans: DataFrame) -> DataFrame:
     """One row on what the plan lines cover. All counts are exact."""
-    # Grouping once by all four columns keeps the four distinct counts from multiplying the lines.
+    # Several distinct counts in one aggregate multiply its input, so that is made small first.
     issuer_states = summarize(plans, ["experience_year", "issuer_id", "state"], copies="count(*)")
     coverage = summarize(
         issuer_states,
@@ -204,7 +204,7 @@ def weekly_quality(filings: DataFrame) -> DataFrame:
     It is a single aggregation, so it runs on a stream as well.
     """
     marked = derive(filings, suppressed=f"exists(array({', '.join(MEASURES)}), cell -> {is_flagged('cell')})")
-    parsed = panels.with_reason_counts(panels.with_plan_counts(marked))
+    parsed = panels.with_reason_counts(marked)
     return summarize(
         derive(parsed, week_start="trunc(date(received_at), 'WEEK')", is_line=IS_PLAN_LINE),
         ["week_start", "plan_year"],

@@ -21,6 +21,7 @@ HEADER_MARKER = "State"
 HEADER_PROBE_ROWS = 6
 
 _ROW_BLOCK = "row_num div 1024"
+_ROW_IDS = ("issuer_id", "plan_id")
 _MAP_KEY = ["schema_generation", "source_column"]
 
 
@@ -88,14 +89,13 @@ def map_rows(rows: DataFrame, layouts: DataFrame, carry: Sequence[str] = ()) ->
     names further layout columns to pass on.
     """
     needed = layouts.select("file_id", "schema_generation", "header_row", "places", SALTS, *carry)
-    body = join_back(salted(rows, _ROW_BLOCK), needed, ["file_id"]).where("row_num > header_row")
-    cells = {
-        field: f"IF(places[{index}] > 0, coalesce(get(cells, places[{index}] - 1), ''), NULL)"
-        for index, field in enumerate(CANONICAL_FIELDS)
-    }
+    has_ids = " AND ".join(f"get(cells, places[{CANONICAL_FIELDS.index(key)}] - 1) <> ''" for key in _ROW_IDS)
+    kept = join_back(salted(rows, _ROW_BLOCK), needed, ["file_id"]).where(f"row_num > header_row AND {has_ids}")
+    # One loop over the fields, because 45 separate lookups generate a method too long for the JVM to compile.
+    picked = derive(kept, picked="transform(places, place -> IF(place > 0, coalesce(get(cells, place - 1), ''), NULL))")
     period = ["plan_year", f"{experience_year()} AS experience_year", "schema_generation"]
-    mapped = body.selectExpr("file_id", "row_num", *period, *carry, *named(cells))
-    return mapped.where("issuer_id <> '' AND plan_id <> ''")
+    fields = {field: f"picked[{index}]" for index, field in enumerate(CANONICAL_FIELDS)}
+    return picked.selectExpr("file_id", "row_num", *period, *carry, *named(fields))
 
 
 def as_plan_lines(mapped: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def compare_mappings(rows: DataFrame, before: DataFrame, after: DataFrame) -> Da
         for name, column_map in (("before", before), ("after", after))
     )
     mapped = map_rows(rows, old.unionByName(new), carry=["mapping"])
-    lines = panels.with_counts(panels.with_reason_counts(panels.with_plan_counts(mapped)), ["avg_monthly_enrollment"])
+    lines = panels.with_reason_counts(mapped, also=["avg_monthly_enrollment"])
     sides = ("before", "after")
     return summarize(
         lines,

@@ -57,4 +57,4 @@ def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> Data
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy. Large inputs pass unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, F.expr(key)) if 2 * rows.rdd.getNumPartitions() <= cores else rows

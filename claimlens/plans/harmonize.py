@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame
 
 from claimlens.operators import findings, panels, sheets
+from claimlens.operators.skew import spread
 from claimlens.parallel import run_together
 from claimlens.plans.outputs import Outputs
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_table
 from claimlens.sources.workbooks import decode_workbooks, decoded_files, decoded_rows
 
 
 def scan_workbooks(outputs: Outputs, workbooks: DataFrame) -> DataFrame:
     """Publish the raw rows of the workbooks' data sheets and list the unusable files. Returns the stored rows."""
-    decoded = materialize(decode_workbooks(workbooks))
+    decoded = materialize_table(decode_workbooks(workbooks))
     unusable = decoded_files(decoded).where("status <> 'ok'")
     outputs.write_all(sheet_rows=decoded_rows(decoded), rejected_workbooks=unusable)
     return outputs.read("sheet_rows")
 
 
+def store_plan_panel(outputs: Outputs, lines: DataFrame) -> DataFrame:
+    """Publish the plan panel of the plan lines, and return it as read back."""
+    return outputs.store("plan_panel", panels.plan_panel(spread(lines, panels.line_position(lines))))
+
+
 def store_panels(outputs: Outputs, lines: DataFrame) -> None:
     """Publish the plan panel of the plan lines, and the issuer panel of that."""
-    plans = outputs.store("plan_panel", panels.plan_panel(lines))
-    outputs.write("issuer_panel", panels.issuer_panel(plans))
+    outputs.write("issuer_panel", panels.issuer_panel(store_plan_panel(outputs, lines)))
 
 
 def harmonize_filings(outputs: Outputs, filings: DataFrame) -> None:
@@ -30,10 +35,10 @@ def harmonize_filings(outputs: Outputs, filings: DataFrame) -> None:
 
 def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: DataFrame) -> None:
     """Harmonize XLSX filings. Also lists the rejected workbooks, and reconciles each sheet with what was kept."""
-    decoded = materialize(decode_workbooks(workbooks))
+    decoded = materialize_table(decode_workbooks(workbooks))
     rows = decoded_rows(decoded)
     layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
-    lines = materialize(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))
+    lines = materialize_table(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))
     files = sheets.with_kept_rows(layouts, lines)
 
     load_findings = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
@@ -50,7 +55,7 @@ def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: Data
 def _store_panels_and_log(outputs: Outputs, lines: DataFrame, load_findings: DataFrame) -> None:
     plans, source_findings = run_together(
         outputs.spark,
-        lambda: outputs.store("plan_panel", panels.plan_panel(lines)),
+        lambda: store_plan_panel(outputs, lines),
         lambda: materialize(findings.cell_findings(lines).unionByName(load_findings)),
     )
     run_together(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import summarize
 from claimlens.operators import dimensions, panels
+from claimlens.operators.skew import spread
 from claimlens.plans.outputs import DATASETS, Outputs
 
 
@@ -14,7 +15,8 @@ def reload_plan_year(outputs: Outputs, lines: DataFrame, plan_year: int) -> None
     A year without any lines is left as stored, so that a missing delivery can't empty it.
     """
     year = f"plan_year = {int(plan_year)}"
-    DATASETS["plan_panel"].replace_partitions(panels.plan_panel(lines.where(year)), outputs.path("plan_panel"))
+    plans = panels.plan_panel(spread(lines.where(year), panels.line_position(lines)))
+    DATASETS["plan_panel"].replace_partitions(plans, outputs.path("plan_panel"))
     issuers = panels.issuer_panel(outputs.read("plan_panel").where(year))
     DATASETS["issuer_panel"].replace_partitions(issuers, outputs.path("issuer_panel"))
 

@@ -9,7 +9,7 @@ from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, Assumptions, with_claim_value
 from claimlens.plans.outputs import Outputs
 from claimlens.sources.payment_files import parse_payment_lines
-from claimlens.sources.storage import materialize, materialize_summary
+from claimlens.sources.storage import materialize_summary, materialize_table
 
 
 def price(outputs: Outputs, payments: Mapping[str, DataFrame]) -> None:
@@ -52,7 +52,7 @@ def log_price_scope(outputs: Outputs, outpatient: DataFrame) -> None:
 
 def ingest_payment_lines(outputs: Outputs, lines: DataFrame) -> DataFrame:
     """Publish the raw CSV lines that can be priced, typed, and quarantine the others. Returns both as stored."""
-    parsed = materialize(parse_payment_lines(lines))
+    parsed = materialize_table(parse_payment_lines(lines))
     outputs.write_all(
         priced_lines=parsed.where("status = 'ok'"), quarantined_payment_lines=parsed.where("status <> 'ok'")
     )

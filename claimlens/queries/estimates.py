@@ -7,7 +7,7 @@ from claimlens.models import forecast, imputation, overturns, price_fill, reallo
 from claimlens.operators import panels
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_table
 
 
 def denial_rate_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def denial_rate_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
 def plan_rate_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate a denial rate for each plan line of the latest year, with a model fitted on the years before."""
     lines = panels.with_issuer_counts(Tables(spark, data_dir).rated_lines())
-    earlier, latest = _split_at_latest_year(materialize(imputation.plan_examples(lines)))
+    earlier, latest = _split_at_latest_year(materialize_table(imputation.plan_examples(lines)))
     model = _saved(imputation.fit(earlier), Outputs.at(spark, output_dir).path("imputation_model"))
     return imputation.estimate(model, latest)
 

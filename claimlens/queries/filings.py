@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.fields import ENROLLMENT_MEASURES, FLAGS
+from claimlens.fields import FLAGS
 from claimlens.operators import panels, quality, sketches
+from claimlens.plans.harmonize import store_plan_panel
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 
 
 def plan_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the plan panel and return it as read back, without its flag columns."""
-    stored = Outputs.at(spark, output_dir).store("plan_panel", panels.plan_panel(Tables(spark, data_dir).raw_lines()))
+    stored = store_plan_panel(Outputs.at(spark, output_dir), Tables(spark, data_dir).raw_lines())
     return stored.drop("file_id", "row_num", *FLAGS)
 
 
@@ -28,7 +29,7 @@ def duplicate_plan_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of both panels, and how much of it is populated."""
     lines = Tables(spark, data_dir).counted_lines().drop("source_file", "received_at")
-    plans = quality.column_profile(panels.with_counts(lines, ENROLLMENT_MEASURES), "plan")
+    plans = quality.column_profile(lines, "plan")
     return plans.unionByName(quality.column_profile(panels.issuer_panel(lines), "issuer"))
 
 

@@ -35,13 +35,13 @@ def dq_header_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers really fed each canonical field in each schema generation."""
     tables = Tables(spark, data_dir)
-    return sheets.mapping_lineage(sheets.find_headers(tables["sheet_rows"]), tables["column_map"])
+    return sheets.mapping_lineage(_headers_only(tables), tables["column_map"])
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers appeared, stayed or vanished from one plan year to the next, and what they map to."""
     tables = Tables(spark, data_dir)
-    return sheets.header_drift(sheets.find_headers(tables["sheet_rows"]), tables["column_map"])
+    return sheets.header_drift(_headers_only(tables), tables["column_map"])
 
 
 def alias_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def payment_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored.select("file_id", "line_num", "setting", "status", "volume", "dollars")
 
 
+def _headers_only(tables: Tables) -> DataFrame:
+    """Where body rows needn't be counted, the scan can skip them."""
+    return sheets.find_headers(tables["sheet_rows"].where(f"row_num <= {sheets.HEADER_PROBE_ROWS}"))
+
+
 def _layouts(tables: Tables) -> DataFrame:
     return sheets.resolve_layouts(sheets.find_headers(tables["sheet_rows"]), tables["column_map"])
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES
 from claimlens.operators import funnel, panels, reasons, scenarios
 from claimlens.operators.pricing import PAYMENT_FEEDS
 from claimlens.sources.payment_files import read_payments
@@ -35,11 +36,12 @@ class Tables:
 
     def reconciled_lines(self) -> DataFrame:
         """Rated plan lines with their denial reasons."""
-        return panels.with_reason_counts(self.rated_lines())
+        return panels.with_reason_counts(self.lines())
 
     def counted_lines(self) -> DataFrame:
-        """Reconciled plan lines with their issuer's counts."""
-        return panels.with_issuer_counts(self.reconciled_lines())
+        """The plan panel without its flags."""
+        counted = panels.with_reason_counts(self.lines(), also=(*ISSUER_MEASURES, *ENROLLMENT_MEASURES))
+        return panels.with_network_totals(counted, "issuer")
 
     def issuers(self, latest: bool = False) -> DataFrame:
         """Issuer-years, of all years or the latest."""

@@ -66,8 +66,9 @@ def dq_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def report_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the earlier findings as CSV and load them again. Only empty text changes: it comes back null."""
-    return Outputs.at(spark, output_dir).store("findings_export", Tables(spark, data_dir)["prior_findings"])
+    """Export the earlier findings as CSV and load them again as dashboards do, to which empty text is null."""
+    stored = Outputs.at(spark, output_dir).store("findings_export", Tables(spark, data_dir)["prior_findings"])
+    return stored.replace("", None)
 
 
 def invariant_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

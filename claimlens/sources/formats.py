@@ -12,6 +12,10 @@ from claimlens.sources import storage
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Null is written as nothing and empty text as "". The reader tells them apart only if null has a stand-in other
+# than empty text; this one is a Unicode noncharacter, which no text holds.
+_NULL_STAND_IN = chr(0xFDD0)
+
 # With the line separator fixed, carriage returns inside a field are left alone.
 _WRITE_OPTIONS = {
     "csv": {**CSV_DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
@@ -19,7 +23,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 _READ_OPTIONS = {
-    "csv": {**CSV_DIALECT, "lineSep": "\n", "mode": "FAILFAST"},
+    "csv": {**CSV_DIALECT, "lineSep": "\n", "nullValue": _NULL_STAND_IN, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
@@ -51,7 +55,7 @@ class Dataset:
         self._save(frame, path, "dynamic")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Load the stored table. In CSV, empty text comes back null."""
+        """Load the stored table."""
         reader = spark.read.format(self.format).schema(self.schema).options(**_READ_OPTIONS[self.format])
         if self.format == "csv":
             # Only text can hold line breaks. Files without any, such as the facts, stay splittable.

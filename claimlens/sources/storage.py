@@ -39,6 +39,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Materialize a result as large as an input table. As Parquet it is compressed, and readers can skip columns."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_summary(frame: DataFrame) -> DataFrame:
     """Materialize a result of a few rows, such as one per year or reason, as one partition.
 

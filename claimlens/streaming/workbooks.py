@@ -8,7 +8,7 @@ from claimlens.operators import panels, sheets
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.sources import workbooks
 from claimlens.sources.formats import Dataset
-from claimlens.sources.storage import materialize
+from claimlens.sources.storage import materialize, materialize_table
 from claimlens.streaming import runtime
 
 _LEDGER_NAME = "workbook_ledger"
@@ -46,7 +46,7 @@ def ledger(outputs: Outputs) -> DataFrame:
 
 
 def _load_batch(outputs: Outputs, column_map: DataFrame, files: DataFrame, batch_id: int) -> None:
-    decoded = materialize(workbooks.decode_workbooks(files))
+    decoded = materialize_table(workbooks.decode_workbooks(files))
     rows = workbooks.decoded_rows(decoded)
     layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
     plans = panels.plan_panel(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))

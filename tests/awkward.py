@@ -130,10 +130,10 @@ def _scenario(rng: random.Random, scenario_id: int) -> dict:
 
 def _finding(rng: random.Random) -> tuple:
     return (
-        rng.choice(("DQ-001", "DQ-002", "DQ-010", "dq-010", "DQ-010 ", "É")),
+        rng.choice(("DQ-001", "DQ-002", "DQ-010", "dq-010", "DQ-010 ", "É", "")),
         rng.choice(("Critical", "High", "Medium", "Low", "Low ", "high", None)),
         rng.choice(("2024", "all", "n/a", None)),
-        rng.choice(("den_other", " x ", None)),
+        rng.choice(("den_other", " x ", "", None)),
         rng.choice(_TEXTS),
         rng.choice(_TEXTS),
         rng.choice((None, 0, 12)),

@@ -21,7 +21,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 def test_other_csv_readers_get_the_same_text(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to get wrong.
-    texts = [" padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é", "x" * 99_000]
+    texts = ["", " padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é", "x" * 99_000]
     dataset, path = Dataset("csv", "note string, n int"), str(tmp_path / "notes")
     rows = [(note, n) for n, note in enumerate(texts)]
     dataset.write(frame(spark, dataset.schema, rows), path)
@@ -33,11 +33,7 @@ def test_other_csv_readers_get_the_same_text(spark, tmp_path):
 
 def test_upserting_a_finding_replaces_only_its_own_kind(spark, awkward_tables):
     log = quality.dq_log_upsert(spark, awkward_tables)
-    _, others = run_sql(
-        "SELECT * REPLACE (nullif(finding, '') AS finding, nullif(treatment, '') AS treatment) "
-        "FROM prior_findings WHERE dq_id <> 'DQ-010'",
-        awkward_tables,
-    )
+    _, others = run_sql("FROM prior_findings WHERE dq_id <> 'DQ-010'", awkward_tables)
     assert_same_rows(log.where("dq_id <> 'DQ-010'").collect(), others)
     (finding,) = log.where("dq_id = 'DQ-010'").collect()
     assert (finding.severity, finding.plan_year, finding.field) == ("Critical", "n/a", "MUP_OUT Avg_Mdcr_Alowd_Amt (scope)")
