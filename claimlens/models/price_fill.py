@@ -75,11 +75,8 @@ def _balance_by_newton(pairs: DataFrame, codes: list) -> list[tuple[str, float]]
     dollars = np.array([code.dollars for code in codes])
     free = np.array([code.apc_cd != code.market for code in codes])
     indexed = derive(pairs, code=f"int(array_position(array({texts(names)}), apc_cd)) - 1")
-    baskets = materialize(
-        summarize(indexed, ["provider_id"], items="collect_list(struct(code, volume))", dollars="sum(amount)").selectExpr(
-            "items.code AS codes", "items.volume AS volumes", "dollars"
-        )
-    )
+    providers = summarize(indexed, ["provider_id"], items="collect_list(struct(code, volume))", dollars="sum(amount)")
+    baskets = materialize(providers.selectExpr("items.code AS codes", "items.volume AS volumes", "dollars"))
 
     logs, step, lowest = np.log([code.code_factor for code in codes]), np.zeros(len(codes)), np.inf
     for _ in range(_MAX_NEWTON_PASSES):
@@ -137,9 +134,8 @@ def _balance_by_scaling(pairs: DataFrame, codes: DataFrame) -> DataFrame:
             provider_factor="sum(amount) / sum(volume * code_factor)",
         )
         rescaled = "sum(amount) / sum(volume * provider_factor)"
-        codes = materialize(
-            summarize(priced, ["apc_cd", "market"], code_factor=rescaled, moved=f"abs({rescaled} / max(code_factor) - 1)")
-        )
+        moved = f"abs({rescaled} / max(code_factor) - 1)"
+        codes = materialize(summarize(priced, ["apc_cd", "market"], code_factor=rescaled, moved=moved))
         if codes.where(f"moved > {double(_TOLERANCE)}").isEmpty():
             return codes
     raise RuntimeError(f"Price factors did not balance in {_MAX_SCALING_PASSES} passes")

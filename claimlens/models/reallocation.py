@@ -26,10 +26,9 @@ def reallocate_by_reason(plans: DataFrame, national_weight: float = NATIONAL_WEI
         hidden=f"IF(reason_reconciles, {hidden}, 0)",
         complete=f"reason_reconciles AND hidden = 0 AND {UNCLASSIFIED} IS NOT NULL",
     )
+    sums = {reason: sum_or_zero(reason) for reason in REASONS}
     # Lines that hide the same reasons are split alike, so an issuer has at most 513 of these rows per year.
-    patterns = materialize(
-        summarize(marked, ["issuer_id", "experience_year", "hidden", "complete"], **{r: sum_or_zero(r) for r in REASONS})
-    )
+    patterns = materialize(summarize(marked, ["issuer_id", "experience_year", "hidden", "complete"], **sums))
 
     seen = {reason: f"sum(IF(complete, {reason}, 0D))" for reason in REASONS}
     national = summarize(patterns, **{f"national_{reason}": f"{seen[reason]} + 1" for reason in REASONS})

@@ -53,7 +53,12 @@ def headline_document(
     sections = {
         "data_vintage": "data_vintage",
         "national_all_years": section(
-            "pooled", "claims_received", "claims_denied", *pooled_rates, "denials_never_appealed", "share_never_appealed"
+            "pooled",
+            "claims_received",
+            "claims_denied",
+            *pooled_rates,
+            "denials_never_appealed",
+            "share_never_appealed",
         ),
         "resubmission_pooled": section(
             "pooled", "reporting_years", "claims_resubmitted", "denied_in_reporting_years", "resubmission_rate"

@@ -62,7 +62,9 @@ def claims_from_panel(issuers: DataFrame) -> DataFrame:
     return issuers.selectExpr("experience_year", "state", "issuer_id", current_name, *named(CLAIM_MEASURES))
 
 
-def denials_from_panel(plans: DataFrame, dim_denial_reason: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
+def denials_from_panel(
+    plans: DataFrame, dim_denial_reason: DataFrame, attributes: DataFrame | None = None
+) -> DataFrame:
     """The rows of :func:`denials_view` from the plan panel. ``attributes`` are the plan attributes wanted, if any."""
     keep = ["experience_year", "state", "reason_reconciles"]
     if attributes is not None:
@@ -109,7 +111,7 @@ def peer_excess(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def denial_rate_yoy(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's yearly denial rate against exactly the year before; null across a gap."""
-    yearly = summarize(claims, [*by, "experience_year"], denial_rate=ratio("sum(claims_denied)", "sum(claims_received)"))
+    yearly = claim_measures(claims, [*by, "experience_year"]).select(*by, "experience_year", "denial_rate")
     series = f"PARTITION BY {', '.join(by)}" if by else ""
     year_before = f"max(denial_rate) OVER ({series} ORDER BY experience_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     return derive(derive(yearly, prior_denial_rate=year_before), denial_rate_yoy="denial_rate - prior_denial_rate")

@@ -24,7 +24,10 @@ def reload_plan_year(outputs: Outputs, lines: DataFrame, plan_year: int) -> None
 def stored_years(outputs: Outputs) -> DataFrame:
     """Per plan year, what the two stored panels hold."""
     plans = summarize(
-        outputs.read("plan_panel"), ["plan_year"], plan_lines="count(*)", reconciling_lines="count_if(reason_reconciles)"
+        outputs.read("plan_panel"),
+        ["plan_year"],
+        plan_lines="count(*)",
+        reconciling_lines="count_if(reason_reconciles)",
     )
     issuers = summarize(
         outputs.read("issuer_panel"),

@@ -46,7 +46,8 @@ _ISSUER_PANEL = f"""
 _CLAIM_VALUE = f"""
     claim_value double, claim_value_low double, claim_value_high double, unit_values {_PER_SETTING},
     source_rows struct<{typed((setting.name for setting in CARE_SETTINGS), "bigint")}>, distinct_source_rows bigint,
-    parameters struct<{typed(("units_per_claim", "commercial_multiplier", "claim_mix_share", "uplift"), _PER_SETTING)}>"""
+    parameters struct<
+        {typed(("units_per_claim", "commercial_multiplier", "claim_mix_share", "uplift"), _PER_SETTING)}>"""
 
 _HEADLINE = f"""
     data_vintage struct<

@@ -1,11 +1,12 @@
 """What each query returns, stated independently in plain DuckDB SQL. The tests hold the Spark jobs to these.
 
-A file's first line may name the other files whose results it reads, as ``-- uses: plan_lines, issuer_panel``.
+A file names the other files whose results it reads in a comment such as ``-- uses: plan_lines, issuer_panel``.
 """
 
+import re
 from importlib import resources
 
-_USES = "-- uses:"
+_USES = re.compile("^-- uses: (.*)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
@@ -15,10 +16,9 @@ def definition(name: str) -> str:
     def add(step: str) -> None:
         if step not in steps:
             body = resources.files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
-            first_line = body.partition("\n")[0]
-            if first_line.startswith(_USES):
-                for needed in first_line.removeprefix(_USES).split(","):
-                    add(needed.strip())
+            for listed in _USES.findall(body):
+                for needed in listed.split(", "):
+                    add(needed)
             steps[step] = body
 
     add(name)

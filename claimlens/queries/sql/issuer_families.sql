@@ -19,7 +19,8 @@ WITH RECURSIVE hosts AS (
 SELECT issuer_id, family_id, family_size, family_denial_rate
 FROM members JOIN (
     SELECT family_id, count(DISTINCT issuer_id) AS family_size,
-        coalesce(sum(issuer_claims_denied_total), 0) / nullif(sum(issuer_claims_received_total), 0) AS family_denial_rate
+        coalesce(sum(issuer_claims_denied_total), 0) / nullif(sum(issuer_claims_received_total), 0)
+            AS family_denial_rate
     FROM members JOIN issuer_panel USING (issuer_id)
     GROUP BY family_id
 ) USING (family_id)

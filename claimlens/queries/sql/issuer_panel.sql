@@ -19,8 +19,10 @@ SELECT
         THEN issuer_claims_denied_total / issuer_claims_received_total END AS denial_rate,
     CASE WHEN issuer_claims_denied_total >= 100 AND issuer_internal_appeals_filed <= issuer_claims_denied_total
         THEN issuer_internal_appeals_filed / issuer_claims_denied_total END AS appeal_rate,
-    CASE WHEN issuer_internal_appeals_filed >= 10 AND issuer_internal_appeals_overturned <= issuer_internal_appeals_filed
+    CASE WHEN issuer_internal_appeals_filed >= 10
+        AND issuer_internal_appeals_overturned <= issuer_internal_appeals_filed
         THEN issuer_internal_appeals_overturned / issuer_internal_appeals_filed END AS internal_overturn_rate,
-    CASE WHEN issuer_external_appeals_filed >= 10 AND issuer_external_appeals_overturned <= issuer_external_appeals_filed
+    CASE WHEN issuer_external_appeals_filed >= 10
+        AND issuer_external_appeals_overturned <= issuer_external_appeals_filed
         THEN issuer_external_appeals_overturned / issuer_external_appeals_filed END AS external_overturn_rate
 FROM first_lines JOIN plans USING (plan_year, issuer_id)

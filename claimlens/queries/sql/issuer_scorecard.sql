@@ -1,6 +1,7 @@
 -- uses: latest_issuers
 SELECT
-    issuer_id, experience_year, issuer_name, state, plan_count, issuer_claims_received_total, issuer_claims_denied_total,
+    issuer_id, experience_year, issuer_name, state, plan_count,
+    issuer_claims_received_total, issuer_claims_denied_total,
     issuer_internal_appeals_filed, denial_rate, appeal_rate, internal_overturn_rate, external_overturn_rate,
     CASE WHEN denial_rate IS NOT NULL THEN
         (rank() OVER (ORDER BY denial_rate) + count(*) OVER (ORDER BY denial_rate))

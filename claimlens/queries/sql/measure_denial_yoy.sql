@@ -1,6 +1,7 @@
 -- uses: issuer_panel, dim_payer
 WITH rates AS (
-    SELECT issuer_id, experience_year, issuer_claims_denied_total / nullif(issuer_claims_received_total, 0) AS denial_rate
+    SELECT issuer_id, experience_year,
+        issuer_claims_denied_total / nullif(issuer_claims_received_total, 0) AS denial_rate
     FROM issuer_panel
 )
 SELECT issuer_id, experience_year, issuer_name, denial_rate, prior_denial_rate,

@@ -7,7 +7,8 @@ SELECT
     plan_year = max(newest) AS reloaded
 FROM (
     SELECT *, row_number() OVER (PARTITION BY plan_year, issuer_id ORDER BY line_id) AS place
-    FROM plan_panel JOIN (SELECT line_id, received_at, max(plan_year) OVER () AS newest FROM filed_lines) USING (line_id)
+    FROM plan_panel
+    JOIN (SELECT line_id, received_at, max(plan_year) OVER () AS newest FROM filed_lines) USING (line_id)
     WHERE plan_year = newest OR year(received_at) < newest
 )
 GROUP BY plan_year

@@ -1,4 +1,5 @@
--- uses: finding_counts, claim_value_derivation, national_funnel, reason_mix, issuer_scorecard, state_summary, orphan_keys
+-- uses: finding_counts, claim_value_derivation, national_funnel, reason_mix
+-- uses: issuer_scorecard, state_summary, fact_claims_summary, fact_denials
 SELECT 'quality_log' AS output_name, 'harmonize' AS stage, 1 AS built_in_run, count(*) + 1 AS row_count
 FROM finding_counts
 UNION ALL SELECT 'plan_panel', 'harmonize', 1, count(*) FROM plan_panel

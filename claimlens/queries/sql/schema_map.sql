@@ -1,6 +1,7 @@
 -- uses: sheet_headers, sheet_columns
 WITH places AS (
-    SELECT file_id, canonical_field, min(place) AS place FROM sheet_columns WHERE canonical_field IS NOT NULL GROUP BY ALL
+    SELECT file_id, canonical_field, min(place) AS place
+    FROM sheet_columns WHERE canonical_field IS NOT NULL GROUP BY ALL
 ), body AS (
     SELECT file_id, row_num, plan_year, plan_year - 2 AS experience_year, schema_generation, canonical_field,
         coalesce(cells[place], '') AS cell

@@ -5,7 +5,10 @@ SELECT
     basis_plan_years, root_cause, owner
 FROM (
     SELECT *, unnest((SELECT list(denial_reason) FROM reason_taxonomy)) AS denial_reason
-    FROM (SELECT state, experience_year, count(*) FILTER (reason_reconciles) AS basis_plan_years FROM plan_panel GROUP BY ALL)
+    FROM (
+        SELECT state, experience_year, count(*) FILTER (reason_reconciles) AS basis_plan_years
+        FROM plan_panel GROUP BY ALL
+    )
     WHERE state IS NOT NULL
 )
 JOIN reason_taxonomy USING (denial_reason)

@@ -6,7 +6,8 @@ WITH moved AS (
         CASE WHEN weight = 'appealability' THEN least(base_weight * factor, 1) ELSE appealability END AS appealable,
         CASE WHEN weight = 'effort_hours' THEN base_weight * factor ELSE effort_hours END AS effort,
         greatest(denials * (appealable - appeal_rate), 0) * greatest(
-            internal_overturn_rate * at_risk_per_denial * collection_rate_on_overturn - effort * appeal_cost_per_hour, 0)
+            internal_overturn_rate * at_risk_per_denial * collection_rate_on_overturn
+            - effort * appeal_cost_per_hour, 0)
         + denials * preventable * (at_risk_per_denial * write_off_share + resubmission_rate * rework_touch_cost)
         - total_opportunity_selective AS change
     FROM (

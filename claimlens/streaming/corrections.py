@@ -35,7 +35,10 @@ def current_plans(outputs: Outputs) -> DataFrame:
 def plan_versions(filings: DataFrame) -> DataFrame:
     """Each plan line as one version of its plan, in the table's shape."""
     lines = panels.with_plan_counts(panels.plan_lines(filings)).selectExpr(
-        "*", "plan_claims_received_total AS claims_received", "plan_claims_denied_total AS claims_denied", "1L AS versions"
+        "*",
+        "plan_claims_received_total AS claims_received",
+        "plan_claims_denied_total AS claims_denied",
+        "1L AS versions",
     )
     return _STAGED_PLANS.conform(lines)
 

@@ -14,7 +14,7 @@ from claimlens.sources.defaults import COLUMN_MAP, HEADER_ALIASES
 
 ODD_CELLS = (
     *(None, "", " ", "*", "\t**", "***", "****", "n/A", "Na", "nan", "NaN", "NAN", "None", "none", "$*", "-N/A"),
-    *("1,250", "1250", " $1,2,50 ", '"7"', "12%", "\xa012 ", "1e2", "+5", ".5", "5.", "0", "-0", "-3", "007"),
+    *("1,250", "1250", " $1,2,50 ", '"7"', "12%", "\xa012\N{EM SPACE}", "1e2", "+5", ".5", "5.", "0", "-0", "-3", "007"),
     *("1d", "2f", "inf", "Infinity", "0x10", "1e999", "1 2", "١٢", "1e", ".", "<11", "12\x01"),
 )
 _STATES = ("AA", "AA", " aa", "bb\t", "\xa0Cc", "É", "Z", "", " ", None)
@@ -33,7 +33,7 @@ def tables(seed: int) -> dict[str, list]:
         "sheet_rows": [row for file_id in range(30) for row in _sheet(rng, file_id)],
         "inpatient_payments": [_facility(rng) for _ in range(60)],
         "outpatient_payments": [_facility(rng) for _ in range(60)] + [(1, "", "AA", "never", "", 3.0, 1.0, None)],
-        "physician_payments": [(row[0], row[3], row[2], 1.0, row[5], row[7]) for row in (_facility(rng) for _ in range(60))],
+        "physician_payments": [_clinician(rng) for _ in range(60)],
         "payment_csv_lines": [line for file_id in range(18) for line in _csv_file(rng, file_id)],
         "provider_profiles": [
             (n, "", rng.choice(_STATES), 1, rng.choice((None, 0, -5, 1, 50_000, 184_000))) for n in range(15)
@@ -79,13 +79,15 @@ def _filing(rng: random.Random, line_id: int) -> dict:
 
 def _sheet(rng: random.Random, file_id: int) -> list[tuple]:
     plan_year = rng.choice(list(_GENERATION))
-    known = {header: field for generation, header, field in COLUMN_MAP + HEADER_ALIASES if generation == _GENERATION[plan_year]}
-    names = [name for name in known if rng.random() < 0.95] + [None, "", "Plan_ID", "Notes", "Notes", 'Odd"', "Exchange_Type"]
+    generation = _GENERATION[plan_year]
+    known = {header: field for of, header, field in COLUMN_MAP + HEADER_ALIASES if of == generation}
+    names = [name for name in known if rng.random() < 0.95]
+    names += [None, "", "Plan_ID", "Notes", "Notes", 'Odd"', "Exchange_Type"]
     rng.shuffle(names)
     rows = [rng.choice(([], ["State of the filing"], [None, "state"])) for _ in range(rng.choice((0, 1, 2, 5, 6)))]
     rows.append([name and rng.choice(("", " ", "\xa0")) + name for name in names])
     for _ in range(rng.choice((0, 3, 12))):
-        ids = {"issuer_id": rng.choice(("4", "4.0", "pending", " ", "", None)), "plan_id": rng.choice(("A", "B", "", None))}
+        ids = {"issuer_id": rng.choice(("4", "4.0", "pending", " ", "", None)), "plan_id": rng.choice((*"ABCD", ""))}
         values = {"state": rng.choice((*_STATES, "State")), **ids, **_measures(rng)}
         rows.append([values.get(known.get(name), "x") for name in names][: rng.choice((None, None, None, 30, 0))])
     return [(file_id, plan_year, row_num, cells) for row_num, cells in enumerate(rows, start=1) if rng.random() < 0.95]
@@ -97,6 +99,11 @@ def _facility(rng: random.Random) -> tuple:
     return rng.randrange(8), "", rng.choice(_STATES), rng.choice((None, "", "01", "1", "A")), "", volume, 1.0, price
 
 
+def _clinician(rng: random.Random) -> tuple:
+    clinician_id, _, state, specialty, _, services, patients, amount = _facility(rng)
+    return clinician_id, specialty, state, patients, services, amount
+
+
 def _csv_file(rng: random.Random, file_id: int) -> list[tuple]:
     setting, *needed = rng.choice(
         (
@@ -107,9 +114,10 @@ def _csv_file(rng: random.Random, file_id: int) -> list[tuple]:
     )
     names = [name for name in (*needed, '"Name, long"') if rng.random() < 0.93]
     rng.shuffle(names)
-    values = ("1", "2.5", '" 3e1 "', "-4", "7", "8", "", '""', "NA", "NaN", "12f", "1e999", '"$1,200.00"', '"a ""b"", c"')
+    values = ("1", "2.5", '" 3e1 "', "-4", "7", "8")
+    values += ("", '""', "NA", "NaN", "12f", "1e999", '"$1,200.00"', '"a ""b"", c"')
     body = [",".join(rng.choices(values, k=len(names) + rng.choice((0, 0, 0, 0, 1, -1)))) for _ in range(12)]
-    lines = [rng.choice(("", "﻿")) + ",".join(names), *body, "", " "]
+    lines = [rng.choice(("", "\N{ZERO WIDTH NO-BREAK SPACE}")) + ",".join(names), *body, "", " "]
     return [(file_id, setting, number, line) for number, line in enumerate(lines, start=1) if file_id or number > 1]
 
 

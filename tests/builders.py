@@ -69,7 +69,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared: Sequence[st
     if shared:
         links.append(f'<Relationship Id="strings" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>')
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}"><si>{"</si><si>".join(shared)}</si></sst>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{"".join(tabs)}</sheets></workbook>'
+    listing = f"<sheets>{''.join(tabs)}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{listing}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{''.join(links)}</Relationships>"
 
     content = io.BytesIO()

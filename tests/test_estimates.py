@@ -113,7 +113,8 @@ class TestOverturnPrior:
         def likelihood(a, b):
             rising = [(a, won) for _, won in outcomes] + [(b, filed - won) for filed, won in outcomes]
             total = sum(math.lgamma(base + n) - math.lgamma(base) for base, n in rising)
-            return (total - sum(math.lgamma(a + b + filed) - math.lgamma(a + b) for filed, _ in outcomes)) / len(outcomes)
+            total -= sum(math.lgamma(a + b + filed) - math.lgamma(a + b) for filed, _ in outcomes)
+            return total / len(outcomes)
 
         pooled = sum(won for _, won in outcomes) / sum(filed for filed, _ in outcomes)
         means = np.clip([*np.linspace(0, 1, 51), pooled], 1e-9, 1 - 1e-9)

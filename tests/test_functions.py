@@ -46,7 +46,8 @@ def test_a_number_may_be_negative(spark):
 
 def test_identifiers_survive_spreadsheet_formatting(spark):
     ids = dict.fromkeys(["400018", " 400018.0\t", "4.00018E5"], 400018) | {"9007199254740993.0": 9007199254740993}
-    assert_gives(spark, cells.whole_number("v"), ids | dict.fromkeys(["pending", "4.5", "1,000", "9" * 20, "1e30", " "]))
+    refused = dict.fromkeys(["pending", "4.5", "1,000", "9" * 20, "1e30", " "])
+    assert_gives(spark, cells.whole_number("v"), ids | refused)
 
 
 def test_labels_get_a_capital_after_every_non_letter(spark):
@@ -55,7 +56,8 @@ def test_labels_get_a_capital_after_every_non_letter(spark):
 
 
 def test_a_host_is_bare_and_lower_case(spark):
-    hosts = dict.fromkeys([" HTTPS://WWW.A.example/x", "www.a.example:80", "http://a.example?b.c", "a.example#"], "a.example")
+    spellings = [" HTTPS://WWW.A.example/x", "www.a.example:80", "http://a.example?b.c", "a.example#"]
+    hosts = dict.fromkeys(spellings, "a.example")
     assert_gives(spark, strings.url_host("v"), hosts | {"ftp://a.example": "ftp", "www.www.a": "www.a"})
 
 

@@ -60,12 +60,16 @@ def test_the_audit_catches_broken_panels(spark):
 def test_the_audit_catches_broken_payers_values_and_weights(spark):
     payers = frame(spark, "issuer_id int, is_current boolean", [(1, True), (1, True), (2, False), (3, True)])
     model = frame(
-        spark, "gross_recovery double, appeal_cost double, net_recovery double", [(5, 2, 3.005), (5, 2, 4), (5, 2, None)]
+        spark,
+        "gross_recovery double, appeal_cost double, net_recovery double",
+        [(5, 2, 3.005), (5, 2, 4), (5, 2, None)],
     )
     weights = frame(
         spark, "preventability double, appealability double, effort_hours double", [(0, 1, 24), (1.1, 0, 1), (0, 0, 0)]
     )
-    results = audit.combine(audit.check_payers(payers), audit.check_recovery_model(model), audit.check_taxonomy(weights))
+    results = audit.combine(
+        audit.check_payers(payers), audit.check_recovery_model(model), audit.check_taxonomy(weights)
+    )
     assert violations(results) == {
         "one_current_payer": (3, 2, "FAIL"),
         "net_is_gross_minus_cost": (3, 1, "FAIL"),

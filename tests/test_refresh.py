@@ -127,7 +127,8 @@ class TestProgress:
 
 def test_reloading_a_year_leaves_the_files_of_the_others_alone(spark, tmp_path):
     def lines(*years):
-        return panels.plan_lines(builders.frame(spark, "plan_filings", builders.filings(*({"plan_year": y} for y in years))))
+        rows = builders.filings(*({"plan_year": year} for year in years))
+        return panels.plan_lines(builders.frame(spark, "plan_filings", rows))
 
     def files_of_2025():
         return {path: time for path, time in files_in(tmp_path).items() if "plan_year=2025" in path.parts}
@@ -137,7 +138,7 @@ def test_reloading_a_year_leaves_the_files_of_the_others_alone(spark, tmp_path):
     before = files_of_2025()
     incremental.reload_plan_year(outputs, lines(2025, 2025, 2026, 2026, 2026), 2026)
     assert before and files_of_2025() == before
-    assert_same_rows(incremental.stored_years(outputs).select("plan_year", "plan_lines").collect(), [(2025, 1), (2026, 3)])
+    assert dict(incremental.stored_years(outputs).select("plan_year", "plan_lines").collect()) == {2025: 1, 2026: 3}
     assert outputs.has("plan_panel") and outputs.has("issuer_panel")
 
 

@@ -28,7 +28,11 @@ def test_a_name_that_returns_is_a_new_version(spark):
     years = [(1, 2020, "A", "AA"), (1, 2021, " A ", "BB"), (1, 2023, "B", "CC"), (1, 2024, "A", None)]
     assert_same_rows(
         dimensions.dim_payer(frame(spark, ISSUER_YEARS, years)).collect(),
-        [(1, 1, "A", "CC", 2020, 2021, False), (2, 1, "B", None, 2023, 2023, False), (3, 1, "A", None, 2024, 9999, True)],
+        [
+            (1, 1, "A", "CC", 2020, 2021, False),
+            (2, 1, "B", None, 2023, 2023, False),
+            (3, 1, "A", None, 2024, 9999, True),
+        ],
     )
 
 
@@ -57,7 +61,7 @@ def test_keys_missing_from_a_dimension_are_orphans_and_repeated_ones_do_no_harm(
     checks = facts.orphan_keys(facts.fact_integrity(star | {"dim_plan": plans.union(plans)}))
     (row,) = checks.where("foreign_key = 'plan_key'").collect()
     denials = star["fact_denials"]
-    assert (row.fact_rows, row.orphan_rows, row.status) == (denials.count(), denials.where("plan_key = 1").count(), "FAIL")
+    assert row[3:] == (denials.count(), denials.where("plan_key = 1").count(), "FAIL")
 
 
 def test_claim_measures_over_the_keyed_star(star, awkward_tables):
@@ -81,7 +85,9 @@ def test_denial_measures_over_the_keyed_star(star, awkward_tables):
 
 def test_a_missing_year_breaks_the_yearly_change(spark):
     claims = frame(
-        spark, "experience_year int, claims_denied double, claims_received double", [(2020, 1, 10), (2021, 2, 10), (2023, 4, 10)]
+        spark,
+        "experience_year int, claims_denied double, claims_received double",
+        [(2020, 1, 10), (2021, 2, 10), (2023, 4, 10)],
     )
     changes = measures.denial_rate_yoy(claims).select("experience_year", "denial_rate_yoy")
     assert_same_rows(changes.collect(), [(2020, None), (2021, 0.1), (2023, None)])

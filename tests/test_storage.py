@@ -21,7 +21,8 @@ from tests.comparing import assert_same_rows, run_sql
 
 def test_other_csv_readers_get_the_same_text(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to get wrong.
-    texts = ["", " padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é", "x" * 99_000]
+    texts = ["", " padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é"]
+    texts.append("x" * 99_000)
     dataset, path = Dataset("csv", "note string, n int"), str(tmp_path / "notes")
     rows = [(note, n) for n, note in enumerate(texts)]
     dataset.write(frame(spark, dataset.schema, rows), path)
@@ -36,7 +37,7 @@ def test_upserting_a_finding_replaces_only_its_own_kind(spark, awkward_tables):
     _, others = run_sql("FROM prior_findings WHERE dq_id <> 'DQ-010'", awkward_tables)
     assert_same_rows(log.where("dq_id <> 'DQ-010'").collect(), others)
     (finding,) = log.where("dq_id = 'DQ-010'").collect()
-    assert (finding.severity, finding.plan_year, finding.field) == ("Critical", "n/a", "MUP_OUT Avg_Mdcr_Alowd_Amt (scope)")
+    assert finding[1:4] == ("Critical", "n/a", "MUP_OUT Avg_Mdcr_Alowd_Amt (scope)")
     assert finding.rows_affected == pricing.dq_price_scope(spark, awkward_tables).first().priced_rows
 
 
@@ -47,11 +48,11 @@ def test_the_log_is_created_if_absent_and_survives_a_failed_write(spark, tmp_pat
     assert created.rows_affected == 0 and created.finding and created.treatment
 
     with pytest.raises(Exception, match="made-up failure"):
-        outputs.write("quality_log", derive(outputs.read("quality_log"), field="string(raise_error('made-up failure'))"))
+        outputs.write("quality_log", derive(outputs.read("quality_log"), field="raise_error('made-up failure') || ''"))
     assert outputs.read("quality_log").collect() == [created]
 
 
-def test_a_claim_value_that_can_no_longer_be_derived_is_not_reused(spark, small_tables, tables_without_filings, tmp_path):
+def test_a_stale_claim_value_is_not_reused(spark, small_tables, tables_without_filings, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     assert not pricing.claim_value_summary(spark, tables_without_filings, outputs.root).first().derived
     assert not (tmp_path / "claim_value").exists()

@@ -108,8 +108,9 @@ def test_a_row_from_long_ago_still_updates_its_week(outputs, land, configure):
     )
     for delivery in (rows[:2], rows[2:]):
         filings.start_quality_monitor(land("plan_filings", delivery), outputs).awaitTermination()
+    weeks = filings.current_quality(outputs)
     assert_same_rows(
-        filings.current_quality(outputs).select("week_start", "source_rows", "late_lines", "suppressed_lines").collect(),
+        weeks.select("week_start", "source_rows", "late_lines", "suppressed_lines").collect(),
         [(date(2025, 12, 29), 2, 1, 0), (date(2027, 6, 7), 1, 1, 1)],
     )
 
@@ -148,7 +149,11 @@ def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_co
     good = builders.workbook({"Ind QHP": [header, ["AA", 1, "A", 5, 5], [], ["AA", 1, "B", 5, 9], ["Legend"]]})
     deliveries = (
         {0: b"", 1: good, 2: good[:99]},
-        {3: builders.workbook({"Other": [header]}), 4: builders.workbook({"Ind QHP": []}), 5: builders.workbook({"Ind QHP": [header]})},
+        {
+            3: builders.workbook({"Other": [header]}),
+            4: builders.workbook({"Ind QHP": []}),
+            5: builders.workbook({"Ind QHP": [header]}),
+        },
     )
     (tmp_path / "in").mkdir()
     for delivery in deliveries:

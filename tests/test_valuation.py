@@ -72,7 +72,11 @@ def basis(spark, yearly):
 
 
 def test_claim_value(spark):
-    prices = {"inpatient": 18359.985540580597, "outpatient_procedural": 5122.979248909524, "professional": 43.338625395919}
+    prices = {
+        "inpatient": 18359.985540580597,
+        "outpatient_procedural": 5122.979248909524,
+        "professional": 43.338625395919,
+    }
     payments = frame(spark, "setting string, amount double, volume double", [(*item, 1) for item in prices.items()])
     assert pricing.claim_value_document(pricing.feed_totals(payments)).first()[:3] == (1336.32, 1002.24, 1737.21)
 
@@ -86,13 +90,15 @@ def test_pooled_rates(yearly):
 
 def test_leading_reasons(plans):
     leaders = reasons.top_classified(plans).collect()
-    assert [row.denial_reason for row in leaders] == ["den_administrative", "den_service_excluded", "den_referral_required"]
+    expected = ["den_administrative", "den_service_excluded", "den_referral_required"]
+    assert [row.denial_reason for row in leaders] == expected
     assert leaders[0].unclassified_share == pytest.approx(0.604476, abs=5e-7)
 
 
 def test_calibration(basis):
     row = valuation.with_calibration(basis).first()
-    assert (row.total_denials, row.gross_claim_value, row.denial_write_off) == to_the_cent((37484.94, 245882880, 10118911.91))
+    assert row.total_denials == to_the_cent(37484.94)
+    assert (row.gross_claim_value, row.denial_write_off) == to_the_cent((245882880, 10118911.91))
     assert row.status == "PASS"
 
 
@@ -131,13 +137,16 @@ def test_sensitivity(spark, yearly, mix):
 
 def test_doubling_claims_doubles_the_opportunity(spark, yearly, mix):
     doubled = valuation.rate_basis(scenarios.standard_case(spark, ASSUMPTIONS, 368_000), funnel.latest_rates(yearly))
-    assert valuation.case_totals(doubled, mix, CASE).first().total_opportunity == pytest.approx(2 * 5351515.68, abs=0.01)
+    assert valuation.case_totals(doubled, mix, CASE).first().total_opportunity / 2 == to_the_cent(5351515.68)
 
 
 def test_an_appeal_that_only_breaks_even_or_costs_nothing_is_not_recommended(basis, mix):
     neutral = dict.fromkeys(["internal_overturn_rate", "at_risk_per_denial", "collection_rate_on_overturn"], "1D")
     rigged = derive(
-        valuation.with_reasons(basis, mix), **neutral, appeal_cost_per_hour="1D", effort_hours="double(denial_reason > 'den_m')"
+        valuation.with_reasons(basis, mix),
+        **neutral,
+        appeal_cost_per_hour="1D",
+        effort_hours="IF(denial_reason = 'den_other', 0D, 1D)",
     )
     outcomes = {(row.appeal_roi, row.appeal_recommended) for row in valuation.value_reasons(rigged).collect()}
     assert outcomes == {(1.0, False), (None, False)}
@@ -151,7 +160,8 @@ def test_the_calibration_band_includes_its_ends(spark):
 
 
 def test_without_a_resubmission_rate_nothing_is_written_off_and_prevention_has_no_value(spark, yearly, mix):
-    early = valuation.rate_basis(scenarios.standard_case(spark), funnel.latest_rates(yearly.where("experience_year < 2022")))
+    rates = funnel.latest_rates(yearly.where("experience_year < 2022"))
+    early = valuation.rate_basis(scenarios.standard_case(spark), rates)
     assert early.first().write_off_share == 0
     totals = valuation.case_totals(early, mix, CASE).first()
     assert (totals.total_opportunity, totals.calibration_status) == (0, "FAIL")

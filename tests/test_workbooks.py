@@ -124,7 +124,8 @@ def test_a_refresh_of_the_sample_workbooks_matches_a_plain_reading_of_them(spark
     ids = [re.fullmatch(r"\s*(\d+)(\.0)?\s*", row["issuer_id"]) for row in mapped]
     filed = builders.filings(*(row | {"issuer_id": match and int(match[1])} for row, match in zip(mapped, ids)))
     # Lines without a readable id form one issuer of their own, which the definitions need a number for.
-    builders.write_tables(tmp_path, plan_filings=[row | {"issuer_id": row["issuer_id"] or -1} for row in filed], **given)
+    numbered = [row | {"issuer_id": row["issuer_id"] or -1} for row in filed]
+    builders.write_tables(tmp_path, plan_filings=numbered, **given)
 
     outputs = Outputs(spark, str(tmp_path / "out"))
     summary = jobs.full_refresh(spark, medium_tables, outputs.root)
@@ -158,7 +159,8 @@ def read_with_a_dom(file):
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
     shared = [content(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    links = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     letters = [first + second for first in ("", "A", "B") for second in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
     for tab in [tab for tab in elements("xl/workbook.xml", "sheet") if "Ind QHP" in tab.getAttribute("name")][:1]:
         for row in elements(f"xl/worksheets/{Path(links[tab.getAttribute('r:id')]).name}", "row"):
@@ -166,6 +168,8 @@ def read_with_a_dom(file):
             for cell in row.getElementsByTagName("c"):
                 value = content(cell, "v") + content(cell, "t")
                 if value := shared[int(value)] if cell.getAttribute("t") == "s" else value:
-                    cells += [None] * (letters.index(cell.getAttribute("r").rstrip("0123456789")) - len(cells)) + [value]
+                    column = letters.index(cell.getAttribute("r").rstrip("0123456789"))
+                    cells += [None] * (column - len(cells)) + [value]
             if cells:
-                yield file | {"row_num": int(row.getAttribute("r")), "sheet_name": tab.getAttribute("name"), "cells": cells}
+                place = {"row_num": int(row.getAttribute("r")), "sheet_name": tab.getAttribute("name")}
+                yield file | place | {"cells": cells}
