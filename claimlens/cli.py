@@ -5,13 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from claimlens.operators.pricing import PAYMENT_FEEDS
+from claimlens import storage
+from claimlens.fields import PAYMENT_FEEDS
 from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
 from claimlens.session import build_session
-from claimlens.sources import storage
 from claimlens.sources.defaults import default_column_map, default_taxonomy
 from claimlens.sources.payment_files import read_payments
 from claimlens.sources.tables import read_table, table_path

@@ -1,4 +1,6 @@
-"""The canonical columns of a filing, onto which the headers of every schema generation are mapped."""
+"""The canonical columns of a filing, onto which every generation's headers are mapped, and those of payment data."""
+
+from dataclasses import dataclass
 
 TEXT_FIELDS = (
     "plan_id",
@@ -69,3 +71,32 @@ ISSUER_FIGURES = (*ISSUER_MEASURES, "issuer_claims_resubmitted_total")
 LINE_POSITION = ("line_id", "file_id", "row_num")
 
 GENERATIONS = ("GEN1", "GEN2", "GEN3")
+
+
+@dataclass(frozen=True)
+class PaymentFeed:
+    """Which columns of a payment table play which part. ``dollars`` is a mean price, or a total if not per unit."""
+
+    table: str
+    biller: str
+    service: str
+    volume: str
+    dollars: str
+    dollars_per_unit: bool = True
+    needs_service: bool = False
+
+    @property
+    def needed_columns(self) -> tuple[str, ...]:
+        """The columns without which a row can't be priced."""
+        return (self.volume, self.dollars, self.service) if self.needs_service else (self.volume, self.dollars)
+
+
+PAYMENT_FEEDS = {
+    "inpatient": PaymentFeed("inpatient_payments", "provider_id", "drg_cd", "tot_dschrgs", "avg_tot_pymt_amt"),
+    "outpatient_procedural": PaymentFeed(
+        "outpatient_payments", "provider_id", "apc_cd", "capc_srvcs", "avg_mdcr_alowd_amt", needs_service=True
+    ),
+    "professional": PaymentFeed(
+        "physician_payments", "clinician_id", "specialty", "tot_srvcs", "tot_mdcr_alowd_amt", dollars_per_unit=False
+    ),
+}

@@ -6,6 +6,8 @@ from claimlens.functions.sql import text
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
 
+BYTE_ORDER_MARK = chr(0xFEFF)
+
 
 def trimmed(value: str) -> str:
     """The text without white space at either end, tabs and no-break spaces included."""

@@ -7,7 +7,7 @@ from claimlens.functions.sql import derive, summarize
 from claimlens.models.correction import RateCorrection
 from claimlens.operators import panels
 from claimlens.operators.skew import SALT, SALTS, SALTS_PRESENT, join_back, salted, with_fixed_rows
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 _ATTRIBUTES = ("metal_level", "plan_type", "product_type")
 _CORRECTION = RateCorrection(numeric=("baseline", "gap_to_usual"), categorical=(*_ATTRIBUTES, "baseline_source"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from claimlens.functions.special import log_gamma
 from claimlens.functions.sql import derive, double, summarize
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 # The search runs over the log-odds of the prior's mean and the logarithm of alpha + beta.
 _START, _FIRST_STEP = np.array([0.0, 3.0]), np.array([1.0, 2.0])

@@ -14,7 +14,7 @@ from claimlens.functions.sql import derive, double, summarize, text, texts
 from claimlens.operators.components import with_component
 from claimlens.operators.pricing import usable_payments
 from claimlens.operators.skew import with_group_values
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 # Up to this many codes, the Hessian (8 MB) is solved in one place.
 NEWTON_MAX_CODES = 1024

@@ -12,7 +12,7 @@ from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import derive, fan_out, summarize, text
 from claimlens.operators.reasons import with_taxonomy
 from claimlens.operators.skew import with_fixed_rows
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 # The national mix counts as much as this many of an issuer's own denials.
 NATIONAL_WEIGHT = 500

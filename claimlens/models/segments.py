@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimlens.functions.sql import derive, double, record, summarize
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import BENCHMARK_MIN_CLAIMS
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 BEHAVIOUR = ("denial_rate", "appeal_rate", "overturn_rate")
 _AXES = [f"z_{rate}" for rate in BEHAVIOUR]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import fan_out, summarize
 from claimlens.operators.skew import with_group_values
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def with_component(members: DataFrame, links: DataFrame, member: str, via: str, label: str) -> DataFrame:

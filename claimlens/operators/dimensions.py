@@ -9,7 +9,7 @@ from claimlens.functions.strings import title_cased, trimmed
 from claimlens.operators.ordering import with_dense_key
 from claimlens.operators.panels import line_position
 from claimlens.parameters import EXPERIENCE_LAG_YEARS
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 OPEN_ENDED = 9999
 

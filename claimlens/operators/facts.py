@@ -4,7 +4,7 @@ Looking up a key never adds or drops a row. The plan, payer and state dimensions
 broadcast hint: Spark picks the join from their measured size, and splits a hot key if it has to shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,7 @@ FOREIGN_KEYS = {
 }
 STAR_TABLES = (*DIMENSION_OF_KEY.values(), *FOREIGN_KEYS)
 
+_FINEST_KEY = {"fact_claims_summary": "payer_key", "fact_denials": "plan_key"}
 _DENIALS_COLUMN = {"fact_claims_summary": "claims_denied", "fact_denials": "denials"}
 
 Star = Mapping[str, DataFrame]
@@ -94,8 +95,11 @@ def fact_integrity(star: Star) -> DataFrame:
     checked = []
     for fact, keys in FOREIGN_KEYS.items():
         rows = summarize(star[fact], keys, copies="count(*)", denials=f"sum({_DENIALS_COLUMN[fact]})")
-        matches = {key: star[DIMENSION_OF_KEY[key]].where(F.col(key) == F.col(f"fact.{key}").outer()) for key in keys}
-        rows = rows.alias("fact").withColumns({f"has_{key}": found.exists() for key, found in matches.items()})
+        # Once the one key with many values is checked and summed away, few rows are left for the keys with few.
+        finest, coarse = _FINEST_KEY[fact], [key for key in keys if key != _FINEST_KEY[fact]]
+        rows = _with_presence(rows, star, [finest])
+        rows = summarize(rows, [*coarse, f"has_{finest}"], copies="sum(copies)", denials="sum(denials)")
+        rows = _with_presence(rows, star, coarse)
         per_key = ", ".join(
             record(
                 foreign_key=text(key),
@@ -139,6 +143,12 @@ def star_inventory(star: Star, integrity: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _with_presence(rows: DataFrame, star: Star, keys: Sequence[str]) -> DataFrame:
+    """Add ``has_<key>``: whether the key is in its dimension. A key that is there twice doubles no row."""
+    matches = {key: star[DIMENSION_OF_KEY[key]].where(F.col(key) == F.col(f"fact.{key}").outer()) for key in keys}
+    return rows.alias("fact").withColumns({f"has_{key}": found.exists() for key, found in matches.items()})
+
+
 def _claims_columns(keyed: DataFrame, dim_geography: DataFrame, *payer_columns: str) -> DataFrame:
     return keyed.join(dim_geography, "state", "left").selectExpr(
         "experience_year AS date_key", "payer_key", *payer_columns, "geo_key", "plan_count", *named(CLAIM_MEASURES)

@@ -7,7 +7,7 @@ from claimlens.functions.sql import summarize, where_derived
 from claimlens.functions.strings import url_host
 from claimlens.operators.components import with_component
 from claimlens.operators.skew import with_group_values
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def with_family(issuers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from claimlens.functions.sql import choose, derive, fan_out, summarize, text, te
 from claimlens.operators import quality
 from claimlens.operators.ordering import rank_values
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
-from claimlens.sources.storage import materialize_table
+from claimlens.storage import materialize_table
 
 SEVERITY_ORDER = {"Critical": 0, "High": 1, "Medium": 2, "Low": 3}
 UNKNOWN_SEVERITY_ORDER = 9
@@ -143,7 +143,8 @@ def in_review_order(log: DataFrame, hide: Sequence[str] = ()) -> DataFrame:
     rows = derive(shown, severity_order=_severity_order())
     kinds = derive(summarize(rows, key, ties="count(*)"), whole_log="true", kind="struct(severity_order, dq_id)")
     ranks = materialize_table(rank_values(kinds, ["whole_log"], "kind").selectExpr(*key, "below + 1 AS review_rank"))
-    return _sorted(rows.join(ranks, key).select("review_rank", "severity_order", *log.columns), "review_rank")
+    ranked = rows.join(ranks, key).select("review_rank", "severity_order", *log.columns)
+    return _sorted(ranked, "review_rank", "plan_year", "field")
 
 
 def _sorted(log: DataFrame, *order: str) -> DataFrame:

@@ -15,7 +15,7 @@ from claimlens.functions.sql import derive, named, summarize, text
 from claimlens.functions.strings import trimmed
 from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_reason_dimension
 from claimlens.operators.ordering import exact_medians
-from claimlens.sources.storage import materialize, materialize_table
+from claimlens.storage import materialize, materialize_table
 
 VOLUMES = {
     "claims_received": "sum(claims_received)",
@@ -111,7 +111,8 @@ def peer_excess(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def denial_rate_yoy(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's yearly denial rate against exactly the year before; null across a gap."""
-    yearly = claim_measures(claims, [*by, "experience_year"]).select(*by, "experience_year", "denial_rate")
+    rate = ratio(VOLUMES["claims_denied"], VOLUMES["claims_received"])
+    yearly = summarize(claims, [*by, "experience_year"], denial_rate=rate)
     series = f"PARTITION BY {', '.join(by)}" if by else ""
     year_before = f"max(denial_rate) OVER ({series} ORDER BY experience_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     return derive(derive(yearly, prior_denial_rate=year_before), denial_rate_yoy="denial_rate - prior_denial_rate")

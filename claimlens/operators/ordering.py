@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import derive, summarize
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 # monotonically_increasing_id holds the row's place within its partition in its lower 33 bits.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -32,6 +32,30 @@ def rank_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ``counts`` has one row per group and non-null value, with its number of occurrences in ``ties``; the group
     columns must not be null. Adds ``below``, the occurrences of lower values, and ``peers``, those of all values.
     """
+    return _ranked(counts, by, value).drop("_slice")
+
+
+def value_standing(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """:func:`rank_values` with the group's ``median``, and the value's ``percentile``: its mean rank over ``peers``."""
+    ranked = _ranked(counts, by, value)
+    groups = summarize(ranked, by, median=_median(value), slices="collect_set(_slice)")
+    # Joined slice by slice, a group's values stay spread as they are.
+    medians = groups.selectExpr(*by, "median", "explode(slices) AS _slice")
+    return derive(ranked.join(medians, [*by, "_slice"]), percentile="(below + (ties + 1) / 2) / peers").drop("_slice")
+
+
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group with non-null values, their number (``peers``) and exact ``median``."""
+    counts = summarize(rows, [*by, value], ties=f"count({value})").where("ties > 0")
+    return summarize(_ranked(counts, by, value), by, peers="max(peers)", median=_median(value))
+
+
+def _median(value: str) -> str:
+    """Over a group's ranked values: the one that holds the middle, or the mean of the two that meet there."""
+    return f"avg(IF(2 * below <= peers AND peers <= 2 * (below + ties), {value}, NULL))"
+
+
+def _ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     sliced = _sliced(counts, [*by, value])
     group = ", ".join(by)
     slices = summarize(sliced, [*by, "_slice"], size="sum(ties)").selectExpr(
@@ -42,24 +66,7 @@ def rank_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
     running = f"sum(ties) OVER (PARTITION BY {group}, _slice ORDER BY _place ROWS UNBOUNDED PRECEDING)"
     ranked = derive(sliced.join(slices, [*by, "_slice"]), below=f"_earlier + {running} - ties")
-    return ranked.drop("_slice", "_place", "_earlier")
-
-
-def percentile_rank() -> str:
-    """Over ranked values: the ascending rank, ties sharing their mean rank, as a share of the group."""
-    return "(below + (ties + 1) / 2) / peers"
-
-
-def medians_of_ranked(ranked: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group of ranked values, ``peers`` and the ``median``: the mean of the middle two if their number is even."""
-    middle = ranked.where("2 * below <= peers AND peers <= 2 * (below + ties)")
-    return summarize(middle, by, peers="max(peers)", median=f"avg({value})")
-
-
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group with non-null values, their number (``peers``) and exact ``median``."""
-    counts = summarize(rows, [*by, value], ties=f"count({value})").where("ties > 0")
-    return medians_of_ranked(rank_values(counts, by, value), by, value)
+    return ranked.drop("_place", "_earlier")
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from claimlens.functions.rates import ratio
 from claimlens.functions.sql import derive, fan_out, summarize, text, where_derived
 from claimlens.functions.strings import or_unknown
-from claimlens.operators.ordering import exact_medians, medians_of_ranked, percentile_rank, rank_values
-from claimlens.operators.skew import SALTS, group_values, join_back, salted, with_fixed_rows
+from claimlens.operators.ordering import exact_medians, value_standing
+from claimlens.operators.skew import group_values, join_back, salted, with_fixed_rows
 from claimlens.parameters import BENCHMARK_MIN_CLAIMS, TARGET_MIN_CLAIMS
-from claimlens.sources.storage import materialize, materialize_table
+from claimlens.storage import materialize, materialize_table
 
 _SCORECARD_PERCENTILES = {
     "pct_denial_rate": "denial_rate",
@@ -23,10 +23,8 @@ def with_peer_standing(rows: DataFrame, by: list[str], value: str, spread_by: st
     Only distinct values are ranked. They return to the rows through a salted join, as a value may be very common.
     """
     rows = salted(rows, spread_by)
-    ranked = rank_values(group_values(rows, [*by, value], ties="count(*)"), by, value)
-    standing = ranked.join(medians_of_ranked(ranked, by, value).drop("peers"), by)
-    columns = [*by, value, SALTS, "peers", "median", f"{percentile_rank()} AS percentile"]
-    return join_back(rows, standing.selectExpr(*columns), [*by, value])
+    standing = value_standing(group_values(rows, [*by, value], ties="count(*)"), by, value)
+    return join_back(rows, standing.drop("ties", "below"), [*by, value])
 
 
 def issuer_scorecard(issuers: DataFrame, min_claims: float = BENCHMARK_MIN_CLAIMS) -> DataFrame:

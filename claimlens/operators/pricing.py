@@ -1,11 +1,11 @@
 """What a claim is worth: Medicare unit prices from payment data, scaled to commercial claims and blended."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from claimlens.fields import PAYMENT_FEEDS
 from claimlens.functions.cells import finite
 from claimlens.functions.rates import ratio, sum_or_zero
 from claimlens.functions.sql import choose, derive, double, fan_out, named, record, summarize, text
@@ -14,41 +14,12 @@ from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import CARE_SETTINGS, CLAIM_VALUE_BOUNDS, CareSetting
 
 
-@dataclass(frozen=True)
-class PaymentFeed:
-    """Which columns of a payment table play which part. ``dollars`` is a mean price, or a total if not per unit."""
-
-    table: str
-    biller: str
-    service: str
-    volume: str
-    dollars: str
-    dollars_per_unit: bool = True
-    needs_service: bool = False
-
-    @property
-    def needed_columns(self) -> tuple[str, ...]:
-        """The columns without which a row can't be priced."""
-        return (self.volume, self.dollars, self.service) if self.needs_service else (self.volume, self.dollars)
-
-
-PAYMENT_FEEDS = {
-    "inpatient": PaymentFeed("inpatient_payments", "provider_id", "drg_cd", "tot_dschrgs", "avg_tot_pymt_amt"),
-    "outpatient_procedural": PaymentFeed(
-        "outpatient_payments", "provider_id", "apc_cd", "capc_srvcs", "avg_mdcr_alowd_amt", needs_service=True
-    ),
-    "professional": PaymentFeed(
-        "physician_payments", "clinician_id", "specialty", "tot_srvcs", "tot_mdcr_alowd_amt", dollars_per_unit=False
-    ),
-}
-
-
 def usable_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The priceable rows of the payment tables, given by setting, in one shape. It works on streams too."""
     parts = []
     for setting, table in tables.items():
         feed = PAYMENT_FEEDS[setting]
-        present = [finite(feed.volume), finite(feed.dollars), *feed.needed_columns[2:]]
+        present = [column if column == feed.service else finite(column) for column in feed.needed_columns]
         columns = {
             "setting": text(setting),
             "biller_id": feed.biller,

@@ -13,7 +13,7 @@ from claimlens.operators.ordering import exact_medians
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
 from claimlens.operators.skew import group_values, join_back, salted
 from claimlens.parameters import RATE_FLOORS
-from claimlens.sources.storage import materialize_table
+from claimlens.storage import materialize_table
 
 CELL_CLASSES = ("absent", *SUPPRESSION_MARKERS, "negative", "counted", "unparseable")
 

@@ -52,9 +52,3 @@ def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> Data
     too_large = text(f"Expected at most {at_most} row(s) of {', '.join(fixed.columns)}")
     packed = f"IF(count(*) > {at_most}, raise_error({too_large}), sort_array(collect_list(struct(*))))"
     return rows.select("*", F.inline(fixed.limit(at_most + 1).selectExpr(packed).scalar()))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan that has too few splits to keep the cores busy. Large inputs pass unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, F.expr(key)) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -1,11 +1,12 @@
-"""Submitting independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+"""Keeping all cores busy where single actions or inputs are small."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -13,3 +14,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Repartition a scan that has too few splits to keep the cores busy. Large inputs pass unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.expr(key)) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -8,7 +8,7 @@ from claimlens.parallel import run_together
 from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import published_assumptions
-from claimlens.sources.storage import materialize_summary
+from claimlens.storage import materialize_summary
 
 _CASE = ["provider_id"]
 

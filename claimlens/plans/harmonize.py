@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 
 from claimlens.operators import findings, panels, sheets
-from claimlens.operators.skew import spread
-from claimlens.parallel import run_together
+from claimlens.parallel import run_together, spread
 from claimlens.plans.outputs import Outputs
-from claimlens.sources.storage import materialize, materialize_table
 from claimlens.sources.workbooks import decode_workbooks, decoded_files, decoded_rows
+from claimlens.storage import materialize, temporary_table
 
 
 def scan_workbooks(outputs: Outputs, workbooks: DataFrame) -> DataFrame:
     """Publish the raw rows of the workbooks' data sheets and list the unusable files. Returns the stored rows."""
-    decoded = materialize_table(decode_workbooks(workbooks))
-    unusable = decoded_files(decoded).where("status <> 'ok'")
-    outputs.write_all(sheet_rows=decoded_rows(decoded), rejected_workbooks=unusable)
+    with temporary_table(decode_workbooks(workbooks), outputs.spark) as decoded:
+        unusable = decoded_files(decoded).where("status <> 'ok'")
+        outputs.write_all(sheet_rows=decoded_rows(decoded), rejected_workbooks=unusable)
     return outputs.read("sheet_rows")
 
 
@@ -35,21 +34,20 @@ def harmonize_filings(outputs: Outputs, filings: DataFrame) -> None:
 
 def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: DataFrame) -> None:
     """Harmonize XLSX filings. Also lists the rejected workbooks, and reconciles each sheet with what was kept."""
-    decoded = materialize_table(decode_workbooks(workbooks))
-    rows = decoded_rows(decoded)
-    layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
-    lines = materialize_table(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))
-    files = sheets.with_kept_rows(layouts, lines)
-
-    load_findings = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
-    load_findings = load_findings.unionByName(findings.header_findings(sheets.header_defects(files)))
-    rejected = sheets.workbook_outcomes(decoded_files(decoded), layouts).where("status <> 'ok'")
-    run_together(
-        outputs.spark,
-        lambda: _store_panels_and_log(outputs, lines, load_findings),
-        lambda: outputs.write("row_reconciliation", sheets.row_reconciliation(files)),
-        lambda: outputs.write("rejected_workbooks", rejected),
-    )
+    with temporary_table(decode_workbooks(workbooks), outputs.spark) as decoded:
+        rows = decoded_rows(decoded)
+        layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
+        rejected = sheets.workbook_outcomes(decoded_files(decoded), layouts).where("status <> 'ok'")
+        with temporary_table(sheets.as_plan_lines(sheets.map_rows(rows, layouts)), outputs.spark) as lines:
+            files = sheets.with_kept_rows(layouts, lines)
+            footers = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
+            headers = findings.header_findings(sheets.header_defects(files))
+            run_together(
+                outputs.spark,
+                lambda: _store_panels_and_log(outputs, lines, footers.unionByName(headers)),
+                lambda: outputs.write("row_reconciliation", sheets.row_reconciliation(files)),
+                lambda: outputs.write("rejected_workbooks", rejected),
+            )
 
 
 def _store_panels_and_log(outputs: Outputs, lines: DataFrame, load_findings: DataFrame) -> None:

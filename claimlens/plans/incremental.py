@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import summarize
 from claimlens.operators import dimensions, panels
-from claimlens.operators.skew import spread
+from claimlens.parallel import spread
 from claimlens.plans.outputs import DATASETS, Outputs
 
 

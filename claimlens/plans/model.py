@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from claimlens.operators import dimensions, facts
 from claimlens.parallel import run_together
 from claimlens.plans.outputs import Outputs
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def build_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame) -> facts.Star:

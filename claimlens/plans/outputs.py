@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens import storage
 from claimlens.fields import FLAGS, ISSUER_FIGURES, MEASURES, REASONS, TEXT_FIELDS
 from claimlens.operators.facts import CLAIM_MEASURES, STAR_TABLES, Star
 from claimlens.operators.funnel import MODEL_RATES
@@ -12,7 +13,6 @@ from claimlens.operators.priorities import PRIORITY_COLUMNS
 from claimlens.operators.valuation import CALIBRATION_COLUMNS, MODEL_COLUMNS
 from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, CARE_SETTINGS
-from claimlens.sources import storage
 from claimlens.sources.formats import Dataset
 from claimlens.sources.snapshots import Snapshots
 from claimlens.sources.tables import FINDING_SCHEMA, typed

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from claimlens.operators import findings, pricing
+from claimlens.operators.payment_lines import parse_payment_lines
 from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, Assumptions, with_claim_value
 from claimlens.plans.outputs import Outputs
-from claimlens.sources.payment_files import parse_payment_lines
-from claimlens.sources.storage import materialize_summary, materialize_table
+from claimlens.storage import materialize_summary, temporary_table
 
 
 def price(outputs: Outputs, payments: Mapping[str, DataFrame]) -> None:
@@ -52,9 +52,9 @@ def log_price_scope(outputs: Outputs, outpatient: DataFrame) -> None:
 
 def ingest_payment_lines(outputs: Outputs, lines: DataFrame) -> DataFrame:
     """Publish the raw CSV lines that can be priced, typed, and quarantine the others. Returns both as stored."""
-    parsed = materialize_table(parse_payment_lines(lines))
-    outputs.write_all(
-        priced_lines=parsed.where("status = 'ok'"), quarantined_payment_lines=parsed.where("status <> 'ok'")
-    )
+    with temporary_table(parse_payment_lines(lines), outputs.spark) as parsed:
+        outputs.write_all(
+            priced_lines=parsed.where("status = 'ok'"), quarantined_payment_lines=parsed.where("status <> 'ok'")
+        )
     priced = outputs.read("priced_lines").selectExpr("*", "'ok' AS status")
     return outputs.read("quarantined_payment_lines").unionByName(priced, allowMissingColumns=True)

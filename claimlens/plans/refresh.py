@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from claimlens import storage
 from claimlens.functions.sql import double, summarize, text
 from claimlens.operators.facts import STAR_TABLES
 from claimlens.parameters import CLAIM_VALUE, STANDARD_ANNUAL_CLAIMS
@@ -14,7 +15,6 @@ from claimlens.plans.harmonize import harmonize_filings, harmonize_workbooks
 from claimlens.plans.model import model
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import price, published_assumptions
-from claimlens.sources import storage
 
 _PROGRESS = "progress"
 

@@ -7,7 +7,7 @@ from claimlens.models import forecast, imputation, overturns, price_fill, reallo
 from claimlens.operators import panels
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize, materialize_table
+from claimlens.storage import materialize, materialize_table
 
 
 def denial_rate_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import ingest_payment_lines
 from claimlens.queries.inputs import Tables
 from claimlens.sources.defaults import HEADER_ALIASES
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES
+from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES, PAYMENT_FEEDS
 from claimlens.operators import funnel, panels, reasons, scenarios
-from claimlens.operators.pricing import PAYMENT_FEEDS
 from claimlens.sources.payment_files import read_payments
 from claimlens.sources.tables import read_table
 

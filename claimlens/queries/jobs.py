@@ -10,7 +10,7 @@ from claimlens.parameters import EXPERIENCE_LAG_YEARS
 from claimlens.plans import analyze, harmonize, incremental, model, price, refresh
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 _MAIN_DATASETS = (
     "plan_panel",

@@ -8,7 +8,7 @@ from claimlens.parameters import CARE_SETTINGS, CLAIM_VALUE
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import price, publish_claim_value
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def claim_value_derivation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from claimlens.operators import dimensions, facts, measures
 from claimlens.parallel import run_together
 from claimlens.plans.model import build_star
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlens.operators import funnel, priorities, reasons, scenarios, sensitivity, valuation
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
-from claimlens.sources.storage import materialize, materialize_summary
+from claimlens.storage import materialize, materialize_summary
 
 _SCENARIO = ["scenario_id", "provider_id"]
 _MAX_RATE_PERIODS = 200

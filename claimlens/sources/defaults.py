@@ -8,64 +8,70 @@ from pyspark.sql.types import StructType
 from claimlens.functions.sql import text
 from claimlens.sources.tables import SCHEMAS
 
-# The headers of the public filing templates, misspellings included, by the canonical field that each feeds.
+# The headers of the public filing templates, misspellings included, and the canonical field that each feeds.
 _IN_EVERY_GENERATION = {
-    "state": "State",
-    "issuer_name": "Issuer_Name",
-    "issuer_id": "Issuer_ID",
-    "plan_id": "Plan_ID",
-    "plan_type": "Plan_Type",
-    "metal_level": "Metal_Level",
-    "url_claims_policy": "URL_Claims_Payment_Policies",
-    "issuer_internal_appeals_filed": "Issuer_Internal_Appeals_Filed",
-    "issuer_internal_appeals_overturned": "Issuer_Number_Internal_Appeals_Overturned",
-    "issuer_external_appeals_filed": "Issuer_External_Appeals_Filed",
-    "issuer_external_appeals_overturned": "Issuer_Number_External_Appeals_Overturned",
-    "den_referral_required": "Plan_Number_Claims_Denied_Referral_Required",
-    "den_out_of_network": "Plan_Number_Claims_Denied_Due_To_Out_Of_Network",
-    "den_service_excluded": "Plan_Number_Claims_Denied_Services_Excluded",
-    "den_med_nec_behavioral": "Plan_Number_Claims_Denied_Not_Medically_Necessary_Behavioral_Health_Only",
-    "den_benefit_limit": "Plan_Number_Claims_Denied_Due_To_Enrolle_Benefit_Limit_Reached",
-    "den_member_not_covered": "Plan_Number_Claims_Denied_Due_To_Member_Not_Covered",
-    "den_investigational": "Plan_Number_Claims_Denied_Due_To_Investigational_Experimental_Cosmetic_Proceduce",
-    "den_administrative": "Plan_Number_Claims_Denied_Due_To_Administrative_Reason",
-    "den_other": "Plan_Number_Claims_Denied_Other",
+    "State": "state",
+    "Issuer_Name": "issuer_name",
+    "Issuer_ID": "issuer_id",
+    "Plan_ID": "plan_id",
+    "Plan_Type": "plan_type",
+    "Metal_Level": "metal_level",
+    "URL_Claims_Payment_Policies": "url_claims_policy",
+    "Issuer_Internal_Appeals_Filed": "issuer_internal_appeals_filed",
+    "Issuer_Number_Internal_Appeals_Overturned": "issuer_internal_appeals_overturned",
+    "Issuer_External_Appeals_Filed": "issuer_external_appeals_filed",
+    "Issuer_Number_External_Appeals_Overturned": "issuer_external_appeals_overturned",
+    "Plan_Number_Claims_Denied_Referral_Required": "den_referral_required",
+    "Plan_Number_Claims_Denied_Due_To_Out_Of_Network": "den_out_of_network",
+    "Plan_Number_Claims_Denied_Services_Excluded": "den_service_excluded",
+    "Plan_Number_Claims_Denied_Not_Medically_Necessary_Behavioral_Health_Only": "den_med_nec_behavioral",
+    "Plan_Number_Claims_Denied_Due_To_Enrolle_Benefit_Limit_Reached": "den_benefit_limit",
+    "Plan_Number_Claims_Denied_Due_To_Member_Not_Covered": "den_member_not_covered",
+    "Plan_Number_Claims_Denied_Due_To_Investigational_Experimental_Cosmetic_Proceduce": "den_investigational",
+    "Plan_Number_Claims_Denied_Due_To_Administrative_Reason": "den_administrative",
+    "Plan_Number_Claims_Denied_Other": "den_other",
 }
 _ONLY_GEN1 = {
-    "sadp_only": "SADP_Only?",
-    "product_type": "QHP/SADP",
-    "issuer_new_to_exchange": "Is_Issuer_New_to_Exchange? (Yes_or_No)",
-    "issuer_claims_received_total": "Issuer_Claims_Received",
-    "issuer_claims_denied_total": "Issuer_Claims_Denials",
-    "plan_claims_received_total": "Plan_Number_Claims_Received",
-    "plan_claims_denied_total": "Plan_Number_Claims_Denied",
+    "SADP_Only?": "sadp_only",
+    "QHP/SADP": "product_type",
+    "Is_Issuer_New_to_Exchange? (Yes_or_No)": "issuer_new_to_exchange",
+    "Issuer_Claims_Received": "issuer_claims_received_total",
+    "Issuer_Claims_Denials": "issuer_claims_denied_total",
+    "Plan_Number_Claims_Received": "plan_claims_received_total",
+    "Plan_Number_Claims_Denied": "plan_claims_denied_total",
 }
 _UNTIL_GEN2 = {
-    "den_med_nec_other": "Plan_Number_Claims_Denied_Not_Medically_Necessary_Excl_Behavioral_Health",
-    "avg_monthly_enrollment": "Enrollment_Data",
-    "avg_monthly_disenrollment": "Disenrollment_Data",
+    "Plan_Number_Claims_Denied_Not_Medically_Necessary_Excl_Behavioral_Health": "den_med_nec_other",
+    "Enrollment_Data": "avg_monthly_enrollment",
+    "Disenrollment_Data": "avg_monthly_disenrollment",
 }
 _ONLY_GEN2 = {
-    "plan_new_or_returning": "New_or_Returning_Plan",
-    "issuer_claims_denied_out": 'Issuer_Claims_Denied_Out_of_Network"',
+    "New_or_Returning_Plan": "plan_new_or_returning",
+    'Issuer_Claims_Denied_Out_of_Network"': "issuer_claims_denied_out",
 }
 _SINCE_GEN2 = {
-    "sadp_only": "SADP_Only",
-    "product_type": "QHP or SADP?",
-    "issuer_new_to_exchange": "Is_Issuer_New_to_Exchange?(Yes_or_No)",
-    **{
-        f"{level}_claims_{stage.lower()}_{side}": f"{prefix}_Claims_{stage}_{network}_Network"
-        for level, prefix in (("issuer", "Issuer"), ("plan", "Plan_Number"))
-        for stage in ("Received", "Denied", "Resubmitted")
-        for side, network in (("in", "In"), ("out", "Out_of"))
-    },
+    "SADP_Only": "sadp_only",
+    "QHP or SADP?": "product_type",
+    "Is_Issuer_New_to_Exchange?(Yes_or_No)": "issuer_new_to_exchange",
+    "Issuer_Claims_Received_In_Network": "issuer_claims_received_in",
+    "Issuer_Claims_Received_Out_of_Network": "issuer_claims_received_out",
+    "Issuer_Claims_Denied_In_Network": "issuer_claims_denied_in",
+    "Issuer_Claims_Denied_Out_of_Network": "issuer_claims_denied_out",
+    "Issuer_Claims_Resubmitted_In_Network": "issuer_claims_resubmitted_in",
+    "Issuer_Claims_Resubmitted_Out_of_Network": "issuer_claims_resubmitted_out",
+    "Plan_Number_Claims_Received_In_Network": "plan_claims_received_in",
+    "Plan_Number_Claims_Received_Out_of_Network": "plan_claims_received_out",
+    "Plan_Number_Claims_Denied_In_Network": "plan_claims_denied_in",
+    "Plan_Number_Claims_Denied_Out_of_Network": "plan_claims_denied_out",
+    "Plan_Number_Claims_Resubmitted_In_Network": "plan_claims_resubmitted_in",
+    "Plan_Number_Claims_Resubmitted_Out_of_Network": "plan_claims_resubmitted_out",
 }
 _ONLY_GEN3 = {
-    "market": "Individual/SHOP",
-    "exchange_type": "Exchange_Type",
-    "den_med_nec_other": "Plan_Number_Claims_Denied_Not_Medically_Necessary_Excluding_Behavioral_Health",
-    "avg_monthly_enrollment": "Average Monthly Enrollment",
-    "avg_monthly_disenrollment": "Average Monthly Disenrollment",
+    "Individual/SHOP": "market",
+    "Exchange_Type": "exchange_type",
+    "Plan_Number_Claims_Denied_Not_Medically_Necessary_Excluding_Behavioral_Health": "den_med_nec_other",
+    "Average Monthly Enrollment": "avg_monthly_enrollment",
+    "Average Monthly Disenrollment": "avg_monthly_disenrollment",
 }
 _TEMPLATES = {
     "GEN1": (_IN_EVERY_GENERATION, _ONLY_GEN1, _UNTIL_GEN2),
@@ -78,7 +84,7 @@ COLUMN_MAP = tuple(
     (generation, header, field)
     for generation, groups in _TEMPLATES.items()
     for headers in groups
-    for field, header in headers.items()
+    for header, field in headers.items()
 )
 
 # Spellings that filers use but the map lacks. Each holds for one generation only: the first names a denial reason

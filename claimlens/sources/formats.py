@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from claimlens.sources import storage
+from claimlens import storage
 
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.sources import storage
+from claimlens import storage
 from claimlens.sources.formats import Dataset
 
 _PREFIX = "version-"

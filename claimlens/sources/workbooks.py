@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimlens.operators.skew import spread
+from claimlens.parallel import spread
 from claimlens.sources import xlsx
 
 # The decoder travels with the task, so executors need not have this package installed.

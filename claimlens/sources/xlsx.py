@@ -1,8 +1,10 @@
 """The part of workbook ingestion that runs inside a task: pulling cell text out of one XLSX sheet."""
 
+import functools
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -85,18 +87,23 @@ def _decode(content: bytes, workbook: dict, sheet_match: str) -> tuple[dict, lis
 
 def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
     """Rows and cells may leave out their address, and then follow the one before."""
-    row_num = 0
+    row_num, column_number = 0, functools.cache(_column_number)
     for row, namespace in _elements(archive, part, "row"):
         row_num = int(row.get("r", row_num + 1))
-        column, filled = 0, {}
-        for cell in row.iterfind(f"{namespace}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            if value := _cell_text(cell, namespace, shared):
+        column, filled, value_tag = 0, {}, f"{namespace}v"
+        for cell in row.findall(f"{namespace}c"):
+            column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            kind, value = cell.get("t"), cell.findtext(value_tag)
+            if kind == "s" and value:
+                value = shared[int(value)]
+            elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+                value = _string(inline, namespace)
+            if value:
                 filled[column] = value
         if filled:
             if not 1 <= row_num <= MAX_ROWS or max(filled) > MAX_COLUMNS:
                 raise ValueError(f"row {row_num} lies outside the sheet")
-            yield row_num, [filled.get(number) for number in range(1, max(filled) + 1)]
+            yield row_num, list(map(filled.get, range(1, max(filled) + 1)))
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
@@ -109,22 +116,16 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[E
                 element.clear()
 
 
-def _cell_text(cell: ElementTree.Element, namespace: str, shared: list[str]) -> str | None:
-    inline = cell.find(f"{namespace}is")
-    if inline is not None:
-        return _string(inline, namespace)
-    stored = cell.findtext(f"{namespace}v")
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
-
-
 def _string(item: ElementTree.Element, namespace: str) -> str:
     """Plain text, or rich-text runs joined. Phonetic guides are no part of it."""
-    joined = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    joined = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        joined += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), joined) if "_x" in joined else joined
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + int(letter, 36) - 9
+    for letter in letters:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
     return number

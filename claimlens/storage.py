@@ -8,6 +8,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +43,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_table(frame: DataFrame) -> DataFrame:
     """Materialize a result as large as an input table. As Parquet it is compressed, and readers can skip columns."""
-    folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _stored(frame, scratch_folder(frame.sparkSession, "table"), frame.sparkSession)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """:func:`materialize_table` for the length of a block, after which the folder made for it is removed.
+
+    The table is read in ``spark``. For a stream's batch, that brings back the adaptive execution which Spark turns
+    off in the stream's own session, and with it the splitting of hot keys.
+    """
+    own_folder = scratch_folder(spark, "table")
+    try:
+        yield _stored(frame, own_folder, spark)
+    finally:
+        file_system, location = _resolve(spark, own_folder)
+        file_system.delete(location, True)
 
 
 def materialize_summary(frame: DataFrame) -> DataFrame:
@@ -79,6 +94,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def _stored(frame: DataFrame, new_folder: str, spark: SparkSession) -> DataFrame:
+    frame.write.parquet(new_folder)
+    return spark.read.schema(frame.schema).parquet(new_folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens import storage
 from claimlens.functions.sql import summarize
 from claimlens.operators import panels
 from claimlens.plans.outputs import Outputs
-from claimlens.sources import storage
 from claimlens.sources.formats import Dataset
 from claimlens.streaming import runtime
 
@@ -56,14 +57,12 @@ def upsert_batch(outputs: Outputs, versions: DataFrame, batch_id: int) -> None:
     The merged years are staged, and marked with the batch's id, before the table changes. A batch that is replayed
     finds its mark and copies the same rows again, so its versions never count twice and a cut-off write is repaired.
     """
-    spark, table, staging = versions.sparkSession, outputs.path(_TABLE), outputs.path(_STAGING)
+    spark, table, staging = outputs.spark, outputs.path(_TABLE), outputs.path(_STAGING)
     mark = f"{staging}/_BATCH_{batch_id}"
     if not storage.exists(spark, mark):
-        if storage.exists(spark, table):
-            versions = storage.materialize(versions)
-            years = [row.plan_year for row in versions.select("plan_year").distinct().collect()]
-            stored = _CURRENT_PLANS.read(spark, table)
-            versions = versions.unionByName(stored.where(stored.plan_year.isin(years)))
-        _STAGED_PLANS.write(newest_versions(versions), staging)
+        with storage.temporary_table(versions, spark) as received:
+            years = [row.plan_year for row in received.select("plan_year").distinct().collect()]
+            touched = current_plans(outputs).where(F.col("plan_year").isin(years))
+            _STAGED_PLANS.write(newest_versions(received.unionByName(touched)), staging)
         storage.touch(spark, mark)
     _CURRENT_PLANS.replace_partitions(_STAGED_PLANS.read(spark, staging), table)

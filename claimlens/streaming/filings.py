@@ -56,7 +56,8 @@ def current_funnel(outputs: Outputs) -> DataFrame:
 def start_quality_monitor(filings: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
     """Publish the quality figures per week of arrival after each batch. The state is one row per week and year."""
     weeks = quality.weekly_quality(filings)
-    return runtime.publish_each_batch(weeks, outputs, "weekly_quality", _WEEKLY_QUALITY, every)
+    with runtime.small_state(filings.sparkSession):
+        return runtime.publish_each_batch(weeks, outputs, "weekly_quality", _WEEKLY_QUALITY, every)
 
 
 def current_quality(outputs: Outputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the streaming jobs share: file sources, triggers, and sinks that are safe to retry."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,8 @@ from claimlens.sources.formats import Dataset
 from claimlens.sources.snapshots import Snapshots
 from claimlens.sources.tables import SCHEMAS
 
+SMALL_STATE_PARTITIONS = 8
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the input table's declared schema.
@@ -41,6 +44,22 @@ def publish_each_batch(
     return writer(aggregate, outputs, name, every).outputMode("complete").foreachBatch(publish).start()
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in this block few state partitions.
+
+    A stream keeps the number of shuffle partitions that it first started with, and writes files for each in every
+    batch. For a state of a few hundred rows, a cluster's thousands of partitions would be nearly all of the work.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def snapshots(outputs: Outputs, name: str, dataset: Dataset) -> Snapshots:
     """The states that :func:`publish_each_batch` has published under ``name``."""
     return Snapshots(outputs.spark, outputs.path(name), dataset)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.operators import funnel, scenarios, valuation
 from claimlens.plans.outputs import Outputs
 from claimlens.sources.formats import Dataset
+from claimlens.storage import temporary_table
 from claimlens.streaming import runtime
 
 _NAME = "scenario_answers"
@@ -26,16 +27,12 @@ def start_scenario_valuation(
     """
 
     def answer(new_requests: DataFrame, batch_id: int) -> None:
-        # Stateful streams run without adaptive execution. Read back in the job's own session, the batch has it
-        # again, and a provider that sends most of the requests is split over tasks.
-        received = Dataset("parquet", new_requests.schema.toDDL())
-        path = runtime.append_batch(new_requests, batch_id, outputs.path("scenario_requests"), received)
-        screened = scenarios.screen(received.read(outputs.spark, path), providers)
-        cases = scenarios.colocated(scenarios.accepted(screened), "scenario_id")
-        basis = valuation.rate_basis(cases, funnel.latest_rates(outputs.read("national_funnel")))
-        keys = ["scenario_id", "provider_id", "annual_claims"]
-        answers = valuation.case_totals(basis, outputs.read("reason_mix"), keys)
-        runtime.append_batch(answers, batch_id, outputs.path(_NAME), _ANSWERS)
+        with temporary_table(new_requests, outputs.spark) as received:
+            cases = scenarios.colocated(scenarios.accepted(scenarios.screen(received, providers)), "scenario_id")
+            basis = valuation.rate_basis(cases, funnel.latest_rates(outputs.read("national_funnel")))
+            keys = ["scenario_id", "provider_id", "annual_claims"]
+            answers = valuation.case_totals(basis, outputs.read("reason_mix"), keys)
+            runtime.append_batch(answers, batch_id, outputs.path(_NAME), _ANSWERS)
 
     return runtime.writer(scenarios.distinct_scenarios(requests), outputs, _NAME, every).foreachBatch(answer).start()
 

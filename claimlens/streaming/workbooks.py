@@ -8,7 +8,7 @@ from claimlens.operators import panels, sheets
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.sources import workbooks
 from claimlens.sources.formats import Dataset
-from claimlens.sources.storage import materialize, materialize_table
+from claimlens.storage import materialize, temporary_table
 from claimlens.streaming import runtime
 
 _LEDGER_NAME = "workbook_ledger"
@@ -31,11 +31,9 @@ def start_workbook_ingest(
     arriving = workbooks.identify_workbooks(source.options(**workbooks.FILE_OPTIONS, **options).load(folder))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        empty = workbooks.empty_workbooks(files.sparkSession, folder)
-        if batch_id > 0:
-            entered = files.sparkSession.read.schema(_LEDGER.schema).parquet(outputs.path(_LEDGER_NAME))
-            empty = empty.join(entered.where(f"batch < {batch_id}"), "file_id", "left_anti")
-        _load_batch(outputs, column_map, files.unionByName(empty), batch_id)
+        files = files.unionByName(_new_empty_files(outputs, folder, batch_id))
+        with temporary_table(workbooks.decode_workbooks(files), outputs.spark) as decoded:
+            _load_batch(outputs, column_map, decoded, batch_id)
 
     return runtime.writer(arriving, outputs, _LEDGER_NAME, every).foreachBatch(load).start()
 
@@ -45,14 +43,22 @@ def ledger(outputs: Outputs) -> DataFrame:
     return _LEDGER.read_if_present(outputs.spark, outputs.path(_LEDGER_NAME))
 
 
-def _load_batch(outputs: Outputs, column_map: DataFrame, files: DataFrame, batch_id: int) -> None:
-    decoded = materialize_table(workbooks.decode_workbooks(files))
+def _new_empty_files(outputs: Outputs, folder: str, batch_id: int) -> DataFrame:
+    """The files of zero bytes, which the stream passes over, that no earlier batch has entered in the ledger."""
+    empty = workbooks.empty_workbooks(outputs.spark, folder)
+    if batch_id > 0:
+        entered = outputs.spark.read.schema(_LEDGER.schema).parquet(outputs.path(_LEDGER_NAME))
+        empty = empty.join(entered.where(f"batch < {batch_id}"), "file_id", "left_anti")
+    return materialize(empty)
+
+
+def _load_batch(outputs: Outputs, column_map: DataFrame, decoded: DataFrame, batch_id: int) -> None:
     rows = workbooks.decoded_rows(decoded)
     layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
     plans = panels.plan_panel(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))
 
     panel = DATASETS["plan_panel"]
-    stored = panel.read(files.sparkSession, runtime.append_batch(plans, batch_id, outputs.path("plan_panel"), panel))
+    stored = panel.read(outputs.spark, runtime.append_batch(plans, batch_id, outputs.path("plan_panel"), panel))
     loaded = summarize(stored, ["file_id"], kept="count(*)", reconciling="count_if(reason_reconciles)")
     entries = derive(
         sheets.workbook_outcomes(workbooks.decoded_files(decoded), layouts).join(loaded, "file_id", "left"),

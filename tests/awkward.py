@@ -14,7 +14,8 @@ from claimlens.sources.defaults import COLUMN_MAP, HEADER_ALIASES
 
 ODD_CELLS = (
     *(None, "", " ", "*", "\t**", "***", "****", "n/A", "Na", "nan", "NaN", "NAN", "None", "none", "$*", "-N/A"),
-    *("1,250", "1250", " $1,2,50 ", '"7"', "12%", "\xa012\N{EM SPACE}", "1e2", "+5", ".5", "5.", "0", "-0", "-3", "007"),
+    *("1,250", "1250", " $1,2,50 ", '"7"', "12%", "\xa012\N{EM SPACE}"),
+    *("1e2", "+5", ".5", "5.", "0", "-0", "-3", "007"),
     *("1d", "2f", "inf", "Infinity", "0x10", "1e999", "1 2", "١٢", "1e", ".", "<11", "12\x01"),
 )
 _STATES = ("AA", "AA", " aa", "bb\t", "\xa0Cc", "É", "Z", "", " ", None)

@@ -10,7 +10,7 @@ from claimlens.plans.model import build_star
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.queries.sql import definition
-from claimlens.sources.storage import materialize
+from claimlens.storage import materialize
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 

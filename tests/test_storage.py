@@ -6,15 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from claimlens import storage
 from claimlens.functions.sql import derive
+from claimlens.operators.payment_lines import parse_payment_lines
 from claimlens.parameters import ASSUMPTIONS
 from claimlens.plans import price
 from claimlens.plans.outputs import Outputs
 from claimlens.queries import pricing, quality
 from claimlens.queries.inputs import Tables
-from claimlens.sources import storage
 from claimlens.sources.formats import Dataset
-from claimlens.sources.payment_files import parse_payment_lines, read_payment_csv
+from claimlens.sources.payment_files import read_payment_csv
 from tests.builders import frame
 from tests.comparing import assert_same_rows, run_sql
 
@@ -78,6 +79,13 @@ def test_payment_csv_files_are_read_by_column_name(spark, tmp_path):
         read_payment_csv(spark, str(path), "inpatient")
 
 
+def test_payment_files_with_different_headers_are_never_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Tot_Srvcs,Tot_Mdcr_Alowd_Amt\n1,200\n")
+    (tmp_path / "b.csv").write_text("Tot_Mdcr_Alowd_Amt,Tot_Srvcs\n200,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_payment_csv(spark, str(tmp_path), "professional").collect()
+
+
 def test_a_line_with_broken_quoting_still_gives_one_row(spark):
     texts = ["Tot_Srvcs,Name,Tot_Mdcr_Alowd_Amt", '1,"never closed,2', '1,"' + 'a""' * 50_000 + '",2']
     lines = frame(spark, "payment_csv_lines", [(1, "professional", n, line) for n, line in enumerate(texts, start=1)])
@@ -97,6 +105,15 @@ def test_working_storage_lies_in_the_configured_folder(spark):
     assert spark.conf.get(storage.CHECKPOINT_SETTING) in storage.scratch_folder(spark, "test")
 
 
+def test_a_temporary_table_removes_its_own_files_and_no_others(spark):
+    lasting = storage.materialize_table(spark.range(3))
+    with storage.temporary_table(lasting, spark) as temporary:
+        files = temporary.inputFiles()
+        assert temporary.count() == 3
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     unconfigured = SimpleNamespace(sparkContext=context, conf={})

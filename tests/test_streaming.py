@@ -5,13 +5,13 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from claimlens.fields import PAYMENT_FEEDS
 from claimlens.operators.funnel import funnel
-from claimlens.operators.pricing import PAYMENT_FEEDS
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.sources.defaults import default_column_map
 from claimlens.streaming import corrections, filings, payments, scenarios, workbooks
-from claimlens.streaming.runtime import arrivals
+from claimlens.streaming.runtime import SMALL_STATE_PARTITIONS, arrivals
 from tests import builders
 from tests.comparing import assert_same_rows
 
@@ -100,14 +100,17 @@ def test_the_newest_version_wins_and_a_replayed_batch_counts_once(outputs, land,
 
 
 def test_a_row_from_long_ago_still_updates_its_week(outputs, land, configure):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "500"})
     rows = builders.filings(
         {"received_at": datetime(2025, 12, 31, 23, 59)},
         {"received_at": datetime(2027, 6, 7), "den_other": "*"},
         {"received_at": datetime(2026, 1, 4, 23, 59)},
     )
     for delivery in (rows[:2], rows[2:]):
-        filings.start_quality_monitor(land("plan_filings", delivery), outputs).awaitTermination()
+        query = filings.start_quality_monitor(land("plan_filings", delivery), outputs)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
+    assert outputs.spark.conf.get("spark.sql.shuffle.partitions") == "500"
     weeks = filings.current_quality(outputs)
     assert_same_rows(
         weeks.select("week_start", "source_rows", "late_lines", "suppressed_lines").collect(),

@@ -6,8 +6,8 @@ from claimlens.functions.sql import derive
 from claimlens.operators import funnel, pricing, priorities, reasons, scenarios, sensitivity, valuation
 from claimlens.parameters import with_claim_value
 from claimlens.sources.defaults import default_taxonomy
-from claimlens.sources.storage import materialize_summary
 from claimlens.sources.tables import typed
+from claimlens.storage import materialize_summary
 from tests.builders import frame
 
 # National totals of the public filings, per experience year.
