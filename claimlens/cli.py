@@ -1,21 +1,16 @@
-"""The command line: run a refresh, run one query, or list the queries."""
+"""The command line: run a refresh, a streaming job or one query, or list the queries."""
 
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from claimlens import storage
-from claimlens.fields import PAYMENT_FEEDS
 from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
 from claimlens.session import build_session
-from claimlens.sources.defaults import default_column_map, default_taxonomy
-from claimlens.sources.payment_files import read_payments
-from claimlens.sources.tables import read_table, table_path
-from claimlens.sources.workbooks import read_workbooks
+from claimlens.sources.folder import InputFolder
+from claimlens.streaming.catalog import STREAMS
+from claimlens.streaming.runtime import await_all
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,36 +19,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run(arguments)
 
 
-def find_inputs(spark: SparkSession, folder: str, annual_claims: int = STANDARD_ANNUAL_CLAIMS) -> Inputs:
-    """A refresh's inputs from whatever a folder holds.
-
-    Filings are the first there is of XLSX files under ``workbooks/``, ``filing_workbooks`` and ``plan_filings``.
-    Without a ``column_map`` or ``reason_taxonomy`` table, the built-in one applies.
-    """
-
-    def table(name: str):
-        return read_table(spark, folder, name) if storage.exists(spark, table_path(folder, name)) else None
-
-    files = f"{folder}/workbooks"
-    workbooks = read_workbooks(spark, files) if storage.exists(spark, files) else table("filing_workbooks")
-    return Inputs(
-        payments={setting: read_payments(spark, folder, setting) for setting in PAYMENT_FEEDS},
-        taxonomy=table("reason_taxonomy") or default_taxonomy(spark),
-        workbooks=workbooks,
-        column_map=table("column_map") or default_column_map(spark),
-        filings=None if workbooks else table("plan_filings"),
-        annual_claims=annual_claims,
-    )
-
-
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     outputs = Outputs(spark, arguments.output)
-    refresh(outputs, find_inputs(spark, arguments.input, arguments.claims), arguments.resume, arguments.stop_after)
+    inputs = Inputs.from_folder(InputFolder(spark, arguments.input), arguments.claims)
+    refresh(outputs, inputs, arguments.resume, arguments.stop_after)
     if len(finished_stages(outputs)) == len(STAGES):
         refresh_summary(outputs).show(vertical=True)
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    start = STREAMS[arguments.job]
+    await_all(start(InputFolder(spark, arguments.input), Outputs(spark, arguments.output), arguments.every))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = QUERIES[arguments.name](build_session(), arguments.input)
     if arguments.save:
@@ -85,5 +65,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--save", help="new folder for the whole result, as Parquet")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("stream", help="work off the files that have landed since the last run")
+    command.add_argument("job", choices=list(STREAMS))
+    command.add_argument("input", help="folder with the job's landing folders, and any tables that it needs")
+    command.add_argument("output", help="folder to publish to, which also keeps the job's progress")
+    command.add_argument("--every", help="keep running, and look for files at this interval, such as '5 minutes'")
+    command.set_defaults(run=_stream)
+
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
     return parser

@@ -10,15 +10,18 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import derive, summarize
-from claimlens.storage import materialize
+from claimlens.storage import materialize, materialize_table
 
 # monotonically_increasing_id holds the row's place within its partition in its lower 33 bits.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def with_dense_key(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Number the rows from ``after + 1``, without gaps, by columns that together are unique."""
-    sliced = _sliced(rows, order)
+    """Number the rows from ``after + 1``, without gaps, by columns that together are unique.
+
+    The result is a stored table, so joins to it are planned by its measured size.
+    """
+    sliced = materialize_table(_sliced(rows, order))
     # One row per partition, however large the table.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
@@ -56,7 +59,7 @@ def _median(value: str) -> str:
 
 
 def _ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    sliced = _sliced(counts, [*by, value])
+    sliced = materialize(_sliced(counts, [*by, value]))
     group = ", ".join(by)
     slices = summarize(sliced, [*by, "_slice"], size="sum(ties)").selectExpr(
         *by,
@@ -70,6 +73,6 @@ def _ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are stored: every reader must see the same ones."""
+    """Range bounds come from a sample, so store the result: every reader must see the same slices."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(derive(ordered, _slice="spark_partition_id()", _place=_PLACE_IN_PARTITION))
+    return derive(ordered, _slice="spark_partition_id()", _place=_PLACE_IN_PARTITION)

@@ -30,7 +30,7 @@ def plan_lines(filings: DataFrame) -> DataFrame:
 
 def latest_year(rows: DataFrame) -> DataFrame:
     """The rows of the highest plan year. The filter reaches the scan, where it skips the other years' files."""
-    return rows.where(F.col("plan_year") == rows.selectExpr("max(plan_year)").scalar())
+    return rows.where(F.col("plan_year").eqNullSafe(rows.selectExpr("max(plan_year)").scalar()))
 
 
 def latest_plan_year(rows: DataFrame) -> int | None:

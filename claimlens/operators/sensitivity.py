@@ -17,6 +17,7 @@ from claimlens.operators.funnel import MODEL_RATES
 from claimlens.operators.scenarios import base_values, colocated
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import ASSUMPTIONS, BENCHMARK_MIN_CLAIMS, STANDARD_ANNUAL_CLAIMS, Assumptions
+from claimlens.storage import materialize_table
 
 BASE_CASE = "BASE CASE"
 
@@ -148,8 +149,9 @@ def under_state_rates(providers: DataFrame, state_funnel: DataFrame, rates: Data
     A state's rates apply only if it has all four: mixing sources would describe payers that don't exist.
     """
     complete = state_funnel.dropna(subset=["state", *MODEL_RATES])
-    states = complete.selectExpr("state", f"struct({', '.join(MODEL_RATES)}) AS own")
-    located = derive(providers, state=clean_code("state")).join(states, "state", "left")
+    # Stored, the states have a measured size to plan the join by, and a shuffle of their own if they are many.
+    states = materialize_table(complete.selectExpr("state", f"struct({', '.join(MODEL_RATES)}) AS own"))
+    located = colocated(derive(providers, state=clean_code("state")).join(states, "state", "left"), "provider_id")
     variants = [
         {"applied": "true", **{rate: f"IF(own IS NULL, {rate}, own.{rate})" for rate in MODEL_RATES}},
         {"applied": "false", **{rate: rate for rate in MODEL_RATES}},

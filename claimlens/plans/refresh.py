@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from claimlens.plans.harmonize import harmonize_filings, harmonize_workbooks
 from claimlens.plans.model import model
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import price, published_assumptions
+from claimlens.sources.folder import InputFolder
 
 _PROGRESS = "progress"
 
@@ -34,6 +35,14 @@ class Inputs:
         if (self.filings is None) == (self.workbooks is None or self.column_map is None):
             raise ValueError("Give either filings, or workbooks with a column map")
 
+    @classmethod
+    def from_folder(cls, folder: InputFolder, annual_claims: int = STANDARD_ANNUAL_CLAIMS) -> "Inputs":
+        """The inputs in a folder. Its ``plan_filings`` table is used only if it has no workbooks."""
+        inputs = partial(cls, folder.payments(), folder.taxonomy(), annual_claims=annual_claims)
+        if folder.has_workbooks():
+            return inputs(workbooks=folder.workbooks(), column_map=folder.column_map())
+        return inputs(filings=folder["plan_filings"])
+
 
 @dataclass(frozen=True)
 class Stage:

@@ -37,7 +37,7 @@ def state_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of denial reasons in each state and year, since a provider deals with the payers of its own state."""
     tables = Tables(spark, data_dir)
     lines = tables.reconciled_lines().where("state IS NOT NULL")
-    mix = reasons.reason_mix(lines, tables["reason_taxonomy"], by=["state", "experience_year"])
+    mix = reasons.reason_mix(lines, tables.taxonomy(), by=["state", "experience_year"])
     return mix.drop("x12_carc_examples", "preventability", "appealability", "effort_hours")
 
 

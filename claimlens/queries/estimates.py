@@ -42,13 +42,13 @@ def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outpatient_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for each provider and procedure group, also where it is withheld, beside the observed one."""
-    return price_fill.fill_prices(Tables(spark, data_dir).payments()["outpatient_procedural"])
+    return price_fill.fill_prices(Tables(spark, data_dir).payment_table("outpatient_procedural"))
 
 
 def unclassified_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issuer, year and root cause, the denials filed under it and its likely part of those filed as 'other'."""
     tables = Tables(spark, data_dir)
-    return reallocation.reallocate_by_root_cause(tables.reconciled_lines(), tables["reason_taxonomy"])
+    return reallocation.reallocate_by_root_cause(tables.reconciled_lines(), tables.taxonomy())
 
 
 def _split_at_latest_year(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -35,19 +35,19 @@ def dq_header_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers really fed each canonical field in each schema generation."""
     tables = Tables(spark, data_dir)
-    return sheets.mapping_lineage(_headers_only(tables), tables["column_map"])
+    return sheets.mapping_lineage(_headers_only(tables), tables.column_map())
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers appeared, stayed or vanished from one plan year to the next, and what they map to."""
     tables = Tables(spark, data_dir)
-    return sheets.header_drift(_headers_only(tables), tables["column_map"])
+    return sheets.header_drift(_headers_only(tables), tables.column_map())
 
 
 def alias_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan year, the denial and enrollment data won back by mapping three more header spellings."""
     tables = Tables(spark, data_dir)
-    column_map = tables["column_map"]
+    column_map = tables.column_map()
     return sheets.compare_mappings(tables["sheet_rows"], column_map, sheets.with_aliases(column_map, HEADER_ALIASES))
 
 
@@ -63,7 +63,7 @@ def _headers_only(tables: Tables) -> DataFrame:
 
 
 def _layouts(tables: Tables) -> DataFrame:
-    return sheets.resolve_layouts(sheets.find_headers(tables["sheet_rows"]), tables["column_map"])
+    return sheets.resolve_layouts(sheets.find_headers(tables["sheet_rows"]), tables.column_map())
 
 
 def _loaded_files(tables: Tables) -> DataFrame:

@@ -1,24 +1,14 @@
 """The views of the input tables that the queries start from. All are lazy, and parse only the cells they name."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES, PAYMENT_FEEDS
+from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES
 from claimlens.operators import funnel, panels, reasons, scenarios
-from claimlens.sources.payment_files import read_payments
-from claimlens.sources.tables import read_table
-
+from claimlens.sources.folder import InputFolder
 
-@dataclass(frozen=True)
-class Tables:
-    """A folder of input tables."""
 
-    spark: SparkSession
-    folder: str
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+class Tables(InputFolder):
+    """A folder of input tables, with the views that several queries share."""
 
     def raw_lines(self) -> DataFrame:
         """Plan lines as filed."""
@@ -56,12 +46,8 @@ class Tables:
 
     def mix(self) -> DataFrame:
         """The national reason mix."""
-        return reasons.reason_mix(self.reconciled_lines(), self["reason_taxonomy"])
+        return reasons.reason_mix(self.reconciled_lines(), self.taxonomy())
 
     def screened_scenarios(self) -> DataFrame:
         """Each what-if request once, with its status."""
         return scenarios.screen(scenarios.distinct_scenarios(self["provider_scenarios"]), self["provider_profiles"])
-
-    def payments(self) -> dict[str, DataFrame]:
-        """The three payment tables, by setting. Each may be Parquet or CSV."""
-        return {setting: read_payments(self.spark, self.folder, setting) for setting in PAYMENT_FEEDS}

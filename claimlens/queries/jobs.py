@@ -30,21 +30,15 @@ _MAIN_DATASETS = (
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage, from workbooks and payment data to reports and star schema, and sum up the run in one row."""
-    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
-    inputs = refresh.Inputs(
-        tables.payments(),
-        tables["reason_taxonomy"],
-        workbooks=tables["filing_workbooks"],
-        column_map=tables["column_map"],
-    )
-    refresh.refresh(outputs, inputs)
+    outputs = Outputs.at(spark, output_dir)
+    refresh.refresh(outputs, refresh.Inputs.from_folder(Tables(spark, data_dir)))
     return refresh.refresh_summary(outputs)
 
 
 def refresh_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh in two runs, the second resuming after pricing, and list which run built each main dataset."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
-    inputs = refresh.Inputs(tables.payments(), tables["reason_taxonomy"], filings=tables["plan_filings"])
+    inputs = refresh.Inputs(tables.payments(), tables.taxonomy(), filings=tables["plan_filings"])
     refresh.refresh(outputs, inputs, resume=True, stop_after="price")
     refresh.refresh(outputs, inputs, resume=True)
     return refresh.published_rows(outputs, _MAIN_DATASETS)
@@ -53,7 +47,7 @@ def refresh_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
 def harmonize_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn XLSX filings into both panels, the quality log and a row reconciliation. Returns the main plan columns."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
-    harmonize.harmonize_workbooks(outputs, tables["filing_workbooks"], tables["column_map"])
+    harmonize.harmonize_workbooks(outputs, tables.workbooks(), tables.column_map())
     return outputs.read("plan_panel").select(
         "file_id",
         "row_num",
@@ -84,7 +78,7 @@ def analysis_reports(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: harmonize.store_panels(outputs, tables.raw_lines()),
         lambda: _publish_claim_value(tables, outputs),
     )
-    analyze.analyze(outputs, tables["reason_taxonomy"])
+    analyze.analyze(outputs, tables.taxonomy())
     basis = outputs.read("headline_metrics").selectExpr(
         "assumptions.avg_allowed_amount_per_claim.value AS claim_value",
         "rate_basis.basis_year AS rate_basis_year",
@@ -108,7 +102,7 @@ def headline_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the nested JSON document of headline figures, and return its main figures as read back."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
     _publish_claim_value(tables, outputs)
-    reports = analyze.valuation_reports(outputs, tables.reconciled_lines(), tables.issuers(), tables["reason_taxonomy"])
+    reports = analyze.valuation_reports(outputs, tables.reconciled_lines(), tables.issuers(), tables.taxonomy())
     return outputs.store("headline_metrics", reports["headline_metrics"]).selectExpr(
         "data_vintage.issuers",
         "data_vintage.plan_lines",
@@ -132,7 +126,7 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the star schema from stored panels. Returns one row per table, with its size and its orphans."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
     harmonize.store_panels(outputs, tables.raw_lines())
-    return model.model(outputs, tables["reason_taxonomy"])
+    return model.model(outputs, tables.taxonomy())
 
 
 def plan_year_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

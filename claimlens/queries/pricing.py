@@ -46,7 +46,7 @@ def claim_value_summary(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def dq_price_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """How narrow the outpatient prices are: the priced rows and procedure groups, and their mean price."""
-    return pricing.price_scope(Tables(spark, data_dir).payments()["outpatient_procedural"])
+    return pricing.price_scope(Tables(spark, data_dir).payment_table("outpatient_procedural"))
 
 
 def service_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:

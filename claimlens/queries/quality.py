@@ -61,7 +61,7 @@ def dq_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
     outputs.write("quality_log", tables["prior_findings"])
     for _ in range(2):
-        log_price_scope(outputs, tables["outpatient_payments"])
+        log_price_scope(outputs, tables.payment_table("outpatient_procedural"))
     return outputs.read("quality_log")
 
 
@@ -75,7 +75,7 @@ def invariant_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Build the panels, payer dimension and valuation, run eleven acceptance checks, and publish their results."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
     store_panels(outputs, tables.raw_lines())
-    plans, issuers, taxonomy = outputs.read("plan_panel"), outputs.read("issuer_panel"), tables["reason_taxonomy"]
+    plans, issuers, taxonomy = outputs.read("plan_panel"), outputs.read("issuer_panel"), tables.taxonomy()
     cases = scenarios.accepted(tables.screened_scenarios())
     basis = valuation.rate_basis(cases, funnel.latest_rates(funnel.funnel(issuers)))
     results = audit.combine(

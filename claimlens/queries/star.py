@@ -24,7 +24,7 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_denial_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denial reason dimension, with label, root cause, stage, owner and weights."""
-    return dimensions.dim_denial_reason(Tables(spark, data_dir)["reason_taxonomy"])
+    return dimensions.dim_denial_reason(Tables(spark, data_dir).taxonomy())
 
 
 def dim_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def fact_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the star's seven relationships, the fact rows whose key doesn't resolve."""
     tables = Tables(spark, data_dir)
-    star = build_star(tables.reconciled_lines(), tables.issuers_with_plans(), tables["reason_taxonomy"])
+    star = build_star(tables.reconciled_lines(), tables.issuers_with_plans(), tables.taxonomy())
     return facts.orphan_keys(facts.fact_integrity(star))
 
 

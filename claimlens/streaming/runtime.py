@@ -1,6 +1,6 @@
 """What the streaming jobs share: file sources, triggers, and sinks that are safe to retry."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,17 @@ def writer(stream: DataFrame, outputs: Outputs, name: str, every: str | None) ->
     return stream.writeStream.option("checkpointLocation", outputs.path(f"stream_progress/{name}")).trigger(**trigger)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries of a job have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def publish_each_batch(
     aggregate: DataFrame,
     outputs: Outputs,

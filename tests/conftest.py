@@ -45,6 +45,7 @@ def like_a_cluster(configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "16",
+            "spark.sql.files.minPartitionNum": "16",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }

@@ -4,7 +4,9 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from claimlens import cli
 from claimlens.fields import PAYMENT_FEEDS
 from claimlens.operators.funnel import funnel
 from claimlens.plans.outputs import Outputs
@@ -147,6 +149,19 @@ def test_a_request_is_answered_once_however_often_it_is_sent(spark, small_tables
     assert once.total_opportunity > 0 and twice.total_opportunity == pytest.approx(2 * once.total_opportunity)
 
 
+def test_requests_are_answered_from_the_command_line(spark, small_tables, outputs, land, tmp_path):
+    inputs = builders.write_tables(tmp_path, provider_profiles=[{"provider_id": 1, "annual_claims": 50_000}])
+    land("provider_scenarios", [{"scenario_id": 1, "provider_id": 1}])
+    command = ["stream", "scenario_valuation", inputs, outputs.root]
+    with pytest.raises(StreamingQueryException, match="national_funnel"):
+        cli.main(command)
+
+    tables = Tables(spark, small_tables)
+    outputs.write_all(national_funnel=funnel(tables.issuers()), reason_mix=tables.mix())
+    cli.main(command)
+    assert [row.annual_claims for row in scenarios.stored_answers(outputs).collect()] == [50_000]
+
+
 def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_commit, tmp_path):
     header = ["State", "Issuer_ID", "Plan_ID", "Plan_Number_Claims_Denied", "Plan_Number_Claims_Denied_Other"]
     good = builders.workbook({"Ind QHP": [header, ["AA", 1, "A", 5, 5], [], ["AA", 1, "B", 5, 9], ["Legend"]]})
