@@ -82,5 +82,9 @@ def _unformatted(cell: str) -> str:
 
 
 def _decimal_where(value: str, condition: str) -> str:
-    """The text's number ``n`` if it meets the condition. The one-element array lets it be parsed only once."""
+    """The text's number ``n`` if it meets the condition.
+
+    The one-element array lets it be parsed only once. Its lambda also makes Spark compile each cell as a method of
+    its own; fused into one stage method, 32 cells exceed the size that the JVM compiles, and run at half the speed.
+    """
     return f"get(filter(array(double(regexp_substr({trimmed(value)}, {_DECIMAL}))), n -> {condition}), 0)"

@@ -133,17 +133,16 @@ def combine(*logs: DataFrame) -> DataFrame:
 def upsert(log: DataFrame, findings: DataFrame) -> DataFrame:
     """The log with all rows of the findings' kinds replaced by them. Applying it again changes nothing."""
     kinds = findings.selectExpr("collect_set(dq_id)").scalar()
-    return combine(log.where(~F.array_contains(kinds, log.dq_id)), findings)
+    return combine(log.where(log.dq_id.isNull() | ~F.array_contains(kinds, log.dq_id)), findings)
 
 
 def in_review_order(log: DataFrame, hide: Sequence[str] = ()) -> DataFrame:
     """The log without the hidden severities, ranked by severity and then kind. Tied rows share a rank."""
     shown = log.where(f"(severity IN ({texts(hide)})) IS NOT TRUE") if hide else log
-    key = ["severity_order", "dq_id"]
-    rows = derive(shown, severity_order=_severity_order())
-    kinds = derive(summarize(rows, key, ties="count(*)"), whole_log="true", kind="struct(severity_order, dq_id)")
-    ranks = materialize_table(rank_values(kinds, ["whole_log"], "kind").selectExpr(*key, "below + 1 AS review_rank"))
-    ranked = rows.join(ranks, key).select("review_rank", "severity_order", *log.columns)
+    rows = derive(shown, severity_order=_severity_order(), kind="struct(severity_order, dq_id)")
+    kinds = summarize(rows, ["kind"], ties="count(*)", whole_log="true")
+    ranks = materialize_table(rank_values(kinds, ["whole_log"], "kind").selectExpr("kind", "below + 1 AS review_rank"))
+    ranked = rows.join(ranks, "kind").select("review_rank", "severity_order", *log.columns)
     return _sorted(ranked, "review_rank", "plan_year", "field")
 
 

@@ -53,7 +53,7 @@ def alias_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw payment CSV lines by column name, quarantining the unusable ones. One row per line, with its status."""
-    stored = ingest_payment_lines(Outputs.at(spark, output_dir), Tables(spark, data_dir)["payment_csv_lines"])
+    stored = ingest_payment_lines(Outputs.at(spark, output_dir), Tables(spark, data_dir).payment_lines())
     return stored.select("file_id", "line_num", "setting", "status", "volume", "dollars")
 
 

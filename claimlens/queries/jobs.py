@@ -36,11 +36,14 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def refresh_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh in two runs, the second resuming after pricing, and list which run built each main dataset."""
+    """Refresh in two runs, the second resuming after pricing, and list which run built each main dataset.
+
+    A third run finds nothing left to do.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
     inputs = refresh.Inputs(tables.payments(), tables.taxonomy(), filings=tables["plan_filings"])
-    refresh.refresh(outputs, inputs, resume=True, stop_after="price")
-    refresh.refresh(outputs, inputs, resume=True)
+    for last_stage in ("price", None, None):
+        refresh.refresh(outputs, inputs, resume=True, stop_after=last_stage)
     return refresh.published_rows(outputs, _MAIN_DATASETS)
 
 

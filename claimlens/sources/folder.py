@@ -1,17 +1,19 @@
 """A folder of inputs, in which each is found under its usual name."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import storage
 from claimlens.fields import PAYMENT_FEEDS
 from claimlens.sources.defaults import default_column_map, default_taxonomy
-from claimlens.sources.payment_files import read_payment_csv
+from claimlens.sources.payment_files import read_payment_csv, read_payment_lines
 from claimlens.sources.tables import read_table, table_path
 from claimlens.sources.workbooks import read_workbooks
 
 WORKBOOK_FILES = "workbooks"
+PAYMENT_FILES = "payment_files"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,13 @@ class InputFolder:
         """The three payment tables, by setting."""
         return {setting: self.payment_table(setting) for setting in PAYMENT_FEEDS}
 
+    def payment_lines(self) -> DataFrame:
+        """The lines of the CSV files under ``payment_files/<setting>/``, or else the ``payment_csv_lines`` table."""
+        files = self.path(PAYMENT_FILES)
+        settings = [name for name in storage.list_names(self.spark, files) if name in PAYMENT_FEEDS]
+        parts = [read_payment_lines(self.spark, f"{files}/{setting}", setting) for setting in settings]
+        return reduce(DataFrame.unionByName, parts) if parts else self["payment_csv_lines"]
+
     def column_map(self) -> DataFrame:
         """The folder's own column map, or else the built-in one."""
         return self["column_map"] if "column_map" in self else default_column_map(self.spark)

@@ -5,9 +5,11 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from claimlens.fields import PAYMENT_FEEDS
 from claimlens.functions.cells import decimal_number, whole_number
+from claimlens.functions.sql import derive, summarize, text
 from claimlens.functions.strings import BYTE_ORDER_MARK
 from claimlens.sources.formats import CSV_DIALECT
 from claimlens.sources.tables import SCHEMAS
+from claimlens.storage import materialize_table
 
 
 def read_payment_csv(spark: SparkSession, path: str, setting: str) -> DataFrame:
@@ -28,3 +30,23 @@ def read_payment_csv(spark: SparkSession, path: str, setting: str) -> DataFrame:
         cell = f"_{header.index(field.name)}" if field.name in header else "string(NULL)"
         columns.append(f"{parsers.get(field.dataType, str)(cell)} AS {field.name}")
     return raw.toDF(*(f"_{place}" for place in range(len(header)))).selectExpr(*columns)
+
+
+def read_payment_lines(spark: SparkSession, path: str, setting: str) -> DataFrame:
+    """CSV files of any column order as numbered raw lines, in the shape of the ``payment_csv_lines`` table.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, to which the blocks before are added.
+    """
+    lines = materialize_table(
+        spark.read.text(path).selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS seen",
+            "value AS line_text",
+        )
+    )
+    blocks = summarize(lines, ["file_id", "block"], first_seen="min(seen)", size="count(*)")
+    starts = derive(blocks, earlier="sum(size) OVER (PARTITION BY file_id ORDER BY block) - size")
+    return lines.join(starts, ["file_id", "block"]).selectExpr(
+        "file_id", f"{text(setting)} AS setting", "int(earlier + seen - first_seen + 1) AS line_num", "line_text"
+    )

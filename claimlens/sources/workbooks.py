@@ -23,9 +23,17 @@ FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files under a folder, in the shape of the ``filing_workbooks`` table."""
+    require_unique_ids(spark, folder)
     return identify_workbooks(_files(spark, folder)).unionByName(empty_workbooks(spark, folder))
 
 
+def require_unique_ids(spark: SparkSession, folder: str) -> None:
+    """Fail if two files under a folder carry one id, since their rows would be read as one sheet. Opens no file."""
+    ids = identify_workbooks(_files(spark, folder)).groupBy("file_id").count()
+    if clash := ids.where("count > 1").first():
+        raise ValueError(f"{clash['count']} workbooks under {folder} have the id {clash.file_id}")
+
+
 def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes under a folder. Spark lists them but gives no row for them, which would hide them."""
     files = _files(spark, folder)
@@ -35,14 +43,14 @@ def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identify_workbooks(files: DataFrame) -> DataFrame:
-    """Take plan year and file id from names like ``filing_py2024.xlsx`` or ``filing_py2024_17.xlsx``.
+    """Take plan year and file id from names like ``filing_py2024.xlsx`` or ``filing_py2024_id17.xlsx``.
 
-    A name without a number after the year gets a hash of its path as id.
+    Ids set the filing order within a year. A file whose name gives none gets a hash of its path.
     """
     return files.selectExpr(
         "substring_index(path, '/', -1) AS file_name",
         r"int(regexp_substr(file_name, r'(?i)(?<=py)[0-9]{4}')) AS plan_year",
-        r"coalesce(try_cast(regexp_substr(file_name, r'(?i)(?<=py[0-9]{4}_)-?[0-9]+(?=\.xlsx$)') AS BIGINT), "
+        r"coalesce(try_cast(regexp_substr(file_name, r'(?i)(?<=_id)-?[0-9]+(?=\.xlsx$)') AS BIGINT), "
         "xxhash64(path)) AS file_id",
         "content AS file_bytes",
     )

@@ -31,6 +31,7 @@ def start_workbook_ingest(
     arriving = workbooks.identify_workbooks(source.options(**workbooks.FILE_OPTIONS, **options).load(folder))
 
     def load(files: DataFrame, batch_id: int) -> None:
+        workbooks.require_unique_ids(outputs.spark, folder)
         files = files.unionByName(_new_empty_files(outputs, folder, batch_id))
         with temporary_table(workbooks.decode_workbooks(files), outputs.spark) as decoded:
             _load_batch(outputs, column_map, decoded, batch_id)

@@ -12,7 +12,7 @@ from claimlens.operators.payment_lines import parse_payment_lines
 from claimlens.parameters import ASSUMPTIONS
 from claimlens.plans import price
 from claimlens.plans.outputs import Outputs
-from claimlens.queries import pricing, quality
+from claimlens.queries import ingest, pricing, quality
 from claimlens.queries.inputs import Tables
 from claimlens.sources.formats import Dataset
 from claimlens.sources.payment_files import read_payment_csv
@@ -86,6 +86,16 @@ def test_payment_files_with_different_headers_are_never_misread(spark, tmp_path)
         read_payment_csv(spark, str(tmp_path), "professional").collect()
 
 
+def test_files_with_different_headers_are_ingested_line_by_line_across_blocks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    folder = tmp_path / "payment_files" / "professional"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("Tot_Srvcs,Tot_Mdcr_Alowd_Amt\r\n" + "".join(f"{n},5\r\n" for n in range(2, 1500)))
+    (folder / "b.csv").write_text("Tot_Mdcr_Alowd_Amt,Tot_Srvcs\n\n5,3\n")
+    lines = ingest.payment_csv_ingest(spark, str(tmp_path)).select("line_num", "volume", "dollars")
+    assert_same_rows(lines.collect(), [(n, float(n), 5.0) for n in (3, *range(2, 1500))])
+
+
 def test_a_line_with_broken_quoting_still_gives_one_row(spark):
     texts = ["Tot_Srvcs,Name,Tot_Mdcr_Alowd_Amt", '1,"never closed,2', '1,"' + 'a""' * 50_000 + '",2']
     lines = frame(spark, "payment_csv_lines", [(1, "professional", n, line) for n, line in enumerate(texts, start=1)])

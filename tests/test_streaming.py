@@ -177,7 +177,7 @@ def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_co
     for delivery in deliveries:
         crash_before_commit()
         for file_id, content in delivery.items():
-            (tmp_path / "in" / f"filing_py2022_{file_id}.xlsx").write_bytes(content)
+            (tmp_path / "in" / f"filing_py2022_id{file_id}.xlsx").write_bytes(content)
         workbooks.start_workbook_ingest(str(tmp_path / "in"), default_column_map(spark), outputs).awaitTermination()
 
     assert_same_rows(

@@ -8,6 +8,7 @@ from pathlib import Path
 from xml.dom import minidom
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimlens.plans import harmonize
 from claimlens.plans.outputs import Outputs
@@ -53,11 +54,11 @@ def test_a_long_sheet_comes_out_whole(spark):
 def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path):
     good = builders.workbook({"Ind QHP": [["State"]]})
     files = {
-        "filing_py2024_1.xlsx": good,
-        "filing_py2024_2.xlsx": good[: len(good) // 2],
-        "filing_py2024_3.xlsx": builders.workbook({"Read me": [["State"]]}),
-        "filing_py2024_4.xlsx": builders.workbook({"Ind QHP": "<row><c><v>1</v></c></row>" * 5000 + "<row>"}),
-        "filing_py2024_5.xlsx": b"",
+        "filing_py2024_id1.xlsx": good,
+        "filing_py2024_id2.xlsx": good[: len(good) // 2],
+        "filing_py2024_id3.xlsx": builders.workbook({"Read me": [["State"]]}),
+        "filing_py2024_id4.xlsx": builders.workbook({"Ind QHP": "<row><c><v>1</v></c></row>" * 5000 + "<row>"}),
+        "filing_py2024_id5.xlsx": b"",
         "FILING_PY2025.XLSX": good,
         "no_year.xlsx": good,
         "notes.txt": b"not a workbook",
@@ -72,14 +73,29 @@ def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path)
     rejected = outputs.read("rejected_workbooks").collect()
     assert all(row.reason for row in rejected)
     assert {row.file_name: row.status for row in rejected} == {
-        "filing_py2024_2.xlsx": "unreadable",
-        "filing_py2024_3.xlsx": "no_sheet",
-        "filing_py2024_4.xlsx": "unreadable",
-        "filing_py2024_5.xlsx": "unreadable",
+        "filing_py2024_id2.xlsx": "unreadable",
+        "filing_py2024_id3.xlsx": "no_sheet",
+        "filing_py2024_id4.xlsx": "unreadable",
+        "filing_py2024_id5.xlsx": "unreadable",
         "no_year.xlsx": "no_plan_year",
     }
 
 
+def test_files_with_like_names_stay_apart_and_a_repeated_id_is_refused(spark, tmp_path):
+    def add(*names):
+        for name in names:
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_bytes(builders.workbook({"Ind QHP": [["State"]]}))
+
+    add("filing_py2025_1.xlsx", "filing_py2026_1.xlsx", "late files/filing_py2026_1.xlsx", "a_py2026_id7.xlsx")
+    ids = [row.file_id for row in workbooks.read_workbooks(spark, str(tmp_path)).collect()]
+    assert len(ids) == len(set(ids)) == 4 and 7 in ids
+
+    add("b_py2025_id7.xlsx")
+    with pytest.raises(ValueError, match="the id 7"):
+        workbooks.read_workbooks(spark, str(tmp_path))
+
+
 def test_harmonizing_accounts_for_every_file_row_and_column(spark, tmp_path):
     body = [["7.0", "aa", "P1", "**"], ["pending", "AA", "P2", 5], [" ", "AA", "P3"], ["* means withheld"]]
     loaded = builders.workbook({"Ind QHP": [["Title"]] * 5 + [HEADER, *body]})
