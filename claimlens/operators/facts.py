@@ -1,7 +1,7 @@
 """The two facts of the star schema, and the check that their keys resolve.
 
 Looking up a key never adds or drops a row. The plan, payer and state dimensions grow with the data and carry no
-broadcast hint: Spark picks the join from their measured size, and splits a hot key if it has to shuffle.
+broadcast hint: Spark picks the join from their measured size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from claimlens.fields import REASONS
 from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import named, record, summarize, text, texts
+from claimlens.operators.panels import line_position
+from claimlens.operators.skew import lookup
 
 CLAIM_MEASURES = {
     "claims_received": "issuer_claims_received_total",
@@ -79,11 +81,10 @@ def fact_denials(
     plans: DataFrame, dim_plan: DataFrame, dim_denial_reason: DataFrame, dim_geography: DataFrame
 ) -> DataFrame:
     """One row per plan line and reason with denials. Plan and state are looked up before the lines multiply."""
-    keyed = (
-        plans.selectExpr("experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS)
-        .join(dim_plan.select("plan_id", "plan_key"), "plan_id", "left")
-        .join(dim_geography, "state", "left")
-    )
+    columns = ["experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS]
+    lines = plans.selectExpr(*columns, f"{line_position(plans)} AS position")
+    with_plan = lookup(lines, dim_plan.select("plan_id", "plan_key"), "plan_id", spread_by="position")
+    keyed = with_plan.join(dim_geography, "state", "left")
     denials = denials_by_reason(keyed, "date_key", "plan_key", "geo_key", "reason_reconciles")
     return with_reason_dimension(denials, dim_denial_reason).select(
         *FOREIGN_KEYS["fact_denials"], "denials", "reason_reconciles"

@@ -15,7 +15,9 @@ from claimlens.functions.sql import derive, named, summarize, text
 from claimlens.functions.strings import trimmed
 from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_reason_dimension
 from claimlens.operators.ordering import exact_medians
-from claimlens.storage import materialize, materialize_table
+from claimlens.operators.panels import line_position
+from claimlens.operators.skew import lookup
+from claimlens.storage import materialize
 
 VOLUMES = {
     "claims_received": "sum(claims_received)",
@@ -69,8 +71,7 @@ def denials_from_panel(
     keep = ["experience_year", "state", "reason_reconciles"]
     if attributes is not None:
         wanted = [column for column in attributes.columns if column != "plan_id"]
-        # Stored first, the attributes get a shuffle of their own, which lets Spark split a plan with very many lines.
-        plans = plans.drop(*wanted).join(materialize_table(attributes), "plan_id", "left")
+        plans = lookup(plans.drop(*wanted), attributes, "plan_id", spread_by=line_position(plans))
         keep += wanted
     return with_reason_dimension(denials_by_reason(plans, *keep), dim_denial_reason)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.functions.cells import finite
 from claimlens.functions.sql import double, named
+from claimlens.operators.skew import lookup
 from claimlens.parameters import ANNUAL_CLAIMS_RANGE, ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, Assumptions
 
 
@@ -45,8 +46,7 @@ def assumptions_out_of_range(assumptions: Assumptions = ASSUMPTIONS) -> str:
 def screen(scenarios: DataFrame, providers: DataFrame, assumptions: Assumptions = ASSUMPTIONS) -> DataFrame:
     """Give each distinct scenario a ``status``, and fill in what it leaves open from its provider and the base values.
 
-    A few providers send most requests. Both sides reach this join through a shuffle of their own, which is the shape
-    in which adaptive execution splits a hot key.
+    A few providers send most of the requests, so theirs are spread over many tasks.
     """
     known = providers.selectExpr("provider_id", "annual_claims AS provider_claims", "true AS is_known")
     fewest, most = ANNUAL_CLAIMS_RANGE
@@ -56,7 +56,7 @@ def screen(scenarios: DataFrame, providers: DataFrame, assumptions: Assumptions
             THEN 'out_of_range'
         WHEN coalesce(annual_claims, provider_claims, 0) <= 0 THEN 'no_volume'
         ELSE 'ok' END"""
-    return scenarios.join(known, "provider_id", "left").selectExpr(
+    return lookup(scenarios, known, "provider_id", spread_by="scenario_id").selectExpr(
         "scenario_id",
         "provider_id",
         f"{status} AS status",

@@ -1,4 +1,4 @@
-"""Giving rows the values of their group, or of a small table, without sending a group to one task.
+"""Giving rows the values of their group, or of another table, without sending a hot key to one task.
 
 A window over a key puts all the key's rows in one task. So does joining an aggregate back on its own key, and
 adaptive execution can't split that join, because it reuses the aggregate's partitioning. Here rows get a salt, the
@@ -11,19 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.sql import summarize, text
+from claimlens.functions.sql import derive, summarize, text
 
 SALT, SALTS = "_salt", "_salts"
 SALTS_PER_PARTITION = 4
 
+# A key is hot if it holds this share of all rows. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.01
+
 # The aggregate by which a group notes its salts.
 SALTS_PRESENT = {SALTS: f"collect_set({SALT})"}
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt hashed from an expression that varies within a group. A retried task computes the same salt."""
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS {SALT}")
+    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_salt_count(rows)}) AS {SALT}")
 
 
 def group_values(salted_rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -43,6 +45,22 @@ def with_group_values(rows: DataFrame, by: Sequence[str], spread_by: str, /, **a
     return join_back(rows, group_values(rows, by, **aggregates), by)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table that has one row per key and grows with the data.
+
+    One pass over the key column finds the hot keys, of which there can be only a hundred. Their rows are salted, and
+    their row of the table is copied once per salt. All other keys join as usual.
+    """
+    hashed, most = f"xxhash64(string({key}))", round(1 / HOT_SHARE)
+    seen = rows.selectExpr(f"approx_top_k({hashed}, {most}, {10 * most}) AS frequent", "count(*) AS total").first()
+    hot = [f"{found['item']}L" for found in seen.frequent or () if found["count"] >= HOT_SHARE * seen.total]
+    if not hot:
+        return rows.join(table, key, "left")
+    salts = f"IF({hashed} IN ({', '.join(hot)}), {_salt_count(rows)}, 1)"
+    copied = derive(table, **{SALTS: f"sequence(0L, {salts} - 1)"})
+    return join_back(derive(rows, **{SALT: f"pmod(xxhash64({spread_by}), {salts})"}), copied, [key], "left")
+
+
 def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> DataFrame:
     """Extend each row by the columns of a table of fixed size: national totals, or the ten denial reasons.
 
@@ -52,3 +70,7 @@ def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> Data
     too_large = text(f"Expected at most {at_most} row(s) of {', '.join(fixed.columns)}")
     packed = f"IF(count(*) > {at_most}, raise_error({too_large}), sort_array(collect_list(struct(*))))"
     return rows.select("*", F.inline(fixed.limit(at_most + 1).selectExpr(packed).scalar()))
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimlens.operators import findings, pricing
 from claimlens.operators.payment_lines import parse_payment_lines
-from claimlens.parallel import run_together
+from claimlens.parallel import run_together, spread
 from claimlens.parameters import ASSUMPTIONS, Assumptions, with_claim_value
 from claimlens.plans.outputs import Outputs
 from claimlens.storage import materialize_summary, temporary_table
@@ -52,7 +52,7 @@ def log_price_scope(outputs: Outputs, outpatient: DataFrame) -> None:
 
 def ingest_payment_lines(outputs: Outputs, lines: DataFrame) -> DataFrame:
     """Publish the raw CSV lines that can be priced, typed, and quarantine the others. Returns both as stored."""
-    with temporary_table(parse_payment_lines(lines), outputs.spark) as parsed:
+    with temporary_table(parse_payment_lines(spread(lines, "struct(file_id, line_num)")), outputs.spark) as parsed:
         outputs.write_all(
             priced_lines=parsed.where("status = 'ok'"), quarantined_payment_lines=parsed.where("status <> 'ok'")
         )

@@ -1,6 +1,8 @@
 """Every query that has an SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from itertools import product
 
 import pytest
 
@@ -31,20 +33,31 @@ DEFINED_WITHOUT_FILINGS = (
     "what_if_valuation",
 )
 
+CASES = [
+    *product(["small_tables", "awkward_tables"], DEFINED),
+    *product(["tables_without_filings"], DEFINED_WITHOUT_FILINGS),
+]
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), sql.definition(name), small_tables)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, running side by side, since each alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), sql.definition(name), awkward_tables)
+    def compare(folder, name):
+        assert_matches_sql(QUERIES[name](spark, folder), sql.definition(name), folder)
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["tables"], case["name"]): pool.submit(compare, request.getfixturevalue(case["tables"]), case["name"])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_FILINGS)
-def test_without_filings(spark, tables_without_filings, name):
-    assert_matches_sql(QUERIES[name](spark, tables_without_filings), sql.definition(name), tables_without_filings)
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_a_query_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "tables_without_filings"])

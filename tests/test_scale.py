@@ -68,21 +68,21 @@ class TestOnManyPartitions:
         assert mapped.where("plan_id = string(row_num)").count() == 100_000
         assert largest_partition_share(mapped) < 0.25
 
-    def test_a_provider_with_most_requests_is_split(self, spark, configure, capsys):
-        configure(
-            {
-                "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            }
-        )
+    def test_a_lookup_splits_hot_keys_and_equals_a_left_join(self, spark):
+        rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+        table = spark.range(20_000).selectExpr("int(id) AS k", "-id AS v")
+        found = skew.lookup(rows, table, "k", spread_by="id")
+        assert_same_rows(found.collect(), rows.join(table, "k", "left").collect())
+        assert largest_partition_share(found) < 0.2
+
+    def test_a_provider_with_most_requests_is_split(self, spark, configure):
+        configure({"spark.sql.adaptive.enabled": "false"})
         template = frame(spark, "provider_scenarios", []).schema
         requests = spark.range(60_000).selectExpr("id AS scenario_id", "IF(id % 2 = 0, 0, id) AS provider_id")
         providers = spark.range(60_000).selectExpr("id AS provider_id", "50000L AS annual_claims")
-        screened = scenarios.screen(scenarios.distinct_scenarios(requests.to(template)), providers)
-        cases = scenarios.colocated(scenarios.accepted(screened), "scenario_id").select("scenario_id")
-        assert len(cases.collect()) == 60_000
-        assert "skew=true" in plan_of(cases, capsys)
+        cases = scenarios.accepted(scenarios.screen(scenarios.distinct_scenarios(requests.to(template)), providers))
+        assert cases.count() == 60_000
+        assert largest_partition_share(cases) < 0.2
 
 
 def test_components_follow_long_chains_and_hot_links(spark):
