@@ -41,7 +41,8 @@ def is_flagged(cell: str) -> str:
 def cell_flag(cell: str) -> str:
     """The label of the cell's suppression marker, or null if it holds none."""
     labels = ",".join(f"{marker}:{label}" for label, group in SUPPRESSION_MARKERS.items() for marker in group)
-    return f"IF({_starts_without_digit(cell)}, try_element_at(str_to_map({text(labels)}), {trimmed(cell)}), NULL)"
+    as_typed, padded = (f"try_element_at(str_to_map({text(labels)}), {marker})" for marker in (cell, trimmed(cell)))
+    return f"IF({_starts_without_digit(cell)}, coalesce({as_typed}, {padded}), NULL)"
 
 
 def decimal_number(value: str) -> str:

@@ -8,7 +8,7 @@ longer list is balanced by alternating scaling, which holds nothing in one place
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from claimlens.functions.sql import derive, double, summarize, text, texts
 from claimlens.operators.components import with_component
@@ -28,8 +28,8 @@ _PROVIDERS_PER_BLOCK = 2048
 def fill_prices(outpatient: DataFrame, newton_max_codes: int = NEWTON_MAX_CODES) -> DataFrame:
     """One row per provider and code with its ``observed_price``, if any, and its ``estimated_price``.
 
-    There is no estimate unless published prices connect the provider with the code: between unconnected groups,
-    the level of prices is undetermined.
+    Published prices connect providers and codes into *markets*. There is no estimate across two markets, since
+    nothing fixes the level of one against the other.
     """
     fitting = usable_payments({"outpatient_procedural": outpatient}).where("volume > 0 AND price > 0")
     pairs = materialize(
@@ -69,11 +69,15 @@ def fill_prices(outpatient: DataFrame, newton_max_codes: int = NEWTON_MAX_CODES)
     )
 
 
-def _balance_by_newton(pairs: DataFrame, codes: list) -> list[tuple[str, float]]:
-    """Minimize the Poisson deviance over the codes' log factors. One code per market stays put and fixes its level."""
+def _balance_by_newton(pairs: DataFrame, codes: list[Row]) -> list[tuple[str, float]]:
+    """Minimize the Poisson deviance over the codes' log factors.
+
+    One code per market stays put and fixes its level. It absorbs the others' rounding errors, so it is the largest.
+    """
     names = [code.apc_cd for code in codes]
     dollars = np.array([code.dollars for code in codes])
-    free = np.array([code.apc_cd != code.market for code in codes])
+    anchors = {code.market: code.apc_cd for code in sorted(codes, key=lambda code: code.dollars)}
+    free = np.array([code.apc_cd != anchors[code.market] for code in codes])
     indexed = derive(pairs, code=f"int(array_position(array({texts(names)}), apc_cd)) - 1")
     providers = summarize(indexed, ["provider_id"], items="collect_list(struct(code, volume))", dollars="sum(amount)")
     baskets = materialize(providers.selectExpr("items.code AS codes", "items.volume AS volumes", "dollars"))

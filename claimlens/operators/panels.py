@@ -22,6 +22,8 @@ from claimlens.parameters import RATE_FLOORS, RECONCILE_TOLERANCE, RateFloors
 # Legends and footnotes under the table lack one id or both.
 IS_PLAN_LINE = "(issuer_id IS NOT NULL AND plan_id IS NOT NULL AND plan_id <> '')"
 
+_FIRST_LINE_COLUMNS = ("issuer_name", "state", *ISSUER_FIGURES)
+
 
 def plan_lines(filings: DataFrame) -> DataFrame:
     """The filed rows that describe a plan, with their cells still as typed."""
@@ -44,12 +46,15 @@ def line_position(lines: DataFrame) -> str:
     return columns[0] if len(columns) == 1 else f"struct({', '.join(columns)})"
 
 
+def with_period(rows: DataFrame) -> DataFrame:
+    """Add the experience year and the schema generation that the plan year implies."""
+    return derive(rows, experience_year=experience_year(), schema_generation=schema_generation())
+
+
 def with_attributes(lines: DataFrame) -> DataFrame:
     """Stamp the period and put state, plan type and metal level in one spelling."""
     return derive(
-        lines,
-        experience_year=experience_year(),
-        schema_generation=schema_generation(),
+        with_period(lines),
         state=clean_code("state"),
         plan_type=clean_code("plan_type"),
         metal_level=clean_label("metal_level"),
@@ -115,14 +120,8 @@ def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: fl
     return with_reconciliation(with_plan_rates(with_network_totals(counted, "issuer", "plan"), floors), tolerance)
 
 
-def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **roll_ups: str) -> DataFrame:
-    """One row per issuer and plan year, with the figures of its first line and four guarded rates.
-
-    Nulls on the first line stay null: mixing lines could pair one filing's denials with another's claims. Each task
-    reduces its own lines before the shuffle, so a dominant issuer costs no more than a small one.
-    """
-    position = line_position(lines)
-    first = {column: f"min_by({column}, {position})" for column in ("issuer_name", "state", *ISSUER_FIGURES)}
+def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+    """Add the guarded denial, appeal and overturn rates of rows that each stand for one issuer and year."""
     overturn_rates = {
         f"{level}_overturn_rate": guarded_rate(
             f"issuer_{level}_appeals_overturned", f"issuer_{level}_appeals_filed", floors.appeals
@@ -130,15 +129,25 @@ def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **roll_ups:
         for level in ("internal", "external")
     }
     return derive(
-        summarize(lines, ["plan_year", "issuer_id"], **first, **roll_ups),
-        experience_year=experience_year(),
-        schema_generation=schema_generation(),
+        issuers,
         denial_rate=guarded_rate("issuer_claims_denied_total", "issuer_claims_received_total", floors.claims),
         appeal_rate=guarded_rate("issuer_internal_appeals_filed", "issuer_claims_denied_total", floors.claims),
         **overturn_rates,
     )
 
 
+def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **more: str) -> DataFrame:
+    """One row per issuer and plan year, with the figures of its first line, its rates, and any ``more`` aggregates.
+
+    Nulls on the first line stay null: mixing lines could pair one filing's denials with another's claims. Each task
+    reduces its own lines before the shuffle, so a dominant issuer costs no more than a small one. The figures are
+    picked one by one, so that those a query doesn't use are neither read nor parsed.
+    """
+    position = line_position(lines)
+    first = {column: f"min_by({column}, {position})" for column in _FIRST_LINE_COLUMNS}
+    return with_issuer_rates(with_period(summarize(lines, ["plan_year", "issuer_id"], **first, **more)), floors)
+
+
 def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each issuer-year's number of distinct plans.
 
@@ -150,13 +159,19 @@ def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def issuer_panel(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
-    """The issuer-years of a plan panel, each with its plans counted and their claims and denial reasons summed."""
-    roll_ups = {
-        "plan_claims_received": sum_or_zero("plan_claims_received_total"),
-        "plan_claims_denied": sum_or_zero("plan_claims_denied_total"),
+    """The issuer-years of a plan panel, each with its plans counted and their claims and denial reasons summed.
+
+    Every figure is needed here, so the first line is picked as a whole, which takes half the work.
+    """
+    issuers = summarize(
+        plans,
+        ["plan_year", "issuer_id"],
+        first_line=f"min_by(struct({', '.join(_FIRST_LINE_COLUMNS)}), {line_position(plans)})",
+        plan_claims_received=sum_or_zero("plan_claims_received_total"),
+        plan_claims_denied=sum_or_zero("plan_claims_denied_total"),
         **{reason: sum_or_zero(reason) for reason in REASONS},
-    }
-    return with_plan_count(issuer_years(plans, floors, **roll_ups), plans)
+    ).selectExpr("* EXCEPT (first_line)", "first_line.*")
+    return with_plan_count(with_issuer_rates(with_period(issuers), floors), plans)
 
 
 def merge_duplicate_plans(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimlens.fields import ENROLLMENT_MEASURES, ISSUER_MEASURES
 from claimlens.operators import funnel, panels, reasons, scenarios
+from claimlens.parallel import spread
 from claimlens.sources.folder import InputFolder
 
 
@@ -29,7 +30,8 @@ class Tables(InputFolder):
 
     def counted_lines(self) -> DataFrame:
         """The plan panel without its flags."""
-        counted = panels.with_reason_counts(self.lines(), also=(*ISSUER_MEASURES, *ENROLLMENT_MEASURES))
+        lines = panels.with_attributes(spread(self.raw_lines(), "line_id div 1024"))
+        counted = panels.with_reason_counts(lines, also=(*ISSUER_MEASURES, *ENROLLMENT_MEASURES))
         return panels.with_network_totals(counted, "issuer")
 
     def issuers(self, latest: bool = False) -> DataFrame:
