@@ -1,9 +1,11 @@
 """The command line: run a refresh, a streaming job or one query, or list the queries."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
+from functools import partial
 
-from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
+from claimlens.parameters import ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, ReportCase
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
@@ -22,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     outputs = Outputs(spark, arguments.output)
-    inputs = Inputs.from_folder(InputFolder(spark, arguments.input), arguments.claims)
+    provider = ReportCase(arguments.claims, dict(arguments.assume))
+    inputs = Inputs.from_folder(InputFolder(spark, arguments.input), provider)
     refresh(outputs, inputs, arguments.resume, arguments.stop_after)
     if len(finished_stages(outputs)) == len(STAGES):
         refresh_summary(outputs).show(vertical=True)
@@ -35,7 +38,12 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](build_session(), arguments.input)
+    query = QUERIES[arguments.name]
+    if arguments.output:
+        if "output_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} publishes no files; use --save to keep its result")
+        query = partial(query, output_dir=arguments.output)
+    result = query(build_session(), arguments.input)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -47,6 +55,14 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _assumption(setting: str) -> tuple[str, float]:
+    name, _, value = setting.partition("=")
+    names = [assumption.name for assumption in ASSUMPTIONS]
+    if name not in names:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(names)}")
+    return name, float(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimlens", description="Analytics on denied health-insurance claims.")
     commands = parser.add_subparsers(required=True)
@@ -55,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("input", help="folder with the filings and the three payment tables")
     command.add_argument("output", help="folder to publish to")
     command.add_argument("--claims", type=int, default=STANDARD_ANNUAL_CLAIMS, help="yearly claims of the provider")
+    command.add_argument(
+        "--assume", type=_assumption, action="append", default=[], metavar="NAME=VALUE", help="change an assumption"
+    )
     command.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
     command.add_argument("--stop-after", choices=list(STAGES), help="the last stage to run")
     command.set_defaults(run=_refresh)
@@ -63,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=list(QUERIES), metavar="name", help="see 'claimlens list'")
     command.add_argument("input", help="folder of input tables")
     command.add_argument("--save", help="new folder for the whole result, as Parquet")
+    command.add_argument("--output", help="folder for the files that the query publishes, if it does")
     command.set_defaults(run=_query)
 
     command = commands.add_parser("stream", help="work off the files that have landed since the last run")

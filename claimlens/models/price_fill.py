@@ -14,7 +14,7 @@ from claimlens.functions.sql import derive, double, summarize, text, texts
 from claimlens.operators.components import with_component
 from claimlens.operators.pricing import usable_payments
 from claimlens.operators.skew import with_group_values
-from claimlens.storage import materialize
+from claimlens.storage import materialize, materialize_table
 
 # Up to this many codes, the Hessian (8 MB) is solved in one place.
 NEWTON_MAX_CODES = 1024
@@ -41,7 +41,7 @@ def fill_prices(outpatient: DataFrame, newton_max_codes: int = NEWTON_MAX_CODES)
         )
     )
     totals = summarize(pairs, ["apc_cd"], dollars="sum(amount)", code_factor="sum(amount) / sum(volume)")
-    codes = materialize(with_component(totals, pairs, "apc_cd", "provider_id", "market"))
+    codes = materialize_table(with_component(totals, pairs, "apc_cd", "provider_id", "market"))
     few_codes = codes.orderBy("apc_cd").limit(newton_max_codes + 1).collect()
     if len(few_codes) > newton_max_codes:
         codes = _balance_by_scaling(pairs, codes)
@@ -139,7 +139,7 @@ def _balance_by_scaling(pairs: DataFrame, codes: DataFrame) -> DataFrame:
         )
         rescaled = "sum(amount) / sum(volume * provider_factor)"
         moved = f"abs({rescaled} / max(code_factor) - 1)"
-        codes = materialize(summarize(priced, ["apc_cd", "market"], code_factor=rescaled, moved=moved))
+        codes = materialize_table(summarize(priced, ["apc_cd", "market"], code_factor=rescaled, moved=moved))
         if codes.where(f"moved > {double(_TOLERANCE)}").isEmpty():
             return codes
     raise RuntimeError(f"Price factors did not balance in {_MAX_SCALING_PASSES} passes")

@@ -1,14 +1,14 @@
 """Connected components, by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and
-even a long chain takes only a logarithmic number of passes. An edge points from a ``node`` to a lower ``parent``.
+each pass about halves a chain, however long. An edge points from a ``node`` to a lower ``parent``.
 """
 
 from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import fan_out, summarize
 from claimlens.operators.skew import with_group_values
-from claimlens.storage import materialize
+from claimlens.storage import materialize_table
 
 
 def with_component(members: DataFrame, links: DataFrame, member: str, via: str, label: str) -> DataFrame:
@@ -17,11 +17,11 @@ def with_component(members: DataFrame, links: DataFrame, member: str, via: str,
     ``links`` pairs members with values. Those sharing a value are tied to its lowest member, not to each other,
     so a value shared by very many adds one edge for each.
     """
-    pairs = materialize(links.select(member, via).dropna().distinct())
+    pairs = materialize_table(links.select(member, via).dropna().distinct())
     tied = with_group_values(pairs, [via], member, parent=f"min({member})")
-    edges = materialize(tied.selectExpr(f"{member} AS node", "parent").where("node <> parent").distinct())
+    edges = materialize_table(tied.selectExpr(f"{member} AS node", "parent").where("node <> parent").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_table(_small_star(_large_star(edges)))
     rooted = members.join(edges.withColumnRenamed("node", member), member, "left")
     return rooted.selectExpr("* EXCEPT (parent)", f"coalesce(parent, {member}) AS {label}")
 

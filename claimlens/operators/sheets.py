@@ -74,12 +74,12 @@ def resolve_layouts(headers: DataFrame, column_map: DataFrame) -> DataFrame:
         **{SALTS: f"first({SALTS})"},
     )
     return derive(
-        files,
-        places=f"transform(array({texts(CANONICAL_FIELDS)}), field -> int(array_position(columns.field, field)))",
+        derive(files, fields="transform(columns, c -> c.field)"),
+        places=f"transform(array({texts(CANONICAL_FIELDS)}), field -> int(array_position(fields, field)))",
         unmapped_names="filter(columns, c -> c.name IS NOT NULL AND c.field IS NULL).name",
         quoted_names="filter(columns.name, name -> endswith(name, '\"'))",
-        absent_reasons=f"array_except(array({texts(REASONS)}), columns.field)",
-    ).drop("columns")
+        absent_reasons=f"array_except(array({texts(REASONS)}), fields)",
+    ).drop("columns", "fields")
 
 
 def map_rows(rows: DataFrame, layouts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Default thresholds and business assumptions. Operators take them as arguments, so each can be overridden."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 # A file published for a plan year reports the claims of this many years earlier.
 EXPERIENCE_LAG_YEARS = 2
@@ -90,3 +91,26 @@ def with_claim_value(base: float, low: float, high: float, assumptions: Assumpti
     """The assumptions, with the claim value replaced by one derived from payment data."""
     derived = replace(CLAIM_VALUE, base=base, low=low, high=high, source="Blended from the payment files")
     return tuple(derived if assumption.name == derived.name else assumption for assumption in assumptions)
+
+
+def with_base_values(assumptions: Assumptions, values: Mapping[str, float]) -> Assumptions:
+    """The assumptions with other base values, given by name. Each has to lie within its assumption's bounds."""
+    known = {assumption.name: assumption for assumption in assumptions}
+    for name, value in values.items():
+        if name not in known:
+            raise ValueError(f"There is no assumption '{name}'; choose from {', '.join(known)}")
+        if not known[name].low <= value <= known[name].high:
+            raise ValueError(f"{name} must lie between {known[name].low} and {known[name].high}")
+        known[name] = replace(known[name], base=value, source="Set for this run")
+    return tuple(known.values())
+
+
+@dataclass(frozen=True)
+class ReportCase:
+    """The provider that reports are valued for: its yearly claims, and any assumptions in which it differs."""
+
+    annual_claims: int = STANDARD_ANNUAL_CLAIMS
+    assumed: Mapping[str, float] = field(default_factory=dict)
+
+
+STANDARD_CASE = ReportCase()

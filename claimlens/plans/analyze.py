@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from claimlens.operators import funnel, panels, peers, priorities, quality, reasons, scenarios, sensitivity, valuation
 from claimlens.operators.headline import headline_document
 from claimlens.parallel import run_together
-from claimlens.parameters import STANDARD_ANNUAL_CLAIMS
+from claimlens.parameters import STANDARD_CASE, ReportCase, with_base_values
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import published_assumptions
 from claimlens.storage import materialize_summary
@@ -13,13 +13,13 @@ from claimlens.storage import materialize_summary
 _CASE = ["provider_id"]
 
 
-def analyze(outputs: Outputs, taxonomy: DataFrame, annual_claims: int = STANDARD_ANNUAL_CLAIMS) -> None:
-    """Publish all reports for a provider of the given size. A failed calibration is reported, not raised."""
+def analyze(outputs: Outputs, taxonomy: DataFrame, provider: ReportCase = STANDARD_CASE) -> None:
+    """Publish all reports for one provider. A failed calibration is reported, not raised."""
     plans, issuers = outputs.read("plan_panel"), outputs.read("issuer_panel")
     newest = panels.latest_year(issuers)
     run_together(
         outputs.spark,
-        lambda: outputs.write_all(**valuation_reports(outputs, plans, issuers, taxonomy, annual_claims)),
+        lambda: outputs.write_all(**valuation_reports(outputs, plans, issuers, taxonomy, provider)),
         lambda: outputs.write("issuer_scorecard", peers.issuer_scorecard(newest)),
         lambda: outputs.write("state_summary", funnel.state_summary(newest)),
     )
@@ -30,21 +30,22 @@ def valuation_reports(
     plans: DataFrame,
     issuers: DataFrame,
     taxonomy: DataFrame,
-    annual_claims: int = STANDARD_ANNUAL_CLAIMS,
+    provider: ReportCase = STANDARD_CASE,
 ) -> dict[str, DataFrame]:
     """The funnel, the reason mix and all that is valued from them, by dataset name, under the published claim value.
 
     The panels are reduced to a few rows first, so that the reports don't each scan them again.
     """
     spark = outputs.spark
-    assumptions, yearly, mix, vintage = run_together(
+    published, yearly, mix, vintage = run_together(
         spark,
         lambda: published_assumptions(outputs),
         lambda: materialize_summary(funnel.funnel(issuers)),
         lambda: materialize_summary(reasons.reason_mix(plans, taxonomy)),
         lambda: materialize_summary(quality.data_vintage(plans)),
     )
-    case, rates = scenarios.standard_case(spark, assumptions, annual_claims), funnel.latest_rates(yearly)
+    assumptions = with_base_values(published, provider.assumed)
+    case, rates = scenarios.standard_case(spark, assumptions, provider.annual_claims), funnel.latest_rates(yearly)
     basis = valuation.rate_basis(case, rates)
     model, calibrated = valuation.recovery_model(basis, mix), valuation.with_calibration(basis)
     ranked, stressed = run_together(

@@ -1,5 +1,6 @@
 """A whole refresh: harmonize, price, analyze and model. Stages hand over through published files alone."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from claimlens import storage
 from claimlens.functions.sql import double, summarize, text
 from claimlens.operators.facts import STAR_TABLES
-from claimlens.parameters import CLAIM_VALUE, STANDARD_ANNUAL_CLAIMS
+from claimlens.parameters import CLAIM_VALUE, STANDARD_CASE, ReportCase
 from claimlens.plans.analyze import analyze
 from claimlens.plans.harmonize import harmonize_filings, harmonize_workbooks
 from claimlens.plans.model import model
@@ -18,6 +19,7 @@ from claimlens.plans.price import price, published_assumptions
 from claimlens.sources.folder import InputFolder
 
 _PROGRESS = "progress"
+_MARKER = re.compile(r"(?P<run>\d+)\.(?P<stage>\w+)\.(?P<event>started|finished)")
 
 
 @dataclass(frozen=True)
@@ -29,16 +31,16 @@ class Inputs:
     workbooks: DataFrame | None = None
     column_map: DataFrame | None = None
     filings: DataFrame | None = None
-    annual_claims: int = STANDARD_ANNUAL_CLAIMS
+    provider: ReportCase = STANDARD_CASE
 
     def __post_init__(self) -> None:
         if (self.filings is None) == (self.workbooks is None or self.column_map is None):
             raise ValueError("Give either filings, or workbooks with a column map")
 
     @classmethod
-    def from_folder(cls, folder: InputFolder, annual_claims: int = STANDARD_ANNUAL_CLAIMS) -> "Inputs":
+    def from_folder(cls, folder: InputFolder, provider: ReportCase = STANDARD_CASE) -> "Inputs":
         """The inputs in a folder. Its ``plan_filings`` table is used only if it has no workbooks."""
-        inputs = partial(cls, folder.payments(), folder.taxonomy(), annual_claims=annual_claims)
+        inputs = partial(cls, folder.payments(), folder.taxonomy(), provider=provider)
         if folder.has_workbooks():
             return inputs(workbooks=folder.workbooks(), column_map=folder.column_map())
         return inputs(filings=folder["plan_filings"])
@@ -71,7 +73,7 @@ STAGES = {
     "harmonize": Stage(_harmonize, ("plan_panel", "issuer_panel", "quality_log")),
     "price": Stage(lambda outputs, inputs: price(outputs, inputs.payments), ("claim_value_derivation",)),
     "analyze": Stage(
-        lambda outputs, inputs: analyze(outputs, inputs.taxonomy, inputs.annual_claims),
+        lambda outputs, inputs: analyze(outputs, inputs.taxonomy, inputs.provider),
         (
             "national_funnel",
             "reason_mix",
@@ -149,7 +151,7 @@ def refresh_summary(outputs: Outputs) -> DataFrame:
         outputs.read("headline_metrics"),
         plan_lines="coalesce(max(data_vintage.plan_lines), 0)",
         issuer_years="coalesce(max(data_vintage.issuer_years), 0)",
-        claim_value=double(claim_value),
+        claim_value=f"coalesce(max(assumptions.{CLAIM_VALUE.name}.value), {double(claim_value)})",
         basis_year="max(latest_year.experience_year)",
         denial_rate="max(latest_year.denial_rate)",
         total_opportunity="coalesce(max(provider_opportunity.total_opportunity), 0D)",
@@ -170,5 +172,5 @@ def refresh_summary(outputs: Outputs) -> DataFrame:
 
 def _progress(outputs: Outputs) -> set[tuple[int, str, str]]:
     """Every ``(run, stage, event)`` recorded in the folder."""
-    markers = (name.split(".") for name in storage.list_names(outputs.spark, outputs.path(_PROGRESS)))
-    return {(int(run), stage, event) for run, stage, event in markers}
+    markers = map(_MARKER.fullmatch, storage.list_names(outputs.spark, outputs.path(_PROGRESS)))
+    return {(int(marker["run"]), marker["stage"], marker["event"]) for marker in markers if marker}

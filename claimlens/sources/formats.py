@@ -12,9 +12,9 @@ from claimlens import storage
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
-# Null is written as nothing and empty text as "". The reader tells them apart only if null has a stand-in other
-# than empty text; this one is a Unicode noncharacter, which no text holds.
-_NULL_STAND_IN = chr(0xFDD0)
+# A Unicode noncharacter, which no text holds. It takes the place of two of the reader's defaults: that empty text
+# means null, and that a NUL character escapes a quote.
+_NEVER_IN_TEXT = chr(0xFDD0)
 
 # With the line separator fixed, carriage returns inside a field are left alone.
 _WRITE_OPTIONS = {
@@ -23,7 +23,13 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 _READ_OPTIONS = {
-    "csv": {**CSV_DIALECT, "lineSep": "\n", "nullValue": _NULL_STAND_IN, "mode": "FAILFAST"},
+    "csv": {
+        **CSV_DIALECT,
+        "lineSep": "\n",
+        "nullValue": _NEVER_IN_TEXT,
+        "charToEscapeQuoteEscaping": _NEVER_IN_TEXT,
+        "mode": "FAILFAST",
+    },
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }

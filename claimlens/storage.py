@@ -42,7 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_table(frame: DataFrame) -> DataFrame:
-    """Materialize a result as large as an input table. As Parquet it is compressed, and readers can skip columns."""
+    """Materialize as Parquet, which is compressed, lets readers skip columns, and has a measured size.
+
+    Use it for large results, and in loops. A checkpoint inherits the planner's size estimate, which every join
+    multiplies; after a dozen passes that number alone takes minutes to compute.
+    """
     return _stored(frame, scratch_folder(frame.sparkSession, "table"), frame.sparkSession)
 
 

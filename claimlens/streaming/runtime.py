@@ -13,13 +13,16 @@ from claimlens.sources.tables import SCHEMAS
 
 SMALL_STATE_PARTITIONS = 8
 
+# By default a file source ignores files dated a week before the newest it has seen. A late filing may keep its date.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the input table's declared schema.
 
     ``options`` go to the file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bound a batch.
     """
-    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).options(**LANDING_OPTIONS | options).parquet(folder)
 
 
 def writer(stream: DataFrame, outputs: Outputs, name: str, every: str | None) -> DataStreamWriter:

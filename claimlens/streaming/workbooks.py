@@ -28,7 +28,8 @@ def start_workbook_ingest(
     Workbooks may land anywhere under ``folder``, and must be moved there whole. ``options`` go to the file source.
     """
     source = outputs.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    arriving = workbooks.identify_workbooks(source.options(**workbooks.FILE_OPTIONS, **options).load(folder))
+    source = source.options(**runtime.LANDING_OPTIONS | workbooks.FILE_OPTIONS | options)
+    arriving = workbooks.identify_workbooks(source.load(folder))
 
     def load(files: DataFrame, batch_id: int) -> None:
         workbooks.require_unique_ids(outputs.spark, folder)

@@ -6,12 +6,16 @@ from dataclasses import replace
 import pytest
 
 from claimlens import cli
+from claimlens.fields import FLAGS
 from claimlens.operators import panels
+from claimlens.operators.facts import STAR_TABLES
+from claimlens.parameters import ASSUMPTIONS, with_base_values
 from claimlens.plans import harmonize, incremental, refresh
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.queries.catalog import QUERIES
+from claimlens.queries.sql import definition
 from tests import builders
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 FILED = {
     "State": "AA",
@@ -47,7 +51,7 @@ def test_from_workbooks_and_csv_files_to_reports_and_again(spark, tmp_path, caps
     (source / "workbooks" / "filing_py2026.xlsx").write_bytes(builders.workbook({"Ind QHP": list(zip(*FILED.items()))}))
     for name, content in PAYMENT_FILES.items():
         (source / name).write_text(content)
-    command = ["refresh", str(source), str(target), "--claims", "100000"]
+    command = ["refresh", str(source), str(target), "--claims", "100000", "--assume", "appeal_cost_per_hour=80"]
     cli.main(command)
     assert "PASS" in capsys.readouterr().out
 
@@ -59,6 +63,9 @@ def test_from_workbooks_and_csv_files_to_reports_and_again(spark, tmp_path, caps
     assert "null" not in json.dumps(document)
 
     outputs = Outputs(spark, str(target))
+    referrals = outputs.read("recovery_model").where("denial_reason = 'den_referral_required'").first()
+    assert referrals.appeal_cost == pytest.approx(80 * referrals.appeal_gap)
+
     first_run = published(outputs)
     cli.main(command)
     assert published(outputs) == first_run
@@ -142,8 +149,49 @@ def test_reloading_a_year_leaves_the_files_of_the_others_alone(spark, tmp_path):
     assert outputs.has("plan_panel") and outputs.has("issuer_panel")
 
 
+def test_an_assumption_must_exist_and_stay_within_its_bounds():
+    for assumed in ({"appeal_cost": 50}, {"appeal_cost_per_hour": 91}):
+        with pytest.raises(ValueError, match="appeal_cost"):
+            with_base_values(ASSUMPTIONS, assumed)
+
+
+def test_a_query_publishes_where_the_command_line_says(spark, awkward_tables, tmp_path):
+    cli.main(["query", "what_if_valuation", awkward_tables, "--output", str(tmp_path)])
+    refused = f"SELECT scenario_id, provider_id, status FROM ({definition('what_if_valuation')}) WHERE status <> 'ok'"
+    assert_matches_sql(Outputs(spark, str(tmp_path)).read("refused_scenarios"), refused, awkward_tables)
+    with pytest.raises(SystemExit, match="publishes no files"):
+        cli.main(["query", "funnel_stages", awkward_tables, "--output", str(tmp_path)])
+
+
 def test_queries_can_be_listed_and_saved_from_the_command_line(spark, small_tables, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     cli.main(["query", "funnel_stages", small_tables, "--save", str(tmp_path / "stages")])
     assert spark.read.parquet(str(tmp_path / "stages")).count() == 5
+
+
+def test_every_published_report_and_star_table_matches_its_definition(spark, awkward_tables, tmp_path):
+    QUERIES["refresh_resume"](spark, awkward_tables, str(tmp_path))
+    outputs = Outputs(spark, str(tmp_path))
+    for name in ("issuer_panel", "national_funnel", "reason_mix", "issuer_scorecard", "state_summary", *STAR_TABLES):
+        assert_matches_sql(outputs.read(name), definition(name), awkward_tables)
+    assert_matches_sql(outputs.read("key_check"), definition("orphan_keys"), awkward_tables)
+
+    standard = "WHERE kind = 'standard'"
+    change = "CASE WHEN scenario = 'base' THEN 0 ELSE (total - base_total) / nullif(base_total, 0) END"
+    swing = f"max(abs({change})) FILTER (scenario <> 'base') OVER (PARTITION BY assumption)"
+    for name, source in {
+        "recovery_model": f"FROM ({definition('case_reasons')}) {standard} AND scenario = 'base'",
+        "priorities": f"FROM ({definition('case_priorities')}) {standard}",
+        "calibration": f"""SELECT *, calibration_status AS status,
+                0.03::DOUBLE AS benchmark_low, 0.05::DOUBLE AS benchmark_high
+            FROM ({definition("case_basis")}) {standard} AND scenario = 'base'""",
+        "sensitivity": f"""SELECT *, total AS total_opportunity, {change} AS pct_change, {swing} AS max_swing
+            FROM ({definition("case_totals")}) {standard}""",
+    }.items():
+        report = outputs.read(name)
+        assert_matches_sql(report, f"SELECT {', '.join(report.columns)} FROM ({source})", awkward_tables)
+
+    flags = outputs.read("plan_panel").unpivot("line_id", list(FLAGS), "field", "flag").dropna()
+    flagged = f"SELECT line_id, field || '_flag' AS field, flag FROM ({definition('filed_cells')}) WHERE flag NOTNULL"
+    assert_matches_sql(flags, flagged, awkward_tables)

@@ -95,6 +95,12 @@ def test_components_follow_long_chains_and_hot_links(spark):
     assert_same_rows(found.collect(), expected + [(m, m) for m in (3000, 3001, 3002)])
 
 
+def test_a_chain_that_takes_many_passes_still_ends(spark):
+    links = spark.range(40_000).selectExpr("id div 2 AS member", "(id + 1) div 2 AS via")
+    found = with_component(links.select("member").distinct(), links, "member", "via", "root")
+    assert_same_rows(found.groupBy("root").count().collect(), [(0, 20_000)])
+
+
 def test_a_fixed_table_that_outgrows_its_bound_is_refused(spark):
     with pytest.raises(Exception, match="at most 2 row"):
         skew.with_fixed_rows(spark.range(1), spark.range(3).toDF("n"), at_most=2).collect()

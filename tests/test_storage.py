@@ -23,7 +23,7 @@ from tests.comparing import assert_same_rows, run_sql
 def test_other_csv_readers_get_the_same_text(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to get wrong.
     texts = ["", " padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é"]
-    texts.append("x" * 99_000)
+    texts += ['\0"\0', "x" * 99_000]
     dataset, path = Dataset("csv", "note string, n int"), str(tmp_path / "notes")
     rows = [(note, n) for n, note in enumerate(texts)]
     dataset.write(frame(spark, dataset.schema, rows), path)

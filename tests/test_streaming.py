@@ -1,5 +1,6 @@
 """The streaming jobs, each stopped and started again between made-up deliveries."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -77,6 +78,15 @@ def test_a_late_first_line_replaces_what_its_issuer_contributed(outputs, land):
         assert (year.issuers, year.claims_received) == (2, received)
 
 
+def test_a_late_file_counts_even_if_it_keeps_its_old_date(outputs, land, tmp_path):
+    first, late = builders.filings({}, {"issuer_id": 2})
+    filings.start_funnel(land("plan_filings", [first]), outputs).awaitTermination()
+    stream, long_ago = land("plan_filings", [late]), datetime(2020, 1, 1).timestamp()
+    os.utime(tmp_path / "plan_filings" / "1.parquet", (long_ago, long_ago))
+    filings.start_funnel(stream, outputs).awaitTermination()
+    assert filings.current_funnel(outputs).first().issuers == 2
+
+
 def test_the_newest_version_wins_and_a_replayed_batch_counts_once(outputs, land, crash_before_commit, tmp_path):
     newer, older = {"received_at": datetime(2026, 2, 1)}, {"received_at": datetime(2026, 1, 1)}
     rows = builders.filings(
