@@ -56,7 +56,7 @@ def summarize(frame: DataFrame, by: Sequence[str] = (), /, **aggregates: str) ->
 
 
 def where_derived(frame: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that are costly to compute, computing them only once.
+    """Filter at this point of the plan, on columns that were costly to compute or to join in.
 
     Catalyst moves a plain filter below a projection by pasting in the column's formula at every mention, which
     for a rate over parsed cells parses each cell many times. It doesn't move a generator.

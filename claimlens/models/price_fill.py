@@ -50,7 +50,7 @@ def fill_prices(outpatient: DataFrame, newton_max_codes: int = NEWTON_MAX_CODES)
         codes = derive(codes, code_factor=f"map({factors})[apc_cd]")
 
     providers = summarize(
-        pairs.join(codes, "apc_cd"),
+        pairs.join(codes, "apc_cd", "left"),
         ["provider_id"],
         provider_market="min(market)",
         provider_factor="sum(amount) / sum(volume * code_factor)",
@@ -132,7 +132,7 @@ def _balance_by_scaling(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     """Rescale providers and codes in turn until no code's dollars are off."""
     for _ in range(_MAX_SCALING_PASSES):
         priced = with_group_values(
-            pairs.join(codes, "apc_cd"),
+            pairs.join(codes, "apc_cd", "left"),
             ["provider_id"],
             "apc_cd",
             provider_factor="sum(amount) / sum(volume * code_factor)",

@@ -6,7 +6,7 @@ each pass about halves a chain, however long. An edge points from a ``node`` to
 
 from pyspark.sql import DataFrame
 
-from claimlens.functions.sql import fan_out, summarize
+from claimlens.functions.sql import fan_out, summarize, where_derived
 from claimlens.operators.skew import with_group_values
 from claimlens.storage import materialize_table
 
@@ -19,7 +19,8 @@ def with_component(members: DataFrame, links: DataFrame, member: str, via: str,
     """
     pairs = materialize_table(links.select(member, via).dropna().distinct())
     tied = with_group_values(pairs, [via], member, parent=f"min({member})")
-    edges = materialize_table(tied.selectExpr(f"{member} AS node", "parent").where("node <> parent").distinct())
+    edges = where_derived(tied.selectExpr(f"{member} AS node", "parent"), "node <> parent")
+    edges = materialize_table(edges.distinct())
     while not _are_stars(edges):
         edges = materialize_table(_small_star(_large_star(edges)))
     rooted = members.join(edges.withColumnRenamed("node", member), member, "left")

@@ -12,6 +12,7 @@ from claimlens.functions.sql import choose, derive, fan_out, summarize, text, te
 from claimlens.operators import quality
 from claimlens.operators.ordering import rank_values
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
+from claimlens.operators.skew import lookup
 from claimlens.storage import materialize_table
 
 SEVERITY_ORDER = {"Critical": 0, "High": 1, "Medium": 2, "Low": 3}
@@ -142,8 +143,8 @@ def in_review_order(log: DataFrame, hide: Sequence[str] = ()) -> DataFrame:
     rows = derive(shown, severity_order=_severity_order(), kind="struct(severity_order, dq_id)")
     kinds = summarize(rows, ["kind"], ties="count(*)", whole_log="true")
     ranks = materialize_table(rank_values(kinds, ["whole_log"], "kind").selectExpr("kind", "below + 1 AS review_rank"))
-    ranked = rows.join(ranks, "kind").select("review_rank", "severity_order", *log.columns)
-    return _sorted(ranked, "review_rank", "plan_year", "field")
+    ranked = lookup(rows, ranks, "kind", spread_by="plan_year, field, rows_affected, spark_partition_id()")
+    return _sorted(ranked.select("review_rank", "severity_order", *log.columns), "review_rank", "plan_year", "field")
 
 
 def _sorted(log: DataFrame, *order: str) -> DataFrame:

@@ -44,7 +44,8 @@ def value_standing(counts: DataFrame, by: Sequence[str], value: str) -> DataFram
     groups = summarize(ranked, by, median=_median(value), slices="collect_set(_slice)")
     # Joined slice by slice, a group's values stay spread as they are.
     medians = groups.selectExpr(*by, "median", "explode(slices) AS _slice")
-    return derive(ranked.join(medians, [*by, "_slice"]), percentile="(below + (ties + 1) / 2) / peers").drop("_slice")
+    placed = ranked.join(medians, [*by, "_slice"], "left")
+    return derive(placed, percentile="(below + (ties + 1) / 2) / peers").drop("_slice")
 
 
 def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -68,7 +69,7 @@ def _ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         f"sum(size) OVER (PARTITION BY {group}) AS peers",
     )
     running = f"sum(ties) OVER (PARTITION BY {group}, _slice ORDER BY _place ROWS UNBOUNDED PRECEDING)"
-    ranked = derive(sliced.join(slices, [*by, "_slice"]), below=f"_earlier + {running} - ties")
+    ranked = derive(sliced.join(slices, [*by, "_slice"], "left"), below=f"_earlier + {running} - ties")
     return ranked.drop("_place", "_earlier")
 
 

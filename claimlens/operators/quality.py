@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimlens.fields import ISSUER_MEASURES, LINE_POSITION, MEASURES
 from claimlens.functions.cells import SUPPRESSION_MARKERS, cell_flag, cell_number, is_flagged, is_plain_count
 from claimlens.functions.rates import agrees, ratio, sum_or_zero
-from claimlens.functions.sql import derive, fan_out, named, record, summarize, text, texts
+from claimlens.functions.sql import derive, fan_out, named, record, summarize, text, texts, where_derived
 from claimlens.operators import panels
 from claimlens.operators.ordering import exact_medians
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
@@ -72,7 +72,7 @@ def line_exceptions(filings: DataFrame) -> DataFrame:
     key = ["plan_year", "plan_id"]
     lines = salted(panels.plan_lines(filings).select(*ids), "line_id")
     repeated = group_values(lines, key, observed="double(count(*))").where("observed > 1")
-    shared = derive(join_back(lines, repeated, key), dq_id="'DQ-008'", expected="1D")
+    shared = derive(where_derived(join_back(lines, repeated, key), "observed > 1"), dq_id="'DQ-008'", expected="1D")
     return own.unionByName(shared).select("line_id", "dq_id", *ids[1:], "observed", "expected")
 
 

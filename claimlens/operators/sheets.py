@@ -12,7 +12,7 @@ from claimlens.fields import CANONICAL_FIELDS, GENERATIONS, REASONS
 from claimlens.functions.cells import whole_number
 from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import derive, fan_out, named, record, summarize, text, texts
+from claimlens.functions.sql import derive, fan_out, named, record, summarize, text, texts, where_derived
 from claimlens.functions.strings import trimmed
 from claimlens.operators import panels
 from claimlens.operators.skew import SALTS, group_values, join_back, salted, with_fixed_rows
@@ -90,7 +90,8 @@ def map_rows(rows: DataFrame, layouts: DataFrame, carry: Sequence[str] = ()) ->
     """
     needed = layouts.select("file_id", "schema_generation", "header_row", "places", SALTS, *carry)
     has_ids = " AND ".join(f"get(cells, places[{CANONICAL_FIELDS.index(key)}] - 1) <> ''" for key in _ROW_IDS)
-    kept = join_back(salted(rows, _ROW_BLOCK), needed, ["file_id"]).where(f"row_num > header_row AND {has_ids}")
+    placed = join_back(salted(rows, _ROW_BLOCK), needed, ["file_id"])
+    kept = where_derived(placed, f"row_num > header_row AND {has_ids}")
     # One loop over the fields, because 45 separate lookups generate a method too long for the JVM to compile.
     picked = derive(kept, picked="transform(places, place -> IF(place > 0, coalesce(get(cells, place - 1), ''), NULL))")
     period = ["plan_year", f"{experience_year()} AS experience_year", "schema_generation"]

@@ -33,10 +33,14 @@ def group_values(salted_rows: DataFrame, by: Sequence[str], /, **aggregates: str
     return summarize(salted_rows, by, **aggregates, **SALTS_PRESENT)
 
 
-def join_back(salted_rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each salted row the columns of its group. Null keys match nothing."""
+def join_back(salted_rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each salted row the columns of its group, or nulls if it has none.
+
+    Being a left join, it never broadcasts the rows, which Spark would do with an inner join if they compress well.
+    A plain filter on the group's columns makes it an inner join again, so filter with ``where_derived``.
+    """
     copies = groups.selectExpr(f"* EXCEPT ({SALTS})", f"explode({SALTS}) AS {SALT}")
-    return salted_rows.join(copies, [*by, SALT], how).drop(SALT)
+    return salted_rows.join(copies, [*by, SALT], "left").drop(SALT)
 
 
 def with_group_values(rows: DataFrame, by: Sequence[str], spread_by: str, /, **aggregates: str) -> DataFrame:
@@ -58,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
         return rows.join(table, key, "left")
     salts = f"IF({hashed} IN ({', '.join(hot)}), {_salt_count(rows)}, 1)"
     copied = derive(table, **{SALTS: f"sequence(0L, {salts} - 1)"})
-    return join_back(derive(rows, **{SALT: f"pmod(xxhash64({spread_by}), {salts})"}), copied, [key], "left")
+    return join_back(derive(rows, **{SALT: f"pmod(xxhash64({spread_by}), {salts})"}), copied, [key])
 
 
 def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> DataFrame:

@@ -47,6 +47,6 @@ def read_payment_lines(spark: SparkSession, path: str, setting: str) -> DataFram
     )
     blocks = summarize(lines, ["file_id", "block"], first_seen="min(seen)", size="count(*)")
     starts = derive(blocks, earlier="sum(size) OVER (PARTITION BY file_id ORDER BY block) - size")
-    return lines.join(starts, ["file_id", "block"]).selectExpr(
+    return lines.join(starts, ["file_id", "block"], "left").selectExpr(
         "file_id", f"{text(setting)} AS setting", "int(earlier + seen - first_seen + 1) AS line_num", "line_text"
     )

@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimlens.parallel import spread
 from claimlens.sources import xlsx
 
 # The decoder travels with the task, so executors need not have this package installed.
@@ -62,7 +61,9 @@ def decode_workbooks(workbooks: DataFrame, sheet_match: str = DATA_SHEET) -> Dat
     One pass yields both the rows and each file's outcome. Store or cache the result, then take it apart with
     :func:`decoded_rows` and :func:`decoded_files`. A bad file never fails the job.
     """
-    files = spread(workbooks.select("file_id", "file_name", "plan_year", "file_bytes"), "file_id")
+    # Decoding a file costs far more than moving it, and a table may keep all its files in one row group.
+    tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
+    files = workbooks.select("file_id", "file_name", "plan_year", "file_bytes").repartition(tasks, "file_id")
     return files.mapInArrow(partial(xlsx.decode_batches, sheet_match=sheet_match), from_arrow_schema(xlsx.DECODED))
 
 

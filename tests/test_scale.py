@@ -113,6 +113,11 @@ def test_plans_stay_in_the_jvm_and_pair_no_tables_blindly(spark, small_tables, c
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(QUERIES[name](spark, small_tables), capsys))
 
 
+@pytest.mark.parametrize("name", ["schema_map", "alias_recovery", "dq_plan_exceptions", "plan_peer_percentiles"])
+def test_rows_are_never_broadcast_to_meet_their_groups(spark, small_tables, capsys, name):
+    assert "BuildLeft" not in plan_of(QUERIES[name](spark, small_tables), capsys)
+
+
 def test_a_query_reads_only_the_cells_it_needs(spark, small_tables, capsys):
     plan = plan_of(QUERIES["dq_overstatement"](spark, small_tables), capsys)
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
