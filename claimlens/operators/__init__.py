@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame transformations. They read no files and publish nothing; ``claimlens.plans`` does that."""
+"""DataFrame-to-DataFrame transformations. They know no paths and publish nothing; ``claimlens.plans`` does that.
+
+Most are lazy. Those that number, rank or iterate run jobs when called, and keep their steps in working storage.
+"""

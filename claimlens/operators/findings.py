@@ -79,8 +79,11 @@ def header_findings(defects: DataFrame) -> DataFrame:
 
 
 def panel_findings(plans: DataFrame) -> DataFrame:
-    """From the plan panel: unreconciled reasons (DQ-006), impossible rates (DQ-007), repeated plans (DQ-008), and
-    the standing warning that issuer figures repeat on every line (DQ-009)."""
+    """The findings on the plan panel as a whole.
+
+    They are unreconciled reasons (DQ-006), impossible rates (DQ-007), repeated plans (DQ-008), and the standing
+    warning that issuer figures repeat on every line (DQ-009).
+    """
     issuers = summarize(
         plans,
         ["plan_year", "issuer_id"],
