@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import fan_out, summarize, where_derived
 from claimlens.operators.skew import with_group_values
-from claimlens.storage import materialize_table
+from claimlens.storage import RollingTable, materialize_table
 
 
 def with_component(members: DataFrame, links: DataFrame, member: str, via: str, label: str) -> DataFrame:
@@ -20,13 +20,19 @@ def with_component(members: DataFrame, links: DataFrame, member: str, via: str,
     pairs = materialize_table(links.select(member, via).dropna().distinct())
     tied = with_group_values(pairs, [via], member, parent=f"min({member})")
     edges = where_derived(tied.selectExpr(f"{member} AS node", "parent"), "node <> parent")
-    edges = materialize_table(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize_table(_small_star(_large_star(edges)))
-    rooted = members.join(edges.withColumnRenamed("node", member), member, "left")
+    rooted = members.join(roots(edges).withColumnRenamed("node", member), member, "left")
     return rooted.selectExpr("* EXCEPT (parent)", f"coalesce(parent, {member}) AS {label}")
 
 
+def roots(edges: DataFrame) -> DataFrame:
+    """One edge from each ``node`` to the lowest node of its component, as ``parent``. The lowest itself has none."""
+    state = RollingTable()
+    edges = state.store(edges.distinct())
+    while not _are_stars(edges):
+        edges = state.store(_small_star(_large_star(edges)))
+    return edges
+
+
 def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(fan_out([{"centre": "node", "other": "parent"}, {"centre": "parent", "other": "node"}]))
 

@@ -50,6 +50,22 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return _stored(frame, scratch_folder(frame.sparkSession, "table"), frame.sparkSession)
 
 
+class RollingTable:
+    """The state of a loop. Storing a state removes the folder made for the one before, so passes don't pile up."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """:func:`materialize_table`. The frame may read the state before, which can't be read afterwards."""
+        spark, superseded = frame.sparkSession, self._own_folder
+        self._own_folder = scratch_folder(spark, "table")
+        stored = _stored(frame, self._own_folder, spark)
+        if superseded:
+            _remove(spark, superseded)
+        return stored
+
+
 @contextmanager
 def temporary_table(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """:func:`materialize_table` for the length of a block, after which the folder made for it is removed.
@@ -61,8 +77,7 @@ def temporary_table(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame
     try:
         yield _stored(frame, own_folder, spark)
     finally:
-        file_system, location = _resolve(spark, own_folder)
-        file_system.delete(location, True)
+        _remove(spark, own_folder)
 
 
 def materialize_summary(frame: DataFrame) -> DataFrame:
@@ -103,6 +118,11 @@ def _stored(frame: DataFrame, new_folder: str, spark: SparkSession) -> DataFrame
     return spark.read.schema(frame.schema).parquet(new_folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
