@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,15 @@ _MEMORY_BYTES = 96 << 20
 _WORDS_PER_CALL = 4096
 
 # Every kind of ASCII white space, beside letters, digits, punctuation and a combining accent.
-_PROBE = " One two,\tthree's  4 5\r\n\x0b(six) .\x0će of the \n\nSeven "
+_PROBE = " One two,\tthree's  4 5\r\n\x0b(six) .\x0će of the \n\nSeven. EIGHT, Ärger. "
 
 
 class Encoder:
     """A ``tokenizers`` definition that encodes blocks of text.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct word is then
-    encoded once and remembered, which is several times faster. Any other tokenizer gets the whole texts.
+    encoded once and remembered, which is several times faster. If it also ignores case and parts a word from the stop
+    or comma after it, those spellings are one word. A probe tells; any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,11 +37,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._forget()
         probe = pa.array([_PROBE])
-        self.drops_white_space = self._by_word(probe).equals(self._whole(probe))
+        exact = (way for way in (self._recall_stems, self._recall) if _by_word(probe, way).equals(self._whole(probe)))
+        self._encode_words = next(exact, None)
+        self.drops_white_space = self._encode_words is not None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per non-null text, without special tokens added."""
-        return self._by_word(texts) if self.drops_white_space else self._whole(texts)
+        return _by_word(texts, self._encode_words) if self.drops_white_space else self._whole(texts)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
@@ -52,10 +56,12 @@ class Encoder:
             encoded += [array("I", encoding.ids).tobytes() for encoding in found]
         return pa.array(encoded, pa.large_binary())
 
-    def _by_word(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        ids = self._recall(words.distinct.cast(pa.string())).take(words.index)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), pa.scalar(b"", ids.type))
+    def _recall_stems(self, distinct: pa.Array) -> pa.Array:
+        parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(distinct), ".", " ."), ",", " ,")
+        stems = pc.ascii_rtrim(distinct, ".,")
+        marks = pc.subtract(pc.binary_length(distinct), pc.binary_length(stems))
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(marks, 1))
+        return _by_word(pc.if_else(is_plain, parted, distinct), self._recall)
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
@@ -69,3 +75,9 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, fresh])
         self._ids = pa.concat_arrays([self._ids, self._whole(fresh)])
         return self._ids.take(places)
+
+
+def _by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    words = split_words(texts)
+    ids = encode_words(words.distinct.cast(pa.string())).take(words.index)
+    return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), pa.scalar(b"", ids.type))
