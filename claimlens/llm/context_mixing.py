@@ -7,6 +7,7 @@ is expanded into bits once instead of at every occurrence. :mod:`bit_mixer` desc
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame
 from claimlens.functions.sql import derive, summarize
 from claimlens.llm import bit_mixer
 from claimlens.llm.bit_mixer import GRAM_BYTES, SEGMENT_SLOTS, Experience, Mixer
-from claimlens.llm.texts import blocks, byte_view, per_text, whole_text
+from claimlens.llm.texts import blocks, byte_view, hashed, per_text, whole_text
 from claimlens.storage import materialize_table
 
 GRAMS_PER_STREAM = 1 << 17
 
 # Tabs stand before each text as its first context. Normalised text has none, so they are never predicted.
 _LEAD_IN = "\t"
-_GRAMS_AT_ONCE = 2048
+_GRAMS_AT_ONCE, _LOOKUPS_AT_ONCE, _MEMO_BITS = 1 << 11, 1 << 17, 22
 
 
 class CompressionModel(NamedTuple):
@@ -59,15 +60,12 @@ def with_scores(docs: DataFrame, model: CompressionModel) -> DataFrame:
     The model learns nothing from the texts it scores, so a score depends on its own text alone. A null or empty text
     is the closing line feed by itself. Each row stays one row.
     """
-    counts, experience = model
+    memo = _CostMemo(model)
 
     def measure(texts: pa.Array) -> pa.Array:
         grams, starts = _grams(texts)
-        encoded, mixer = pa.array(grams).dictionary_encode(), Mixer(counts.value, experience)
-        distinct = encoded.dictionary.to_numpy()
-        parts = np.split(distinct, range(_GRAMS_AT_ONCE, len(distinct), _GRAMS_AT_ONCE))
-        costs = np.concatenate([mixer.costs(part) for part in parts]) * (distinct & 0xFF != ord(_LEAD_IN))
-        bits = np.add.reduceat(pa.array(costs).take(encoded.indices).to_numpy(), starts, dtype=np.float64)
+        costs = np.concatenate([memo.costs(part) for part in _parts(grams, _LOOKUPS_AT_ONCE)])
+        bits = np.add.reduceat(costs, starts, dtype=np.float64)
         sizes = np.diff(starts, append=len(grams)) - (GRAM_BYTES - 1)
         return pa.StructArray.from_arrays([bits * -math.log10(2), bits / sizes], ["score", "bits_per_byte"])
 
@@ -75,6 +73,36 @@ def with_scores(docs: DataFrame, model: CompressionModel) -> DataFrame:
     return docs.withColumns({"score": measured["score"], "bits_per_byte": measured["bits_per_byte"]})
 
 
+class _CostMemo:
+    """One task's memory of what grams cost. Each has one slot, and is costed again if another has taken that."""
+
+    def __init__(self, model: CompressionModel) -> None:
+        self._model = model
+
+    @cached_property
+    def _state(self) -> tuple[Mixer, np.ndarray, np.ndarray]:
+        mixer = Mixer(self._model.counts.value, self._model.experience)
+        return mixer, np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits for the last byte of each gram; none for a lead-in."""
+        mixer, known, known_costs = self._state
+        slots = hashed(grams, _MEMO_BITS)
+        costs, missed = known_costs.take(slots), np.flatnonzero(known.take(slots) != grams)
+        encoded = pa.array(grams[missed]).dictionary_encode()
+        fresh = encoded.dictionary.to_numpy()
+        fresh_costs = np.concatenate([mixer.costs(part) for part in _parts(fresh, _GRAMS_AT_ONCE)])
+        fresh_costs[fresh & 0xFF == ord(_LEAD_IN)] = 0
+        costs[missed] = fresh_costs[encoded.indices.to_numpy()]
+        taken, first = np.unique(hashed(fresh, _MEMO_BITS), return_index=True)
+        known[taken], known_costs[taken] = fresh[first], fresh_costs[first]
+        return costs
+
+
+def _parts(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each byte of the normalised texts and their lead-ins, and where each text starts."""
     texts = texts.cast(pa.string())

@@ -23,7 +23,7 @@ from claimlens.functions.sql import fan_out
 from claimlens.llm import labellers
 from claimlens.llm.labellers import GOOD, JUNK, LABELLERS, Reading
 from claimlens.llm.rows import uniform
-from claimlens.llm.texts import blocks, per_text, whole_text
+from claimlens.llm.texts import blocks, hashed, per_text, whole_text
 from claimlens.storage import materialize_table
 
 TRAINING_DOCS = 10_000
@@ -139,9 +139,7 @@ def _features(reading: Reading) -> np.ndarray:
     spellings = reading.words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     checksums = np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings))
     pairs = (reading.preceding(reading.shapes) + 2) << 16 | reading.shapes
-    keys = np.stack([checksums[reading.words.index] + 2**32, reading.shapes, pairs]).view(np.uint64)
-    # Fibonacci hashing: the top bits of a product with 2 ** 64 over the golden ratio.
-    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    return hashed(np.stack([checksums[reading.words.index] + 2**32, reading.shapes, pairs]), FEATURE_BITS)
 
 
 def _feature_vectors(reading: Reading, vector_type: pa.StructType) -> pa.StructArray:

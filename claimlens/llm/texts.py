@@ -61,6 +61,11 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
 
 
+def hashed(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Fibonacci hashing of 64-bit keys: the top bits of their product with 2 ** 64 over the golden ratio."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``BLOCK_BYTES`` in their column ``text``. No text is cut."""
     for batch in batches:
