@@ -1,145 +1,59 @@
 """Estimating withheld outpatient prices as a provider factor times a procedure factor.
 
-The factors must balance: for each provider and each procedure, estimated dollars equal published dollars. Given the
-procedure factors, each provider's follows in closed form, so only those need solving for. Procedure code lists are
-short, and Newton's method then balances exactly in a handful of passes, however thinly providers are connected. A
-longer list is balanced by alternating scaling, which holds nothing in one place but takes more passes.
+The factors must balance: for each provider and each procedure, estimated dollars equal published dollars. Providers and
+their prices stay on the executors. The model, a few numbers for each procedure code, is solved in :mod:`balance`.
 """
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from claimlens.functions.sql import derive, double, summarize, text, texts
-from claimlens.operators.components import with_component
+from claimlens.functions.sql import derive, summarize
+from claimlens.models.balance import balance, spanning_forest
+from claimlens.operators.ordering import with_dense_key
 from claimlens.operators.pricing import usable_payments
-from claimlens.operators.skew import with_group_values
-from claimlens.storage import materialize, materialize_table
+from claimlens.operators.skew import lookup
+from claimlens.storage import materialize_table, temporary_table
 
-# Up to this many codes, the Hessian (8 MB) is solved in one place.
-NEWTON_MAX_CODES = 1024
+_PAIR = ["provider_id", "apc_cd"]
 
-_TOLERANCE = 1e-11
-_MAX_NEWTON_PASSES, _MAX_SCALING_PASSES = 200, 10_000
-_LONGEST_STEP = 2.0
-_PROVIDERS_PER_BLOCK = 2048
 
-
-def fill_prices(outpatient: DataFrame, newton_max_codes: int = NEWTON_MAX_CODES) -> DataFrame:
+def fill_prices(outpatient: DataFrame) -> DataFrame:
     """One row per provider and code with its ``observed_price``, if any, and its ``estimated_price``.
 
     Published prices connect providers and codes into *markets*. There is no estimate across two markets, since
     nothing fixes the level of one against the other.
     """
     fitting = usable_payments({"outpatient_procedural": outpatient}).where("volume > 0 AND price > 0")
-    pairs = materialize(
-        summarize(
-            fitting.selectExpr("biller_id AS provider_id", "service AS apc_cd", "volume", "amount"),
-            ["provider_id", "apc_cd"],
-            volume="sum(volume)",
-            amount="sum(amount)",
-        )
-    )
-    totals = summarize(pairs, ["apc_cd"], dollars="sum(amount)", code_factor="sum(amount) / sum(volume)")
-    codes = materialize_table(with_component(totals, pairs, "apc_cd", "provider_id", "market"))
-    few_codes = codes.orderBy("apc_cd").limit(newton_max_codes + 1).collect()
-    if len(few_codes) > newton_max_codes:
-        codes = _balance_by_scaling(pairs, codes)
-    elif few_codes:
-        factors = ", ".join(f"{text(code)}, {double(factor)}" for code, factor in _balance_by_newton(pairs, few_codes))
-        codes = derive(codes, code_factor=f"map({factors})[apc_cd]")
-
+    rows = fitting.selectExpr("biller_id AS provider_id", "service AS apc_cd", "volume", "amount")
+    pairs = materialize_table(summarize(rows, _PAIR, volume="sum(volume)", amount="sum(amount)"))
+    codes = _code_factors(pairs)
     providers = summarize(
-        pairs.join(codes, "apc_cd", "left"),
+        lookup(pairs, codes, "apc_cd", spread_by="provider_id"),
         ["provider_id"],
         provider_market="min(market)",
         provider_factor="sum(amount) / sum(volume * code_factor)",
     )
-    wanted = outpatient.where("apc_cd IS NOT NULL").select("provider_id", "apc_cd").distinct()
-    return (
-        wanted.join(pairs, ["provider_id", "apc_cd"], "left")
-        .join(codes, "apc_cd", "left")
-        .join(materialize(providers), "provider_id", "left")
-        .selectExpr(
-            "provider_id",
-            "apc_cd",
-            "amount / volume AS observed_price",
-            "IF(provider_market = market, provider_factor * code_factor, NULL) AS estimated_price",
-        )
+    wanted = outpatient.where("apc_cd IS NOT NULL").select(_PAIR).distinct()
+    with_code = lookup(materialize_table(wanted.join(pairs, _PAIR, "left")), codes, "apc_cd", spread_by="provider_id")
+    return lookup(with_code, materialize_table(providers), "provider_id", spread_by="apc_cd").selectExpr(
+        *_PAIR,
+        "amount / volume AS observed_price",
+        "IF(provider_market = market, provider_factor * code_factor, NULL) AS estimated_price",
     )
 
 
-def _balance_by_newton(pairs: DataFrame, codes: list[Row]) -> list[tuple[str, float]]:
-    """Minimize the Poisson deviance over the codes' log factors.
-
-    One code per market stays put and fixes its level. It absorbs the others' rounding errors, so it is the largest.
-    """
-    names = [code.apc_cd for code in codes]
-    dollars = np.array([code.dollars for code in codes])
-    anchors = {code.market: code.apc_cd for code in sorted(codes, key=lambda code: code.dollars)}
-    free = np.array([code.apc_cd != anchors[code.market] for code in codes])
-    indexed = derive(pairs, code=f"int(array_position(array({texts(names)}), apc_cd)) - 1")
-    providers = summarize(indexed, ["provider_id"], items="collect_list(struct(code, volume))", dollars="sum(amount)")
-    baskets = materialize(providers.selectExpr("items.code AS codes", "items.volume AS volumes", "dollars"))
-
-    logs, step, lowest = np.log([code.code_factor for code in codes]), np.zeros(len(codes)), np.inf
-    for _ in range(_MAX_NEWTON_PASSES):
-        normalizers, fitted, shared = _fit_totals(baskets, logs + step)
-        deviance = normalizers - dollars @ (logs + step)
-        if deviance > lowest + _TOLERANCE * dollars.sum():
-            step /= 2
-            continue
-        logs, lowest = logs + step, deviance
-        scale = 1 / np.sqrt(fitted[free])
-        hessian = (np.diag(fitted) - shared)[np.ix_(free, free)] * np.outer(scale, scale)
-        step = np.zeros(len(codes))
-        step[free] = scale * np.linalg.lstsq(hessian, scale * (dollars - fitted)[free])[0]
-        step /= max(1.0, np.abs(step).max() / _LONGEST_STEP)
-        if np.abs(step).max() ** 2 < _TOLERANCE:
-            return list(zip(names, np.exp(logs + step)))
-    raise RuntimeError(f"Price factors did not balance in {_MAX_NEWTON_PASSES} passes")
-
-
-def _fit_totals(baskets: DataFrame, logs: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass over the providers: the deviance's provider part, fitted dollars per code, and the codes' overlap."""
-    size, factors, block_rows = len(logs), np.exp(logs), _PROVIDERS_PER_BLOCK
-
-    def partition_totals(batches):
-        totals = np.zeros((size + 2, size))
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                block = batch.slice(start, block_rows)
-                owners = np.repeat(np.arange(block.num_rows), block["codes"].value_lengths())
-                weights = np.zeros((block.num_rows, size))
-                weights[owners, block["codes"].flatten()] = block["volumes"].flatten()
-                weights *= factors
-                sums, dollars = weights.sum(axis=1), block["dollars"].to_numpy()
-                shares = weights / sums[:, np.newaxis]
-                totals[0, 0] += dollars @ np.log(sums)
-                totals[1] += dollars @ shares
-                totals[2:] += (shares.T * dollars) @ shares
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "part": totals.ravel()[cells]})
-
-    parts = baskets.mapInArrow(partition_totals, "cell bigint, part double")
-    summed = summarize(parts, ["cell"], total="sum(part)").toArrow()
-    totals = np.zeros((size + 2, size))
-    totals.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return totals[0, 0], totals[1], totals[2:]
-
-
-def _balance_by_scaling(pairs: DataFrame, codes: DataFrame) -> DataFrame:
-    """Rescale providers and codes in turn until no code's dollars are off."""
-    for _ in range(_MAX_SCALING_PASSES):
-        priced = with_group_values(
-            pairs.join(codes, "apc_cd", "left"),
-            ["provider_id"],
-            "apc_cd",
-            provider_factor="sum(amount) / sum(volume * code_factor)",
-        )
-        rescaled = "sum(amount) / sum(volume * provider_factor)"
-        moved = f"abs({rescaled} / max(code_factor) - 1)"
-        codes = materialize_table(summarize(priced, ["apc_cd", "market"], code_factor=rescaled, moved=moved))
-        if codes.where(f"moved > {double(_TOLERANCE)}").isEmpty():
-            return codes
-    raise RuntimeError(f"Price factors did not balance in {_MAX_SCALING_PASSES} passes")
+def _code_factors(pairs: DataFrame) -> DataFrame:
+    """Each code's ``market`` and ``code_factor``."""
+    spark = pairs.sparkSession
+    codes = with_dense_key(summarize(pairs, ["apc_cd"], dollars="sum(amount)"), "code", ["apc_cd"], after=-1)
+    dollars = codes.select("code", "dollars").toArrow().sort_by("code")["dollars"].to_numpy()
+    if not len(dollars):
+        return derive(codes.select("apc_cd"), market="0L", code_factor="1D")
+    # However many rows a provider has, its basket holds each code once, and so is no larger than the model.
+    numbered = lookup(pairs, codes.drop("dollars"), "apc_cd", spread_by="provider_id")
+    gathered = summarize(numbered, ["provider_id"], pairs="sort_array(collect_list(struct(code, volume, amount)))")
+    with temporary_table(gathered.select("pairs"), spark) as baskets:
+        forest = spanning_forest(baskets, dollars)
+        factors = balance(baskets, forest, dollars)
+    solved = pa.table({"code": range(len(dollars)), "market": forest.market, "code_factor": factors})
+    return materialize_table(codes.join(spark.createDataFrame(solved), "code").drop("code", "dollars"))
