@@ -17,6 +17,7 @@ def plan_examples(plans: DataFrame) -> DataFrame:
     """Each plan line with its ``observed_rate``, its issuer-year's ``issuer_rate`` and the model's features.
 
     The baseline is the issuer's rate that year, else its median rate in earlier years, else the mean of all issuers.
+    For the years that the model learns from, that mean leaves out the latest year, on which it is tested.
     """
     key = ["plan_year", "issuer_id"]
     lines = salted(plans, "line_id div 256")
@@ -25,14 +26,16 @@ def plan_examples(plans: DataFrame) -> DataFrame:
     )
     earlier = "OVER (PARTITION BY issuer_id ORDER BY plan_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     usual = derive(issuers, usual_rate=f"percentile(issuer_rate, 0.5) {earlier}")
+    is_earlier = f"plan_year < {panels.latest_plan_year(issuers) or 0}"
+    means = summarize(issuers, any_rate="avg(issuer_rate)", earlier_rate=f"avg(IF({is_earlier}, issuer_rate, NULL))")
     baselines = derive(
-        with_fixed_rows(usual, summarize(issuers, overall_rate="avg(issuer_rate)")),
-        baseline="coalesce(issuer_rate, usual_rate, overall_rate, 0D)",
+        with_fixed_rows(usual, means),
+        baseline=f"coalesce(issuer_rate, usual_rate, IF({is_earlier}, earlier_rate, any_rate), 0D)",
         baseline_source="nvl2(issuer_rate, 'issuer', nvl2(usual_rate, 'history', 'overall'))",
         gap_to_usual="coalesce(usual_rate - baseline, 0D)",
     )
     own = lines.selectExpr("line_id", *key, "plan_id", *_ATTRIBUTES, "denial_rate AS observed_rate", SALT)
-    return join_back(own, baselines.drop("usual_rate", "overall_rate"), key)
+    return join_back(own, baselines.drop("usual_rate", *means.columns), key)
 
 
 def fit(examples: DataFrame) -> LinearRegressionModel:

@@ -51,6 +51,8 @@ def fit_prior(outcomes: DataFrame) -> tuple[float, float]:
         if scores[best] - scores[nearby].min() < _FLATNESS:
             break
         step = np.where(at_edge, step * 2, step / _REACH)
+    else:
+        raise RuntimeError(f"The overturn prior did not settle in {_MAX_PASSES} passes")
     alpha, beta = _priors(centre[np.newaxis])[0]
     return float(alpha), float(beta)
 

@@ -4,14 +4,17 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from claimlens.functions.sql import derive, double, record, summarize
+from claimlens.functions.sql import derive, double, summarize
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import BENCHMARK_MIN_CLAIMS
 from claimlens.storage import materialize
 
 BEHAVIOUR = ("denial_rate", "appeal_rate", "overturn_rate")
 _AXES = [f"z_{rate}" for rate in BEHAVIOUR]
-_SEEDS = range(5)
+_STARTS = 5
+
+# A grouping has settled when no more than this share of the payers is nearer to another segment's mean.
+_MAX_MISPLACED = 0.01
 
 
 def payer_behaviour(issuers: DataFrame, min_claims: float = BENCHMARK_MIN_CLAIMS) -> DataFrame:
@@ -40,20 +43,25 @@ def with_segments(behaviour: DataFrame, segments: int = 4) -> DataFrame:
     if attainable == 0:
         return derive(rows, segment="int(NULL)", distance="double(NULL)")
 
-    # A cluster can end up empty; another start then gets its turn.
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-3, weightCol="weight").fit(points)
-        assigned = model.transform(assembler.transform(standardized))
-        means = summarize(assigned, ["prediction"], **{axis: f"avg({axis})" for axis in _AXES}).collect()
-        if len(means) == attainable:
-            break
-
-    numbered = enumerate(sorted(means, key=lambda mean: mean[1:]), start=1)
-    centres = ", ".join(
-        f"{mean.prediction}, {record(segment=str(number), **{axis: double(mean[axis]) for axis in _AXES})}"
-        for number, mean in numbered
-    )
-    distance = " + ".join(f"pow({axis} - centre.{axis}, 2)" for axis in _AXES)
-    return derive(assigned, centre=f"map({centres})[prediction]").selectExpr(
-        *rows.columns, "centre.segment", f"sqrt({distance}) AS distance"
+    # A cluster can end up empty, or the fit stop too soon; a more patient start then gets its turn.
+    for seed in range(_STARTS):
+        patience = {"maxIter": 200 << seed, "tol": 10.0 ** (-3 - seed)}
+        model = KMeans(k=segments, seed=seed, initSteps=segments, weightCol="weight", **patience).fit(points)
+        placed = _with_distances(model.transform(assembler.transform(standardized)))
+        found, misplaced = placed.selectExpr("max(segment)", "avg(int(array_min(distances) < distance))").first()
+        if found == attainable and misplaced <= _MAX_MISPLACED:
+            return placed.select(*rows.columns, "segment", "distance")
+    raise RuntimeError(f"The payers did not settle into {attainable} segments in {_STARTS} starts")
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Number the clusters, and add each row's ``distances`` to all their means and its ``distance`` to its own."""
+    found = summarize(assigned, ["prediction"], **{axis: f"avg({axis})" for axis in _AXES}).collect()
+    means = sorted(found, key=lambda mean: mean[1:])
+    squares = (" + ".join(f"pow({axis} - {double(mean[axis])}, 2)" for axis in _AXES) for mean in means)
+    return derive(
+        assigned,
+        segment=f"int(array_position(array({', '.join(str(mean.prediction) for mean in means)}), prediction))",
+        distances=f"array({', '.join(f'sqrt({square})' for square in squares)})",
+        distance="element_at(distances, segment)",
     )

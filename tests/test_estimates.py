@@ -3,12 +3,15 @@
 import math
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 
+from claimlens import storage
 from claimlens.fields import CLASSIFIED_REASONS, MEASURES, PLAN_MEASURES, REASONS
 from claimlens.functions.sql import derive
 from claimlens.models import overturns, price_fill, reallocation, segments
@@ -199,10 +202,52 @@ class TestPriceFill:
             ],
         )
 
-    def test_a_long_code_list_gives_the_same_estimates(self, spark):
-        payments = self.table(spark, [(1, "a", 10, 100), (1, "b", 11, 300), (2, "a", 12, 150), (2, "b", 10, 350)])
-        by_scaling = price_fill.fill_prices(payments, newton_max_codes=1)
-        assert_same_rows(by_scaling.collect(), price_fill.fill_prices(payments).collect())
+    @pytest.mark.parametrize("size", [1024, 1025, 5000])
+    def test_a_thin_chain_balances_at_any_length_beside_a_hot_provider(self, spark, size):
+        rng = random.Random(size)
+        providers, codes = [rng.uniform(0.2, 5) for _ in range(size)], [rng.uniform(50, 9000) for _ in range(size)]
+        links = [(p, c) for p in range(size - 1) for c in (p, p + 1)] + [(size - 1, n % 50) for n in range(size)]
+        chain = [(p, f"c{c}", rng.choice((1, 900)), providers[p] * codes[c]) for p, c in links]
+        shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+        before = len(list(shared.iterdir()))
+        rows = price_fill.fill_prices(self.table(spark, [*chain, (0, f"c{size - 1}", None, None)])).collect()
+        assert len(rows) == len(set(links)) + 1 and len(list(shared.iterdir())) <= before + 5
+        expected = [providers[row.provider_id] * codes[int(row.apc_cd[1:])] for row in rows]
+        assert [row.estimated_price for row in rows] == pytest.approx(expected, rel=1e-8)
+
+    def test_a_ring_of_prices_that_disagree_balances_too(self, spark):
+        rng = random.Random(5)
+        ring = [(p, f"c{c % 400}", rng.choice((1, 900)), rng.uniform(50, 200)) for p in range(400) for c in (p, p + 1)]
+        filled = {row[:2]: row.estimated_price for row in price_fill.fill_prices(self.table(spark, ring)).collect()}
+        pairs = pd.DataFrame([(p, c, volume * price, volume * filled[p, c]) for p, c, volume, price in ring])
+        for margin in (0, 1):
+            sums = pairs.groupby(margin)[[2, 3]].sum()
+            assert sums[3].to_numpy() == pytest.approx(sums[2].to_numpy(), rel=1e-9)
+
+    def test_without_published_prices_there_are_no_estimates(self, spark):
+        filled = price_fill.fill_prices(self.table(spark, [(1, "a", None, None)]))
+        assert_same_rows(filled.collect(), [(1, "a", None, None)])
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(overturns, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        overturns.fit_prior(builders.frame(spark, "appeals_filed double, appeals_overturned double", [(9, 1), (8, 6)]))
+    monkeypatch.setattr(segments, "_STARTS", 1)
+    monkeypatch.setattr(segments, "_MAX_MISPLACED", -1)
+    payers = builders.frame(spark, "denial_rate double, appeal_rate double, overturn_rate double", [(0.1, 0.2, 0.3)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.with_segments(payers)
+
+
+def test_no_cell_of_the_latest_year_reaches_the_imputation_model(spark, small_tables, tmp_path):
+    def saved_model(folder, name):
+        estimates.plan_rate_imputation(spark, folder, str(tmp_path / name))
+        model = LinearRegressionModel.load(str(tmp_path / name / "imputation_model"))
+        return [model.intercept, *model.coefficients]
+
+    changed = with_latest_cells_changed(small_tables, tmp_path, MEASURES)
+    assert saved_model(changed, "changed") == pytest.approx(saved_model(small_tables, "given"), abs=1e-9)
 
 
 class TestReallocation:
