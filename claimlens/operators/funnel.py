@@ -22,13 +22,16 @@ STAGES = {
 }
 
 
-def funnel(issuers: DataFrame, by: Sequence[str] = ("experience_year",)) -> DataFrame:
-    """Volumes and rates per group. Resubmissions stay null where nobody reports them; other volumes become 0."""
+def funnel(issuers: DataFrame, by: Sequence[str] = ("experience_year",), count: str = "count(issuer_id)") -> DataFrame:
+    """Volumes and rates per group. Resubmissions stay null where nobody reports them; other volumes become 0.
+
+    For rows that are subtotals of several issuers, say how to ``count`` those.
+    """
     appeals = [f"{level}_appeals_{step}" for level in ("internal", "external") for step in ("filed", "overturned")]
     volumes = summarize(
         issuers,
         by,
-        issuers="count(issuer_id)",
+        issuers=count,
         claims_received=sum_or_zero("issuer_claims_received_total"),
         claims_denied=sum_or_zero("issuer_claims_denied_total"),
         claims_resubmitted="sum(issuer_claims_resubmitted_total)",
@@ -106,7 +109,8 @@ def rate_periods(yearly: DataFrame) -> DataFrame:
     """The ``MODEL_RATES`` of each year of a yearly funnel and of all years ``pooled``, named in ``rate_period``."""
     years = yearly.selectExpr("string(experience_year) AS rate_period", *MODEL_RATES)
     overall = derive(pooled(yearly), rate_period="'pooled'", internal_overturn_rate="overturn_rate")
-    return years.unionByName(overall.select(*years.columns))
+    periods = years.unionByName(overall.where(yearly.exists()).select(*years.columns))
+    return derive(periods, rates_complete=" AND ".join(f"{rate} IS NOT NULL" for rate in MODEL_RATES))
 
 
 def latest_rates(yearly: DataFrame) -> DataFrame:

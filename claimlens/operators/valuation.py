@@ -108,11 +108,12 @@ def with_calibration(basis: DataFrame, band: tuple[float, float] = CALIBRATION_B
     )
 
 
-def case_totals(basis: DataFrame, mix: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per case, its total opportunity, the number of reasons worth appealing, and its calibration."""
+def case_totals(basis: DataFrame, mix: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """Per case, its total opportunity, the reasons worth appealing, its calibration, and any ``more`` aggregates."""
     return summarize(
         recovery_model(with_calibration(basis), mix),
         [*keys, "denial_loss_pct_of_revenue", "status"],
         total_opportunity=TOTAL_OPPORTUNITY,
         categories_appeal_positive="count_if(appeal_recommended)",
+        **more,
     ).withColumnRenamed("status", "calibration_status")

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.sql import derive
+from claimlens.functions.strings import or_unknown
 from claimlens.operators import families, funnel, peers, reasons, sketches
+from claimlens.parameters import BENCHMARK_MIN_CLAIMS, TARGET_MIN_CLAIMS
 from claimlens.queries.inputs import Tables
 
 
@@ -34,9 +37,12 @@ def reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of denial reasons in each state and year, since a provider deals with the payers of its own state."""
+    """The mix of denial reasons in each state and year, since a provider deals with the payers of its own state.
+
+    Lines without a state count under ``Unknown``, so the states add up to the national mix.
+    """
     tables = Tables(spark, data_dir)
-    lines = tables.reconciled_lines().where("state IS NOT NULL")
+    lines = derive(tables.reconciled_lines(), state=or_unknown("state"))
     mix = reasons.reason_mix(lines, tables.taxonomy(), by=["state", "experience_year"])
     return mix.drop("x12_carc_examples", "preventability", "appealability", "effort_hours")
 
@@ -46,14 +52,14 @@ def top_classified_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.top_classified(Tables(spark, data_dir).reconciled_lines(), by=["issuer_id"])
 
 
-def issuer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def issuer_scorecard(spark: SparkSession, data_dir: str, min_claims: int = BENCHMARK_MIN_CLAIMS) -> DataFrame:
     """Each sizeable issuer of the latest year ranked against its peers, and scored as an appeal target."""
-    return peers.issuer_scorecard(Tables(spark, data_dir).issuers_with_plans(latest=True))
+    return peers.issuer_scorecard(Tables(spark, data_dir).issuers_with_plans(latest=True), min_claims)
 
 
-def payer_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_quadrant(spark: SparkSession, data_dir: str, min_claims: int = TARGET_MIN_CLAIMS) -> DataFrame:
     """The latest year's large issuers, marked if they both deny and overturn more than the median."""
-    return peers.payer_quadrant(Tables(spark, data_dir).issuers(latest=True))
+    return peers.payer_quadrant(Tables(spark, data_dir).issuers(latest=True), min_claims)
 
 
 def plan_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ WITH periods AS (
     FROM national_funnel
     UNION ALL
     SELECT 'pooled', denial_rate, resubmission_rate, appeal_rate, overturn_rate FROM pooled_funnel
+    WHERE EXISTS (FROM national_funnel)
 ), per_claim AS (
     SELECT
         *,
@@ -14,14 +15,15 @@ WITH periods AS (
             AS prevented
     FROM (SELECT *, unnest((SELECT list(denial_reason) FROM reason_mix)) AS denial_reason FROM periods)
     JOIN reason_mix USING (denial_reason)
-    WHERE denial_rate + resubmission_rate + appeal_rate + internal_overturn_rate IS NOT NULL
 )
 SELECT
     provider_id, rate_period, denial_rate, resubmission_rate, appeal_rate, internal_overturn_rate,
+    denial_rate + resubmission_rate + appeal_rate + internal_overturn_rate IS NOT NULL AS rates_complete,
     denial_rate * written_off * 0.25 AS denial_loss_pct_of_revenue,
     CASE WHEN denial_loss_pct_of_revenue BETWEEN 0.03 AND 0.05 THEN 'PASS' ELSE 'FAIL' END AS calibration_status,
     coalesce(sum(annual_claims * (recovered + prevented)), 0) AS total_opportunity,
-    count(*) FILTER (recovered > 0) AS categories_appeal_positive
+    count(*) FILTER (recovered > 0) AS categories_appeal_positive,
+    sum(annual_claims * recovered) AS recovery_selective
 FROM (SELECT *, unnest((SELECT list(rate_period) FROM periods)) AS rate_period FROM provider_profiles)
 JOIN per_claim USING (rate_period)
 WHERE annual_claims > 0

@@ -6,13 +6,13 @@ SELECT
 FROM (
     SELECT *, unnest((SELECT list(denial_reason) FROM reason_taxonomy)) AS denial_reason
     FROM (
-        SELECT state, experience_year, count(*) FILTER (reason_reconciles) AS basis_plan_years
+        SELECT coalesce(state, 'Unknown') AS state, experience_year,
+            count(*) FILTER (reason_reconciles) AS basis_plan_years
         FROM plan_panel GROUP BY ALL
     )
-    WHERE state IS NOT NULL
 )
 JOIN reason_taxonomy USING (denial_reason)
 LEFT JOIN (
-    SELECT state, experience_year, denial_reason, sum(denials) AS denials
+    SELECT coalesce(state, 'Unknown') AS state, experience_year, denial_reason, sum(denials) AS denials
     FROM line_denials WHERE reason_reconciles GROUP BY ALL
 ) USING (state, experience_year, denial_reason)

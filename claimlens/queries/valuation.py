@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.rates import sum_or_zero
 from claimlens.operators import funnel, priorities, reasons, scenarios, sensitivity, valuation
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.storage import materialize, materialize_summary
 
 _SCENARIO = ["scenario_id", "provider_id"]
-_MAX_RATE_PERIODS = 200
 
 
 def rate_basis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,14 @@ def appeal_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_period_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider valued under every year's rates and the pooled ones, showing what the choice of basis is worth.
 
-    Periods that lack one of the four rates are left out, since they can't carry a valuation.
+    A period that lacks a rate has ``rates_complete`` false, and 0 for what needs that rate. Early years report no
+    resubmissions, so of their figures only ``recovery_selective`` can be compared with the other years'.
     """
     tables = Tables(spark, data_dir)
-    rates = funnel.rate_periods(materialize_summary(funnel.funnel(tables.issuers()))).dropna()
-    basis = valuation.rate_basis(_provider_cases(tables), rates, periods=_MAX_RATE_PERIODS)
-    return valuation.case_totals(basis, tables.mix(), ["provider_id", "rate_period", *funnel.MODEL_RATES])
+    rates = funnel.rate_periods(materialize_summary(funnel.funnel(tables.issuers())))
+    basis = valuation.rate_basis(_provider_cases(tables), rates, periods=rates.count())
+    recovery = sum_or_zero("net_recovery_selective")
+    return valuation.case_totals(basis, tables.mix(), ["provider_id", *rates.columns], recovery_selective=recovery)
 
 
 def what_if_valuation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
