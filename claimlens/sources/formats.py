@@ -1,5 +1,6 @@
 """Lossless CSV, JSON and Parquet datasets under a declared schema."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
@@ -12,9 +13,8 @@ from claimlens import storage
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
-# A Unicode noncharacter, which no text holds. It takes the place of two of the reader's defaults: that empty text
-# means null, and that a NUL character escapes a quote.
-_NEVER_IN_TEXT = chr(0xFDD0)
+# By default the reader takes empty text for null. No stored text can hold a marker that is drawn afterwards.
+_NEVER_IN_TEXT = uuid.uuid4().hex
 
 # With the line separator fixed, carriage returns inside a field are left alone.
 _WRITE_OPTIONS = {
@@ -27,7 +27,8 @@ _READ_OPTIONS = {
         **CSV_DIALECT,
         "lineSep": "\n",
         "nullValue": _NEVER_IN_TEXT,
-        "charToEscapeQuoteEscaping": _NEVER_IN_TEXT,
+        # By default a NUL character would escape a quote.
+        "charToEscapeQuoteEscaping": '"',
         "mode": "FAILFAST",
     },
     "json": {"mode": "FAILFAST"},

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimlens.sources import xlsx
+from claimlens.storage import materialize_table
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -19,26 +20,31 @@ cloudpickle.register_pickle_by_value(xlsx)
 DATA_SHEET = "Ind QHP"
 FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 
+# A file's path in the spelling of Spark's listings.
+LISTED_AS = "input_file_name() AS listed_as"
+
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files under a folder, in the shape of the ``filing_workbooks`` table."""
-    require_unique_ids(spark, folder)
-    return identify_workbooks(_files(spark, folder)).unionByName(empty_workbooks(spark, folder))
+    """The XLSX files under a folder, in the shape of the ``filing_workbooks`` table, and whether each ``shares_id``."""
+    files = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)
+    # The listing that Spark made for the scan becomes a table where it is, in the JVM.
+    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    workbooks = identify_workbooks(with_empty_files(files.selectExpr("*", LISTED_AS), listed.toDF("listed_as")))
+    return mark_shared_ids(workbooks, workbooks.select("file_id"))
 
 
-def require_unique_ids(spark: SparkSession, folder: str) -> None:
-    """Fail if two files under a folder carry one id, since their rows would be read as one sheet. Opens no file."""
-    ids = identify_workbooks(_files(spark, folder)).groupBy("file_id").count()
-    if clash := ids.where("count > 1").first():
-        raise ValueError(f"{clash['count']} workbooks under {folder} have the id {clash.file_id}")
+def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the listed files of zero bytes. Spark gives no row for these, which would hide them."""
+    skipped = listed.join(files, "listed_as", "left_anti")
+    return files.select("path", "content").union(skipped.selectExpr("listed_as AS path", "X'' AS content"))
 
 
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes under a folder. Spark lists them but gives no row for them, which would hide them."""
-    files = _files(spark, folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    skipped = listed.join(files.selectExpr("input_file_name() AS path"), "path", "left_anti")
-    return identify_workbooks(skipped.selectExpr("path", "X'' AS content"))
+def mark_shared_ids(workbooks: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add ``shares_id`` for each ``file_id`` that is claimed more than once. Such files would be read as one sheet."""
+    shared = claims.groupBy("file_id").count().where("count > 1").selectExpr("file_id", "true AS shares_id")
+    return workbooks.join(materialize_table(shared), "file_id", "left").fillna({"shares_id": False})
 
 
 def identify_workbooks(files: DataFrame) -> DataFrame:
@@ -63,7 +69,9 @@ def decode_workbooks(workbooks: DataFrame, sheet_match: str = DATA_SHEET) -> Dat
     """
     # Decoding a file costs far more than moving it, and a table may keep all its files in one row group.
     tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
-    files = workbooks.select("file_id", "file_name", "plan_year", "file_bytes").repartition(tasks, "file_id")
+    shares_id = "shares_id" if "shares_id" in workbooks.columns else "false AS shares_id"
+    files = workbooks.selectExpr("file_id", "file_name", "plan_year", "file_bytes", shares_id)
+    files = files.repartition(tasks, "file_id", "file_name")
     return files.mapInArrow(partial(xlsx.decode_batches, sheet_match=sheet_match), from_arrow_schema(xlsx.DECODED))
 
 
@@ -74,7 +82,7 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
 
 
 def decoded_files(decoded: DataFrame) -> DataFrame:
-    """One row per workbook with its ``status`` (ok, unreadable, no_sheet, no_plan_year) and the reason for it."""
+    """One row per workbook with its ``status`` (ok, unreadable, no_sheet, no_plan_year, shared_id) and why."""
     return decoded.where("row_num IS NULL").selectExpr(
         "file_id",
         "file_name",
@@ -82,7 +90,3 @@ def decoded_files(decoded: DataFrame) -> DataFrame:
         "IF(plan_year IS NULL, 'no_plan_year', status) AS status",
         "IF(plan_year IS NULL, 'The file name gives no plan year', reason) AS reason",
     )
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)

@@ -40,8 +40,10 @@ _DAMAGE = (
     ValueError,
 )
 
-# The format writes control characters, which XML can't hold, as _x000D_.
-_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
+_SHARED_ID = {"status": "shared_id", "reason": "Another workbook has the same id"}
+
+# The format writes what XML can't hold as UTF-16 code units like _x000D_, of which one character may take two.
+_ESCAPED_UNITS = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def decode_batches(workbooks: Iterator[pa.RecordBatch], sheet_match: str) -> Iterator[pa.RecordBatch]:
@@ -49,9 +51,9 @@ def decode_batches(workbooks: Iterator[pa.RecordBatch], sheet_match: str) -> Ite
     for batch in workbooks:
         for index in range(batch.num_rows):
             (workbook,) = batch.slice(index, 1).to_pylist()
-            content = workbook.pop("file_bytes")
+            content, shares_id = workbook.pop("file_bytes"), workbook.pop("shares_id")
             try:
-                outcome, sheet = _decode(content, workbook, sheet_match)
+                outcome, sheet = (_SHARED_ID, []) if shares_id else _decode(content, workbook, sheet_match)
             except _DAMAGE as error:
                 outcome, sheet = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}, []
             yield pa.RecordBatch.from_pylist([workbook | outcome], DECODED)
@@ -121,7 +123,11 @@ def _string(item: ElementTree.Element, namespace: str) -> str:
     joined = item.findtext(f"{namespace}t", "")
     for run in item.findall(f"{namespace}r"):
         joined += run.findtext(f"{namespace}t", "")
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), joined) if "_x" in joined else joined
+    return _ESCAPED_UNITS.sub(_unescaped, joined) if "_x" in joined else joined
+
+
+def _unescaped(units: re.Match) -> str:
+    return bytes.fromhex(re.sub("[_x]", "", units[0])).decode("utf-16-be", "replace")
 
 
 def _column_number(letters: str) -> int:

@@ -1,36 +1,32 @@
 """A table of the newest version of each plan and year, kept current as amended filings arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens import storage
 from claimlens.functions.sql import summarize
 from claimlens.operators import panels
 from claimlens.plans.outputs import Outputs
 from claimlens.sources.formats import Dataset
+from claimlens.sources.layers import Layers
 from claimlens.streaming import runtime
 
-_TABLE, _STAGING = "current_plans", "current_plans_staging"
+_TABLE = "current_plans"
 
 _SCHEMA = """
     plan_year int, plan_id string, received_at timestamp_ntz, line_id bigint, source_file string, issuer_id bigint,
     claims_received double, claims_denied double, denial_rate double, versions bigint"""
 _CURRENT_PLANS = Dataset("parquet", _SCHEMA, partition_by=("plan_year",))
-_STAGED_PLANS = Dataset("parquet", _SCHEMA)
 
 
 def start_plan_corrections(filings: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
-    """Upsert each batch of filed lines into the table. The table itself is the state."""
+    """Upsert each batch of filed lines into the table. The table itself is the state, and is stored in layers."""
     versions = runtime.writer(plan_versions(filings), outputs, _TABLE, every)
-    return versions.foreachBatch(partial(upsert_batch, outputs)).start()
+    return versions.foreachBatch(_table(outputs).upsert).start()
 
 
 def current_plans(outputs: Outputs) -> DataFrame:
     """The stored table."""
-    return _CURRENT_PLANS.read_if_present(outputs.spark, outputs.path(_TABLE))
+    return _table(outputs).read()
 
 
 def plan_versions(filings: DataFrame) -> DataFrame:
@@ -41,7 +37,7 @@ def plan_versions(filings: DataFrame) -> DataFrame:
         "plan_claims_denied_total AS claims_denied",
         "1L AS versions",
     )
-    return _STAGED_PLANS.conform(lines)
+    return _CURRENT_PLANS.conform(lines)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -51,18 +47,5 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return plans.select("plan_year", "plan_id", "winner.*", "versions")
 
 
-def upsert_batch(outputs: Outputs, versions: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the plan years that it touches.
-
-    The merged years are staged, and marked with the batch's id, before the table changes. A batch that is replayed
-    finds its mark and copies the same rows again, so its versions never count twice and a cut-off write is repaired.
-    """
-    spark, table, staging = outputs.spark, outputs.path(_TABLE), outputs.path(_STAGING)
-    mark = f"{staging}/_BATCH_{batch_id}"
-    if not storage.exists(spark, mark):
-        with storage.temporary_table(versions, spark) as received:
-            years = [row.plan_year for row in received.select("plan_year").distinct().collect()]
-            touched = current_plans(outputs).where(F.col("plan_year").isin(years))
-            _STAGED_PLANS.write(newest_versions(received.unionByName(touched)), staging)
-        storage.touch(spark, mark)
-    _CURRENT_PLANS.replace_partitions(_STAGED_PLANS.read(spark, staging), table)
+def _table(outputs: Outputs) -> Layers:
+    return Layers(outputs.spark, outputs.path(_TABLE), _CURRENT_PLANS, newest_versions)

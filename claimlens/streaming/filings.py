@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.fields import ISSUER_FIGURES
+from claimlens.functions.sql import derive, summarize
 from claimlens.operators import funnel, panels, quality
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.sources.formats import Dataset
-from claimlens.sources.tables import SCHEMAS
+from claimlens.sources.layers import Layers
+from claimlens.sources.tables import SCHEMAS, typed
+from claimlens.storage import temporary_table
 from claimlens.streaming import runtime
 
+ISSUER_BUCKETS = 4096
+
+_BUCKET = ("plan_year", "bucket")
+_BUCKET_FIGURES = f"plan_year int, bucket int, {typed(ISSUER_FIGURES, 'double')}"
+_FIRST_LINES = Dataset("parquet", f"{_BUCKET_FIGURES}, issuer_id bigint, line_id bigint")
+_SUBTOTALS = Dataset("parquet", f"{_BUCKET_FIGURES}, issuers bigint, batch bigint")
 _QUARANTINE = Dataset("parquet", SCHEMAS["plan_filings"])
 _WEEKLY_QUALITY = Dataset(
     "parquet",
@@ -39,13 +49,26 @@ def quarantined_rows(outputs: Outputs) -> DataFrame:
 def start_funnel(filings: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
     """Publish the yearly funnel after each batch.
 
-    The state is each issuer-year's first line so far. If an earlier line arrives, it takes that place, and the
-    funnel, summed anew from the state, no longer shows the other.
+    Stored are each issuer-year's first line so far, and subtotals over hash buckets of issuers. A batch sums anew just
+    the buckets that it touches, so a first line that arrives late takes the other's place without any subtraction.
     """
-    lines = panels.with_issuer_counts(panels.plan_lines(filings))
-    return runtime.publish_each_batch(
-        panels.issuer_years(lines), outputs, "running_funnel", DATASETS["national_funnel"], every, funnel.funnel
-    )
+    firsts = Layers(outputs.spark, outputs.path("first_lines"), _FIRST_LINES, _first_lines, (*_BUCKET, "issuer_id"))
+    subtotals = Layers(outputs.spark, outputs.path("funnel_subtotals"), _SUBTOTALS, _newest_subtotals)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch, outputs.spark) as lines:
+            firsts.upsert(lines, batch_id)
+            years = summarize(lines, ["plan_year"], buckets="array_join(collect_set(bucket), ', ')").collect()
+        touched = " OR ".join(f"plan_year = {year} AND bucket IN ({buckets})" for year, buckets in years) or "false"
+        sums = {figure: f"sum({figure})" for figure in ISSUER_FIGURES}
+        summed = summarize(firsts.read(touched), _BUCKET, batch=f"{batch_id}L", issuers="count(*)", **sums)
+        subtotals.upsert(summed, batch_id)
+        yearly = funnel.funnel(panels.with_period(subtotals.read()), count="sum(issuers)")
+        runtime.snapshots(outputs, "running_funnel", DATASETS["national_funnel"]).publish(yearly, version=batch_id)
+
+    counted = panels.with_issuer_counts(panels.plan_lines(filings))
+    bucketed = _FIRST_LINES.conform(derive(counted, bucket=f"pmod(hash(issuer_id), {ISSUER_BUCKETS})"))
+    return runtime.writer(bucketed, outputs, "running_funnel", every).foreachBatch(update).start()
 
 
 def current_funnel(outputs: Outputs) -> DataFrame:
@@ -56,10 +79,19 @@ def current_funnel(outputs: Outputs) -> DataFrame:
 def start_quality_monitor(filings: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
     """Publish the quality figures per week of arrival after each batch. The state is one row per week and year."""
     weeks = quality.weekly_quality(filings)
-    with runtime.small_state(filings.sparkSession):
-        return runtime.publish_each_batch(weeks, outputs, "weekly_quality", _WEEKLY_QUALITY, every)
+    return runtime.publish_each_batch(weeks, outputs, "weekly_quality", _WEEKLY_QUALITY, every)
 
 
 def current_quality(outputs: Outputs) -> DataFrame:
     """The weekly quality figures as of the last batch."""
     return runtime.snapshots(outputs, "weekly_quality", _WEEKLY_QUALITY).read()
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    first = {figure: f"min_by({figure}, line_id)" for figure in ISSUER_FIGURES}
+    return summarize(lines, [*_BUCKET, "issuer_id"], **first, line_id="min(line_id)")
+
+
+def _newest_subtotals(subtotals: DataFrame) -> DataFrame:
+    newest = {column: f"max_by({column}, batch)" for column in (*ISSUER_FIGURES, "issuers")}
+    return summarize(subtotals, _BUCKET, **newest, batch="max(batch)")

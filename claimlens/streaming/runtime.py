@@ -1,7 +1,7 @@
 """What the streaming jobs share: file sources, triggers, and sinks that are safe to retry."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +12,7 @@ from claimlens.sources.snapshots import Snapshots
 from claimlens.sources.tables import SCHEMAS
 
 SMALL_STATE_PARTITIONS = 8
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # By default a file source ignores files dated a week before the newest it has seen. A late filing may keep its date.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -31,6 +32,12 @@ def writer(stream: DataFrame, outputs: Outputs, name: str, every: str | None) ->
     return stream.writeStream.option("checkpointLocation", outputs.path(f"stream_progress/{name}")).trigger(**trigger)
 
 
+def batch_files(spark: SparkSession, outputs: Outputs, name: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file in one batch of a job, as its saved progress lists them."""
+    entries = outputs.path(f"stream_progress/{name}/sources/0/{{{batch_id},{batch_id}.compact}}")
+    return spark.read.schema("path string, batchId bigint").json(entries).where(f"batchId = {batch_id}").select("path")
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries of a job have ended. If one fails, the others are stopped and its error is raised."""
     running = list(queries)
@@ -43,35 +50,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def publish_each_batch(
-    aggregate: DataFrame,
-    outputs: Outputs,
-    name: str,
-    dataset: Dataset,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+    aggregate: DataFrame, outputs: Outputs, name: str, dataset: Dataset, every: str | None
 ) -> StreamingQuery:
-    """After each batch, publish a running aggregate, passed through ``finish``, as the table's next snapshot."""
+    """After each batch, publish a running aggregate of a few hundred rows as the table's next snapshot."""
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots(outputs, name, dataset).publish(finish(state), version=batch_id)
-
-    return writer(aggregate, outputs, name, every).outputMode("complete").foreachBatch(publish).start()
-
-
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in this block few state partitions.
+        snapshots(outputs, name, dataset).publish(state, version=batch_id)
 
-    A stream keeps the number of shuffle partitions that it first started with, and writes files for each in every
-    batch. For a state of a few hundred rows, a cluster's thousands of partitions would be nearly all of the work.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    complete = writer(_with_small_state(aggregate), outputs, name, every).outputMode("complete")
+    return complete.foreachBatch(publish).start()
 
 
 def snapshots(outputs: Outputs, name: str, dataset: Dataset) -> Snapshots:
@@ -84,3 +71,21 @@ def append_batch(rows: DataFrame, batch_id: int, path: str, dataset: Dataset) ->
     folder = f"{path}/batch={batch_id}"
     dataset.write(rows, folder)
     return folder
+
+
+def _with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, which differs from the caller's only in having few shuffle partitions.
+
+    A stream keeps the number of shuffle partitions that it first started with, and writes files for each in every
+    batch. For a state of a few hundred rows, a cluster's thousands of partitions would be nearly all of the work.
+    """
+    spark, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    for setting, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), SMALL_STATE_PARTITIONS))
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

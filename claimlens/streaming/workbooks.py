@@ -26,14 +26,16 @@ def start_workbook_ingest(
     """Append each workbook's plan lines to the plan panel, and one row for it to the ledger, exactly once.
 
     Workbooks may land anywhere under ``folder``, and must be moved there whole. ``options`` go to the file source.
+    A file is refused as ``shared_id`` if another in its batch, or one loaded before, has its id.
     """
     source = outputs.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     source = source.options(**runtime.LANDING_OPTIONS | workbooks.FILE_OPTIONS | options)
-    arriving = workbooks.identify_workbooks(source.load(folder))
+    arriving = source.load(folder).selectExpr("*", workbooks.LISTED_AS)
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        workbooks.require_unique_ids(outputs.spark, folder)
-        files = files.unionByName(_new_empty_files(outputs, folder, batch_id))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        listed = runtime.batch_files(batch.sparkSession, outputs, _LEDGER_NAME, batch_id).toDF("listed_as")
+        files = materialize(workbooks.identify_workbooks(workbooks.with_empty_files(batch, listed)))
+        files = workbooks.mark_shared_ids(files, files.select("file_id").union(_loaded_ids(outputs, files, batch_id)))
         with temporary_table(workbooks.decode_workbooks(files), outputs.spark) as decoded:
             _load_batch(outputs, column_map, decoded, batch_id)
 
@@ -45,13 +47,13 @@ def ledger(outputs: Outputs) -> DataFrame:
     return _LEDGER.read_if_present(outputs.spark, outputs.path(_LEDGER_NAME))
 
 
-def _new_empty_files(outputs: Outputs, folder: str, batch_id: int) -> DataFrame:
-    """The files of zero bytes, which the stream passes over, that no earlier batch has entered in the ledger."""
-    empty = workbooks.empty_workbooks(outputs.spark, folder)
-    if batch_id > 0:
-        entered = outputs.spark.read.schema(_LEDGER.schema).parquet(outputs.path(_LEDGER_NAME))
-        empty = empty.join(entered.where(f"batch < {batch_id}"), "file_id", "left_anti")
-    return materialize(empty)
+def _loaded_ids(outputs: Outputs, files: DataFrame, batch_id: int) -> DataFrame:
+    """The ids that earlier batches loaded, within the range of these files' ids. Other ledger files are skipped."""
+    if batch_id == 0:
+        return files.select("file_id").limit(0)
+    entered = files.sparkSession.read.schema(_LEDGER.schema).parquet(outputs.path(_LEDGER_NAME))
+    in_range = entered.file_id.between(*files.selectExpr("min(file_id)", "max(file_id)").first())
+    return entered.where(f"batch < {batch_id} AND status = 'ok'").where(in_range).select("file_id")
 
 
 def _load_batch(outputs: Outputs, column_map: DataFrame, decoded: DataFrame, batch_id: int) -> None:

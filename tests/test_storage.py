@@ -1,13 +1,14 @@
 """File formats, snapshots and working storage."""
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from claimlens import storage
-from claimlens.functions.sql import derive
+from claimlens.functions.sql import derive, summarize
 from claimlens.operators.payment_lines import parse_payment_lines
 from claimlens.parameters import ASSUMPTIONS
 from claimlens.plans import price
@@ -15,6 +16,7 @@ from claimlens.plans.outputs import Outputs
 from claimlens.queries import ingest, pricing, quality
 from claimlens.queries.inputs import Tables
 from claimlens.sources.formats import Dataset
+from claimlens.sources.layers import Layers
 from claimlens.sources.payment_files import read_payment_csv
 from tests.builders import frame
 from tests.comparing import assert_same_rows, run_sql
@@ -24,6 +26,7 @@ def test_other_csv_readers_get_the_same_text(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to get wrong.
     texts = ["", " padded\t", "a,b", '"', 'say "no"', "back\\", '\\"', "lone\rreturn", "two\r\nlines", "\n", "#é"]
     texts += ['\0"\0', "x" * 99_000]
+    texts += ["".join(mix) for size in (1, 2, 3, 4) for mix in product('"\0\ufdd0a,\n', repeat=size)]
     dataset, path = Dataset("csv", "note string, n int"), str(tmp_path / "notes")
     rows = [(note, n) for n, note in enumerate(texts)]
     dataset.write(frame(spark, dataset.schema, rows), path)
@@ -129,3 +132,17 @@ def test_a_cluster_must_name_its_shared_folder():
     unconfigured = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(unconfigured)
+
+
+def test_layers_stay_few_and_take_each_batch_once(spark, tmp_path):
+    dataset = Dataset("parquet", "k bigint, n bigint")
+    table = Layers(spark, str(tmp_path), dataset, lambda rows: summarize(rows, ["k"], n="sum(n)"))
+    assert table.read().collect() == []
+    for batch_id in (0, 1, 1, 2, 3, 0, 4):
+        table.upsert(frame(spark, dataset.schema, [(batch_id % 2, 1)]), batch_id)
+    (newest,) = tmp_path.glob("batches-*-4-*/_SUCCESS")
+    newest.unlink()
+    assert dict(table.read().collect()) == {0: 2, 1: 2}
+    table.upsert(frame(spark, dataset.schema, [(0, 1)]), 4)
+    assert dict(table.read().collect()) == {0: 3, 1: 2}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2

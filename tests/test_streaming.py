@@ -14,7 +14,7 @@ from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.sources.defaults import default_column_map
 from claimlens.streaming import corrections, filings, payments, scenarios, workbooks
-from claimlens.streaming.runtime import SMALL_STATE_PARTITIONS, arrivals
+from claimlens.streaming.runtime import SMALL_STATE_PARTITIONS, arrivals, await_all
 from tests import builders
 from tests.comparing import assert_same_rows
 
@@ -97,7 +97,7 @@ def test_the_newest_version_wins_and_a_replayed_batch_counts_once(outputs, land,
         {"plan_id": "B", **newer},
     )
     corrections.start_plan_corrections(land("plan_filings", rows[:3]), outputs).awaitTermination()
-    other_year = list(tmp_path.glob("out/current_plans/plan_year=2025/*"))
+    other_year = list(tmp_path.glob("out/current_plans/*/plan_year=2025/*"))
     corrections.start_plan_corrections(land("plan_filings", rows[3:]), outputs).awaitTermination()
     crash_before_commit()
     replay = corrections.start_plan_corrections(land("plan_filings", []), outputs)
@@ -111,6 +111,25 @@ def test_the_newest_version_wins_and_a_replayed_batch_counts_once(outputs, land,
     assert other_year and all(path.exists() for path in other_year)
 
 
+def test_a_batch_of_one_line_writes_one_row_to_each_table(outputs, land, crash_before_commit, tmp_path):
+    amended, *rows = builders.filings(
+        {"plan_id": "P9", "issuer_id": 7, "issuer_claims_received_total": "5", "received_at": datetime(2026, 1, 1)},
+        *({"issuer_id": n, "issuer_claims_received_total": "100"} for n in range(300)),
+    )
+    for delivery in (rows, [amended]):
+        before = set(tmp_path.glob("out/*/batches-*/**/*.parquet"))
+        stream = land("plan_filings", delivery)
+        await_all([corrections.start_plan_corrections(stream, outputs), filings.start_funnel(stream, outputs)])
+    crash_before_commit()
+    await_all([corrections.start_plan_corrections(stream, outputs), filings.start_funnel(stream, outputs)])
+
+    after = set(tmp_path.glob("out/*/batches-*/**/*.parquet"))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 3
+    assert filings.current_funnel(outputs).select("issuers", "claims_received").first() == (300, 299 * 100 + 5)
+    plans = {row.plan_id: (row.line_id, row.versions) for row in corrections.current_plans(outputs).collect()}
+    assert len(plans) == 300 and plans["P9"] == (1, 2)
+
+
 def test_a_row_from_long_ago_still_updates_its_week(outputs, land, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "500"})
     rows = builders.filings(
@@ -202,3 +221,20 @@ def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_co
         ],
     )
     assert sorted(row.plan_id for row in outputs.read("plan_panel").collect()) == ["A", "B"]
+
+
+def test_workbooks_that_share_an_id_are_refused_and_the_others_loaded(spark, outputs, crash_before_commit, tmp_path):
+    good = builders.workbook({"Ind QHP": [["State", "Issuer_ID", "Plan_ID"], ["AA", 1, "A"]]})
+    deliveries = (
+        {"a_py2025_id1.xlsx": "shared_id", "a_py2026_id1.xlsx": "shared_id", "a 100%_py2026_id2.xlsx": "ok"},
+        {"b_py2026_id2.xlsx": "shared_id", "b_py2026_id3.xlsx": "ok"},
+    )
+    (tmp_path / "in").mkdir()
+    for delivery in deliveries:
+        crash_before_commit()
+        for name in delivery:
+            (tmp_path / "in" / name).write_bytes(good)
+        workbooks.start_workbook_ingest(str(tmp_path / "in"), default_column_map(spark), outputs).awaitTermination()
+    entries = workbooks.ledger(outputs).select("file_name", "status").collect()
+    assert_same_rows(entries, (deliveries[0] | deliveries[1]).items())
+    assert sorted(row.file_id for row in outputs.read("plan_panel").collect()) == [2, 3]

@@ -59,6 +59,8 @@ def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path)
         "filing_py2024_id3.xlsx": builders.workbook({"Read me": [["State"]]}),
         "filing_py2024_id4.xlsx": builders.workbook({"Ind QHP": "<row><c><v>1</v></c></row>" * 5000 + "<row>"}),
         "filing_py2024_id5.xlsx": b"",
+        "filing_py2024_id6.xlsx": good,
+        "a 100% copy_py2025_id6.xlsx": good,
         "FILING_PY2025.XLSX": good,
         "no_year.xlsx": good,
         "notes.txt": b"not a workbook",
@@ -77,10 +79,18 @@ def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path)
         "filing_py2024_id3.xlsx": "no_sheet",
         "filing_py2024_id4.xlsx": "unreadable",
         "filing_py2024_id5.xlsx": "unreadable",
+        "filing_py2024_id6.xlsx": "shared_id",
+        "a 100% copy_py2025_id6.xlsx": "shared_id",
         "no_year.xlsx": "no_plan_year",
     }
 
 
+def test_every_escaped_character_is_decoded(spark):
+    content = builders.workbook({"Ind QHP": [["a_x2028_b", "_xD83D__xde00_", "_x005F_x0041_", "_xD800_"]]})
+    decoded = workbooks.decode_workbooks(builders.frame(spark, "filing_workbooks", [(1, "a.xlsx", 2026, content)]))
+    assert workbooks.decoded_rows(decoded).first().cells == ["a\u2028b", "😀", "_x0041_", "\ufffd"]
+
+
 def test_files_with_like_names_stay_apart_and_a_repeated_id_is_refused(spark, tmp_path):
     def add(*names):
         for name in names:
