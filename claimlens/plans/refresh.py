@@ -1,5 +1,6 @@
 """A whole refresh: harmonize, price, analyze and model. Stages hand over through published files alone."""
 
+import hashlib
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from claimlens.plans.price import price, published_assumptions
 from claimlens.sources.folder import InputFolder
 
 _PROGRESS = "progress"
-_MARKER = re.compile(r"(?P<run>\d+)\.(?P<stage>\w+)\.(?P<event>started|finished)")
+_MARKER = re.compile(r"(?P<run>\d+)\.(?P<stage>\w+)\.(?P<event>\w+)")
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,11 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of a refresh, and the datasets without which it doesn't count as finished."""
+    """One step of a refresh, the datasets without which it isn't finished, and whether they depend on the provider."""
 
     run: Callable[[Outputs, Inputs], object]
     publishes: tuple[str, ...]
+    values_provider: bool = False
 
 
 class StageFailed(RuntimeError):
@@ -85,6 +87,7 @@ STAGES = {
             "calibration",
             "headline_metrics",
         ),
+        values_provider=True,
     ),
     "model": Stage(lambda outputs, inputs: model(outputs, inputs.taxonomy), (*STAR_TABLES, "key_check")),
 }
@@ -93,15 +96,16 @@ STAGES = {
 def refresh(outputs: Outputs, inputs: Inputs, resume: bool = False, stop_after: str | None = None) -> None:
     """Run the stages in order, up to ``stop_after``, and raise :class:`StageFailed` at the first that fails.
 
-    With ``resume``, the stages that an earlier run finished in the same folder are skipped.
+    With ``resume``, the stages that an earlier run finished in the same folder, for the same provider, are skipped.
     """
     names = list(STAGES)
     wanted = names[: names.index(stop_after) + 1] if stop_after else names
-    skipped = finished_stages(outputs) if resume else {}
+    skipped = finished_stages(outputs, inputs.provider) if resume else {}
     run = 1 + max((number for number, _, _ in _progress(outputs)), default=0)
     for name in wanted[len(skipped) :]:
         marker = outputs.path(f"{_PROGRESS}/{run:06d}.{name}")
         storage.touch(outputs.spark, f"{marker}.started")
+        storage.touch(outputs.spark, f"{marker}.{_case_event(inputs.provider)}")
         try:
             STAGES[name].run(outputs, inputs)
         except Exception as error:
@@ -109,16 +113,18 @@ def refresh(outputs: Outputs, inputs: Inputs, resume: bool = False, stop_after:
         storage.touch(outputs.spark, f"{marker}.finished")
 
 
-def finished_stages(outputs: Outputs) -> dict[str, int]:
+def finished_stages(outputs: Outputs, provider: ReportCase | None = None) -> dict[str, int]:
     """The leading stages that needn't run again, each with the number of the run that executed it.
 
     A stage counts if its last start ran to the end, no stage before it has run since, and its datasets are whole.
+    Given a ``provider``, a stage that valued another one doesn't count.
     """
     progress, finished = _progress(outputs), {}
     for name, stage in STAGES.items():
         last_run = max((run for run, stage_name, _ in progress if stage_name == name), default=0)
         is_current = (last_run, name, "finished") in progress and last_run >= max(finished.values(), default=0)
-        if not (is_current and all(map(outputs.has, stage.publishes))):
+        is_same_case = not (provider and stage.values_provider) or (last_run, name, _case_event(provider)) in progress
+        if not (is_current and is_same_case and all(map(outputs.has, stage.publishes))):
             break
         finished[name] = last_run
     return finished
@@ -170,6 +176,11 @@ def refresh_summary(outputs: Outputs) -> DataFrame:
     )
 
 
+def _case_event(provider: ReportCase) -> str:
+    case = int(provider.annual_claims), sorted((name, float(value)) for name, value in provider.assumed.items())
+    return f"case_{hashlib.sha256(repr(case).encode()).hexdigest()[:16]}"
+
+
 def _progress(outputs: Outputs) -> set[tuple[int, str, str]]:
     """Every ``(run, stage, event)`` recorded in the folder."""
     markers = map(_MARKER.fullmatch, storage.list_names(outputs.spark, outputs.path(_PROGRESS)))

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,7 +10,7 @@ from claimlens import cli
 from claimlens.fields import FLAGS
 from claimlens.operators import panels
 from claimlens.operators.facts import STAR_TABLES
-from claimlens.parameters import ASSUMPTIONS, with_base_values
+from claimlens.parameters import ASSUMPTIONS, STANDARD_CASE, ReportCase, with_base_values
 from claimlens.plans import harmonize, incremental, refresh
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.queries.catalog import QUERIES
@@ -79,6 +80,10 @@ def test_from_workbooks_and_csv_files_to_reports_and_again(spark, tmp_path, caps
     assert_same_rows(spark.sql(owners).collect(), [("Patient Access", 40.0), ("Revenue Integrity", 60.0)])
     assert spark.sql("SELECT * FROM quality_log WHERE dq_id = 'DQ-010'").count() == 1
 
+    cli.main([*command, "--resume", "--claims", "200000"])
+    doubled = outputs.read("headline_metrics").first().provider_opportunity.total_opportunity
+    assert doubled == pytest.approx(2 * document["provider_opportunity"]["total_opportunity"])
+
 
 class TestProgress:
     """The bookkeeping alone, with stages that only mark their datasets as written."""
@@ -99,9 +104,9 @@ class TestProgress:
 
             monkeypatch.setitem(refresh.STAGES, name, replace(stage, run=run))
 
-    def run(self, **options):
+    def run(self, provider=STANDARD_CASE, **options):
         self.ran.clear()
-        refresh.refresh(self.outputs, None, **options)
+        refresh.refresh(self.outputs, SimpleNamespace(provider=provider), **options)
         return self.ran
 
     def test_a_failure_names_its_stage_and_stops_the_rest(self):
@@ -124,6 +129,12 @@ class TestProgress:
         assert self.run(resume=True) == ["price", "analyze", "model"]
         assert self.run(resume=True) == []
 
+    def test_another_provider_reopens_the_analysis(self):
+        self.run()
+        other = ReportCase(assumed={"rework_touch_cost": 30})
+        assert self.run(other, resume=True) == ["analyze", "model"]
+        assert self.run(other, resume=True) == []
+
     def test_a_rerun_that_broke_off_voids_the_earlier_success(self):
         self.run()
         self.failing = "harmonize"
