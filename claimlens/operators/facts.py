@@ -14,7 +14,7 @@ from claimlens.fields import REASONS
 from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import named, record, summarize, text, texts
 from claimlens.operators.panels import line_position
-from claimlens.operators.skew import lookup
+from claimlens.operators.skew import hot_keys, lookup
 
 CLAIM_MEASURES = {
     "claims_received": "issuer_claims_received_total",
@@ -91,6 +91,14 @@ def fact_denials(
     )
 
 
+def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the columns of the dimensions, given by key. A plan, state, year or reason with many rows is spread out."""
+    rows, varying = fact, ", ".join([*fact.columns, "spark_partition_id()"])
+    for key, hot in hot_keys(fact, list(dimensions)).items():
+        rows = lookup(rows, dimensions[key], key, varying, hot)
+    return rows
+
+
 def fact_integrity(star: Star) -> DataFrame:
     """Per fact, in one scan: its rows, its denials, its rows with any unresolved key, and the count for each key."""
     checked = []

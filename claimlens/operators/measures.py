@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.rates import add_present, ratio
 from claimlens.functions.sql import derive, named, summarize, text
 from claimlens.functions.strings import trimmed
-from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_reason_dimension
+from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_dimensions, with_reason_dimension
 from claimlens.operators.ordering import exact_medians
 from claimlens.operators.panels import line_position
 from claimlens.operators.skew import lookup
@@ -36,26 +36,24 @@ RATES = {
     "share_never_appealed": ratio("denials_never_appealed", "claims_denied"),
 }
 
+WORKLOAD = {
+    "denials": "sum(denials)",
+    "preventable_denials": "sum(denials * preventability)",
+    "appeal_effort_hours": "sum(denials * appealability * effort_hours_per_appeal)",
+}
+
 
 def claims_view(star: Star) -> DataFrame:
     """The claims fact with its year, its state, and its payer's id and current name."""
-    return (
-        star["fact_claims_summary"]
-        .join(star["dim_payer"].select("payer_key", "issuer_id", "issuer_name"), "payer_key", "left")
-        .join(star["dim_date"], "date_key", "left")
-        .join(star["dim_geography"], "geo_key", "left")
-    )
+    payers = star["dim_payer"].select("payer_key", "issuer_id", "issuer_name")
+    dimensions = {"payer_key": payers, "date_key": star["dim_date"], "geo_key": star["dim_geography"]}
+    return with_dimensions(star["fact_claims_summary"], dimensions)
 
 
 def denials_view(star: Star) -> DataFrame:
     """The denials fact with its year, its line's state, and its plan's and reason's attributes."""
-    return (
-        star["fact_denials"]
-        .join(star["dim_plan"].drop("state"), "plan_key", "left")
-        .join(star["dim_denial_reason"], "reason_key", "left")
-        .join(star["dim_date"], "date_key", "left")
-        .join(star["dim_geography"], "geo_key", "left")
-    )
+    coarse = {"reason_key": star["dim_denial_reason"], "date_key": star["dim_date"], "geo_key": star["dim_geography"]}
+    return with_dimensions(star["fact_denials"], {"plan_key": star["dim_plan"].drop("state"), **coarse})
 
 
 def claims_from_panel(issuers: DataFrame) -> DataFrame:
@@ -140,10 +138,4 @@ def reason_shares(denials: DataFrame, by: Sequence[str], reason_by: Sequence[str
 
 def workload(denials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Denials, how many of them could be prevented, and the hours it would take to appeal all that can be."""
-    return summarize(
-        denials,
-        by,
-        denials="sum(denials)",
-        preventable_denials="sum(denials * preventability)",
-        appeal_effort_hours="sum(denials * appealability * effort_hours_per_appeal)",
-    )
+    return summarize(denials, by, **WORKLOAD)

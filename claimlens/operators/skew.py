@@ -49,18 +49,27 @@ def with_group_values(rows: DataFrame, by: Sequence[str], spread_by: str, /, **a
     return join_back(rows, group_values(rows, by, **aggregates), by)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """In one pass, the hashes of each column's hot values, of which there can be only a hundred."""
+    most = round(1 / HOT_SHARE)
+    sketches = (f"approx_top_k({_hashed(key)}, {most}, {10 * most})" for key in keys)
+    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
+    return {
+        key: [found["item"] for found in values or () if found["count"] >= HOT_SHARE * total]
+        for key, values in zip(keys, frequent)
+    }
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Sequence[int] | None = None) -> DataFrame:
     """Left-join a table that has one row per key and grows with the data.
 
-    One pass over the key column finds the hot keys, of which there can be only a hundred. Their rows are salted, and
-    their row of the table is copied once per salt. All other keys join as usual.
+    The rows of the :func:`hot_keys`, which are found here unless given, are salted, and their row of the table is
+    copied once per salt. All other keys join as usual.
     """
-    hashed, most = f"xxhash64(string({key}))", round(1 / HOT_SHARE)
-    seen = rows.selectExpr(f"approx_top_k({hashed}, {most}, {10 * most}) AS frequent", "count(*) AS total").first()
-    hot = [f"{found['item']}L" for found in seen.frequent or () if found["count"] >= HOT_SHARE * seen.total]
+    hot = hot_keys(rows, [key])[key] if hot is None else hot
     if not hot:
         return rows.join(table, key, "left")
-    salts = f"IF({hashed} IN ({', '.join(hot)}), {_salt_count(rows)}, 1)"
+    salts = f"IF({_hashed(key)} IN ({', '.join(f'{value}L' for value in hot)}), {_salt_count(rows)}, 1)"
     copied = derive(table, **{SALTS: f"sequence(0L, {salts} - 1)"})
     return join_back(derive(rows, **{SALT: f"pmod(xxhash64({spread_by}), {salts})"}), copied, [key])
 
@@ -76,5 +85,9 @@ def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> Data
     return rows.select("*", F.inline(fixed.limit(at_most + 1).selectExpr(packed).scalar()))
 
 
+def _hashed(key: str) -> str:
+    return f"xxhash64(string({key}))"
+
+
 def _salt_count(rows: DataFrame) -> int:
     return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators import ordering, peers, scenarios, sheets, skew
+from claimlens.operators import facts, ordering, peers, scenarios, sheets, skew
 from claimlens.operators.components import with_component
 from claimlens.queries.catalog import QUERIES
 from claimlens.sources.defaults import default_column_map
@@ -54,6 +54,13 @@ class TestOnManyPartitions:
         assert_same_rows(standing.select("id", "peers", "percentile", "median").collect(), expected)
         assert largest_partition_share(standing) < 0.2
 
+    def test_a_hot_plan_is_spread_over_the_star(self, spark):
+        fact = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS plan_key", "id % 2 AS geo_key", "id AS denials")
+        for key in ("plan_key", "geo_key"):
+            viewed = facts.with_dimensions(fact, {key: spark.range(30_000).selectExpr(f"id AS {key}", "-id AS label")})
+            assert viewed.where(f"label = -{key}").count() == viewed.count() == 30_000
+            assert largest_partition_share(viewed) < 0.2
+
     def test_a_hot_group_gets_its_values_in_many_tasks(self, spark):
         rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, -1, id div 10) AS k")
         counted = skew.with_group_values(rows, ["k"], "id", n="count(*)")
