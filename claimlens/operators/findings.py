@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.cells import SUPPRESSION_MARKERS
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import choose, derive, fan_out, summarize, text, texts
+from claimlens.functions.sql import choose, derive, fan_out, named, summarize, text, texts
 from claimlens.operators import quality
 from claimlens.operators.ordering import rank_values
 from claimlens.operators.panels import IS_PLAN_LINE, line_position
@@ -56,10 +56,7 @@ def dropped_rows(filings: DataFrame) -> DataFrame:
 
 def footer_findings(dropped: DataFrame) -> DataFrame:
     """From counts of ``dropped`` rows, per year: legends and other rows without ids (DQ-004)."""
-    return _log(
-        summarize(dropped, ["plan_year"], dropped="sum(dropped)"),
-        _finding("DQ-004", "plan_year", "'issuer_id / plan_id'", "dropped", "'rows have no issuer id or no plan id'"),
-    )
+    return _log(summarize(dropped, ["plan_year"], dropped="sum(dropped)"), _footer_finding("dropped"))
 
 
 def header_findings(defects: DataFrame) -> DataFrame:
@@ -79,11 +76,12 @@ def header_findings(defects: DataFrame) -> DataFrame:
 
 
 def panel_findings(plans: DataFrame) -> DataFrame:
-    """The findings on the plan panel as a whole.
+    """The findings on the plan panel as a whole."""
+    return figure_findings(plans).unionByName(key_findings(plans, is_line="true"))
+
 
-    They are unreconciled reasons (DQ-006), impossible rates (DQ-007), repeated plans (DQ-008), and the standing
-    warning that issuer figures repeat on every line (DQ-009).
-    """
+def figure_findings(plans: DataFrame) -> DataFrame:
+    """Unreconciled reasons (DQ-006), impossible rates (DQ-007), and the warning that issuer figures repeat (DQ-009)."""
     issuers = summarize(
         plans,
         ["plan_year", "issuer_id"],
@@ -98,7 +96,7 @@ def panel_findings(plans: DataFrame) -> DataFrame:
         "format_string('lines repeat the figures of their issuer; summed they give %,.0f claims instead of %,.0f, "
         "%.1f times as many', summed, once, summed / greatest(once, 1D))"
     )
-    lines = _log(
+    return _log(
         totals,
         _finding(
             "DQ-006",
@@ -110,12 +108,17 @@ def panel_findings(plans: DataFrame) -> DataFrame:
         _finding("DQ-007", "'all'", "'denial_rate'", "impossible", "'lines deny more claims than they received'"),
         _finding("DQ-009", "'all'", "'issuer_claims_* (denormalization)'", "plan_lines", overstated, always=True),
     )
-    repeated = summarize(plans, ["plan_year", "plan_id"], copies="count(*)").where("copies > 1")
-    keys = _log(
-        summarize(repeated, shared=sum_or_zero("copies")),
-        _finding("DQ-008", "'all'", "'plan_year + plan_id'", "shared", "'lines have the plan and year of another'"),
+
+
+def key_findings(rows: DataFrame, is_line: str = IS_PLAN_LINE) -> DataFrame:
+    """In one pass over the ids of filed rows: rows that aren't plan lines (DQ-004), and repeated plans (DQ-008)."""
+    plans = summarize(rows, ["plan_year", "plan_id"], copies=f"count_if({is_line})", dropped=f"count_if(NOT {is_line})")
+    sums = {"dropped": "sum(dropped)", "shared": "sum(IF(copies > 1, copies, 0))", "overall": "grouping(plan_year)"}
+    return _log(
+        plans.rollup("plan_year").agg(*map(F.expr, named(sums))),
+        _footer_finding("dropped * (1 - overall)"),
+        _finding("DQ-008", "'all'", "'plan_year + plan_id'", "shared * overall", "'lines repeat a plan and year'"),
     )
-    return lines.unionByName(keys)
 
 
 def price_scope_finding(scope: DataFrame) -> DataFrame:
@@ -140,6 +143,11 @@ def upsert(log: DataFrame, findings: DataFrame) -> DataFrame:
     return combine(log.where(log.dq_id.isNull() | ~F.array_contains(kinds, log.dq_id)), findings)
 
 
+def of_severities(log: DataFrame, severities: Sequence[str] | None) -> DataFrame:
+    """The findings of the chosen severities, or all of them if there is no choice."""
+    return log if severities is None else log.where(log.severity.isin(list(severities)))
+
+
 def in_review_order(log: DataFrame, hide: Sequence[str] = ()) -> DataFrame:
     """The log without the hidden severities, ranked by severity and then kind. Tied rows share a rank."""
     shown = log.where(f"(severity IN ({texts(hide)})) IS NOT TRUE") if hide else log
@@ -175,5 +183,9 @@ def _finding(dq_id: str, plan_year: str, field: str, rows: str, what: str, alway
     }
 
 
+def _footer_finding(rows: str) -> dict[str, str]:
+    return _finding("DQ-004", "plan_year", "'issuer_id / plan_id'", rows, "'rows have no issuer id or no plan id'")
+
+
 def _log(counts: DataFrame, *findings: dict[str, str]) -> DataFrame:
     return counts.selectExpr(fan_out(findings)).where("logged").drop("logged")

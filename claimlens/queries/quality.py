@@ -1,5 +1,7 @@
 """Queries on the quality of the filings, and on the quality log itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import audit, dimensions, findings, funnel, panels, quality, reasons, scenarios, valuation
@@ -14,8 +16,8 @@ def quality_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     tables = Tables(spark, data_dir)
     log = findings.combine(
         findings.cell_findings(tables.raw_lines()),
-        findings.footer_findings(findings.dropped_rows(tables["plan_filings"])),
-        findings.panel_findings(tables.counted_lines()),
+        findings.key_findings(tables["plan_filings"]),
+        findings.figure_findings(tables.counted_lines()),
     )
     stored = Outputs.at(spark, output_dir).store("quality_log", log)
     return stored.select("dq_id", "plan_year", "field", "severity", "finding", "treatment", "rows_affected")
@@ -51,9 +53,10 @@ def issuer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issuer_consistency(Tables(spark, data_dir).raw_lines())
 
 
-def dq_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier findings above severity Low, ranked for review."""
-    return findings.in_review_order(Tables(spark, data_dir)["prior_findings"], hide=["Low"])
+def dq_log_review(spark: SparkSession, data_dir: str, severities: Sequence[str] | None = None) -> DataFrame:
+    """The earlier findings of the chosen severities, by default all but Low, ranked for review."""
+    chosen = findings.of_severities(Tables(spark, data_dir)["prior_findings"], severities)
+    return findings.in_review_order(chosen, hide=["Low"] if severities is None else [])
 
 
 def dq_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
