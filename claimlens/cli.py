@@ -1,11 +1,14 @@
-"""The command line: run a refresh, a streaming job or one query, or list the queries."""
+"""The command line: run a refresh, a streaming job or a query, or serve reports from what was published."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
-from functools import partial
 
-from claimlens.parameters import ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, ReportCase
+from pyspark.sql import DataFrame
+
+from claimlens.operators.reports import measure_report
+from claimlens.parameters import ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, TARGET_MIN_CLAIMS, ReportCase
+from claimlens.plans import dashboard
 from claimlens.plans.outputs import Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
@@ -14,6 +17,13 @@ from claimlens.sources.folder import InputFolder
 from claimlens.streaming.catalog import STREAMS
 from claimlens.streaming.runtime import await_all
 
+# The options that only some queries take, and what is said of a query that doesn't.
+_QUERY_OPTIONS = {
+    "output_dir": "publishes no files; use --save to keep its result",
+    "min_claims": "takes no --min-claims",
+    "severities": "takes no --severity",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -39,13 +49,33 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
-    if arguments.output:
-        if "output_dir" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{arguments.name} publishes no files; use --save to keep its result")
-        query = partial(query, output_dir=arguments.output)
-    result = query(build_session(), arguments.input)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    given = {option: value for option in _QUERY_OPTIONS if (value := getattr(arguments, option)) is not None}
+    for option in given:
+        if option not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} {_QUERY_OPTIONS[option]}")
+    _deliver(query(build_session(), arguments.input, **given), arguments.save)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    where = {}
+    for dimension, condition in arguments.where:
+        where[dimension] = f"{where.get(dimension, 'true')} AND ({condition})"
+    _deliver(measure_report(Outputs(build_session(), arguments.published).star(), arguments.by, where), arguments.save)
+
+
+def _dashboard(arguments: argparse.Namespace) -> None:
+    try:
+        session = dashboard.Session(arguments.session, arguments.min_claims, arguments.severities)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from refusal
+    outputs = Outputs(build_session(), arguments.published)
+    dashboard.publish_overview(outputs)
+    dashboard.serve(outputs, session).orderBy("position").show(truncate=40)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
 
@@ -82,9 +112,27 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=list(QUERIES), metavar="name", help="see 'claimlens list'")
     command.add_argument("input", help="folder of input tables")
     command.add_argument("--save", help="new folder for the whole result, as Parquet")
-    command.add_argument("--output", help="folder for the files that the query publishes, if it does")
+    command.add_argument("--output", dest="output_dir", help="folder for the files that the query publishes, if any")
+    command.add_argument("--min-claims", type=int, help="for payer benchmarks: the claims an issuer must have received")
+    command.add_argument("--severity", dest="severities", action="append", help="for the log review: one to show")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("report", help="evaluate all measures over a published star schema")
+    command.add_argument("published", help="output folder of a refresh")
+    command.add_argument("--by", action="append", default=[], metavar="DIMENSION.ATTRIBUTE", help="group by this")
+    command.add_argument(
+        "--where", action="append", nargs=2, default=[], metavar=("DIMENSION", "CONDITION"), help="filter, in SQL"
+    )
+    command.add_argument("--save", help="new folder for the whole result, as Parquet")
+    command.set_defaults(run=_report)
+
+    command = commands.add_parser("dashboard", help="publish the dashboard's tables for one reader")
+    command.add_argument("published", help="output folder of a refresh, to which the tables are added")
+    command.add_argument("--session", default="default", help="name of the reader's own subfolder")
+    command.add_argument("--min-claims", type=int, default=TARGET_MIN_CLAIMS, help="show payers from so many claims")
+    command.add_argument("--severity", dest="severities", action="append", help="one to show; by default all")
+    command.set_defaults(run=_dashboard)
+
     command = commands.add_parser("stream", help="work off the files that have landed since the last run")
     command.add_argument("job", choices=list(STREAMS))
     command.add_argument("input", help="folder with the job's landing folders, and any tables that it needs")

@@ -1,5 +1,7 @@
 """Benchmarks of issuers and plans against their peers. Ranks and medians are exact, for peer groups of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimlens.functions.rates import ratio
@@ -62,8 +64,11 @@ def issuer_scorecard(issuers: DataFrame, min_claims: float = BENCHMARK_MIN_CLAIM
     return scored.orderBy(["appeal_target_score", "issuer_id"], ascending=[False, True])
 
 
-def payer_quadrant(issuers: DataFrame, min_claims: float = TARGET_MIN_CLAIMS) -> DataFrame:
-    """Mark those of one year's large issuers that are above the median on both denials and overturns."""
+def payer_quadrant(issuers: DataFrame, min_claims: float = TARGET_MIN_CLAIMS, also: Sequence[str] = ()) -> DataFrame:
+    """Mark those of one year's large issuers that are above the median on both denials and overturns.
+
+    The highest denial rate comes first. ``also`` selects further columns of the issuers.
+    """
     large = issuers.selectExpr(
         "issuer_id",
         "issuer_name",
@@ -71,6 +76,7 @@ def payer_quadrant(issuers: DataFrame, min_claims: float = TARGET_MIN_CLAIMS) ->
         "issuer_claims_received_total AS claims_received",
         "denial_rate",
         "internal_overturn_rate AS overturn_rate",
+        *also,
     )
     cohort = materialize(
         large.where(f"claims_received >= {min_claims} AND denial_rate IS NOT NULL AND overturn_rate IS NOT NULL")
@@ -83,7 +89,7 @@ def payer_quadrant(issuers: DataFrame, min_claims: float = TARGET_MIN_CLAIMS) ->
     return derive(
         with_fixed_rows(cohort, medians),
         priority_target="denial_rate > median_denial_rate AND overturn_rate > median_overturn_rate",
-    )
+    ).orderBy(["denial_rate", "issuer_id"], ascending=[False, True])
 
 
 def plan_percentiles(plans: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ RATE_FLOORS = RateFloors()
 BENCHMARK_MIN_CLAIMS = 10_000
 TARGET_MIN_CLAIMS = 50_000
 
+# The minimum claims that a reader of the dashboard may choose.
+MIN_CLAIMS_RANGE = (10_000, 2_000_000)
+
 
 @dataclass(frozen=True)
 class CareSetting:

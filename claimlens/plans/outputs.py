@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens import storage
 from claimlens.fields import FLAGS, ISSUER_FIGURES, MEASURES, REASONS, TEXT_FIELDS
 from claimlens.operators.facts import CLAIM_MEASURES, STAR_TABLES, Star
-from claimlens.operators.funnel import MODEL_RATES
+from claimlens.operators.funnel import MODEL_RATES, STAGES
 from claimlens.operators.priorities import PRIORITY_COLUMNS
 from claimlens.operators.valuation import CALIBRATION_COLUMNS, MODEL_COLUMNS
 from claimlens.parallel import run_together
@@ -153,6 +153,42 @@ DATASETS = {
     "calibration": Dataset("csv", _CALIBRATION),
     "headline_metrics": Dataset("json", _HEADLINE),
     "refused_scenarios": Dataset("parquet", "scenario_id bigint, provider_id bigint, status string"),
+    "claim_ledger": Dataset(
+        "parquet",
+        """claim_id bigint, provider_id bigint, issuer_id bigint, experience_year int, denied_on date,
+        filed_reason string, denial_reason string, root_cause string, owner string, allowed_amount double,
+        denied_amount double, resubmissions bigint, appeals bigint, outcome string, recovered_amount double,
+        recovered_on date""",
+    ),
+    "monthly_denials": Dataset(
+        "parquet",
+        """provider_id bigint, denied_month date, root_cause string, owner string, claims bigint, denied_amount double,
+        recovered_amount double""",
+    ),
+    "refused_decisions": Dataset(
+        "parquet", "remit_id bigint, claim_id bigint, posted_at timestamp_ntz, step string, reason string"
+    ),
+    "unknown_adjustment_codes": Dataset("csv", "code string, adjustments bigint"),
+    "provider_inputs": Dataset("parquet", "provider_id bigint, input string, value double, source string"),
+    "dashboard_payers": Dataset(
+        "csv",
+        """issuer_id bigint, min_claims bigint, position bigint, issuer_name string, state string, plan_count bigint,
+        claims_received double, claims_denied double, denial_rate_pct double, appeal_rate_pct double,
+        overturn_pct double, median_denial_rate_pct double, median_overturn_pct double, priority_target boolean,
+        findings_shown bigint""",
+    ),
+    "dashboard_findings": Dataset("csv", FINDING_SCHEMA),
+    "dashboard_trend": Dataset(
+        "csv",
+        f"""experience_year int, issuers bigint, {_doubles(STAGES.values())},
+        {_doubles(f"{rate}_pct" for rate in MODEL_RATES)}""",
+    ),
+    "dashboard_states": Dataset(
+        "csv",
+        """state string, issuers bigint, claims_received double, claims_denied double, denial_rate_pct double,
+        appeal_rate_pct double, overturn_rate_pct double""",
+    ),
+    "dashboard_reconciliation": Dataset("csv", "plan_year string, plan_lines bigint, reconciling bigint, pct double"),
     "dim_date": Dataset("csv", "date_key int, experience_year int, plan_year_file int, is_latest boolean"),
     "dim_payer": Dataset("csv", _PAYER),
     "payer_history": Dataset("parquet", f"{_PAYER}, last_seen_year int, closed_in_year int"),

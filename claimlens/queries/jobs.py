@@ -1,13 +1,18 @@
 """Queries that run a whole job, or several of its stages, and report on what it published."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.fields import UNCLASSIFIED
 from claimlens.operators import dimensions, panels, pricing
+from claimlens.operators.reports import measure_report
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parallel import run_together
 from claimlens.parameters import EXPERIENCE_LAG_YEARS
-from claimlens.plans import analyze, harmonize, incremental, model, price, refresh
+from claimlens.plans import analyze, dashboard, harmonize, incremental, model, price, refresh
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.storage import materialize
@@ -27,6 +32,26 @@ _MAIN_DATASETS = (
     "fact_denials",
 )
 
+# Each standing report's attribute beside the year, and its filters by dimension.
+_STANDING_REPORTS = {
+    "state": (
+        "dim_geography.state",
+        {
+            "dim_date": "is_latest",
+            "dim_plan": "metal_level = 'Silver'",
+            "dim_denial_reason": f"denial_reason_code <> '{UNCLASSIFIED}'",
+        },
+    ),
+    "owner": ("dim_denial_reason.accountable_owner", {"dim_plan": "plan_type IN ('HMO', 'EPO')"}),
+    "payer": ("dim_payer.issuer_name", {}),
+}
+
+_STANDING_SESSIONS = (
+    dashboard.Session("default"),
+    dashboard.Session("wide", 10_000, ("Critical", "High")),
+    dashboard.Session("narrow", 2_000_000, ("Medium", "Low")),
+)
+
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage, from workbooks and payment data to reports and star schema, and sum up the run in one row."""
@@ -132,6 +157,34 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return model.model(outputs, tables.taxonomy())
 
 
+def star_measure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the star schema, and from it report all measures by year for each state, owner and payer."""
+    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
+    outputs.write_all(**model.build_star(tables.reconciled_lines(), tables.issuers_with_plans(), tables.taxonomy()))
+
+    def answer(name: str, attribute: str, where: dict[str, str]) -> DataFrame:
+        report = measure_report(outputs.star(), ["dim_date.experience_year", attribute], where)
+        return report.withColumnRenamed(report.columns[1], "member").select(F.lit(name).alias("report"), "*")
+
+    reports = run_together(spark, *(partial(answer, name, *report) for name, report in _STANDING_REPORTS.items()))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def dashboard_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sessions: Sequence[dashboard.Session] = _STANDING_SESSIONS,
+) -> DataFrame:
+    """Store the panels and the quality log, and serve the dashboard from them. Returns each session's payer table."""
+    outputs = Outputs.at(spark, output_dir)
+    harmonize.harmonize_filings(outputs, Tables(spark, data_dir)["plan_filings"])
+    serving = [partial(dashboard.serve, outputs, session) for session in sessions]
+    _, *tables = run_together(spark, partial(dashboard.publish_overview, outputs), *serving)
+    labelled = (payers.select(F.lit(session.name).alias("session"), "*") for session, payers in zip(sessions, tables))
+    return reduce(DataFrame.unionByName, labelled).orderBy("session", "position")
+
+
 def plan_year_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panels as they stood when the latest plan year began, then reload that year with its late files.
 

@@ -49,6 +49,12 @@ SCHEMAS = {
         f"{typed((assumption.name for assumption in ASSUMPTIONS), 'double')}, note string"
     ),
     "prior_findings": FINDING_SCHEMA,
+    "remittance_lines": (
+        "remit_id bigint, claim_id bigint, posted_at timestamp_ntz, step string, provider_id bigint, issuer_id bigint, "
+        "experience_year int, filed_reason string, allowed_amount double, paid_amount double, "
+        "adjustments array<struct<code:string,amount:double>>"
+    ),
+    "adjustment_codes": "code string, denial_reason string",
 }
 
 

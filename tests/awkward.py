@@ -41,6 +41,8 @@ def tables(seed: int) -> dict[str, list]:
         ],
         "provider_scenarios": [row for n in range(60) for row in [_scenario(rng, n)] * rng.choice((1, 1, 3))],
         "prior_findings": [_finding(rng) for _ in range(80)] * 2,
+        "remittance_lines": [row for n in range(2500) for row in [_decision(rng, n)] * rng.choice((1, 1, 1, 2))],
+        "adjustment_codes": list(zip(("10", "9", "A1", "a1", "B"), REASONS[-5:])),
     }
 
 
@@ -147,3 +149,22 @@ def _finding(rng: random.Random) -> tuple:
         rng.choice(_TEXTS),
         rng.choice((None, 0, 12)),
     )
+
+
+def _decision(rng: random.Random, remit_id: int) -> tuple:
+    amounts = (None, math.nan, math.inf, -5.0, 0.0, 20.0, 20.0, 75.5)
+    codes = (None, "10", "9", " 9\t", "A1", "a1", "b", "")
+    adjustments = [{"code": rng.choice(codes), "amount": rng.choice(amounts)} for _ in range(rng.randrange(5))]
+    return (
+        remit_id,
+        7 if rng.random() < 0.33 else rng.choice((None, *range(330))),
+        datetime(2024, 1, 31, 23, 30) + timedelta(hours=rng.randrange(6)),
+        rng.choice((*["denial", "resubmission"] * 4, "appeal", "appeal", "Denial", None)),
+        3 if rng.random() < 0.7 else rng.choice((None, 99, 1, 2)),
+        rng.choice((None, 1, 2)),
+        rng.choice((2022, 2023, 2024)),
+        rng.choice((None, *REASONS)),
+        rng.choice(amounts),
+        rng.choice(amounts),
+        rng.choice((adjustments, adjustments, [None, *adjustments], None)),
+    )

@@ -1,6 +1,7 @@
 """Small input tables and XLSX files, all made up for the tests."""
 
 import io
+import re
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -23,6 +24,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<code:string,amount:double>>": pa.list_(pa.struct({"code": pa.string(), "amount": pa.float64()})),
 }
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -30,7 +32,8 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 def arrow_table(schema: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
     """Rows, as dicts or tuples, under a flat DDL schema or that of the named input table. What is left out is null."""
-    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS.get(schema, schema).split(","))]
+    columns = re.split(r",\s", SCHEMAS.get(schema, schema))
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns)]
     records = [row if isinstance(row, Mapping) else dict(zip(dict(fields), row)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema(fields))
 
