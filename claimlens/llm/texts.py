@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -38,6 +38,11 @@ class Words(NamedTuple):
         return totals
 
 
+def send_single_blocks(spark: SparkSession) -> None:
+    """From now on, let the session pass rows to Python about a block at a time, which saves executors memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES * 15 // 16)
+
+
 def whole_text(column: str = "text") -> Column:
     """The column, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -37,13 +37,20 @@ class Encoder:
         self._tokenizer.no_padding()
         self._forget()
         probe = pa.array([_PROBE])
-        exact = (way for way in (self._recall_stems, self._recall) if _by_word(probe, way).equals(self._whole(probe)))
-        self._encode_words = next(exact, None)
-        self.drops_white_space = self._encode_words is not None
+        self.drops_white_space = _by_word(probe, self._recall).equals(self._whole(probe))
+        self._shares_stems = _by_word(probe, self._recall_stems).equals(self._whole(probe))
+
+    def __del__(self) -> None:
+        """Hand the memory back to the system, since the worker lives on for other jobs."""
+        vars(self).clear()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per non-null text, without special tokens added."""
-        return _by_word(texts, self._encode_words) if self.drops_white_space else self._whole(texts)
+        if not self.drops_white_space:
+            return self._whole(texts)
+        return _by_word(texts, self._recall_stems if self._shares_stems else self._recall)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())

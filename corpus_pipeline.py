@@ -3,16 +3,20 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. Its result is
 written as Parquet to the shared folder and read again, so a lost executor costs at most part of one stage. Nulls, empty
 texts and repeated rows fare as each operator's docstring says, and no documents give no sequences.
+
+Idle Python workers of one stage stay beside those of the next, so the stages keep their Arrow batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.llm import exact_dedup, language, mixing, queries, simhash
+from claimlens.llm.texts import send_single_blocks
 from claimlens.storage import materialize_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop documents that have no letters or are in none of these languages."""
+    send_single_blocks(spark)
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -23,6 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHash fingerprints are linked, keep the one with the smallest id."""
+    send_single_blocks(spark)
     return simhash.drop_near_copies(docs)
 
 
@@ -33,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats too, and say where each piece lies in the training sequences."""
+    send_single_blocks(spark)
     return queries.packing_manifest(docs)
 
 
