@@ -7,7 +7,7 @@ After Sanders, Schlag and Müller, "Communication Efficient Algorithms for Funda
 2. An owner answers each message with a bitmap of the fingerprints that it received more than once.
 3. Texts with such a fingerprint are *suspects*. They alone are shuffled, and compared byte by byte.
 
-Answers are zipped onto the partitions that asked, which is why this module uses RDDs: a join would shuffle the corpus.
+Answers are zipped onto the partitions that asked, since a join would shuffle the whole corpus.
 Texts are equal if they are identical after lower-casing A to Z. A null text equals the empty one.
 """
 
@@ -15,18 +15,17 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from claimlens.functions.sql import derive, summarize
 from claimlens.llm import golomb
+from claimlens.llm.rows import boxed, pinned, unboxed, zipped
 from claimlens.operators.skew import lookup
 from claimlens.storage import materialize_table
 
@@ -36,6 +35,7 @@ FINGERPRINTS_PER_OWNER = 1 << 23
 
 _MESSAGE = "sender int, owner int, sender_rows bigint, entries bigint, code binary"
 _ANSWER = "sender int, owner int, bitmap binary"
+_VERDICT = "sender int, sender_rows bigint, suspects binary"
 
 
 def group_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
@@ -44,13 +44,7 @@ def group_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
     Of equal texts exactly one row is kept: that with the largest ``doc_id``, a null id being the smallest. A repeated
     row is one more copy. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-
-    def digest(marked: tuple) -> tuple:
-        row, text, is_suspect = marked
-        return row["doc_id"], hashlib.sha256(text).hexdigest(), text if is_suspect else None
-
-    digests = _marked_rows(texts, spare_bits).map(digest).toDF("doc_id bigint, text_sha256 string, suspect binary")
+    digests = _marked_rows(docs.select("doc_id", "text"), spare_bits).select("row.doc_id", "text_sha256", "suspect")
     rows = materialize_table(derive(digests, row_id="monotonically_increasing_id()", is_suspect="suspect IS NOT NULL"))
     suspects = rows.where("is_suspect")
     # The bytes decide the groups. Their digests then name them, so that no text is shuffled a second time.
@@ -70,32 +64,37 @@ def group_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
     """The rows that :func:`group_copies` keeps, with all their columns as they were."""
-    raw = docs.withColumn("text", F.col("text").cast("binary"))
-    marked = _marked_rows(raw, spare_bits)
-    unique = marked.filter(lambda found: not found[2]).map(lambda found: found[0]).toDF(raw.schema)
-    suspects = marked.filter(lambda found: found[2]).map(lambda found: found[:2])
-    compared = suspects.toDF(StructType().add("row", raw.schema).add("suspect", "binary"))
-    kept = summarize(compared, ["suspect"], row="max_by(row, struct(row.doc_id, row.text))").select("row.*")
-    return unique.union(kept).withColumn("text", F.col("text").cast("string"))
-
-
-def _marked_rows(docs: DataFrame, spare_bits: int) -> RDD:
-    """Each row with its normalised text and whether it is a suspect, still in its own partition."""
-    context, total = docs.sparkSession.sparkContext, docs.count()
+    marked = _marked_rows(docs, spare_bits)
+    suspects = marked.where("suspect IS NOT NULL")
+    kept = summarize(suspects, ["suspect"], row="max_by(row, struct(row.doc_id, row.text))").select("row")
+    staying = unboxed(marked.where("suspect IS NULL").select("row").union(kept))
+    return staying.withColumn("text", F.col("text").cast("string"))
+
+
+def _marked_rows(docs: DataFrame, spare_bits: int) -> DataFrame:
+    """Each ``row``, still in its partition, with its ``text_sha256`` and, for a ``suspect``, its normalised text."""
+    raw, total = boxed(docs.withColumn("text", F.col("text").cast("binary"))), docs.count()
+    unmarked = derive(raw, text_sha256="string(NULL)", suspect="binary(NULL)")
     if total == 0:
-        return context.emptyRDD()
-    owners = max(context.defaultParallelism, math.ceil(total / FINGERPRINTS_PER_OWNER))
+        return unmarked
+    owners = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / FINGERPRINTS_PER_OWNER))
     exchange = _Exchange(owners, span=math.ceil((total << spare_bits) / owners))
 
-    rows = docs.rdd
-    sent = materialize_table(rows.mapPartitionsWithIndex(exchange.send).toDF(_MESSAGE))
+    rows = pinned(raw)
+    senders = rows.rdd.getNumPartitions()
+    sent = materialize_table(rows.selectExpr("struct(row.text) AS row").mapInArrow(exchange.send, _MESSAGE))
     answers = sent.repartitionById(owners, "owner").mapInArrow(exchange.answer, _ANSWER)
-    mail = sent.unionByName(answers, allowMissingColumns=True).repartitionById(rows.getNumPartitions(), "sender")
-    return rows.zip(mail.rdd.mapPartitions(exchange.receive)).mapPartitions(exchange.mark)
+    mail = sent.groupBy("sender").cogroup(answers.groupBy("sender"))
+    verdicts = mail.applyInArrow(lambda own, received: exchange.receive(own, received), _VERDICT)
+    # Zipping takes one row for each of the partition's. The first carries the verdict.
+    inboxes = verdicts.repartitionById(senders, "sender").selectExpr(
+        "explode(array_prepend(array_repeat(binary(NULL), int(sender_rows) - 1), suspects)) AS suspects"
+    )
+    return zipped(rows, inboxes).mapInArrow(exchange.mark, unmarked.schema)
 
 
-def _normalised(row: Row) -> bytes:
-    return bytes(row["text"] or b"").lower()
+def _normalised(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return ((text.as_py() or b"").lower() for text in batch["row"].field("text"))
 
 
 @dataclass(frozen=True)
@@ -109,14 +108,22 @@ class _Exchange:
         """The text's place in the owners' ranges."""
         return xxh3_64_intdigest(text) % (self.owners * self.span)
 
-    def send(self, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
+    def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One message per owner. A fingerprint is sent at most twice, so no group of copies can swamp its owner."""
-        fingerprints = np.fromiter((self.fingerprint(_normalised(row)) for row in rows), np.int64)
+        fingerprints = np.fromiter((self.fingerprint(text) for rows in batches for text in _normalised(rows)), np.int64)
         distinct, times = np.unique(fingerprints, return_counts=True)
         addressees, values = np.divmod(np.repeat(distinct, np.minimum(times, 2)), self.span)
-        owners, starts = np.unique(addressees, return_index=True)
-        for owner, part in zip(owners.tolist(), np.split(values, starts[1:])):
-            yield sender, owner, len(fingerprints), len(part), golomb.encode(part, self.span)
+        owners, starts, entries = np.unique(addressees, return_index=True, return_counts=True)
+        if len(owners):
+            yield pa.record_batch(
+                {
+                    "sender": np.full(len(owners), TaskContext.get().partitionId(), np.int32),
+                    "owner": owners.astype(np.int32),
+                    "sender_rows": np.full(len(owners), len(fingerprints)),
+                    "entries": entries,
+                    "code": [golomb.encode(part, self.span) for part in np.split(values, starts[1:])],
+                }
+            )
 
     def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each message to one owner, a bit per entry that tells whether its fingerprint arrived more than once."""
@@ -130,24 +137,25 @@ class _Exchange:
         flags = np.split((times > 1)[which], np.cumsum(inbox["entries"].to_numpy())[:-1])
         yield inbox.select(["sender", "owner"]).append_column("bitmap", [np.packbits(bits).tobytes() for bits in flags])
 
-    def receive(self, mail: Iterable[Row]) -> Iterator[frozenset | None]:
-        """One sender's suspect fingerprints, followed by padding, as zipping takes one item per row."""
-        mail = list(mail)
-        bitmaps = {item.owner: np.frombuffer(item.bitmap, np.uint8) for item in mail if item.code is None}
-        messages = [item for item in mail if item.code is not None]
-        suspects = set()
-        for message in messages:
-            flagged = np.unpackbits(bitmaps[message.owner], count=message.entries).astype(bool)
-            values = golomb.decode(message.code, message.entries, self.span)
-            suspects.update((message.owner * self.span + values[flagged]).tolist())
-        if messages:
-            yield frozenset(suspects)
-            yield from repeat(None, messages[0].sender_rows - 1)
-
-    def mark(self, pairs: Iterable[tuple[Row, frozenset | None]]) -> Iterator[tuple[Row, bytes, bool]]:
+    def receive(self, sent: pa.Table, answers: pa.Table) -> pa.Table:
+        """One sender's suspect fingerprints: those in its own messages whose bits came back set."""
+        suspects = []
+        for message, bitmap in zip(sent.sort_by("owner").to_pylist(), answers.sort_by("owner")["bitmap"], strict=True):
+            flagged = np.unpackbits(np.frombuffer(bitmap.as_py(), np.uint8), count=message["entries"]).astype(bool)
+            values = golomb.decode(message["code"], message["entries"], self.span)
+            suspects.append(message["owner"] * self.span + values[flagged])
+        verdict = sent.select(["sender", "sender_rows"]).slice(0, 1)
+        return verdict.append_column("suspects", pa.array([np.concatenate(suspects).tobytes()]))
+
+    def mark(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Recognise suspects by fingerprint, not by position, since a recomputed partition may have another order."""
-        suspects = frozenset()
-        for row, delivered in pairs:
-            suspects = delivered or suspects
-            text = _normalised(row)
-            yield row, text, self.fingerprint(text) in suspects
+        suspects = None
+        for batch in batches:
+            if suspects is None:
+                suspects = set(np.frombuffer(batch["suspects"][0].as_py(), np.int64).tolist())
+            digests, texts = [], []
+            for text in _normalised(batch):
+                digests.append(hashlib.sha256(text).hexdigest())
+                texts.append(text if self.fingerprint(text) in suspects else None)
+            suspect = pa.array(texts, pa.binary())
+            yield pa.record_batch({"row": batch["row"], "text_sha256": digests, "suspect": suspect})

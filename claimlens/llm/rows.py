@@ -21,3 +21,20 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
 def uniform(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but that the keys decide. A retried task draws the same one."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FRACTION_BITS) / float(1 << _FRACTION_BITS)
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """The rows with their partitions fixed, so that each later job finds a row in the same one. Nothing is stored."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
+def zipped(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two frames side by side without a shuffle. They need as many partitions, and as many rows in each.
+
+    This calls Spark's Java API, since the same zip in Python takes three worker processes per task.
+    """
+    spark = left.sparkSession
+    pairs = left._jdf.javaRDD().zip(right._jdf.javaRDD()).rdd()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(left._jdf.encoder(), right._jdf.encoder())
+    return DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark).select("_1.*", "_2.*")

@@ -57,7 +57,7 @@ def test_dropping_keeps_whole_rows_also_where_partitions_are_empty(spark):
 def test_only_copies_and_a_few_others_become_suspects(spark):
     docs = spark.range(6000, numPartitions=5).selectExpr("binary(IF(id % 3 = 0, 'Hot', string(id))) AS text")
     marked = exact_dedup._marked_rows(docs, exact_dedup.SPARE_BITS).collect()
-    suspects = Counter(text for _, text, is_suspect in marked if is_suspect)
+    suspects = Counter(row.suspect for row in marked if row.suspect is not None)
     assert suspects.pop(b"hot") == 2000
     assert len(suspects) < 20
 
