@@ -1,7 +1,7 @@
 """Estimating withheld outpatient prices as a provider factor times a procedure factor.
 
-The factors must balance: for each provider and each procedure, estimated dollars equal published dollars. Providers and
-their prices stay on the executors. The model, a few numbers for each procedure code, is solved in :mod:`balance`.
+The factors must balance: for each provider and each procedure, estimated dollars equal published dollars. Providers
+and their prices stay on the executors. The model, a few numbers per procedure code, is solved in :mod:`balance`.
 """
 
 import pyarrow as pa

@@ -40,8 +40,8 @@ def with_segments(behaviour: DataFrame, segments: int = 4) -> DataFrame:
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
     points = assembler.transform(summarize(standardized, _AXES, weight="double(count(*))"))
     attainable = points.limit(segments).count()
-    if attainable == 0:
-        return derive(rows, segment="int(NULL)", distance="double(NULL)")
+    if attainable <= 1:
+        return derive(rows, segment="1", distance="0D")
 
     # A cluster can end up empty, or the fit stop too soon; a more patient start then gets its turn.
     for seed in range(_STARTS):

@@ -1,8 +1,8 @@
 """A keyed table that takes each batch of a stream at about the cost of that batch.
 
 A batch becomes a new *layer*, and readers merge the layers. To keep these few, a new layer absorbs those below it that
-aren't much larger, so there are at most about log2(rows) of them, and a row is rewritten about as often. No file is ever
-changed; a layer is superseded by a later one that covers its batches.
+aren't much larger, so there are at most about log2(rows) of them, and a row is rewritten about as often. No file is
+ever changed; a layer is superseded by a later one that covers its batches.
 """
 
 import re

@@ -28,7 +28,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files under a folder, in the shape of the ``filing_workbooks`` table, and whether each ``shares_id``."""
     files = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)
     # The listing that Spark made for the scan becomes a table where it is, in the JVM.
-    paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
     workbooks = identify_workbooks(with_empty_files(files.selectExpr("*", LISTED_AS), listed.toDF("listed_as")))

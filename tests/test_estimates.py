@@ -235,7 +235,9 @@ def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
         overturns.fit_prior(builders.frame(spark, "appeals_filed double, appeals_overturned double", [(9, 1), (8, 6)]))
     monkeypatch.setattr(segments, "_STARTS", 1)
     monkeypatch.setattr(segments, "_MAX_MISPLACED", -1)
-    payers = builders.frame(spark, "denial_rate double, appeal_rate double, overturn_rate double", [(0.1, 0.2, 0.3)])
+    profiles = [(0.1, 0.2, 0.3), (0.4, 0.2, 0.3)]
+    payers = builders.frame(spark, "denial_rate double, appeal_rate double, overturn_rate double", profiles)
+    assert segments.with_segments(payers.limit(1)).first()[-2:] == (1, 0)
     with pytest.raises(RuntimeError, match="did not settle"):
         segments.with_segments(payers)
 

@@ -142,8 +142,8 @@ def test_a_filter_reaches_only_the_facts_that_have_its_dimension(spark, folder,
     by = ["--by", "dim_payer.issuer_id", "--by", "dim_denial_reason.denial_reason_code"]
     where = ["--where", "dim_payer", "issuer_id > 1", "--where", "dim_payer", "issuer_id < 3"]
     cli.main(["report", str(tmp_path), *by, *where, "--save", str(tmp_path / "report")])
-    report = spark.read.parquet(str(tmp_path / "report")).select("issuer_id", "claims_denied", "denials", "reason_share")
-    assert report.collect() == [(2, 12_000, 20, 0.5)] * 2
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert report.select("issuer_id", "claims_denied", "denials", "reason_share").collect() == [(2, 12_000, 20, 0.5)] * 2
 
     star = Outputs(spark, str(tmp_path)).star()
     (total,) = measure_report(star, where={"dim_geography": "state = 'AA'"}).collect()

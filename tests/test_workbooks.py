@@ -102,8 +102,8 @@ def test_files_with_like_names_stay_apart_and_a_repeated_id_is_refused(spark, tm
     assert len(ids) == len(set(ids)) == 4 and 7 in ids
 
     add("b_py2025_id7.xlsx")
-    with pytest.raises(ValueError, match="the id 7"):
-        workbooks.read_workbooks(spark, str(tmp_path))
+    decoded = workbooks.decode_workbooks(workbooks.read_workbooks(spark, str(tmp_path))).where("file_id = 7")
+    assert [(row.status, row.row_num) for row in decoded.collect()] == [("shared_id", None)] * 2
 
 
 def test_harmonizing_accounts_for_every_file_row_and_column(spark, tmp_path):
