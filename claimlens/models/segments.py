@@ -46,7 +46,7 @@ def with_segments(behaviour: DataFrame, segments: int = 4) -> DataFrame:
     # A cluster can end up empty, or the fit stop too soon; a more patient start then gets its turn.
     for seed in range(_STARTS):
         patience = {"maxIter": 200 << seed, "tol": 10.0 ** (-3 - seed)}
-        model = KMeans(k=segments, seed=seed, initSteps=segments, weightCol="weight", **patience).fit(points)
+        model = KMeans(k=attainable, seed=seed, initSteps=segments, weightCol="weight", **patience).fit(points)
         placed = _with_distances(model.transform(assembler.transform(standardized)))
         found, misplaced = placed.selectExpr("max(segment)", "avg(int(array_min(distances) < distance))").first()
         if found == attainable and misplaced <= _MAX_MISPLACED:
