@@ -77,20 +77,23 @@ def near_edges(nodes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows:
     """
     # A mask that hides few enough bits leaves no room for a crowd, however many routes lead a node to its bucket.
     crowded = f"members > {bucket_rows} AND bit_count(~mask) > {max(bucket_rows.bit_length() - 1, max_distance)}"
-    pending, masks, edges = derive(materialize_table(nodes.distinct()), coarse="0L"), [0], []
-    while masks:
-        # The masks depend on the settings alone. With the default ones there are at most 15 ** 3.
-        refined = [{"coarse": coarse, "mask": mask} for coarse in masks for mask in cover(coarse, max_distance)]
-        tables = pending.join(F.broadcast(nodes.sparkSession.createDataFrame(pa.Table.from_pylist(refined))), "coarse")
+    first_masks = F.lit(cover(0, max_distance)).cast("array<bigint>")
+    tables, edges = materialize_table(nodes.distinct()).withColumn("mask", F.explode(first_masks)), []
+    while True:
         entries = tables.selectExpr("node", "mask", "xxhash64(mask, node & mask) AS bucket")
         shared = materialize_table(summarize(entries, ["bucket"], members="count(*)").where("members > 1"))
         met = materialize_table(where_derived(lookup(entries, shared, "bucket", "node"), "members > 1"))
 
         small = summarize(met.where(f"NOT ({crowded})"), ["bucket"], nodes="sort_array(collect_set(node))")
         edges.append(small.select("nodes").mapInArrow(partial(_link, max_distance), "node bigint, parent bigint"))
-        pending = met.where(crowded).selectExpr("node", "mask AS coarse").distinct()
         masks = [row.mask for row in met.where(crowded).select("mask").distinct().collect()]
-    return reduce(lambda some, more: some.union(more), edges)
+        if not masks:
+            return reduce(lambda some, more: some.union(more), edges)
+
+        # The masks depend on the settings alone. With the default ones there are at most 15 ** 3.
+        refined = [{"coarse": coarse, "mask": mask} for coarse in masks for mask in cover(coarse, max_distance)]
+        pending = met.where(crowded).selectExpr("node", "mask AS coarse").distinct()
+        tables = pending.join(F.broadcast(nodes.sparkSession.createDataFrame(pa.Table.from_pylist(refined))), "coarse")
 
 
 def cover(mask: int, max_distance: int) -> list[int]:

@@ -74,7 +74,8 @@ def test_awkward_rows_and_near_copies_equal_brute_force(spark):
     assert_same_rows(kept.collect(), staying)
 
 
-def test_the_query_equals_brute_force(spark, small_tables):
+def test_the_query_equals_brute_force_without_a_cross_join(spark, small_tables, configure):
+    configure({"spark.sql.crossJoin.enabled": "false"})
     rows = queries.documents(spark, small_tables).select("doc_id", "text").collect()
     assert_same_rows(queries.near_duplicates(spark, small_tables).collect(), _expected(rows))
 
