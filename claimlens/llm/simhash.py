@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimlens.functions.sql import derive, summarize, where_derived
+from claimlens.llm.rows import boxed, unboxed
 from claimlens.llm.texts import per_text, whole_text
 from claimlens.operators.components import roots
 from claimlens.operators.skew import lookup, with_group_values
@@ -52,11 +53,9 @@ def group_near_copies(
     that a chain of links reaches. Null and wordless texts link like any other. A repeated row is returned again. A row
     without an id links others, but names no component. Other columns are ignored, and no rows give no rows.
     """
-    prints = materialize_table(docs.select("doc_id", fingerprint(whole_text(), shingle_words).alias("node")))
-    linked = roots(near_edges(prints.select("node"), max_distance))
-    rooted = derive(lookup(prints, linked, "node", "doc_id"), root="coalesce(parent, node)")
-    named = with_group_values(rooted, ["root"], "doc_id", component_id="min(doc_id)")
-    return named.selectExpr("doc_id", "format_string('%016x', node) AS fingerprint", "component_id")
+    return _components(docs, F.col("doc_id"), shingle_words, max_distance).selectExpr(
+        "name AS doc_id", "format_string('%016x', node) AS fingerprint", "first_name AS component_id"
+    )
 
 
 def drop_near_copies(
@@ -64,10 +63,12 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each component the document with the smallest id, with all its columns.
 
-    Documents are dropped by id. So rows that share an id stay or go together, and rows without one stay.
+    A null id counts as the largest, and a hash of the text settles ties, so texts that share an id are judged each on
+    its own. Rows with the same id and text are one document, and stay or go together. No rows give no rows.
     """
-    dropped = group_near_copies(docs, shingle_words, max_distance).where("doc_id > component_id").select("doc_id")
-    return docs.join(materialize_table(dropped), "doc_id", "left_anti").select(docs["*"])
+    name = F.expr("struct(doc_id IS NULL AS lacks_id, coalesce(doc_id, 0) AS id, xxhash64(text) AS digest)")
+    dropped = where_derived(_components(docs, name, shingle_words, max_distance), "name > first_name").select("name")
+    return unboxed(boxed(docs, name=name).join(materialize_table(dropped), "name", "left_anti"))
 
 
 def near_edges(nodes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -110,6 +111,14 @@ def cover(mask: int, max_distance: int) -> list[int]:
     return sorted(((mask | bits) + 2**63) % 2**64 - 2**63 for bits in shown)
 
 
+def _components(docs: DataFrame, name: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``name``, its fingerprint as ``node``, and the ``first_name`` in its component."""
+    prints = materialize_table(docs.select(name.alias("name"), fingerprint(whole_text(), shingle_words).alias("node")))
+    linked = roots(near_edges(prints.select("node"), max_distance))
+    rooted = derive(lookup(prints, linked, "node", "name"), root="coalesce(parent, node)")
+    return with_group_values(rooted, ["root"], "name", first_name="min(name)")
+
+
 def _majority_bits(words: list[bytes], shingle_words: int) -> bytes:
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(words[first:] for first in range(width))))

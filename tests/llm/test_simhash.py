@@ -74,6 +74,15 @@ def test_awkward_rows_and_near_copies_equal_brute_force(spark):
     assert_same_rows(kept.collect(), staying)
 
 
+def test_one_document_of_a_group_stays_when_ids_are_shared_or_missing(spark, like_a_cluster):
+    first, second, third, unrelated = (corpus.prose(50, seed) for seed in range(4))
+    rows = [(1, first), (2, f"{first} "), (None, f" {first}"), (2, unrelated)]
+    rows += [(None, second), (None, f"{second}\n"), (3, third), (3, f"{third}\t")]
+    kept = simhash.drop_near_copies(frame(spark, "doc_id bigint, text string", rows)).collect()
+    expected = [(1, first), (2, unrelated), (None, second), (3, third)]
+    assert_same_rows([(row.doc_id, row.text.strip()) for row in kept], expected)
+
+
 def test_the_query_equals_brute_force_without_a_cross_join(spark, small_tables, configure):
     configure({"spark.sql.crossJoin.enabled": "false"})
     rows = queries.documents(spark, small_tables).select("doc_id", "text").collect()
