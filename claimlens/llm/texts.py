@@ -14,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Working arrays are some tens of times the size of their text, so tasks take this much of it at a time.
 BLOCK_BYTES = 1 << 22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -40,7 +41,7 @@ class Words(NamedTuple):
 
 def send_single_blocks(spark: SparkSession) -> None:
     """From now on, let the session pass rows to Python about a block at a time, which saves executors memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES * 15 // 16)
+    spark.conf.set(BATCH_SETTING, BLOCK_BYTES * 15 // 16)
 
 
 def whole_text(column: str = "text") -> Column:

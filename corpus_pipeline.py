@@ -10,7 +10,7 @@ Idle Python workers of one stage stay beside those of the next, so the stages ke
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.llm import exact_dedup, language, mixing, queries, simhash
-from claimlens.llm.texts import send_single_blocks
+from claimlens.llm.texts import BATCH_SETTING, send_single_blocks
 from claimlens.storage import materialize_table
 
 
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder, and return the last one's result."""
-    docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` table in the folder, and return the last one's result.
+
+    Afterwards the session has its own Arrow batch size again.
+    """
+    docs, batch_bytes = queries.documents(spark, sf_dir), spark.conf.get(BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            docs = materialize_table(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_bytes)
     return docs

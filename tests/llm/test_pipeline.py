@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from claimlens.llm.texts import BATCH_SETTING
 from claimlens.storage import materialize_table
 from tests.llm import corpus
 
@@ -34,6 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids["source_mixing"]
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_the_session_keeps_its_batch_size(spark, tmp_path, configure):
+    configure({BATCH_SETTING: "32m"})
     corpus.docs(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(BATCH_SETTING) == "32m"
