@@ -1,13 +1,13 @@
 """Packing tokenized documents into training sequences with little padding.
 
-The steps are :func:`cut_pieces`, :func:`pack` and :func:`sequences`. A document is cut only where it exceeds the
-window. Just the histogram of lengths leaves the executors; :mod:`packing_plan` turns it into patterns, and each piece
-finds its place in them by its rank.
+The steps are :func:`cut_pieces`, :func:`pack` or :func:`pack_tightly`, and :func:`sequences`. A document is cut where
+it exceeds the window, and by :func:`pack_tightly` also where its length would leave much padding. Just the histogram of
+lengths leaves the executors; :mod:`packing_plan` turns it into patterns, and each piece finds its place by its rank.
 """
 
 import os
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from claimlens.storage import materialize_table
 WINDOW, END_ID, TOKENIZER = 4096, 2, "word_bpe_49k.json"
 
 _PIECE = pa.schema({**dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()), "ids": pa.binary()})
+_ORDER = ("length", "draw", "serial")
 _PLACE = ("length", "first_rank", "pieces", "first_sequence", "repeats", "first_offset")
 
 
@@ -68,17 +69,27 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = packing_plan.DEPT
     of equal length take their places in the order of a hash. ``depth`` is the most pieces in a combination that least
     squares may use; the greedy rest has no such limit. No pieces give no rows.
     """
-    keys = {"length": F.col("length"), "draw": F.xxhash64("doc_id", "start"), "serial": F.monotonically_increasing_id()}
-    stored = materialize_table(boxed(pieces, **keys))
-    fitting = f"IF(length BETWEEN 1 AND {window}, length, raise_error('A piece is empty or exceeds the window'))"
-    histogram = dict(stored.groupBy(F.expr(fitting)).count().collect())
-    # Each pattern all but uses up a length or a solved combination, so the window bounds this table.
-    places = pieces.sparkSession.createDataFrame(_places(histogram, packing_plan.plan(histogram, window, depth)))
+    stored, histogram = _counted(pieces, window)
+    return _placed(stored, histogram, packing_plan.plan(histogram, window, depth))
 
-    ranked = with_dense_key(stored, "rank", list(keys))
-    own = derive(ranked.join(F.broadcast(places), "length"), nth="rank - first_rank").where("nth >= 0 AND nth < pieces")
-    placed = derive(own, sequence_id="first_sequence + nth % repeats", offset="first_offset + nth div repeats * length")
-    return unboxed(placed, "sequence_id", "offset")
+
+def pack_tightly(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    depth: int = packing_plan.DEPTH,
+    max_padding: float = packing_plan.MAX_PADDING,
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """:func:`pack` with at most ``max_padding`` of padding, one sequence aside, whatever the lengths are.
+
+    Pieces also need their ``ids``. Only if whole pieces can't meet the bound are some cut further, which reads
+    ``pieces`` a second time. ``columns`` are the SQL expressions to carry along, evaluated after all cuts.
+    """
+    stored, histogram = _counted(pieces.selectExpr(*columns), window)
+    cuts, patterns = packing_plan.plan_with_cuts(histogram, window, depth, max_padding)
+    if cuts:
+        stored, histogram = _counted(_cut_further(pieces, cuts).selectExpr(*columns), window)
+    return _placed(stored, histogram, patterns)
 
 
 def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -92,6 +103,40 @@ def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
     return derive(joined, ids=f"rpad(ids, {window * ID_BYTES}, X'{struct.pack('<I', pad_id).hex()}')")
 
 
+def _counted(pieces: DataFrame, window: int) -> tuple[DataFrame, dict[int, int]]:
+    """The pieces, stored with the columns that rank them, and how many there are of each length."""
+    keys = F.col("length"), F.xxhash64("doc_id", "start"), F.monotonically_increasing_id()
+    stored = materialize_table(boxed(pieces, **dict(zip(_ORDER, keys))))
+    fitting = f"IF(length BETWEEN 1 AND {window}, length, raise_error('A piece is empty or exceeds the window'))"
+    return stored, dict(stored.groupBy(F.expr(fitting)).count().collect())
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Replace each piece of a listed length by its parts. The window bounds the table of these."""
+    parts = [
+        {"whole": whole, "skipped": skipped, "part": part}
+        for whole, own in cuts.items()
+        for skipped, part in zip(accumulate(own, initial=0), own)
+    ]
+    listed = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(parts)))
+    cut = derive(
+        boxed(pieces, whole=F.col("length")).join(listed, "whole", "left"),
+        start="row.start + coalesce(skipped, 0)",
+        length="coalesce(part, whole)",
+        ids=f"coalesce(substring(row.ids, int(skipped) * {ID_BYTES} + 1, int(part) * {ID_BYTES}), row.ids)",
+    )
+    return unboxed(cut, "start", "length", "ids")
+
+
+def _placed(stored: DataFrame, histogram: Mapping[int, int], patterns: Iterable[packing_plan.Pattern]) -> DataFrame:
+    # Each pattern all but uses up a length or a solved combination, so the window bounds this table.
+    places = stored.sparkSession.createDataFrame(_places(histogram, patterns))
+    ranked = with_dense_key(stored, "rank", _ORDER)
+    own = derive(ranked.join(F.broadcast(places), "length"), nth="rank - first_rank").where("nth >= 0 AND nth < pieces")
+    placed = derive(own, sequence_id="first_sequence + nth % repeats", offset="first_offset + nth div repeats * length")
+    return unboxed(placed, "sequence_id", "offset")
+
+
 def _places(histogram: Mapping[int, int], patterns: Iterable[packing_plan.Pattern]) -> pa.Table:
     """For each pattern and length, the run of ranks that it takes and where these pieces go."""
     lengths = sorted(histogram)

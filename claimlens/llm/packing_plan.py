@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 DEPTH, GRID_STEPS = 4, 256
+MAX_PADDING = 0.02
 
 _TOLERANCE = 1e-9
 _PIVOTS_PER_STEP = 20
@@ -26,6 +27,10 @@ class Pattern(NamedTuple):
     pieces: Mapping[int, int]
     repeats: int
 
+    def tokens(self) -> int:
+        """How many tokens one of the sequences holds."""
+        return sum(length * count for length, count in self.pieces.items())
+
 
 def plan(histogram: Mapping[int, int], window: int, depth: int = DEPTH, grid_steps: int = GRID_STEPS) -> list[Pattern]:
     """Patterns that together hold exactly the counted pieces, none of which is longer than the window."""
@@ -48,6 +53,31 @@ def plan(histogram: Mapping[int, int], window: int, depth: int = DEPTH, grid_ste
     return patterns
 
 
+def plan_with_cuts(
+    histogram: Mapping[int, int], window: int, depth: int = DEPTH, max_padding: float = MAX_PADDING
+) -> tuple[dict[int, list[int]], list[Pattern]]:
+    """The parts into which to cut the lengths that pack badly, and a :func:`plan` for the pieces after that.
+
+    No combination helps if most pieces fill just over half a window. So while padding exceeds ``max_padding``, one
+    sequence aside, the lengths in loose patterns are cut at a half, a quarter or a lesser such share of the window.
+    """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be from 0 to 1")
+    parts, least = {length: [length] for length in histogram}, math.ceil((1 - max_padding) * window)
+    tokens = sum(length * count for length, count in histogram.items())
+    while True:
+        counts = Counter()
+        for length, own in parts.items():
+            for part in own:
+                counts[part] += histogram[length]
+        patterns = plan(counts, window, depth)
+        if (sum(pattern.repeats for pattern in patterns) - 1) * least <= tokens:
+            return {length: own for length, own in parts.items() if len(own) > 1}, patterns
+        loose = {length for pattern in patterns if pattern.tokens() < least for length in pattern.pieces}
+        split = {length: _split(length, window) for length in loose - {1}}
+        parts = {length: [cut for part in own for cut in split.get(part, [part])] for length, own in parts.items()}
+
+
 def solve_repeats(combinations: np.ndarray, wanted: np.ndarray) -> dict[int, float]:
     """The positive repeats, by row of ``combinations``, that come nearest to the ``wanted`` count of each size.
 
@@ -74,6 +104,13 @@ def solve_repeats(combinations: np.ndarray, wanted: np.ndarray) -> dict[int, flo
     return dict(zip(active.tolist(), repeats.tolist()))
 
 
+def _split(length: int, window: int) -> tuple[int, int]:
+    share = window
+    while share >= length:
+        share //= 2
+    return share, length - share
+
+
 def _least_squares(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(columns @ columns.T + _TOLERANCE * np.eye(len(columns)), columns @ target)
 

@@ -110,5 +110,5 @@ def cycled_rates(sized: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces, each with a checksum in place of its ids."""
-    checksum = "crc32(ids) AS ids_crc32"
-    return packing.pack(packing.cut_pieces(docs).selectExpr("doc_id", "start", "length", checksum, "doc_tokens"))
+    columns = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack_tightly(packing.cut_pieces(docs), columns=columns)

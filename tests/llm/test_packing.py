@@ -24,6 +24,20 @@ def _ids(raw):
     return np.frombuffer(raw, "<u4").tolist()
 
 
+def _assert_tight_and_whole(pieces, ids):
+    covered, filled = defaultdict(int), defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(own))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) <= 4096 and sum(filled.values()) > 0.97 * 4096 * len(filled)
+
+
 @pytest.fixture(scope="module")
 def tokenize():
     tokenizer = Tokenizer.from_str(_definition())
@@ -61,6 +75,21 @@ def test_least_squares_finds_the_perfect_packing_that_greed_misses():
     assert packing_plan.plan({4: 1000, 3: 2000}, 10) == [packing_plan.Pattern({4: 1, 3: 2}, 1000)]
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 50), st.integers(1, 40) | st.integers(1, 10**11)), st.sampled_from([0, 0.1]))
+def test_cuts_bound_the_padding_of_any_histogram(histogram, max_padding):
+    cuts, patterns = packing_plan.plan_with_cuts(histogram, 50, max_padding=max_padding)
+    total = sum(length * count for length, count in histogram.items())
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in cuts.items())
+    assert sum(pattern.tokens() * pattern.repeats for pattern in patterns) == total
+    assert (sum(pattern.repeats for pattern in patterns) - 1) * 50 * (1 - max_padding) <= total
+
+
+def test_only_lengths_that_pack_badly_are_cut():
+    assert packing_plan.plan_with_cuts({2100: 1000, 1990: 1000}, 4096)[0] == {}
+    assert packing_plan.plan_with_cuts({2100: 1000, 4096: 10}, 4096)[0] == {2100: [2048, 52]}
+
+
 def test_the_solved_repeats_are_optimal():
     random = np.random.default_rng(0)
     combinations, wanted = random.integers(0, 12, (9, 3)), random.integers(0, 1000, 12).astype(float)
@@ -88,18 +117,22 @@ def test_awkward_documents_can_be_read_back_from_the_sequences(spark, tokenize):
 
 def test_the_query_places_every_id_once_with_little_padding(spark, small_tables, tokenize):
     ids = {row.doc_id: tokenize(row.text) for row in queries.documents(spark, small_tables).collect()}
-    pieces = queries.packed_pieces(spark, small_tables).collect()
-    covered, filled = defaultdict(int), defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.start):
-        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
-        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(own))
-        assert piece.doc_tokens == len(ids[piece.doc_id])
-        covered[piece.doc_id] += piece.length
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id]
-        filled[piece.sequence_id] += piece.length
-    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert max(filled.values()) <= 4096 and sum(filled.values()) > 0.97 * 4096 * len(filled)
+    _assert_tight_and_whole(queries.packed_pieces(spark, small_tables).collect(), ids)
+
+
+def test_copies_that_fill_just_over_half_a_window_leave_little_padding(spark, tokenize):
+    rows = [(n, "one two three " * 700 if n % 10 else None, None, None) for n in range(200)]
+    pieces = queries.packing_manifest(corpus.docs(spark, rows)).collect()
+    _assert_tight_and_whole(pieces, {n: tokenize(text) for n, text, *_ in rows})
+
+
+def test_further_cuts_keep_repeated_rows_and_clashing_columns(spark, tokenize):
+    text = "one two three " * 12
+    pieces = packing.cut_pieces(corpus.docs(spark, [(None, text, None, None)] * 40), window=64)
+    packed = packing.pack_tightly(corpus.with_clashing_columns(pieces, "whole", "part"), 64).collect()
+    assert len(packed) > 40 and {(piece.whole, piece.part) for piece in packed} == {("whole", "part")}
+    read = Counter(placed for piece in packed for placed in enumerate(_ids(piece.ids), piece.start))
+    assert read == dict.fromkeys(enumerate(tokenize(text)), 40)
 
 
 def test_no_documents_give_no_rows(spark):
