@@ -1,7 +1,7 @@
 """The two facts of the star schema, and the check that their keys resolve.
 
 Looking up a key never adds or drops a row. The plan, payer and state dimensions grow with the data and carry no
-broadcast hint: Spark picks the join from their measured size.
+broadcast hint: Spark picks the join from their measured size. A plan or state with many rows is spread over tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -52,7 +52,7 @@ Star = Mapping[str, DataFrame]
 def fact_claims(issuers: DataFrame, dim_payer: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """One row per issuer-year, keyed to the payer's current version, so that its history reads as one series."""
     current = dim_payer.where("is_current").select("issuer_id", "payer_key")
-    return _claims_columns(issuers.join(current, "issuer_id", "left"), dim_geography)
+    return _claims_columns(issuers.join(current, "issuer_id", "left"), issuers, dim_geography)
 
 
 def fact_claims_as_of(issuers: DataFrame, dim_payer: DataFrame, dim_geography: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def fact_claims_as_of(issuers: DataFrame, dim_payer: DataFrame, dim_geography: D
     versions = dim_payer.drop("state").withColumnRenamed("issuer_id", "payer_id")
     in_force = F.expr("issuer_id = payer_id AND experience_year BETWEEN valid_from_year AND valid_to_year")
     keyed = issuers.drop("issuer_name").join(versions, in_force, "left")
-    return _claims_columns(keyed, dim_geography, "issuer_name", "is_current")
+    return _claims_columns(keyed, issuers, dim_geography, "issuer_name", "is_current")
 
 
 def denials_by_reason(plans: DataFrame, *keep: str) -> DataFrame:
@@ -83,8 +83,9 @@ def fact_denials(
     """One row per plan line and reason with denials. Plan and state are looked up before the lines multiply."""
     columns = ["experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS]
     lines = plans.selectExpr(*columns, f"{line_position(plans)} AS position")
-    with_plan = lookup(lines, dim_plan.select("plan_id", "plan_key"), "plan_id", spread_by="position")
-    keyed = with_plan.join(dim_geography, "state", "left")
+    hot = hot_keys(lines, ["plan_id", "state"])
+    with_plan = lookup(lines, dim_plan.select("plan_id", "plan_key"), "plan_id", "position", hot["plan_id"])
+    keyed = lookup(with_plan, dim_geography, "state", "position", hot["state"])
     denials = denials_by_reason(keyed, "date_key", "plan_key", "geo_key", "reason_reconciles")
     return with_reason_dimension(denials, dim_denial_reason).select(
         *FOREIGN_KEYS["fact_denials"], "denials", "reason_reconciles"
@@ -158,7 +159,9 @@ def _with_presence(rows: DataFrame, star: Star, keys: Sequence[str]) -> DataFram
     return rows.alias("fact").withColumns({f"has_{key}": found.exists() for key, found in matches.items()})
 
 
-def _claims_columns(keyed: DataFrame, dim_geography: DataFrame, *payer_columns: str) -> DataFrame:
-    return keyed.join(dim_geography, "state", "left").selectExpr(
+def _claims_columns(keyed: DataFrame, issuers: DataFrame, dim_geography: DataFrame, *payer_columns: str) -> DataFrame:
+    """The hot states are looked for in ``issuers``, which has the same rows as ``keyed`` and costs no join."""
+    hot = hot_keys(issuers, ["state"])["state"]
+    return lookup(keyed, dim_geography, "state", "issuer_id, experience_year", hot).selectExpr(
         "experience_year AS date_key", "payer_key", *payer_columns, "geo_key", "plan_count", *named(CLAIM_MEASURES)
     )

@@ -15,7 +15,7 @@ from claimlens.functions.strings import clean_code
 from claimlens.operators import valuation
 from claimlens.operators.funnel import MODEL_RATES
 from claimlens.operators.scenarios import base_values, colocated
-from claimlens.operators.skew import with_fixed_rows
+from claimlens.operators.skew import lookup, with_fixed_rows
 from claimlens.parameters import ASSUMPTIONS, BENCHMARK_MIN_CLAIMS, STANDARD_ANNUAL_CLAIMS, Assumptions
 from claimlens.storage import materialize_table
 
@@ -151,7 +151,8 @@ def under_state_rates(providers: DataFrame, state_funnel: DataFrame, rates: Data
     complete = state_funnel.dropna(subset=["state", *MODEL_RATES])
     # Stored, the states have a measured size to plan the join by, and a shuffle of their own if they are many.
     states = materialize_table(complete.selectExpr("state", f"struct({', '.join(MODEL_RATES)}) AS own"))
-    located = colocated(derive(providers, state=clean_code("state")).join(states, "state", "left"), "provider_id")
+    cleaned = derive(providers, state=clean_code("state"))
+    located = colocated(lookup(cleaned, states, "state", spread_by="provider_id"), "provider_id")
     variants = [
         {"applied": "true", **{rate: f"IF(own IS NULL, {rate}, own.{rate})" for rate in MODEL_RATES}},
         {"applied": "false", **{rate: rate for rate in MODEL_RATES}},

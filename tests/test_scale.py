@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.fields import REASONS
 from claimlens.operators import facts, ordering, peers, scenarios, sheets, skew
 from claimlens.operators.components import with_component
 from claimlens.queries.catalog import QUERIES
@@ -61,6 +62,27 @@ class TestOnManyPartitions:
             assert viewed.where(f"label = -{key}").count() == viewed.count() == 30_000
             assert largest_partition_share(viewed) < 0.2
 
+    def test_a_hot_state_is_spread_while_the_facts_are_built(self, spark):
+        ids = spark.range(30_000).selectExpr("id", "id AS issuer_id", "string(id) AS plan_id", "string(id) AS state")
+        lines = ids.selectExpr(
+            "issuer_id",
+            "plan_id",
+            "IF(id % 3 = 0, '0', state) AS state",
+            "id AS line_id",
+            "2026 AS plan_year",
+            "2024 AS experience_year",
+            "true AS reason_reconciles",
+            *(f"1D AS {count}" for count in ("plan_count", *facts.CLAIM_MEASURES.values(), *REASONS)),
+        )
+        states, plans = ids.selectExpr("state", "id AS geo_key"), ids.selectExpr("plan_id", "id AS plan_key")
+        payers = ids.selectExpr("issuer_id", "id AS payer_key", "true AS is_current")
+        reasons = frame(spark, "reason_key int, denial_reason_code string", list(enumerate(REASONS)))
+        claims, denials = facts.fact_claims(lines, payers, states), facts.fact_denials(lines, plans, reasons, states)
+        for fact, per_line in ((claims, 1), (denials, len(REASONS))):
+            counts = fact.selectExpr("count(*)", "count(geo_key)", "count_if(geo_key = 0)").first()
+            assert tuple(counts) == (30_000 * per_line, 30_000 * per_line, 10_000 * per_line)
+            assert largest_partition_share(fact) < 0.2
+
     def test_a_hot_group_gets_its_values_in_many_tasks(self, spark):
         rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, -1, id div 10) AS k")
         counted = skew.with_group_values(rows, ["k"], "id", n="count(*)")
