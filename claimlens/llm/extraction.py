@@ -9,6 +9,7 @@ Null HTML is an empty page. Pages with the same outline and text count once, so
 template. A page whose URL names no host is judged by itself, like the only page of a host.
 """
 
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from claimlens.functions.sql import derive, summarize, where_derived
+from claimlens.functions.sql import derive, summarize
 from claimlens.llm import page_pruning
 from claimlens.llm.page_outline import Outline
 from claimlens.llm.page_pruning import SiteTree, Standing
@@ -25,8 +26,9 @@ from claimlens.llm.texts import whole_text
 from claimlens.operators.skew import lookup, with_group_values
 from claimlens.storage import materialize_table
 
-# A node belongs to the tree if this share of the host's pages have it. So a tree is at most 100 average pages large.
-MIN_SHARE = 0.01
+# Nodes on this share of a host's pages, at most 100 average pages' worth, go to all its pages. A rarer one is joined to
+# just the pages that have it. Up to a half, the share doesn't change the result.
+COMMON_SHARE = 0.01
 
 # Up to so many nodes in all, about 40 MB, the trees are broadcast. Beyond, pages are shuffled to their trees.
 BROADCAST_NODES = 500_000
@@ -37,7 +39,9 @@ _PAGES_AT_ONCE = 256
 
 
 def site_trees(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
-    """Per ``host``, its ``tree``: each recurring node's key and :class:`Standing`. It can be stored and reused.
+    """The key and :class:`Standing` of every node on two or more pages of a ``host``. It can be stored and reused.
+
+    A host's common nodes are the ``tree`` of one row, whose ``rare_node`` is null. Each other node has its own row.
 
     On the ``m`` pages that have a node, a layout or a line of text that occurs on ``k`` has the entropy
     ``log(k) / log(m)``. Importance is 1 less the mean of that, where lines count by their length.
@@ -68,14 +72,25 @@ def site_trees(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     )
     recurring = with_group_values(materialize_table(nodes.where("pages > 1")), ["host"], "node", site="max(pages)")
     standings = derive(
-        where_derived(recurring, f"pages >= {MIN_SHARE} * site"),
+        recurring,
         share="pages / site",
         presentation="round(1 - layout_logs / (pages * ln(pages)), 9)",
         content="round(coalesce(1 - try_divide(text_logs, characters * ln(pages)), 1), 9)",
-        prose="characters / pages",
+    )
+    holdings = summarize(
+        standings.selectExpr("host", "holder AS node", "characters", "content"),
+        ["host", "node"],
+        all_text="sum(characters)",
+        varying_text=f"sum(characters * greatest(content, {page_pruning.MIN_IMPORTANCE}))",
+    )
+    weighed = derive(
+        standings.join(holdings, ["host", "node"], "left"),
+        held="coalesce(all_text / pages, 0)",
+        informative="round(coalesce(varying_text / pages, 0), 9)",
+        rare_node=f"IF(share < {COMMON_SHARE}, node, NULL)",
     )
     tree = f"sort_array(collect_list(struct(node, {', '.join(Standing._fields)})))"
-    return materialize_table(summarize(standings, ["host"], tree=tree))
+    return materialize_table(summarize(weighed, ["host", "rare_node"], tree=tree))
 
 
 def extract(
@@ -90,21 +105,56 @@ def extract(
 
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_at_once(batches):
-            sites, texts = {}, []
-            for host, tree, html in zip(batch["host"].to_pylist(), batch["tree"], batch["html"].to_pylist()):
-                if host not in sites:
-                    sites[host] = _site_tree(tree)
-                texts.append(page_pruning.main_text(Outline(html), sites[host], trust_markup))
+            common, texts = {}, []
+            hosts, sources = batch["host"].to_pylist(), batch["html"].to_pylist()
+            for host, html, tree, rare in zip(hosts, sources, batch["tree"], batch["rare"]):
+                if host not in common:
+                    common[host] = _standings(tree)
+                site = SiteTree(ChainMap(common[host], _standings(rare)) if rare.is_valid else common[host])
+                texts.append(page_pruning.main_text(Outline(html), site, trust_markup))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     hosted = pages.select("page_id", "url", _host().alias("host"), _html().alias("html"))
-    if trees.selectExpr("coalesce(sum(size(tree)), 0)").first()[0] <= broadcast_nodes:
-        paired = hosted.join(F.broadcast(trees), "host", "left")
-    else:
-        paired = lookup(hosted, trees, "host", "page_id, url")
+    hosted = _with_rare_nodes(hosted, trees.where("rare_node IS NOT NULL"), broadcast_nodes)
+    paired = _paired(hosted, trees.where("rare_node IS NULL"), "host", "tree", broadcast_nodes)
     return paired.mapInArrow(prune, pages.select("page_id", "url", F.lit("").alias("text")).schema)
 
 
+def _with_rare_nodes(hosted: DataFrame, rare: DataFrame, broadcast_nodes: int) -> DataFrame:
+    """Add ``rare``, the standings of the page's own rare nodes, or null. Finding them parses the page once more."""
+
+    def list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_at_once(batches):
+            keys = [[node.key for node in Outline(html).nodes] for html in batch["html"].to_pylist()]
+            yield batch.select(["host", "digest"]).append_column("nodes", pa.array(keys, pa.list_(pa.int64())))
+
+    hosts = rare.select("host").distinct()
+    if not (host_count := hosts.count()):
+        return hosted.withColumn("rare", F.lit(None).cast(rare.schema["tree"].dataType))
+    asking = digested = derive(hosted, digest="sha2(concat(host, ' ', html), 256)")
+    if host_count <= broadcast_nodes:
+        asking = digested.join(F.broadcast(hosts), "host", "semi")
+    schema = "host string, digest string, nodes array<bigint>"
+    listed = asking.select("host", "digest", "html").mapInArrow(list_nodes, schema).dropDuplicates(["digest"])
+    wanted = materialize_table(listed).selectExpr("host", "digest", "explode(nodes) AS node")
+    found = lookup(
+        wanted.selectExpr("digest", "concat(host, ' ', node) AS place"),
+        rare.selectExpr("concat(host, ' ', rare_node) AS place", "tree[0] AS standing"),
+        "place",
+        "digest",
+    )
+    own = summarize(found, ["digest"], rare="collect_list(standing)").where("size(rare) > 0")
+    return _paired(digested, materialize_table(own), "digest", "rare", broadcast_nodes).drop("digest")
+
+
+def _paired(pages: DataFrame, table: DataFrame, key: str, nodes: str, broadcast_nodes: int) -> DataFrame:
+    """Give each page the list of ``nodes`` that the table has for its ``key``, or null."""
+    table = table.select(key, nodes)
+    if table.selectExpr(f"coalesce(sum(size({nodes})), 0)").first()[0] <= broadcast_nodes:
+        return pages.join(F.broadcast(table), key, "left")
+    return lookup(pages, table, key, "page_id, url")
+
+
 def _host() -> Column:
     return F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
 
@@ -131,6 +181,6 @@ def _observations(outline: Outline, trust_markup: bool) -> np.ndarray:
     return np.array(sorted(rows), np.int64)
 
 
-def _site_tree(tree: pa.ListScalar) -> SiteTree:
+def _standings(tree: pa.ListScalar) -> dict[int, Standing]:
     columns = [column.to_numpy().tolist() for column in tree.values.flatten()] if tree.is_valid else []
-    return SiteTree({node: Standing(*standing) for node, *standing in zip(*columns)})
+    return {node: Standing(*standing) for node, *standing in zip(*columns)}

@@ -19,7 +19,7 @@ ATTENUATION = 0.9
 NOISE_RATIO, SEQUEL_RATIO = 0.25, 0.2
 
 # Text that never varies still weighs this much, so that a site whose pages all carry one article keeps it.
-_MIN_IMPORTANCE = 0.05
+MIN_IMPORTANCE = 0.05
 _DECLARED_BONUS = 4.0
 _AUTHORED = PARAGRAPHS | ITEMS | GROUPINGS
 
@@ -37,36 +37,35 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Standing(NamedTuple):
-    """What the pages of a site show of one node. The defaults are for a node that no other page has."""
+    """What the pages of a site show of one node. The defaults are for a node that no other page has.
+
+    ``held`` is the prose that a container usually holds, and ``informative`` the part of that which varies.
+    """
 
     share: float = 0.0
     styles: int = 0
     presentation: float = 1.0
     content: float = 1.0
-    prose: float | None = None
     holder: int | None = None
+    held: float = 0.0
+    informative: float = 0.0
 
 
 _UNSEEN = Standing()
 
 
 class SiteTree:
-    """The standings of a site's recurring nodes, by key."""
+    """The standings of a site's recurring nodes, by key. A page needs its own, and those on most of the pages."""
 
     def __init__(self, standings: Mapping[int, Standing]) -> None:
-        self.standings, self.held, self.informative = standings, defaultdict(float), defaultdict(float)
-        for node in standings.values():
-            if node.holder in standings:
-                usual = node.prose * node.share / standings[node.holder].share
-                self.held[node.holder] += usual
-                self.informative[node.holder] += usual * max(node.content, _MIN_IMPORTANCE)
+        self.standings = standings
 
     def is_bystander(self, key: int) -> bool:
         """Whether the container stands beside a far heavier one on other pages, as their shares of pages prove."""
-        return key in self.standings and any(
-            self.informative.get(key, 0) < SEQUEL_RATIO * amount
-            and self.standings[key].share + self.standings[other].share > 1.5
-            for other, amount in self.informative.items()
+        own = self.standings.get(key)
+        return own is not None and any(
+            own.informative < SEQUEL_RATIO * other.informative and own.share + other.share > 1.5
+            for other in self.standings.values()
         )
 
 
@@ -124,12 +123,12 @@ def main_text(outline: Outline, site: SiteTree, trust_markup: bool) -> str:
     for node in outline.nodes:
         declared[node] = node if trust_markup and _is_declared(node) else declared[node.parent]
 
-    held = {holder_of[block.node]: site.held.get(holder_of[block.node].key, 0.0) for block in blocks}
+    held = {holder_of[block.node]: site.standings.get(holder_of[block.node].key, _UNSEEN).held for block in blocks}
     for block in blocks:
         if site.standings.get(block.node.key, _UNSEEN).holder != holder_of[block.node].key:
             held[holder_of[block.node]] += block.prose
     weights = {
-        node: prose * max(importance[node], _MIN_IMPORTANCE) * (_DECLARED_BONUS if declared[node] else 1)
+        node: prose * max(importance[node], MIN_IMPORTANCE) * (_DECLARED_BONUS if declared[node] else 1)
         for node, prose in held.items()
     }
     main = max(weights, key=weights.get)

@@ -72,6 +72,23 @@ def test_entropy_alone_finds_the_articles_also_where_a_third_are_copies(spark, b
     assert all(_alone(row[2]) != wanted[2] for row, wanted in zip(rows, expected))
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, extraction.BROADCAST_NODES])
+def test_a_template_on_under_a_hundredth_of_a_large_host_is_still_removed(spark, broadcast_nodes):
+    rows, expected = _site({"opaque": UNDECLARED["opaque"]}, [*range(1, 21), 3])
+    others = [(n, f"https://opaque.example/{n}", corpus.prose(12, n)) for n in range(100, 2600)]
+    pages = frame(spark, PAGES, rows + [(n, url, f"<div class=other><p>{text}</div>") for n, url, text in others])
+    found = extraction.extract(pages, extraction.site_trees(pages, False), False, broadcast_nodes)
+    assert_same_rows(found.collect(), expected + others)
+
+
+def test_rare_nodes_count_towards_what_a_common_container_holds(spark):
+    sources = [f"<p>{n:04}</p>{f'<h2>{n:0300}</h2>' * (n < 2)}" for n in range(300)]
+    trees = extraction.site_trees(frame(spark, PAGES, [(0, "//host/", page) for page in sources])).collect()
+    tags = {node.key: node.tag for node in Outline(sources[0]).nodes}
+    found = {tags[node.node]: (row.rare_node is not None, node.held) for row in trees for node in row.tree}
+    assert found == {"body": (False, 6), "p": (False, 0), "h2": (True, 0)}
+
+
 @pytest.mark.parametrize("numbers", [[1], [1, 2], range(1, 12)])
 def test_declared_furniture_goes_even_if_it_varies_and_outweighs_the_article(spark, numbers):
     rows, expected = _site(DECLARED, numbers)
