@@ -1,37 +1,32 @@
 """Predicting a byte bit by bit, from the counts of several contexts (Mahoney, "Adaptive Weighing of Context Models").
 
 A *gram* is a byte and the five before it, as one integer whose lowest byte is the one predicted. Each context of 0 to 5
-bytes is hashed into a table of zero and one counts, and predicts a bit by their odds. A logistic mixer adds up these
+bytes has zero and one counts of its own, and predicts a bit by their odds. A logistic mixer adds up these
 log-odds, with weights chosen by a gate: how much evidence the contexts have. An adaptive map then refines the result.
 """
 
-from itertools import accumulate
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 GRAM_BYTES = 6
 
-# The slots in the table of each context length: primes, by which a context is hashed.
-SLOTS = (251, 65521, 262139, 1048573, 2097143, 8388593)
-
-# The tables lie end to end, in whole segments. All the bits that follow one context are counted in the same segment.
-SEGMENT_SLOTS = 1 << 14
-*FIRST_SLOTS, ALL_SLOTS = accumulate((-(-slots // SEGMENT_SLOTS) * SEGMENT_SLOTS for slots in SLOTS), initial=0)
-CONTEXT_MASKS = tuple(256 ** (length + 1) - 256 for length in range(GRAM_BYTES))
-
 # The gate counts the contexts that have seen at least so many bits, and notes whether the longest saw only one value.
 _EVIDENCE = (1, 6, 48)
 _GATES = 2 * (GRAM_BYTES + 1) ** len(_EVIDENCE)
 _SHIFTS = np.arange(7, -1, -1)[:, np.newaxis]
 _PRIOR_COUNT = np.float32(0.3)
-_MAX_COUNT = np.iinfo(np.uint16).max
 
 # The map has a knot at every whole log-odds within this range, for each partial byte.
 _MAX_LOG_ODDS = 12
 _KNOT_ODDS = np.tile(1 / (1 + np.exp(-np.arange(-_MAX_LOG_ODDS, _MAX_LOG_ODDS + 2))), 256)
 _KNOT_PRIOR = 16.0
 _LEARNING_RATE, _GRAMS_PER_STEP = 0.1, 256
+_GRAMS_AT_ONCE = 1 << 11
+
+# For each context length: counts by distinct ending, bit value and bit, and which ending each gram has.
+_BitCounts = list[tuple[np.ndarray, np.ndarray]]
 
 
 class Experience(NamedTuple):
@@ -43,23 +38,23 @@ class Experience(NamedTuple):
     knot_uses: np.ndarray
 
 
-def count_segment(slots: np.ndarray, following: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """One segment's zero and one counts, from how often each byte followed each context slot.
+def count_contexts(grams: np.ndarray, times: np.ndarray, lengths: Iterable[int]) -> np.ndarray:
+    """Two rows: the sorted keys of each context and a byte that followed it, and how often it did.
 
-    Counts too large for 16 bits are scaled down together, which keeps their odds.
+    A key holds the whole context, so no two share counts. Tables for rising lengths can be laid end to end.
     """
-    nodes, bits = _bit_path(following)
-    cells = 2 * (slots % SEGMENT_SLOTS ^ nodes) + bits
-    counts = np.bincount(cells.ravel(), np.tile(times, 8), 2 * SEGMENT_SLOTS).reshape(-1, 2)
-    scale = np.maximum(counts.max(axis=1, keepdims=True) / _MAX_COUNT, 1)
-    return np.rint(counts / scale).astype(np.uint16)
+    tables = []
+    for length in lengths:
+        keys, index = np.unique(_keys(grams, length), return_inverse=True)
+        tables.append([keys, np.bincount(index, times).astype(np.int64)])
+    return np.hstack(tables)
 
 
 class Mixer:
-    """The gated weights and the adaptive map over given count tables."""
+    """The gated weights and the adaptive map over a table from :func:`count_contexts`."""
 
     def __init__(self, counts: np.ndarray, experience: Experience | None = None) -> None:
-        self.counts = counts
+        self.keys, self.times_before = counts[0], np.concatenate([[0], np.cumsum(counts[1])])
         self.weights = np.full((GRAM_BYTES, _GATES), 1 / GRAM_BYTES, np.float32)
         self.gate_uses = np.zeros(_GATES)
         self.knot_ones, self.knot_uses = np.zeros((2, len(_KNOT_ODDS)))
@@ -70,13 +65,16 @@ class Mixer:
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each gram."""
-        nodes, bits = _bit_path(grams & 0xFF)
-        mixed = self._mix(*self._opinions(grams, nodes))
-        knots, beyond = _between_knots(mixed, nodes)
         mapped = ((self.knot_ones + _KNOT_PRIOR * _KNOT_ODDS) / (self.knot_uses + _KNOT_PRIOR)).astype(np.float32)
-        refined = mapped[knots] * (1 - beyond) + mapped[1:][knots] * beyond
-        one = (_squash(mixed) + refined) / 2
-        return -np.log2(np.where(bits, one, 1 - one)).sum(axis=0)
+        counts, costs = self._bit_counts(grams), np.empty(len(grams))
+        for some in _slices(len(grams), _GRAMS_AT_ONCE):
+            nodes, bits = _bit_path(grams[some] & 0xFF)
+            mixed = self._mix(*self._opinions(counts, some, nodes))
+            knots, beyond = _between_knots(mixed, nodes)
+            refined = mapped[knots] * (1 - beyond) + mapped[1:][knots] * beyond
+            one = (_squash(mixed) + refined) / 2
+            costs[some] = -np.log2(np.where(bits, one, 1 - one)).sum(axis=0, dtype=np.float64)
+        return costs
 
     def learn(self, grams: np.ndarray, times: np.ndarray) -> Experience:
         """Learn online: predict a few grams, move the weights and the map by the errors, and go on to the next.
@@ -84,11 +82,10 @@ class Mixer:
         The grams are among those counted, so each bit is taken out of the counts while it is predicted. Otherwise the
         longest context would always seem right.
         """
-        squares = np.zeros(self.weights.shape)
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            some, weight = grams[start : start + _GRAMS_PER_STEP], np.tile(times[start : start + _GRAMS_PER_STEP], 8)
-            nodes, bits = _bit_path(some & 0xFF)
-            log_odds, gates = self._opinions(some, nodes, withheld=bits.astype(np.float32))
+        counts, squares = self._bit_counts(grams), np.zeros(self.weights.shape)
+        for some in _slices(len(grams), _GRAMS_PER_STEP):
+            (nodes, bits), weight = _bit_path(grams[some] & 0xFF), np.tile(times[some], 8)
+            log_odds, gates = self._opinions(counts, some, nodes, withheld=bits.astype(np.float32))
             mixed = self._mix(log_odds, gates)
 
             errors = weight * (bits - _squash(mixed)).ravel()
@@ -103,14 +100,30 @@ class Mixer:
                 np.add.at(self.knot_ones, knot.ravel(), weight * (share * bits).ravel())
         return Experience((self.weights * self.gate_uses).ravel(), self.gate_uses, self.knot_ones, self.knot_uses)
 
+    def _bit_counts(self, grams: np.ndarray) -> _BitCounts:
+        """Bytes that begin with the same bits are neighbours in the table, so each count is the sum of one run."""
+        found = []
+        for length in range(GRAM_BYTES):
+            keys, index = np.unique(_keys(grams, length), return_inverse=True)
+            counts = np.empty((len(keys), 2, 8), np.float32)
+            for some in _slices(len(keys), _GRAMS_AT_ONCE):
+                own = keys[some]
+                bounds = np.vstack([own & ~0xFF, (own | 0xFF) + 1, (own >> _SHIFTS | 1) << _SHIFTS])
+                first, last = self.keys.searchsorted([bounds[0, 0], bounds[1, -1]])
+                low, high, *middles = self.times_before[first + self.keys[first:last].searchsorted(bounds)]
+                for place, (middle, bit) in enumerate(zip(middles, own >> _SHIFTS & 1)):
+                    counts[some, 0, place], counts[some, 1, place] = middle - low, high - middle
+                    low, high = np.where(bit, middle, low), np.where(bit, high, middle)
+            found.append((counts, index))
+        return found
+
     def _opinions(
-        self, grams: np.ndarray, nodes: np.ndarray, withheld: np.ndarray | None = None
+        self, bit_counts: _BitCounts, some: slice, nodes: np.ndarray, withheld: np.ndarray | None = None
     ) -> tuple[list[np.ndarray], np.ndarray]:
         """Each context's log-odds of a one, and the gate; all by bit and gram."""
         log_odds, levels = [], np.zeros((len(_EVIDENCE), *nodes.shape), np.uint8)
-        for mask, slots, first in zip(CONTEXT_MASKS, SLOTS, FIRST_SLOTS):
-            counts = self.counts.take(first + (grams & mask) % slots ^ nodes, axis=0)
-            zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+        for counts, index in bit_counts:
+            zeros, ones = counts.take(index[some], axis=0).transpose(1, 2, 0).copy()
             if withheld is not None:
                 zeros, ones = np.maximum(zeros + withheld - 1, 0), np.maximum(ones - withheld, 0)
             log_odds.append(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)))
@@ -127,6 +140,15 @@ class Mixer:
         return mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
 
+def _keys(grams: np.ndarray, length: int) -> np.ndarray:
+    """Each gram's last byte and so many before it, behind that length."""
+    return length << 8 * GRAM_BYTES | grams & (256 ** (length + 1) - 1)
+
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def _bit_path(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of a byte's bits from the top, the bits before it behind a leading one, and the bit itself."""
     so_far = (following + 256) >> _SHIFTS

@@ -3,6 +3,10 @@
 The model reads a text as its words with A to Z lower-cased, joined by single spaces and closed by a line feed. What it
 predicts depends only on a few bytes, so the corpus is first reduced to the counts of its grams, and each distinct gram
 is expanded into bits once instead of at every occurrence. :mod:`bit_mixer` describes the model itself.
+
+The counts are exact and grow with the corpus. Grams are hashed to shards by the three bytes before their last, so a
+shard has all that is known of its longer contexts. The costs of the most frequent grams are broadcast and added up in
+place; every other gram is sent to its shard.
 """
 
 import math
@@ -14,32 +18,45 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from claimlens.functions.sql import derive, summarize
+from claimlens.functions.sql import derive, double, summarize
 from claimlens.llm import bit_mixer
-from claimlens.llm.bit_mixer import GRAM_BYTES, SEGMENT_SLOTS, Experience, Mixer
+from claimlens.llm.bit_mixer import GRAM_BYTES, Experience, Mixer
+from claimlens.llm.rows import boxed, unboxed
 from claimlens.llm.texts import blocks, byte_view, hashed, per_text, whole_text
 from claimlens.storage import materialize_table
 
 GRAMS_PER_STREAM = 1 << 17
 
+# The costs of at most so many grams, 50 MB, are broadcast. A shard answers for about so many others in one go.
+FREQUENT_GRAMS, REQUESTS_AT_ONCE = 1 << 22, 1 << 18
+
+# Contexts of fewer bytes than this are broadcast. The alphabet bounds their number, whatever the corpus's size.
+_SHARD_BYTES = 3
+
+# Costs are whole numbers of these parts of a bit, so that their sums don't depend on their order.
+_UNITS_PER_BIT = 1 << 23
+
 # Tabs stand before each text as its first context. Normalised text has none, so they are never predicted.
 _LEAD_IN = "\t"
-_GRAMS_AT_ONCE, _LOOKUPS_AT_ONCE, _MEMO_BITS = 1 << 11, 1 << 17, 22
+_LOOKUPS_AT_ONCE, _MEMO_BITS, _RARE = 1 << 17, 22, -1
 
 
 class CompressionModel(NamedTuple):
-    """The count tables, whose size is fixed at 47 MB, and what the mixer learned over them."""
+    """The ``counts`` of short contexts, all ``grams`` with their ``times``, and what the mixer learned over them."""
 
     counts: Broadcast
+    grams: DataFrame
+    shards: int
     experience: Experience | None
 
 
 def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
     """Learn from every byte of every text. A null text is empty, and repeated rows count again.
 
-    The grams are dealt to streams that each train a mixer online; their weights are then averaged by use. The result
+    Each shard is a stream that trains a mixer online; their weights are then averaged by use. The result
     doesn't depend on how the rows are partitioned. Without rows, the model spends 8 bits on every byte.
     """
 
@@ -50,50 +67,76 @@ def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(count, "gram bigint, times bigint")
     grams = materialize_table(summarize(counted.where(f"gram & 255 <> {ord(_LEAD_IN)}"), ["gram"], times="sum(times)"))
-    counts = docs.sparkSession.sparkContext.broadcast(_count_tables(grams))
-    return CompressionModel(counts, _train_mixer(grams, counts, seed))
+    endings = grams.selectExpr(f"gram & {256**_SHARD_BYTES - 1} AS gram", "times")
+    short = _counts(summarize(endings, ["gram"], times="sum(times)").toArrow(), range(_SHARD_BYTES))
+    shards = math.ceil(grams.count() / GRAMS_PER_STREAM)
+    model = CompressionModel(docs.sparkSession.sparkContext.broadcast(short), grams, max(shards, 1), None)
+    return model._replace(experience=_train_mixer(model, seed)) if shards else model
 
 
-def with_scores(docs: DataFrame, model: CompressionModel) -> DataFrame:
+def with_scores(docs: DataFrame, model: CompressionModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Add or replace ``score``, the log10 probability of the whole text, and its ``bits_per_byte``.
 
     The model learns nothing from the texts it scores, so a score depends on its own text alone. A null or empty text
-    is the closing line feed by itself. Each row stays one row.
+    is the closing line feed by itself. Each row stays one row, and ``frequent_grams`` doesn't change the result.
+    """
+    return finish_scores(begin_scores(docs, model, frequent_grams), model)
+
+
+def begin_scores(docs: DataFrame, model: CompressionModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+    """The half of :func:`with_scores` that reads the text. It leaves its working values in ``score``.
+
+    :func:`finish_scores` stores and shuffles the rows, so a text that is no longer needed is best dropped in between.
     """
-    memo = _CostMemo(model)
+    memo = _CostMemo(docs.sparkSession.sparkContext.broadcast(_frequent_costs(model, frequent_grams)))
 
     def measure(texts: pa.Array) -> pa.Array:
         grams, starts = _grams(texts)
         costs = np.concatenate([memo.costs(part) for part in _parts(grams, _LOOKUPS_AT_ONCE)])
-        bits = np.add.reduceat(costs, starts, dtype=np.float64)
-        sizes = np.diff(starts, append=len(grams)) - (GRAM_BYTES - 1)
-        return pa.StructArray.from_arrays([bits * -math.log10(2), bits / sizes], ["score", "bits_per_byte"])
-
-    measured = per_text(measure, "score double, bits_per_byte double", whole_text())
-    return docs.withColumns({"score": measured["score"], "bits_per_byte": measured["bits_per_byte"]})
+        missing, bounds = np.flatnonzero(costs == _RARE), np.append(starts, len(grams))
+        costs[missing] = 0
+        rare = pa.ListArray.from_arrays(missing.searchsorted(bounds).astype(np.int32), grams[missing])
+        fields = np.add.reduceat(costs, starts, dtype=np.int64), np.diff(bounds) - (GRAM_BYTES - 1), rare
+        return pa.StructArray.from_arrays(fields, ["cost", "size", "rare"])
+
+    return docs.withColumn("score", per_text(measure, "cost bigint, size bigint, rare array<bigint>", whole_text()))
+
+
+def finish_scores(begun: DataFrame, model: CompressionModel) -> DataFrame:
+    """Let the shards cost the grams that :func:`begin_scores` left, and give ``score`` and ``bits_per_byte``."""
+    slim = boxed(begun, seen=F.col("score")).withColumn("row", F.col("row").withField("score", F.lit(0)))
+    rows = materialize_table(slim.selectExpr("row", "seen.*", "monotonically_increasing_id() AS row_id"))
+    rare = _shard_costs(rows.selectExpr("row_id AS asker", "explode(rare) AS gram"), model)
+    rest = summarize(rare.selectExpr("asker AS row_id", "cost"), ["row_id"], rare_cost="sum(cost)")
+    scored = derive(
+        rows.drop("rare").join(rest, "row_id", "left"),
+        bits=f"(cost + coalesce(rare_cost, 0)) / {_UNITS_PER_BIT}",
+        score=f"bits * {double(-math.log10(2))}",
+        bits_per_byte="bits / size",
+    )
+    return unboxed(scored, "score", "bits_per_byte")
 
 
 class _CostMemo:
-    """One task's memory of what grams cost. Each has one slot, and is costed again if another has taken that."""
+    """One task's memory of what grams cost. Each has one slot, and is looked up again if another has taken that."""
 
-    def __init__(self, model: CompressionModel) -> None:
-        self._model = model
+    def __init__(self, frequent: Broadcast) -> None:
+        self._frequent = frequent
 
     @cached_property
-    def _state(self) -> tuple[Mixer, np.ndarray, np.ndarray]:
-        mixer = Mixer(self._model.counts.value, self._model.experience)
-        return mixer, np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
+    def _state(self) -> tuple[np.ndarray, ...]:
+        return *self._frequent.value, np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int32)
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The bits for the last byte of each gram; none for a lead-in."""
-        mixer, known, known_costs = self._state
+        """The cost of the last byte of each gram: none for a lead-in, and ``_RARE`` if only its shard knows."""
+        frequent, frequent_costs, known, known_costs = self._state
         slots = hashed(grams, _MEMO_BITS)
         costs, missed = known_costs.take(slots), np.flatnonzero(known.take(slots) != grams)
-        encoded = pa.array(grams[missed]).dictionary_encode()
-        fresh = encoded.dictionary.to_numpy()
-        fresh_costs = np.concatenate([mixer.costs(part) for part in _parts(fresh, _GRAMS_AT_ONCE)])
+        fresh, index = np.unique(grams[missed], return_inverse=True)
+        places = frequent.searchsorted(fresh)
+        fresh_costs = np.where(frequent[places] == fresh, frequent_costs[places], _RARE)
         fresh_costs[fresh & 0xFF == ord(_LEAD_IN)] = 0
-        costs[missed] = fresh_costs[encoded.indices.to_numpy()]
+        costs[missed] = fresh_costs[index]
         taken, first = np.unique(hashed(fresh, _MEMO_BITS), return_index=True)
         known[taken], known_costs[taken] = fresh[first], fresh_costs[first]
         return costs
@@ -112,38 +155,73 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return last_eight & (256**GRAM_BYTES - 1), starts
 
 
-def _count_tables(grams: DataFrame) -> np.ndarray:
-    """Sum what follows each context slot, and let each segment's task expand that into bits."""
+def _counts(rows: pa.Table, lengths: range) -> np.ndarray:
+    return bit_mixer.count_contexts(rows["gram"].to_numpy(), rows["times"].to_numpy(), lengths)
+
+
+def _shard_mixer(short: Broadcast, shard: pa.Table, experience: Experience | None = None) -> Mixer:
+    return Mixer(np.hstack([short.value, _counts(shard, range(_SHARD_BYTES, GRAM_BYTES))]), experience)
+
 
-    def fill(rows: pa.Table) -> pa.Table:
-        counts = bit_mixer.count_segment(*(rows[name].to_numpy() for name in ("slot", "following", "times")))
-        return pa.table({"segment": rows["segment"][:1], "counts": [counts.tobytes()]})
+def _with_shard(grams: DataFrame, shards: int) -> DataFrame:
+    return derive(grams, shard=f"pmod(xxhash64(shiftright(gram, 8) & {256**_SHARD_BYTES - 1}), {shards})")
+
+
+def _shard_costs(requests: DataFrame, model: CompressionModel) -> DataFrame:
+    """For rows of ``asker`` and ``gram``, rows of ``asker`` and ``cost`` that add up to what its grams cost.
+
+    A shard is copied as often as its requests need, so a much-wanted context is spread over many tasks.
+    """
+    short, experience = model.counts, model.experience
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        grams, index = np.unique(asked["gram"].to_numpy(), return_inverse=True)
+        costs = np.rint(_shard_mixer(short, shard, experience).costs(grams) * _UNITS_PER_BIT).astype(np.int64)
+        answers = pa.table({"asker": asked["asker"], "cost": costs[index]})
+        sums = answers.group_by("asker", use_threads=False).aggregate([("cost", "sum")])
+        return pa.table({"asker": sums["asker"], "cost": sums["cost_sum"]})
+
+    asked = _with_shard(requests, model.shards)
+    demand = materialize_table(summarize(asked, ["shard"], copies=f"ceil(count(*) / {REQUESTS_AT_ONCE})"))
+    tasks = demand.selectExpr("coalesce(sum(copies), 1)").first()[0]
+
+    def dealt(rows: DataFrame, copy: str) -> GroupedData:
+        copied = derive(rows.join(F.broadcast(demand), "shard"), copy=copy).drop("copies")
+        return copied.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
+
+    shards = dealt(_with_shard(model.grams, model.shards), "explode(sequence(0L, copies - 1))")
+    paired = dealt(asked, "pmod(xxhash64(asker), copies)").cogroup(shards)
+    return paired.applyInArrow(answer, "asker bigint, cost bigint")
+
+
+def _frequent_costs(model: CompressionModel, at_most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted grams from the top down to the last power of two at which there are few enough, and their costs.
+
+    A last entry beyond all grams ends every search.
+    """
+    ranked = derive(model.grams, power="int(log2(times))")
+    sizes = dict(ranked.groupBy("power").count().collect())
+    fitting = [power for power in sizes if sum(size for other, size in sizes.items() if other >= power) <= at_most]
+    wanted = ranked.where(ranked.power.isin(fitting)).selectExpr("gram AS asker", "gram AS gram")
+    found = _shard_costs(wanted, model).toArrow().sort_by("asker")
+    grams, costs = found["asker"].to_numpy(), found["cost"].to_numpy()
+    return np.append(grams, 256**GRAM_BYTES), np.append(costs, _RARE).astype(np.int32)
 
-    layout = zip(bit_mixer.CONTEXT_MASKS, bit_mixer.SLOTS, bit_mixer.FIRST_SLOTS)
-    slots = ", ".join(f"{first} + (gram & {mask}) % {size}" for mask, size, first in layout)
-    contexts = grams.selectExpr(f"explode(array({slots})) AS slot", "gram & 255 AS following", "times")
-    summed = derive(summarize(contexts, ["slot", "following"], times="sum(times)"), segment=f"slot div {SEGMENT_SLOTS}")
-    tables = np.zeros((bit_mixer.ALL_SLOTS // SEGMENT_SLOTS, 2 * SEGMENT_SLOTS), np.uint16)
-    for segment, counts in summed.groupBy("segment").applyInArrow(fill, "segment bigint, counts binary").collect():
-        tables[segment] = np.frombuffer(counts, np.uint16)
-    return tables.reshape(-1, 2)
 
+def _train_mixer(model: CompressionModel, seed: int) -> Experience:
+    short = model.counts
 
-def _train_mixer(grams: DataFrame, counts: Broadcast, seed: int) -> Experience | None:
     def run_stream(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("gram")
         times = rows["times"].to_numpy()
         # A frequent gram comes in several portions, as in running text, so that no single step is swayed by it.
         portions = np.ceil(times / times.mean()).astype(np.int64)
         order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(times)), portions))
-        learned = Mixer(counts.value).learn(rows["gram"].to_numpy()[order], (times / portions)[order])
+        learned = _shard_mixer(short, rows).learn(rows["gram"].to_numpy()[order], (times / portions)[order])
         return pa.table({"part": list(Experience._fields), "amounts": list(learned)})
 
-    streams = math.ceil(grams.count() / GRAMS_PER_STREAM)
-    if not streams:
-        return None
-    dealt = derive(grams, stream=f"pmod(xxhash64(gram), {streams})").repartition(streams, "stream")
-    learned = dealt.groupBy("stream").applyInArrow(run_stream, "part string, amounts array<double>")
+    dealt = _with_shard(model.grams, model.shards).repartition(model.shards, "shard")
+    learned = dealt.groupBy("shard").applyInArrow(run_stream, "part string, amounts array<double>")
     cells = learned.selectExpr("part", "posexplode(amounts) AS (place, amount)")
     # Decimal sums don't depend on their order.
     summed = summarize(cells, ["part", "place"], amount="double(sum(CAST(amount AS decimal(38, 12))))")

@@ -81,7 +81,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", in_fold(2, of=7).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     model, vocabulary = context_mixing.fit(training), unigram.count_tokens(training)
-    scored = unigram.score(context_mixing.with_scores(docs, model), vocabulary)
+    scored = context_mixing.finish_scores(unigram.score(context_mixing.begin_scores(docs, model), vocabulary), model)
     counts = ("n_tokens", "n_known", "train_tokens")
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

@@ -14,6 +14,9 @@ from tests.llm import corpus
 
 _BASELINE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
+# Random letters, made up for the test: nearly every gram of theirs is a new one.
+_WIDE = ["".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=150_000)), corpus.prose(3000, 1)]
+
 
 def _baseline(rows, training):
     def tokens(row):
@@ -26,6 +29,11 @@ def _baseline(rows, training):
         yield row[0], len(tokens(row)), sum(token in counts for token in tokens(row)), total, score
 
 
+def _grams(text):
+    data = b"\t" * 5 + b" ".join(corpus.lowered(text).split()) + b"\n"
+    return [int.from_bytes(data[start : start + 6]) for start in range(len(data) - 5)]
+
+
 def _scores(spark, model, texts, partitions=3):
     docs = corpus.with_clashing_columns(corpus.docs(spark, list(enumerate(texts)), partitions), "score")
     return context_mixing.with_scores(docs, model).orderBy("doc_id").select("score", "bits_per_byte").collect()
@@ -36,6 +44,11 @@ def model(spark):
     return context_mixing.fit(corpus.with_clashing_columns(corpus.docs(spark, corpus.awkward_rows())))
 
 
+@pytest.fixture(scope="module")
+def wide_model(spark):
+    return context_mixing.fit(corpus.docs(spark, list(enumerate(_WIDE))))
+
+
 @pytest.mark.parametrize("frequent_words", [0, 30, unigram.FREQUENT_WORDS])
 def test_the_baseline_equals_brute_force_however_few_words_are_broadcast(spark, frequent_words):
     rows = corpus.awkward_rows() + [(50 + n, "x" * 99 + " unseen" * n, None, None) for n in range(2)]
@@ -47,7 +60,8 @@ def test_the_baseline_equals_brute_force_however_few_words_are_broadcast(spark,
 
 @pytest.mark.parametrize("context", [b"ka ki", b"\t\t\t\t\t", b"\xff?Q\x00z"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
-    costs = bit_mixer.Mixer(model.counts.value, model.experience).costs(int.from_bytes(context) * 256 + np.arange(256))
+    table = bit_mixer.count_contexts(*np.array(model.grams.collect()).T, range(bit_mixer.GRAM_BYTES))
+    costs = bit_mixer.Mixer(table, model.experience).costs(int.from_bytes(context) * 256 + np.arange(256))
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -68,9 +82,43 @@ def test_a_score_depends_on_the_whole_normalised_text_alone(spark, model):
     assert scores[6].score < scores[5].score < scores[3].score < 0
 
 
+def test_unseen_contexts_borrow_no_counts_however_many_others_there_are(spark, wide_model):
+    # No digit was in the training text, so each of these bytes is predicted from the empty context alone.
+    chance = random.Random(1)
+    texts = ["0" + "".join(chance.sample("0123456789" * 30, 300)) for _ in range(20)]
+    scores = [row.score for row in _scores(spark, wide_model, texts)]
+    assert scores == pytest.approx([scores[0]] * len(texts), rel=1e-9)
+
+
+@pytest.mark.parametrize("frequent_grams", [0, 5000, 1 << 20])
+def test_sharded_scores_equal_those_of_one_table_however_few_grams_are_broadcast(spark, wide_model, frequent_grams):
+    counted = Counter(gram for text in _WIDE for gram in _grams(text))
+    table = bit_mixer.count_contexts(*np.array(list(counted.items())).T, range(bit_mixer.GRAM_BYTES))
+    mixer = bit_mixer.Mixer(table, wide_model.experience)
+    texts = ["", _WIDE[0][:999], corpus.prose(300, 2), corpus.prose(50, 3, "ру"), *["a" * 70_000] * 4]
+    scored = context_mixing.with_scores(corpus.docs(spark, list(enumerate(texts))), wide_model, frequent_grams)
+    expected = [mixer.costs(np.array(_grams(text))).mean() for text in texts]
+    assert wide_model.shards > 1
+    assert [row.bits_per_byte for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-6)
+
+
+def test_bit_counts_equal_brute_force():
+    def bits(gram, length):
+        path = f"{gram:048b}"[-8 * (length + 1) :]
+        return [path[: 8 * length + place + 1] for place in range(8)]
+
+    known, asked = _grams(corpus.prose(200, 1, "zo")), [0, 256**6 - 1, *_grams(corpus.prose(20, 2, "zo"))]
+    table = bit_mixer.count_contexts(np.array(known), np.ones(len(known)), range(bit_mixer.GRAM_BYTES))
+    for length, (counts, index) in enumerate(bit_mixer.Mixer(table)._bit_counts(np.array(asked))):
+        seen = Counter(path for gram in known for path in bits(gram, length))
+        expected = [[[seen[path[:-1] + bit] for path in bits(gram, length)] for bit in "01"] for gram in asked]
+        assert counts[index].tolist() == expected
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark, model):
     again = context_mixing.fit(corpus.docs(spark, corpus.awkward_rows()[::-1], partitions=5))
     assert np.array_equal(again.counts.value, model.counts.value)
+    assert sorted(again.grams.collect()) == sorted(model.grams.collect())
     assert all(map(np.array_equal, again.experience, model.experience))
 
 
