@@ -9,7 +9,8 @@ Idle Python workers of one stage stay beside those of the next, so the stages ke
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.llm import exact_dedup, language, mixing, queries, simhash
+from claimlens.functions.sql import derive
+from claimlens.llm import exact_dedup, language, mixing, packing, queries, simhash
 from claimlens.llm.texts import BATCH_SETTING, send_single_blocks
 from claimlens.storage import materialize_table
 
@@ -37,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats too, and say where each piece lies in the training sequences."""
+    """Tokenize every row, repeats too, and give each piece's ids, their checksum and its place in the sequences."""
     send_single_blocks(spark)
-    return queries.packing_manifest(docs)
+    return derive(packing.pack_tightly(packing.cut_pieces(docs)), ids_crc32="crc32(ids)")
 
 
 STAGES = [

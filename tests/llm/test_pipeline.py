@@ -1,9 +1,12 @@
 """The five stages in a row, on planted cases."""
 
+import zlib
 from collections import Counter
 
 import corpus_pipeline
+from claimlens.llm import packing
 from claimlens.llm.texts import BATCH_SETTING
+from claimlens.llm.tokens import ID_BYTES
 from claimlens.storage import materialize_table
 from tests.llm import corpus
 
@@ -35,6 +38,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids["source_mixing"]
 
 
+def test_the_last_stage_keeps_the_ids_that_make_up_the_sequences(spark, tmp_path):
+    docs = corpus.docs(spark, [(n, corpus.prose(900 * n, n), "ka", "a") for n in range(6)])
+    packed = materialize_table(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))
+    sequences, found = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}, {}
+    for piece in packed.orderBy("start").collect():
+        ids = sequences[piece.sequence_id][piece.offset * ID_BYTES :][: piece.length * ID_BYTES]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.doc_id] = found.get(piece.doc_id, b"") + ids
+    assert found == {row.doc_id: row.ids for row in packing.cut_pieces(docs, window=1 << 20).collect()}
+
+
 def test_no_documents_give_no_sequences_and_the_session_keeps_its_batch_size(spark, tmp_path, configure):
     configure({BATCH_SETTING: "32m"})
     corpus.docs(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
