@@ -19,6 +19,9 @@ SALTS_PER_PARTITION = 4
 # A key is hot if it holds this share of all rows. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.01
 
+# Where the rows per key are known, the heaviest keys with more than so many rows are hot.
+HOT_ROWS, MOST_HEAVY_KEYS = 10_000, 1000
+
 # The aggregate by which a group notes its salts.
 SALTS_PRESENT = {SALTS: f"collect_set({SALT})"}
 
@@ -60,6 +63,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     }
 
 
+def heaviest_keys(counts: DataFrame, key: str, rows: str) -> list[int]:
+    """:func:`hot_keys` from a table that has each key's number of ``rows`` already, which spares a pass over them."""
+    heaviest = counts.where(f"{rows} > {HOT_ROWS}").orderBy(rows, ascending=False).limit(MOST_HEAVY_KEYS)
+    return [found for (found,) in heaviest.selectExpr(_hashed(key)).collect()]
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Sequence[int] | None = None) -> DataFrame:
     """Left-join a table that has one row per key and grows with the data.
 
