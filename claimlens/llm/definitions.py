@@ -10,3 +10,37 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM normalised
 WINDOW equal AS (PARTITION BY text)
 """
+
+SIMILAR_DOCUMENTS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS shingle
+    FROM split
+    WHERE len(words) > 0
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+        FROM shingles a JOIN shingles b USING (shingle)
+        GROUP BY ALL
+    )
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.size + b.size - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, size
+"""

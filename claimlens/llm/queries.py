@@ -8,7 +8,9 @@ from claimlens.llm import (
     context_mixing,
     exact_dedup,
     extraction,
+    hard_negatives,
     language,
+    minhash,
     mixing,
     neighbours,
     packing,
@@ -24,6 +26,9 @@ from claimlens.storage import materialize_table
 NEIGHBOURS, QUERY_EVERY = 20, 20
 SHARDS = 40
 
+# A pair at the threshold itself is missed three times in 100,000, and one at 90 percent twice in ten million.
+CLOSE_COPIES = minhash.Settings(shingle_words=3, min_percent=85, keys_per_side=15)
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang`` and ``source``, and any further columns."""
@@ -98,6 +103,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id among those that overlapping shingles link it to."""
+    return minhash.group_near_copies(documents(spark, data_dir), CLOSE_COPIES)
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a document in that fold. One without an id is in none."""
     return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
