@@ -22,6 +22,9 @@ HOT_SHARE = 0.01
 # Where the rows per key are known, the heaviest keys with more than so many rows are hot.
 HOT_ROWS, MOST_HEAVY_KEYS = 10_000, 1000
 
+# Up to so many 64-bit keys are broadcast to filter a table, which takes about 100 MB.
+BROADCAST_KEYS = 2_000_000
+
 # The aggregate by which a group notes its salts.
 SALTS_PRESENT = {SALTS: f"collect_set({SALT})"}
 
@@ -83,6 +86,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Seq
     return join_back(derive(rows, **{SALT: f"pmod(xxhash64({spread_by}), {salts})"}), copied, [key])
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi", limit: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows whose BIGINT key is, or with ``left_anti`` isn't, in the one column of a stored table.
+
+    The keys are counted. Up to the limit they are broadcast and the rows stay where they are; beyond, both are shuffled.
+    """
+    return rows.join(F.broadcast(keys) if keys.count() <= limit else keys, keys.columns, how)
+
+
 def with_fixed_rows(rows: DataFrame, fixed: DataFrame, at_most: int = 1) -> DataFrame:
     """Extend each row by the columns of a table of fixed size: national totals, or the ten denial reasons.
 
