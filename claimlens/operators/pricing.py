@@ -11,54 +11,68 @@ from claimlens.functions.rates import ratio, sum_or_zero
 from claimlens.functions.sql import choose, derive, double, fan_out, named, record, summarize, text
 from claimlens.functions.strings import clean_code, or_unknown
 from claimlens.operators.skew import with_fixed_rows
+from claimlens.operators.sums import ExactSums
 from claimlens.parameters import CARE_SETTINGS, CLAIM_VALUE_BOUNDS, CareSetting
+from claimlens.storage import materialize
 
+_SUMS = ExactSums(("volume", "amount"))
+_COUNTS = {"filed_rows": "count(*)", "source_rows": "count(volume)"}
 
-def usable_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The priceable rows of the payment tables, given by setting, in one shape. It works on streams too."""
+
+def payment_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the payment tables, given by setting, in one shape. One that can't be priced has no ``volume``."""
     parts = []
     for setting, table in tables.items():
         feed = PAYMENT_FEEDS[setting]
         present = [column if column == feed.service else finite(column) for column in feed.needed_columns]
+        usable = " AND ".join(f"{value} IS NOT NULL" for value in present)
+        figures = {
+            "volume": feed.volume,
+            "price": feed.dollars if feed.dollars_per_unit else ratio(feed.dollars, feed.volume),
+            "amount": f"{feed.volume} * {feed.dollars}" if feed.dollars_per_unit else feed.dollars,
+        }
         columns = {
             "setting": text(setting),
             "biller_id": feed.biller,
             "service": feed.service,
             "state": clean_code("state"),
-            "volume": feed.volume,
-            "price": feed.dollars if feed.dollars_per_unit else ratio(feed.dollars, feed.volume),
-            "amount": f"{feed.volume} * {feed.dollars}" if feed.dollars_per_unit else feed.dollars,
+            **{name: f"IF({usable}, {figure}, NULL)" for name, figure in figures.items()},
         }
-        usable = table.where(" AND ".join(f"{value} IS NOT NULL" for value in present))
-        parts.append(usable.selectExpr(*named(columns)))
+        parts.append(table.selectExpr(*named(columns)))
     return reduce(DataFrame.unionByName, parts)
 
 
-def unit_values(payments: DataFrame, by: Sequence[str] = ("setting",), **more: str) -> DataFrame:
-    """Per group, the volume-weighted price of one unit, with the rows, units and dollars behind it."""
-    return summarize(
-        payments,
-        by,
-        source_rows="count(*)",
-        **more,
-        observed_units="sum(volume)",
-        total_amount="sum(amount)",
-        unit_value=ratio("sum(amount)", "sum(volume)"),
+def usable_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`payment_rows` that can be priced. It works on streams too."""
+    return payment_rows(tables).where("volume IS NOT NULL")
+
+
+def price_parts(payments: DataFrame, by: Sequence[str] = ("setting",)) -> DataFrame:
+    """A few rows per group with its exact subtotals, from which prices follow to the same last bit in every run."""
+    return _SUMS.parts(payments, by, **_COUNTS)
+
+
+def unit_values(parts: DataFrame, by: Sequence[str] = ("setting",)) -> DataFrame:
+    """From :func:`price_parts`, each group's volume-weighted unit price, with the rows, units and dollars behind it."""
+    totals = summarize(
+        parts, by, source_rows="sum(source_rows)", observed_units=_SUMS.total("volume"), total_amount=_SUMS.total("amount")
     )
+    return derive(totals, unit_value=ratio("total_amount", "observed_units"))
 
 
-def feed_totals(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, or in one row: ``rows_``, ``units_``, ``amount_`` and ``unit_`` of each payment feed."""
-    totals = {}
-    for setting in PAYMENT_FEEDS:
-        own = f"FILTER (WHERE setting = {text(setting)})"
-        totals |= {
-            f"rows_{setting}": f"count(*) {own}",
-            f"units_{setting}": f"coalesce(sum(volume) {own}, 0D)",
-            f"amount_{setting}": f"sum(amount) {own}",
-            f"unit_{setting}": ratio(f"sum(amount) {own}", f"sum(volume) {own}"),
-        }
-    return summarize(payments, by, **totals)
+def feed_totals(payments: DataFrame) -> DataFrame:
+    """One row with each payment feed's ``filed_`` and priced ``rows_``, its ``units_``, ``amount_`` and ``unit_`` price."""
+    return _side_by_side(price_parts(payments))
+
+
+def payment_reconciliation(totals: DataFrame) -> DataFrame:
+    """From the :func:`feed_totals` of all payment rows, each table's rows and how many of them were priced."""
+    return totals.selectExpr(
+        fan_out(
+            {"source_table": text(feed.table), "source_rows": f"filed_{setting}", "kept_rows": f"rows_{setting}"}
+            for setting, feed in PAYMENT_FEEDS.items()
+        )
+    )
 
 
 def claim_value_derivation(totals: DataFrame, settings: Sequence[CareSetting] = CARE_SETTINGS) -> DataFrame:
@@ -111,43 +125,44 @@ def claim_value_document(totals: DataFrame, settings: Sequence[CareSetting] = CA
 
 def price_scope(outpatient: DataFrame) -> DataFrame:
     """One row on how much of the outpatient table has a price, and which procedure groups never do."""
-    priced = f"apc_cd IS NOT NULL AND {finite('capc_srvcs')} IS NOT NULL AND {finite('avg_mdcr_alowd_amt')} IS NOT NULL"
-    codes = summarize(
-        derive(outpatient, priced=priced),
-        ["apc_cd"],
-        all_rows="count(*)",
-        with_price="count_if(priced)",
-        units="sum(IF(priced, capc_srvcs, NULL))",
-        amount="sum(IF(priced, capc_srvcs * avg_mdcr_alowd_amt, NULL))",
-    )
-    return summarize(
-        codes,
+    parts = materialize(price_parts(payment_rows({"outpatient_procedural": outpatient}), ["service"]))
+    scope = summarize(
+        summarize(parts, ["service"], all_rows="sum(filed_rows)", with_price="sum(source_rows)"),
         source_rows=sum_or_zero("all_rows"),
         priced_rows=sum_or_zero("with_price"),
-        apc_groups="count(apc_cd)",
+        apc_groups="count(service)",
         priced_apc_groups="count_if(with_price > 0)",
-        unpriced_codes="array_join(sort_array(collect_list(IF(with_price = 0, apc_cd, NULL))), ',')",
-        mean_price=ratio("sum(amount)", "sum(units)"),
+        unpriced_codes="array_join(sort_array(collect_list(IF(with_price = 0, service, NULL))), ',')",
     )
+    overall = unit_values(_SUMS.regrouped(parts, (), _COUNTS), by=())
+    return scope.select("*", overall.select("unit_value").scalar().alias("mean_price"))
 
 
 def service_unit_prices(payments: DataFrame) -> DataFrame:
     """The unit price of each diagnosis group, procedure group and specialty, and its share of its setting's dollars."""
-    labelled = derive(payments, service=or_unknown("service"))
-    services = unit_values(labelled, ["setting", "service"], billers="count(DISTINCT biller_id)")
+    labelled, key = derive(payments, service=or_unknown("service")), ["setting", "service"]
+    parts = materialize(price_parts(labelled, key))
+    services = unit_values(parts, key).join(summarize(labelled, key, billers="count(DISTINCT biller_id)"), key)
     amounts = {setting: f"amount_{setting}" for setting in PAYMENT_FEEDS}
-    return with_fixed_rows(services, feed_totals(payments).select(*amounts.values())).selectExpr(
-        *services.columns, f"{ratio('total_amount', choose('setting', amounts))} AS amount_share"
+    totals = _side_by_side(_SUMS.regrouped(parts, ["setting"], _COUNTS)).select(*amounts.values())
+    return with_fixed_rows(services, totals).selectExpr(
+        *key,
+        "source_rows",
+        "billers",
+        "observed_units",
+        "total_amount",
+        "unit_value",
+        f"{ratio('total_amount', choose('setting', amounts))} AS amount_share",
     )
 
 
 def state_claim_values(payments: DataFrame, settings: Sequence[CareSetting] = CARE_SETTINGS) -> DataFrame:
     """The blended claim value per state. Where a state has no price for a setting, it borrows the national one."""
-    units = [f"unit_{setting}" for setting in PAYMENT_FEEDS]
-    national = feed_totals(payments).selectExpr(
+    units, parts = [f"unit_{setting}" for setting in PAYMENT_FEEDS], materialize(price_parts(payments, ["state", "setting"]))
+    national = _side_by_side(_SUMS.regrouped(parts, ["setting"], _COUNTS)).selectExpr(
         *(f"{unit} AS national_{unit}" for unit in units), f"{_blend(settings)} AS national_value"
     )
-    states = with_fixed_rows(feed_totals(payments.where("state IS NOT NULL"), ["state"]), national).selectExpr(
+    states = with_fixed_rows(_side_by_side(parts.where("state IS NOT NULL"), ["state"]), national).selectExpr(
         "state",
         *(f"coalesce({unit}, national_{unit}) AS {unit}" for unit in units),
         f"{' + '.join(f'int({unit} IS NULL)' for unit in units)} AS borrowed_settings",
@@ -157,6 +172,21 @@ def state_claim_values(payments: DataFrame, settings: Sequence[CareSetting] = CA
     return valued.drop("national_value")
 
 
+def _side_by_side(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From the parts of each group and setting, one row per group with the columns of :func:`feed_totals`."""
+    totals = {}
+    for setting in PAYMENT_FEEDS:
+        own = f"setting = {text(setting)}"
+        totals |= {
+            f"filed_{setting}": sum_or_zero(f"IF({own}, filed_rows, NULL)"),
+            f"rows_{setting}": sum_or_zero(f"IF({own}, source_rows, NULL)"),
+            f"units_{setting}": f"coalesce({_SUMS.total('volume', own)}, 0D)",
+            f"amount_{setting}": _SUMS.total("amount", own),
+        }
+    prices = {f"unit_{setting}": ratio(f"amount_{setting}", f"units_{setting}") for setting in PAYMENT_FEEDS}
+    return derive(summarize(parts, by, **totals), **prices)
+
+
 def _per_unit(setting: CareSetting) -> str:
     return f"unit_{setting.priced_from} * {double(setting.uplift)}"
 

@@ -17,8 +17,8 @@ _UNIT_PRICES = Dataset(
 
 def start_unit_prices(feeds: Mapping[str, DataFrame], outputs: Outputs, every: str | None = None) -> StreamingQuery:
     """Publish each setting's unit price after each batch. The state is its summed dollars and units, never a mean."""
-    running = pricing.unit_values(pricing.usable_payments(feeds))
-    return runtime.publish_each_batch(running, outputs, "unit_prices", _UNIT_PRICES, every)
+    running = pricing.price_parts(pricing.usable_payments(feeds))
+    return runtime.publish_each_batch(running, outputs, "unit_prices", _UNIT_PRICES, every, pricing.unit_values)
 
 
 def current_unit_prices(outputs: Outputs) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: file sources, triggers, and sinks that are safe to retry."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,12 +50,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def publish_each_batch(
-    aggregate: DataFrame, outputs: Outputs, name: str, dataset: Dataset, every: str | None
+    aggregate: DataFrame,
+    outputs: Outputs,
+    name: str,
+    dataset: Dataset,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> StreamingQuery:
-    """After each batch, publish a running aggregate of a few hundred rows as the table's next snapshot."""
+    """After each batch, ``finish`` a running aggregate of a few hundred rows and publish it as the next snapshot."""
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots(outputs, name, dataset).publish(state, version=batch_id)
+        snapshots(outputs, name, dataset).publish(finish(state), version=batch_id)
 
     complete = writer(_with_small_state(aggregate), outputs, name, every).outputMode("complete")
     return complete.foreachBatch(publish).start()
