@@ -57,12 +57,12 @@ def cell_number(cell: str) -> str:
 
 def cell_count(cell: str) -> str:
     """The cell's number, unless negative. Markers give null and never 0, which would distort every rate."""
-    formatted = _decimal_where(_unformatted(cell), f"n >= 0 AND n < {_INFINITY}")
-    return (
-        f"CASE WHEN {cell} IN ({_COMMON_MARKERS}) THEN NULL "
-        f"WHEN {is_plain_count(cell)} THEN double(replace({cell}, ',')) "
-        f"WHEN {cell} RLIKE '[0-9]' THEN abs({formatted}) END"
-    )
+    return _unless_plain(cell, f"abs({_decimal_where(_unformatted(cell), f'n >= 0 AND n < {_INFINITY}')})")
+
+
+def signed_count(cell: str) -> str:
+    """:func:`cell_count` that keeps a negative number, for callers that also want to know which cells had one."""
+    return _unless_plain(cell, cell_number(cell))
 
 
 def whole_number(cell: str) -> str:
@@ -73,6 +73,15 @@ def whole_number(cell: str) -> str:
     return f"IF({written_out}, try_cast({digits} AS BIGINT), try_cast({scientific} AS BIGINT))"
 
 
+def _unless_plain(cell: str, parsed: str) -> str:
+    """The common cells' value at little cost, and ``parsed`` for the others that have a digit."""
+    return (
+        f"CASE WHEN {cell} IN ({_COMMON_MARKERS}) THEN NULL "
+        f"WHEN {is_plain_count(cell)} THEN double(replace({cell}, ',')) "
+        f"WHEN {cell} RLIKE '[0-9]' THEN {parsed} END"
+    )
+
+
 def _starts_without_digit(cell: str) -> str:
     """A cheap test that spares most cells the trimming. The colon is the character after 9."""
     return f"({cell} < '0' OR {cell} >= ':')"

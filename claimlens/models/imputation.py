@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from claimlens.functions.sql import derive, summarize
 from claimlens.models.correction import RateCorrection
 from claimlens.operators import panels
-from claimlens.operators.skew import SALT, SALTS, SALTS_PRESENT, join_back, salted, with_fixed_rows
+from claimlens.operators.skew import SALT, SALTS, group_values, join_back, salted, with_fixed_rows
 from claimlens.storage import materialize
 
 _ATTRIBUTES = ("metal_level", "plan_type", "product_type")
@@ -21,9 +21,8 @@ def plan_examples(plans: DataFrame) -> DataFrame:
     """
     key = ["plan_year", "issuer_id"]
     lines = salted(plans, "line_id div 256")
-    issuers = materialize(
-        panels.issuer_years(lines, **SALTS_PRESENT).selectExpr(*key, "denial_rate AS issuer_rate", SALTS)
-    )
+    rates = panels.issuer_years(plans).selectExpr(*key, "denial_rate AS issuer_rate")
+    issuers = materialize(group_values(lines, key).join(rates, key))
     earlier = "OVER (PARTITION BY issuer_id ORDER BY plan_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     usual = derive(issuers, usual_rate=f"percentile(issuer_rate, 0.5) {earlier}")
     is_earlier = f"plan_year < {panels.latest_plan_year(issuers) or 0}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.fields import ISSUER_FIGURES, ISSUER_MEASURES, LINE_POSITION, MEASURES, PLAN_MEASURES, REASONS
-from claimlens.functions.cells import cell_count, cell_flag
+from claimlens.functions.cells import cell_count, cell_flag, signed_count
 from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import add_present, agrees, guarded_rate, sum_or_zero
 from claimlens.functions.sql import derive, summarize
@@ -22,6 +22,7 @@ from claimlens.parameters import RATE_FLOORS, RECONCILE_TOLERANCE, RateFloors
 # Legends and footnotes under the table lack one id or both.
 IS_PLAN_LINE = "(issuer_id IS NOT NULL AND plan_id IS NOT NULL AND plan_id <> '')"
 
+_ISSUER_YEAR = ("plan_year", "issuer_id")
 _FIRST_LINE_COLUMNS = ("issuer_name", "state", *ISSUER_FIGURES)
 
 
@@ -115,11 +116,24 @@ def with_reason_counts(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 
 def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
-    """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates."""
-    counted = with_counts(with_flags(with_attributes(lines)), MEASURES)
+    """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates.
+
+    It also has ``negative_cells``, for :func:`was_negative`. That costs nothing unless it is used.
+    """
+    numbered = derive(with_flags(with_attributes(lines)), **{measure: signed_count(measure) for measure in MEASURES})
+    counted = derive(
+        numbered,
+        negative_cells=f"array({', '.join(f'{measure} < 0' for measure in MEASURES)})",
+        **{measure: f"IF({measure} >= 0, abs({measure}), NULL)" for measure in MEASURES},
+    )
     return with_reconciliation(with_plan_rates(with_network_totals(counted, "issuer", "plan"), floors), tolerance)
 
 
+def was_negative(measure: str) -> str:
+    """Whether, on a row of :func:`plan_panel`, the measure is null because its cell held a negative number."""
+    return f"negative_cells[{MEASURES.index(measure)}]"
+
+
 def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
     """Add the guarded denial, appeal and overturn rates of rows that each stand for one issuer and year."""
     overturn_rates = {
@@ -136,16 +150,39 @@ def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> D
     )
 
 
-def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **more: str) -> DataFrame:
-    """One row per issuer and plan year, with the figures of its first line, its rates, and any ``more`` aggregates.
+def first_lines(lines: DataFrame, columns: Sequence[str], /, **summed: str) -> DataFrame:
+    """One row per issuer and plan year, with the ``columns`` of its first line and sums of the ``summed`` values.
+
+    Nulls on the first line stay null: mixing lines could pair one filing's denials with another's claims.
 
-    Nulls on the first line stay null: mixing lines could pair one filing's denials with another's claims. Each task
-    reduces its own lines before the shuffle, so a dominant issuer costs no more than a small one. The figures are
-    picked one by one, so that those a query doesn't use are neither read nor parsed.
+    Spark can keep a whole line per group only by sorting all lines. But an issuer's lines nearly all repeat the same
+    values. So a hash aggregation first finds where each distinct variant is first seen, and only the variants, little
+    more than one per issuer and year, are compared. Both steps reduce within each task before they shuffle, so a
+    dominant issuer costs no more than a small one.
     """
-    position = line_position(lines)
-    first = {column: f"min_by({column}, {position})" for column in _FIRST_LINE_COLUMNS}
-    return with_issuer_rates(with_period(summarize(lines, ["plan_year", "issuer_id"], **first, **more)), floors)
+    # Row numbers count within a file, so the file is part of the variant.
+    files = [column for column in lines.columns if column == "file_id" and column not in columns]
+    places = {column: f"min({column})" for column in LINE_POSITION if column in lines.columns and column != "file_id"}
+    subtotals = {name: f"sum({value})" for name, value in summed.items()}
+    variants = summarize(lines, [*_ISSUER_YEAR, *files, *columns], **places, **subtotals)
+    first = f"min_by(struct({', '.join(columns)}), {line_position(variants)})"
+    issuers = summarize(variants, _ISSUER_YEAR, first_line=first, **{name: sum_or_zero(name) for name in summed})
+    return issuers.select(*_ISSUER_YEAR, "first_line.*", *summed)
+
+
+def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **summed: str) -> DataFrame:
+    """From lines with issuer counts, the :func:`first_lines` with their figures, period and rates."""
+    return with_issuer_rates(with_period(first_lines(lines, _FIRST_LINE_COLUMNS, **summed)), floors)
+
+
+def filed_issuers(lines: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
+    """From plan lines as filed, each issuer-year's period, name and clean state, and any ``cells`` still as typed."""
+    return derive(with_period(first_lines(lines, ["issuer_name", "state", *cells])), state=clean_code("state"))
+
+
+def filed_issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+    """:func:`issuer_years` from plan lines as filed. Only the cells of the first lines are ever parsed."""
+    return with_issuer_rates(with_issuer_counts(filed_issuers(lines, ISSUER_MEASURES)), floors)
 
 
 def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -159,19 +196,9 @@ def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def issuer_panel(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
-    """The issuer-years of a plan panel, each with its plans counted and their claims and denial reasons summed.
-
-    Every figure is needed here, so the first line is picked as a whole, which takes half the work.
-    """
-    issuers = summarize(
-        plans,
-        ["plan_year", "issuer_id"],
-        first_line=f"min_by(struct({', '.join(_FIRST_LINE_COLUMNS)}), {line_position(plans)})",
-        plan_claims_received=sum_or_zero("plan_claims_received_total"),
-        plan_claims_denied=sum_or_zero("plan_claims_denied_total"),
-        **{reason: sum_or_zero(reason) for reason in REASONS},
-    ).selectExpr("* EXCEPT (first_line)", "first_line.*")
-    return with_plan_count(with_issuer_rates(with_period(issuers), floors), plans)
+    """The issuer-years of a plan panel, each with its plans counted and their claims and denial reasons summed."""
+    claims = {f"plan_claims_{stage}": f"plan_claims_{stage}_total" for stage in ("received", "denied")}
+    return with_plan_count(issuer_years(plans, floors, **claims, **{reason: reason for reason in REASONS}), plans)
 
 
 def merge_duplicate_plans(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:

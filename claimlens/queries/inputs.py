@@ -11,14 +11,14 @@ from claimlens.sources.folder import InputFolder
 class Tables(InputFolder):
     """A folder of input tables, with the views that several queries share."""
 
-    def raw_lines(self) -> DataFrame:
-        """Plan lines as filed."""
-        return panels.plan_lines(self["plan_filings"])
+    def raw_lines(self, latest: bool = False) -> DataFrame:
+        """Plan lines as filed, of all years or the latest."""
+        lines = panels.plan_lines(self["plan_filings"])
+        return panels.latest_year(lines) if latest else lines
 
     def lines(self, latest: bool = False) -> DataFrame:
         """Plan lines, of all years or the latest, with their period and clean attributes."""
-        lines = self.raw_lines()
-        return panels.with_attributes(panels.latest_year(lines) if latest else lines)
+        return panels.with_attributes(self.raw_lines(latest))
 
     def rated_lines(self) -> DataFrame:
         """Plan lines with their own claim counts and denial rates."""
@@ -36,7 +36,11 @@ class Tables(InputFolder):
 
     def issuers(self, latest: bool = False) -> DataFrame:
         """Issuer-years, of all years or the latest."""
-        return panels.issuer_years(panels.with_issuer_counts(self.lines(latest)))
+        return panels.filed_issuer_years(self.raw_lines(latest))
+
+    def issuer_names(self) -> DataFrame:
+        """Issuer-years with only their name and state, for which no cell is read."""
+        return panels.filed_issuers(self.raw_lines())
 
     def issuers_with_plans(self, latest: bool = False) -> DataFrame:
         """Issuer-years with their number of plans."""

@@ -34,7 +34,7 @@ def dim_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 2 payer dimension, with a new version whenever an issuer's name changes."""
-    return dimensions.dim_payer(Tables(spark, data_dir).issuers())
+    return dimensions.dim_payer(Tables(spark, data_dir).issuer_names())
 
 
 def fact_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,6 @@ def _issuers_and_dimensions(tables: Tables) -> list[DataFrame]:
     return run_together(
         tables.spark,
         lambda: materialize(tables.issuers_with_plans()),
-        lambda: dimensions.dim_payer(tables.issuers()),
+        lambda: dimensions.dim_payer(tables.issuer_names()),
         lambda: dimensions.dim_geography(tables.lines()),
     )

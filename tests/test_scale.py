@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.fields import REASONS
-from claimlens.operators import facts, ordering, peers, scenarios, sheets, skew
+from claimlens.operators import facts, ordering, panels, peers, scenarios, sheets, skew
 from claimlens.operators.components import with_component
 from claimlens.queries.catalog import QUERIES
+from claimlens.queries.inputs import Tables
 from claimlens.sources.defaults import default_column_map
+from tests import executed
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 
@@ -153,3 +155,20 @@ def test_a_query_reads_only_the_cells_it_needs(spark, small_tables, capsys):
     received = {f"issuer_claims_received_{side}" for side in ("total", "in", "out")}
     assert set(re.findall(r"(\w+):", schema)) == {"line_id", "plan_year", "issuer_id", "plan_id", *received}
     assert "IsNotNull(issuer_id)" in plan
+
+
+def test_issuers_are_found_without_sorting_or_parsing_all_their_lines(spark, small_tables):
+    tables = Tables(spark, small_tables)
+    for issuers in (tables.issuers(), panels.issuer_years(panels.with_issuer_counts(tables.lines()))):
+        from_the_scan = executed.operator_names(issuers)[::-1]
+        assert next(name for name in from_the_scan if "Aggregate" in name or "Sort" in name) == "HashAggregateExec"
+    steps = [operator.simpleString(1000) for operator in executed.operators(tables.issuers())]
+    last_aggregate = next(place for place, step in enumerate(steps) if "Aggregate" in step)
+    assert "RLIKE" in "".join(steps[:last_aggregate]) and "RLIKE" not in "".join(steps[last_aggregate + 1 :])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoinExec"), (9, "SortMergeJoinExec")])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, like_a_cluster, limit, join):
+    kept = skew.filter_by_keys(spark.range(100), spark.range(95, 105), limit=limit)
+    assert join in executed.operator_names(kept)
+    assert_same_rows(kept.collect(), [(n,) for n in range(95, 100)])
