@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.fields import REASONS
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import named, record, summarize, text, texts
+from claimlens.functions.sql import derive, named, record, summarize, text, texts
 from claimlens.operators.panels import line_position
 from claimlens.operators.skew import hot_keys, lookup
 
@@ -43,8 +43,12 @@ FOREIGN_KEYS = {
 }
 STAR_TABLES = (*DIMENSION_OF_KEY.values(), *FOREIGN_KEYS)
 
-_FINEST_KEY = {"fact_claims_summary": "payer_key", "fact_denials": "plan_key"}
-_DENIALS_COLUMN = {"fact_claims_summary": "claims_denied", "fact_denials": "denials"}
+FINEST_KEY = {"fact_claims_summary": "payer_key", "fact_denials": "plan_key"}
+DENIALS_COLUMN = {"fact_claims_summary": "claims_denied", "fact_denials": "denials"}
+
+# A published star also has these two tables in Parquet, in matching buckets. The salt spreads a plan with many rows.
+BUCKETED_COPY = {"dim_plan": "bucketed_plans", "fact_denials": "bucketed_denials"}
+BUCKET_KEY = ("plan_key", "plan_salt")
 
 Star = Mapping[str, DataFrame]
 
@@ -81,17 +85,31 @@ def fact_denials(
     plans: DataFrame, dim_plan: DataFrame, dim_denial_reason: DataFrame, dim_geography: DataFrame
 ) -> DataFrame:
     """One row per plan line and reason with denials. Plan and state are looked up before the lines multiply."""
+    return salted_denials(plans, derive(dim_plan, plan_salts="1"), dim_denial_reason, dim_geography).drop("plan_salt")
+
+
+def salted_denials(
+    plans: DataFrame, dim_plan: DataFrame, dim_denial_reason: DataFrame, dim_geography: DataFrame
+) -> DataFrame:
+    """:func:`fact_denials` with a ``plan_salt``, which deals a plan's lines over the ``plan_salts`` of its dimension."""
     columns = ["experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS]
     lines = plans.selectExpr(*columns, f"{line_position(plans)} AS position")
     hot = hot_keys(lines, ["plan_id", "state"])
-    with_plan = lookup(lines, dim_plan.select("plan_id", "plan_key"), "plan_id", "position", hot["plan_id"])
+    plan_keys = dim_plan.select("plan_id", "plan_key", "plan_salts")
+    with_plan = lookup(lines, plan_keys, "plan_id", "position", hot["plan_id"])
     keyed = lookup(with_plan, dim_geography, "state", "position", hot["state"])
-    denials = denials_by_reason(keyed, "date_key", "plan_key", "geo_key", "reason_reconciles")
+    dealt = derive(keyed, plan_salt="int(pmod(xxhash64(position), plan_salts))")
+    denials = denials_by_reason(dealt, "date_key", *BUCKET_KEY, "geo_key", "reason_reconciles")
     return with_reason_dimension(denials, dim_denial_reason).select(
-        *FOREIGN_KEYS["fact_denials"], "denials", "reason_reconciles"
+        *FOREIGN_KEYS["fact_denials"], "denials", "reason_reconciles", "plan_salt"
     )
 
 
+def per_salt(dim_plan: DataFrame) -> DataFrame:
+    """The plan dimension with one row for each ``plan_salt`` that a plan's denials may have."""
+    return dim_plan.selectExpr("* EXCEPT (plan_salts)", "explode(sequence(0, plan_salts - 1)) AS plan_salt")
+
+
 def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of the dimensions, given by key. A plan, state, year or reason with many rows is spread out."""
     rows, varying = fact, ", ".join([*fact.columns, "spark_partition_id()"])
@@ -104,9 +122,9 @@ def fact_integrity(star: Star) -> DataFrame:
     """Per fact, in one scan: its rows, its denials, its rows with any unresolved key, and the count for each key."""
     checked = []
     for fact, keys in FOREIGN_KEYS.items():
-        rows = summarize(star[fact], keys, copies="count(*)", denials=f"sum({_DENIALS_COLUMN[fact]})")
+        rows = summarize(star[fact], keys, copies="count(*)", denials=f"sum({DENIALS_COLUMN[fact]})")
         # Once the one key with many values is checked and summed away, few rows are left for the keys with few.
-        finest, coarse = _FINEST_KEY[fact], [key for key in keys if key != _FINEST_KEY[fact]]
+        finest, coarse = FINEST_KEY[fact], [key for key in keys if key != FINEST_KEY[fact]]
         rows = _with_presence(rows, star, [finest])
         rows = summarize(rows, [*coarse, f"has_{finest}"], copies="sum(copies)", denials="sum(denials)")
         rows = _with_presence(rows, star, coarse)

@@ -14,15 +14,16 @@ _CASE = ["provider_id"]
 
 
 def analyze(outputs: Outputs, taxonomy: DataFrame, provider: ReportCase = STANDARD_CASE) -> None:
-    """Publish all reports for one provider. A failed calibration is reported, not raised."""
-    plans, issuers = outputs.read("plan_panel"), outputs.read("issuer_panel")
-    newest = panels.latest_year(issuers)
-    run_together(
-        outputs.spark,
-        lambda: outputs.write_all(**valuation_reports(outputs, plans, issuers, taxonomy, provider)),
-        lambda: outputs.write("issuer_scorecard", peers.issuer_scorecard(newest)),
-        lambda: outputs.write("state_summary", funnel.state_summary(newest)),
-    )
+    """Publish all reports for one provider as one release. A failed calibration is reported, not raised."""
+    with outputs.release() as release:
+        plans, issuers = release.read("plan_panel"), release.read("issuer_panel")
+        newest = panels.latest_year(issuers)
+        run_together(
+            outputs.spark,
+            lambda: release.write_all(**valuation_reports(release, plans, issuers, taxonomy, provider)),
+            lambda: release.write("issuer_scorecard", peers.issuer_scorecard(newest)),
+            lambda: release.write("state_summary", funnel.state_summary(newest)),
+        )
 
 
 def valuation_reports(

@@ -12,7 +12,8 @@ from claimlens.plans.outputs import DATASETS, Outputs
 def reload_plan_year(outputs: Outputs, lines: DataFrame, plan_year: int) -> None:
     """Rebuild one year of both stored panels from all its plan lines. Other years' files aren't touched.
 
-    A year without any lines is left as stored, so that a missing delivery can't empty it.
+    A year without any lines is left as stored, so that a missing delivery can't empty it. This is the one job that
+    changes a release in place; if it stops between the two panels, run it again.
     """
     year = f"plan_year = {int(plan_year)}"
     plans = panels.plan_panel(spread(lines.where(year), panels.line_position(lines)))

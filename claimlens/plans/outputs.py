@@ -1,20 +1,23 @@
 """Everything that jobs publish, with its format and declared schema, and the folder that holds it."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import storage
 from claimlens.fields import FLAGS, ISSUER_FIGURES, MEASURES, REASONS, TEXT_FIELDS
-from claimlens.operators.facts import CLAIM_MEASURES, STAR_TABLES, Star
+from claimlens.operators.facts import BUCKET_KEY, BUCKETED_COPY, CLAIM_MEASURES, STAR_TABLES, Star
 from claimlens.operators.funnel import MODEL_RATES, STAGES
 from claimlens.operators.priorities import PRIORITY_COLUMNS
 from claimlens.operators.valuation import CALIBRATION_COLUMNS, MODEL_COLUMNS
 from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, CARE_SETTINGS
+from claimlens.sources.buckets import BucketedDataset
 from claimlens.sources.formats import Dataset
-from claimlens.sources.snapshots import Snapshots
+from claimlens.sources.releases import Releases
 from claimlens.sources.tables import FINDING_SCHEMA, typed
 
 
@@ -30,6 +33,18 @@ _PAYER = (
     "is_current boolean"
 )
 
+_PLAN = """
+    plan_key bigint, plan_id string, issuer_id bigint, plan_type string, metal_level string, product_type string,
+    state string"""
+
+_DENIALS = "date_key int, plan_key bigint, reason_key bigint, geo_key bigint, denials double, reason_reconciles boolean"
+
+_DERIVATION = """
+    setting string, source_table string, source_rows bigint, observed_units double, unit string, uplift double,
+    medicare_allowed_per_unit double, units_per_claim double, medicare_allowed_per_claim double,
+    commercial_multiplier double, commercial_allowed_per_claim double, claim_mix_share double,
+    weighted_contribution double"""
+
 _PLAN_PANEL = f"""
     line_id bigint, file_id bigint, row_num int, plan_year int, experience_year int, schema_generation string,
     issuer_id bigint, {typed(TEXT_FIELDS, "string")}, {_doubles(MEASURES)},
@@ -100,13 +115,8 @@ DATASETS = {
     "quarantined_payment_lines": Dataset(
         "parquet", "file_id bigint, line_num int, setting string, status string, line_text string"
     ),
-    "claim_value_derivation": Dataset(
-        "csv",
-        """setting string, source_table string, source_rows bigint, observed_units double, unit string, uplift double,
-        medicare_allowed_per_unit double, units_per_claim double, medicare_allowed_per_claim double,
-        commercial_multiplier double, commercial_allowed_per_claim double, claim_mix_share double,
-        weighted_contribution double""",
-    ),
+    "payment_reconciliation": Dataset("csv", "source_table string, source_rows bigint, kept_rows bigint"),
+    "claim_value_derivation": Dataset("csv", _DERIVATION),
     "claim_value": Dataset("json", _CLAIM_VALUE),
     "national_funnel": Dataset(
         "csv",
@@ -153,6 +163,11 @@ DATASETS = {
     "calibration": Dataset("csv", _CALIBRATION),
     "headline_metrics": Dataset("json", _HEADLINE),
     "refused_scenarios": Dataset("parquet", "scenario_id bigint, provider_id bigint, status string"),
+    "what_if_answers": Dataset(
+        "parquet",
+        """scenario_id bigint, provider_id bigint, annual_claims bigint, claim_value double, basis_year int,
+        total_opportunity double, calibration_status string, top_root_cause string""",
+    ),
     "claim_ledger": Dataset(
         "parquet",
         """claim_id bigint, provider_id bigint, issuer_id bigint, experience_year int, denied_on date,
@@ -189,14 +204,19 @@ DATASETS = {
         appeal_rate_pct double, overturn_rate_pct double""",
     ),
     "dashboard_reconciliation": Dataset("csv", "plan_year string, plan_lines bigint, reconciling bigint, pct double"),
+    "dashboard_sources": Dataset(
+        "csv",
+        """source_kind string, source_id string, plan_year int, schema_generation string, status string,
+        source_rows bigint, kept_rows bigint, reconciling_rows bigint, unmapped_source_columns bigint,
+        unmapped_list string, fact_denial_rows bigint, issuer_years bigint, claims_received double,
+        claims_denied double""",
+    ),
+    "dashboard_inputs": Dataset("csv", "input string, value double, kind string, source string"),
+    "dashboard_claim_value": Dataset("csv", f"{_DERIVATION}, caveat string"),
     "dim_date": Dataset("csv", "date_key int, experience_year int, plan_year_file int, is_latest boolean"),
     "dim_payer": Dataset("csv", _PAYER),
     "payer_history": Dataset("parquet", f"{_PAYER}, last_seen_year int, closed_in_year int"),
-    "dim_plan": Dataset(
-        "csv",
-        """plan_key bigint, plan_id string, issuer_id bigint, plan_type string, metal_level string,
-        product_type string, state string""",
-    ),
+    "dim_plan": Dataset("csv", _PLAN),
     "dim_geography": Dataset("csv", "geo_key bigint, state string"),
     "dim_denial_reason": Dataset(
         "csv",
@@ -207,10 +227,9 @@ DATASETS = {
     "fact_claims_summary": Dataset(
         "csv", f"date_key int, payer_key bigint, geo_key bigint, plan_count bigint, {_doubles(CLAIM_MEASURES)}"
     ),
-    "fact_denials": Dataset(
-        "csv",
-        "date_key int, plan_key bigint, reason_key bigint, geo_key bigint, denials double, reason_reconciles boolean",
-    ),
+    "fact_denials": Dataset("csv", _DENIALS),
+    "bucketed_plans": BucketedDataset("parquet", f"{_PLAN}, plan_salt int", bucket_by=BUCKET_KEY),
+    "bucketed_denials": BucketedDataset("parquet", f"{_DENIALS}, plan_salt int", ("date_key",), BUCKET_KEY),
     "key_check": Dataset(
         "csv",
         """fact_table string, foreign_key string, dimension_table string, fact_rows bigint, orphan_rows bigint,
@@ -218,62 +237,102 @@ DATASETS = {
     ),
 }
 
-# These are updated from their own earlier state, so they are kept as snapshots.
-_VERSIONED = ("quality_log", "payer_history")
+# These are updated from their own earlier state, which is empty before the first.
+_START_EMPTY = ("quality_log", "payer_history")
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """An output folder, with one subfolder for each of the ``DATASETS`` that has been written to it."""
+    """An output folder, to which ``DATASETS`` are published in releases: several at once, and never in place.
+
+    It follows the newest releases, unless it is ``pinned_to`` certain ones. While it has a ``draft``, writes go there.
+    """
 
     spark: SparkSession
     root: str
+    pinned_to: tuple[str, ...] | None = None
+    draft: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Outputs":
         """The given folder, or else a new one in the cluster's shared working storage."""
         return cls(spark, root or storage.scratch_folder(spark, "outputs"))
 
+    @property
+    def releases(self) -> Releases:
+        """All that was ever published here."""
+        return Releases(self.spark, f"{self.root}/releases")
+
+    def pinned(self) -> "Outputs":
+        """The folder as it stands now, whatever is published later. Read tables that must fit together through it."""
+        return replace(self, pinned_to=self._visible())
+
+    def before(self, name: str) -> "Outputs":
+        """The folder as it stood before the dataset was last published."""
+        visible = self._visible()
+        holder = self.releases.holder(name, visible)
+        return replace(self, pinned_to=visible[visible.index(holder) + 1 :] if holder else (), draft=None)
+
+    @contextmanager
+    def release(self) -> Iterator["Outputs"]:
+        """Publish all that a block writes at its end, or nothing if it fails. A block within one joins it.
+
+        The block reads its own tables, and all others as they stood when it began.
+        """
+        if self.draft:
+            yield self
+        else:
+            draft = self.releases.begin()
+            yield replace(self, pinned_to=(draft, *self._visible()), draft=draft)
+            self.releases.commit(draft)
+
     def path(self, name: str) -> str:
-        """The subfolder of that name."""
-        return f"{self.root}/{name}"
+        """The folder with a dataset's current files. What is in no release, like a stream's table, lies at the top."""
+        holder = self.releases.holder(name, self._visible()) if name in DATASETS else None
+        return self.releases.path(holder, name) if holder else f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
         """Whether the dataset was written to its end."""
-        if name in _VERSIONED:
-            return self._snapshots(name).current_path() is not None
         return storage.is_complete(self.spark, self.path(name))
 
+    def published_together(self, *names: str) -> bool:
+        """Whether the current states of the datasets all come from one release."""
+        visible = self._visible()
+        holders = {self.releases.holder(name, visible) for name in names}
+        return len(holders) == 1 and None not in holders
+
     def read(self, name: str) -> DataFrame:
-        """The dataset under its declared schema."""
-        if name in _VERSIONED:
-            return self._snapshots(name).read()
-        return DATASETS[name].read(self.spark, self.path(name))
-
-    def write(self, name: str, frame: DataFrame) -> None:
-        """Publish the dataset in place of its earlier state."""
-        if name in _VERSIONED:
-            self._snapshots(name).publish(frame)
-        else:
-            DATASETS[name].write(frame, self.path(name))
+        """The dataset under its declared schema. The frame stays as it is when the dataset is published again."""
+        dataset = DATASETS[name]
+        return (dataset.read_if_present if name in _START_EMPTY else dataset.read)(self.spark, self.path(name))
+
+    def write(self, name: str, frame: DataFrame, **layout: int) -> None:
+        """Publish a new state of the dataset. A bucketed one takes its number of ``buckets``."""
+        with self.release() as release:
+            DATASETS[name].write(frame, self.releases.path(release.draft, name), **layout)
 
     def write_all(self, /, **frames: DataFrame) -> None:
-        """Publish several datasets at once."""
-        run_together(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))
+        """Publish several datasets, all or none."""
+        with self.release() as release:
+            run_together(self.spark, *(partial(release.write, name, frame) for name, frame in frames.items()))
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish the dataset and return it as read back."""
-        self.write(name, frame)
-        return self.read(name)
+        with self.release() as release:
+            release.write(name, frame)
+            return release.read(name)
 
     def star(self) -> Star:
-        """The seven published tables of the star schema."""
-        return {name: self.read(name) for name in STAR_TABLES}
+        """The seven tables of the star schema as of one moment, and the bucketed copies that were made with them."""
+        view = self.pinned()
+        copies = BUCKETED_COPY.values() if view.published_together(*BUCKETED_COPY, *BUCKETED_COPY.values()) else ()
+        return {name: view.read(name) for name in (*STAR_TABLES, *copies)}
 
     def register_views(self) -> None:
-        """Make every published dataset available to ``spark.sql`` under its name."""
-        for name in filter(self.has, DATASETS):
-            self.read(name).createOrReplaceTempView(name)
+        """Make every published dataset, as of one moment, available to ``spark.sql`` under its name."""
+        view = self.pinned()
+        for name in filter(view.has, DATASETS):
+            view.read(name).createOrReplaceTempView(name)
 
-    def _snapshots(self, name: str) -> Snapshots:
-        return Snapshots(self.spark, self.path(name), DATASETS[name])
+    def _visible(self) -> tuple[str, ...]:
+        return self.releases.committed() if self.pinned_to is None else self.pinned_to

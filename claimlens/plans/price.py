@@ -13,17 +13,20 @@ from claimlens.storage import materialize_summary, temporary_table
 
 
 def price(outputs: Outputs, payments: Mapping[str, DataFrame]) -> None:
-    """Derive and publish the claim value from the payment tables, given by setting."""
-
-    def publish_derivation() -> None:
-        totals = materialize_summary(pricing.feed_totals(pricing.usable_payments(payments)))
-        run_together(
-            outputs.spark,
-            lambda: outputs.write("claim_value_derivation", pricing.claim_value_derivation(totals)),
-            lambda: publish_claim_value(outputs, pricing.claim_value_document(totals)),
-        )
-
-    run_together(outputs.spark, publish_derivation, lambda: log_price_scope(outputs, payments["outpatient_procedural"]))
+    """Derive the claim value from the payment tables, given by setting, and publish it with its steps as one release."""
+    with outputs.release() as release:
+
+        def publish_derivation() -> None:
+            totals = materialize_summary(pricing.feed_totals(pricing.payment_rows(payments)))
+            run_together(
+                outputs.spark,
+                lambda: release.write("payment_reconciliation", pricing.payment_reconciliation(totals)),
+                lambda: release.write("claim_value_derivation", pricing.claim_value_derivation(totals)),
+                lambda: publish_claim_value(release, pricing.claim_value_document(totals)),
+            )
+
+        outpatient = payments["outpatient_procedural"]
+        run_together(outputs.spark, publish_derivation, lambda: log_price_scope(release, outpatient))
 
 
 def publish_claim_value(outputs: Outputs, document: DataFrame) -> None:

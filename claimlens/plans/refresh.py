@@ -1,4 +1,4 @@
-"""A whole refresh: harmonize, price, analyze and model. Stages hand over through published files alone."""
+"""A whole refresh: harmonize, price, analyze and model. Each stage publishes one release, which the next ones read."""
 
 import hashlib
 import re
@@ -149,6 +149,7 @@ def published_rows(outputs: Outputs, datasets: Sequence[str]) -> DataFrame:
 
 def refresh_summary(outputs: Outputs) -> DataFrame:
     """One row on a finished refresh, read from what it published."""
+    outputs = outputs.pinned()
     rejected = outputs.read("rejected_workbooks") if outputs.has("rejected_workbooks") else outputs.spark.range(0)
     denial_rows = outputs.read("key_check").where("foreign_key = 'reason_key'").select("fact_rows")
     claim_value = next(a.base for a in published_assumptions(outputs) if a.name == CLAIM_VALUE.name)

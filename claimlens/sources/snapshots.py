@@ -1,4 +1,4 @@
-"""Tables that are rebuilt from their own earlier state, or read while they are being replaced.
+"""A stream's result table, which is read while the next batch replaces it.
 
 Overwriting such a table in place would destroy it if the write failed. Each state goes to a numbered folder
 instead, and readers take the newest one that was committed.
@@ -32,10 +32,8 @@ class Snapshots:
         path = self.current_path()
         return self.dataset.read(self.spark, path) if path else self.dataset.empty(self.spark)
 
-    def publish(self, frame: DataFrame, version: int | None = None) -> None:
+    def publish(self, frame: DataFrame, version: int) -> None:
         """Store a new state. Publishing again under the same ``version`` replaces it, which makes retries safe."""
-        if version is None:
-            version = max(self._versions(), default=0) + 1
         self.dataset.write(frame, self._path(version))
 
     def _versions(self) -> list[int]:

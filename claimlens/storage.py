@@ -99,12 +99,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it doesn't exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -28,10 +28,11 @@ def start_scenario_valuation(
 
     def answer(new_requests: DataFrame, batch_id: int) -> None:
         with temporary_table(new_requests, outputs.spark) as received:
+            published = outputs.pinned()
             cases = scenarios.colocated(scenarios.accepted(scenarios.screen(received, providers)), "scenario_id")
-            basis = valuation.rate_basis(cases, funnel.latest_rates(outputs.read("national_funnel")))
+            basis = valuation.rate_basis(cases, funnel.latest_rates(published.read("national_funnel")))
             keys = ["scenario_id", "provider_id", "annual_claims"]
-            answers = valuation.case_totals(basis, outputs.read("reason_mix"), keys)
+            answers = valuation.case_totals(basis, published.read("reason_mix"), keys)
             runtime.append_batch(answers, batch_id, outputs.path(_NAME), _ANSWERS)
 
     return runtime.writer(scenarios.distinct_scenarios(requests), outputs, _NAME, every).foreachBatch(answer).start()

@@ -59,7 +59,7 @@ def test_the_log_is_created_if_absent_and_survives_a_failed_write(spark, tmp_pat
 def test_a_stale_claim_value_is_not_reused(spark, small_tables, tables_without_filings, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     assert not pricing.claim_value_summary(spark, tables_without_filings, outputs.root).first().derived
-    assert not (tmp_path / "claim_value").exists()
+    assert not list(tmp_path.rglob("claim_value"))
 
     derived = pricing.claim_value_summary(spark, small_tables, outputs.root).first()
     claim_value = price.published_assumptions(outputs)[0]
