@@ -53,19 +53,19 @@ def dim_denial_reason(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def plan_attributes(plans: DataFrame, attributes: Sequence[str] = PLAN_ATTRIBUTES) -> DataFrame:
-    """One row per plan with the attributes of its first line, and where that was seen."""
+def plan_attributes(plans: DataFrame, attributes: Sequence[str] = PLAN_ATTRIBUTES, **more: str) -> DataFrame:
+    """One row per plan with the attributes of its first line, where that was seen, and any ``more`` aggregates."""
     first_seen = f"struct(plan_year, {line_position(plans)} AS position) AS first_seen"
-    first = summarize(plans, ["plan_id"], line=f"min(struct({first_seen}, {', '.join(attributes)}))")
+    first = summarize(plans, ["plan_id"], line=f"min(struct({first_seen}, {', '.join(attributes)}))", **more)
     # Spreadsheet exports write a missing value as the text 'nan'.
     labels = {name: f"IF(lower(line.{name}) <> 'nan', line.{name}, 'Unknown')" for name in ("plan_type", "metal_level")}
     columns = {name: labels.get(name, f"line.{name}") for name in (*attributes, "first_seen")}
-    return first.selectExpr("plan_id", *named(columns))
+    return first.selectExpr("plan_id", *named(columns), *more)
 
 
-def dim_plan(plans: DataFrame) -> DataFrame:
-    """The plans, keyed in the order in which they were first filed."""
-    return with_dense_key(plan_attributes(plans), "plan_key", ["first_seen"]).drop("first_seen")
+def dim_plan(plans: DataFrame, **more: str) -> DataFrame:
+    """The plans, keyed in the order in which they were first filed, with any ``more`` aggregates over their lines."""
+    return with_dense_key(plan_attributes(plans, **more), "plan_key", ["first_seen"]).drop("first_seen")
 
 
 def payer_history(issuers: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 They read fact rows that carry their dimensions' attributes. :func:`claims_view` and :func:`denials_view` make those
 from a published star; :func:`claims_from_panel` and :func:`denials_from_panel` make them straight from the panels,
-which spares assigning surrogate keys. Filter the view to slice a measure. As in a BI tool, a sum of nothing is null.
+which spares assigning surrogate keys. To slice a measure, give a view an SQL condition per dimension as ``where``;
+it then reads only that part of the fact. As in a BI tool, a sum of nothing is null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from claimlens.functions.rates import add_present, ratio
 from claimlens.functions.sql import derive, named, summarize, text
 from claimlens.functions.strings import trimmed
-from claimlens.operators.facts import CLAIM_MEASURES, Star, denials_by_reason, with_dimensions, with_reason_dimension
+from claimlens.operators.facts import CLAIM_MEASURES, DIMENSION_OF_KEY, Star, denials_by_reason, with_reason_dimension
 from claimlens.operators.ordering import exact_medians
 from claimlens.operators.panels import line_position
+from claimlens.operators.selection import Selection
 from claimlens.operators.skew import lookup
 from claimlens.storage import materialize
 
@@ -43,17 +45,17 @@ WORKLOAD = {
 }
 
 
-def claims_view(star: Star) -> DataFrame:
+def claims_view(star: Star, where: Mapping[str, str] | None = None) -> DataFrame:
     """The claims fact with its year, its state, and its payer's id and current name."""
-    payers = star["dim_payer"].select("payer_key", "issuer_id", "issuer_name")
-    dimensions = {"payer_key": payers, "date_key": star["dim_date"], "geo_key": star["dim_geography"]}
-    return with_dimensions(star["fact_claims_summary"], dimensions)
+    columns = _attributes(star, "dim_date", "dim_geography") | {"dim_payer": ["issuer_id", "issuer_name"]}
+    return Selection.of(star, where).rows("fact_claims_summary", columns)
 
 
-def denials_view(star: Star) -> DataFrame:
+def denials_view(star: Star, where: Mapping[str, str] | None = None) -> DataFrame:
     """The denials fact with its year, its line's state, and its plan's and reason's attributes."""
-    coarse = {"reason_key": star["dim_denial_reason"], "date_key": star["dim_date"], "geo_key": star["dim_geography"]}
-    return with_dimensions(star["fact_denials"], {"plan_key": star["dim_plan"].drop("state"), **coarse})
+    columns = _attributes(star, "dim_plan", "dim_denial_reason", "dim_date", "dim_geography")
+    columns["dim_plan"].remove("state")
+    return Selection.of(star, where).rows("fact_denials", columns)
 
 
 def claims_from_panel(issuers: DataFrame) -> DataFrame:
@@ -139,3 +141,7 @@ def reason_shares(denials: DataFrame, by: Sequence[str], reason_by: Sequence[str
 def workload(denials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Denials, how many of them could be prevented, and the hours it would take to appeal all that can be."""
     return summarize(denials, by, **WORKLOAD)
+
+
+def _attributes(star: Star, *dimensions: str) -> dict[str, list[str]]:
+    return {name: [column for column in star[name].columns if column not in DIMENSION_OF_KEY] for name in dimensions}

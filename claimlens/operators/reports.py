@@ -1,7 +1,8 @@
 """All twenty measures over both facts of a star, under any groupings and filters.
 
 As in a BI tool, a grouping or filter reaches only the facts that have its dimension. A fact ignores the others, so its
-measures repeat across the members of a dimension that it doesn't have.
+measures repeat across the members of a dimension that it doesn't have. The denials fact is scanned once per
+report, and only where the filters leave any of it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from claimlens.functions.rates import ratio
-from claimlens.functions.sql import derive, summarize, where_derived
+from claimlens.functions.sql import derive, summarize
 from claimlens.functions.strings import or_unknown
 from claimlens.operators import measures
-from claimlens.operators.facts import DIMENSION_OF_KEY, FOREIGN_KEYS, Star, with_dimensions
+from claimlens.operators.facts import DIMENSION_OF_KEY, FOREIGN_KEYS, Star
+from claimlens.operators.selection import Selection
+from claimlens.parallel import run_together
 from claimlens.storage import materialize_table
 
 CLAIM_COLUMNS = (*measures.VOLUMES, *measures.RATES, "median_payer_denial_rate", "excess_denial_rate", "excess_denials")
@@ -34,38 +37,58 @@ def measure_report(star: Star, by: Sequence[str] = (), where: Mapping[str, str]
     if not {*axes.values(), *where} <= set(DIMENSION_OF_KEY.values()) or len(axes) < len(by):
         raise ValueError(f"Use attributes with distinct names, of {', '.join(DIMENSION_OF_KEY.values())}")
 
-    claims, claim_axes = _sliced(star, "fact_claims_summary", axes, where, liftable="dim_date")
-    denials, denial_axes = _sliced(star, "fact_denials", axes, where, liftable="dim_denial_reason")
+    selection = Selection.of(star, where)
+    # The yearly change also needs the year before each one shown.
+    shown_years = selection.listed.get("dim_date")
+    years = None if shown_years is None else [year - back for year in shown_years for back in (0, 1)]
+    claim_axes, denial_axes = (_reaching(fact, axes) for fact in ("fact_claims_summary", "fact_denials"))
+
+    def claim_side() -> DataFrame:
+        columns = _columns(star, axes, where, liftable="dim_date")
+        rows = selection.lifted("dim_date", years).rows("fact_claims_summary", columns)
+        return _claim_side(_labelled(rows, claim_axes), claim_axes, axes)
+
+    def denial_side() -> DataFrame:
+        columns = _columns(star, axes, where, liftable="dim_denial_reason")
+        sums = selection.lifted("dim_denial_reason").denial_sums(columns)
+        return _denial_side(_labelled(sums, denial_axes), denial_axes, axes)
+
     has_own = [bool(set(own) - set(other)) for own, other in ((claim_axes, denial_axes), (denial_axes, claim_axes))]
     how = {(False, False): "full", (True, False): "left", (False, True): "right", (True, True): "inner"}[tuple(has_own)]
     shared = [axis for axis in claim_axes if axis in denial_axes]
     left, right = (
         side.selectExpr(f"struct({', '.join(shared)}) AS _shared", f"* EXCEPT ({', '.join(shared)})")
-        for side in (_claim_side(claims, claim_axes, axes), _denial_side(denials, denial_axes, axes))
+        for side in run_together(star["dim_date"].sparkSession, claim_side, denial_side)
     )
     joined = left.join(right, "_shared", how).select("_shared.*", "*")
     return joined.select(*axes, *CLAIM_COLUMNS, *DENIAL_COLUMNS, "denial_rate_yoy")
 
 
-def _sliced(
-    star: Star, fact: str, axes: Mapping[str, str], where: Mapping[str, str], liftable: str
-) -> tuple[DataFrame, list[str]]:
-    """A fact's filtered rows, and the axes that reach it. The ``liftable`` filter only marks rows as ``_shown``."""
-    slices, reaching = {}, ["_all"]
-    for key in FOREIGN_KEYS[fact]:
-        name = DIMENSION_OF_KEY[key]
-        own = [axis for axis in axes if axes[axis] == name]
-        columns = [column for column in star[name].columns if column in (*own, *_WEIGHTS) and column != key]
-        columns += [f"({where[name]}) AS _in_{name}"] if name in where else []
-        reaching += own
-        if columns:
-            slices[key] = star[name].selectExpr(key, *columns)
-    filtered = [DIMENSION_OF_KEY[key] for key in slices if DIMENSION_OF_KEY[key] in where]
-    fixed = " AND ".join(["true", *(f"_in_{name}" for name in filtered if name != liftable)])
-    rows = where_derived(with_dimensions(star[fact], slices), fixed)
-    labels = {axis: or_unknown(f"nullif({axis}, '')") for axis in reaching if (axis, "string") in rows.dtypes}
-    shown = f"_in_{liftable} IS TRUE" if liftable in filtered else "true"
-    return derive(rows, _all="true", _shown=shown, **labels), reaching
+def _reaching(fact: str, axes: Mapping[str, str]) -> list[str]:
+    """The axes whose dimension the fact has, after one that stands for all rows."""
+    dimensions = [DIMENSION_OF_KEY[key] for key in FOREIGN_KEYS[fact]]
+    return ["_all", *(axis for axis, dimension in axes.items() if dimension in dimensions)]
+
+
+def _columns(star: Star, axes: Mapping[str, str], where: Mapping[str, str], liftable: str) -> dict[str, list[str]]:
+    """What a report needs of each dimension. The ``liftable`` filter drops no rows, but marks some as ``_passes``."""
+    columns = {
+        name: [f"{axis} AS _axis_{axis}" for axis in axes if axes[axis] == name]
+        + [column for column in star[name].columns if column in _WEIGHTS]
+        for name in DIMENSION_OF_KEY.values()
+    }
+    if liftable in where:
+        columns[liftable].append(f"({where[liftable]}) AS _passes")
+    return columns
+
+
+def _labelled(rows: DataFrame, reaching: list[str]) -> DataFrame:
+    """Give the axes their names, with missing text as unknown, and mark the rows that are ``_shown``."""
+    labels = {
+        axis: or_unknown(f"nullif(_axis_{axis}, '')") if (f"_axis_{axis}", "string") in rows.dtypes else f"_axis_{axis}"
+        for axis in reaching[1:]
+    }
+    return derive(rows, _all="true", _shown="_passes IS TRUE" if "_passes" in rows.columns else "true", **labels)
 
 
 def _claim_side(claims: DataFrame, by: list[str], axes: Mapping[str, str]) -> DataFrame:

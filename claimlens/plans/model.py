@@ -1,4 +1,7 @@
-"""The modelling stage: stored panels in; the star schema and a check of its keys out."""
+"""The modelling stage: stored panels in; the star schema and a check of its keys out, as one release."""
+
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -7,13 +10,63 @@ from claimlens.parallel import run_together
 from claimlens.plans.outputs import Outputs
 from claimlens.storage import materialize
 
+# The plan lines whose denials go into one bucket, and the most of one plan that stay together there.
+LINES_PER_BUCKET, LINES_PER_SALT = 2_000_000, 20_000
+
 
 def build_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame) -> facts.Star:
     """The five dimensions and two facts of the panels, by name. Keys are assigned here; the facts stay lazy."""
+    star = _salted_star(plans, issuers, taxonomy, LINES_PER_SALT)
+    return {name: table.drop("plan_salt", "plan_salts") for name, table in star.items()}
+
+
+def publish_star(
+    outputs: Outputs, plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame, lines_per_salt: int = LINES_PER_SALT
+) -> None:
+    """Publish the seven tables as CSV, all or none, with the two Parquet copies that reports are answered from.
+
+    Those are the denials fact, in a folder per year, and the plan dimension. Both are bucketed by plan, so they join
+    without a shuffle. A plan with more than ``lines_per_salt`` lines is dealt over several buckets, and the copy of the
+    dimension repeats its row in each.
+    """
+    spark, copy_of = outputs.spark, facts.BUCKETED_COPY
+    star, lines = run_together(spark, partial(_salted_star, plans, issuers, taxonomy, lines_per_salt), plans.count)
+    busy_cores = min(math.ceil(lines / lines_per_salt), spark.sparkContext.defaultParallelism)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(math.ceil(lines / LINES_PER_BUCKET), busy_cores, 1), allowed)
+
+    with outputs.release() as release:
+
+        def publish_denials() -> None:
+            release.write(copy_of["fact_denials"], star["fact_denials"], buckets=buckets)
+            release.write("fact_denials", release.read(copy_of["fact_denials"]))
+
+        run_together(
+            spark,
+            publish_denials,
+            lambda: release.write(copy_of["dim_plan"], facts.per_salt(star["dim_plan"]), buckets=buckets),
+            lambda: release.write_all(**{name: table for name, table in star.items() if name != "fact_denials"}),
+        )
+
+
+def model(outputs: Outputs, taxonomy: DataFrame) -> DataFrame:
+    """Publish the star schema and check its keys as read back. Orphans are reported and kept.
+
+    Returns one row per published table, describing it.
+    """
+    with outputs.release() as release:
+        publish_star(release, release.read("plan_panel"), release.read("issuer_panel"), taxonomy)
+        published = release.star()
+        integrity = materialize(facts.fact_integrity(published))
+        release.write("key_check", facts.orphan_keys(integrity))
+    return facts.star_inventory(published, integrity)
+
+
+def _salted_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame, lines_per_salt: int) -> facts.Star:
     dim_payer, dim_plan, dim_geography = run_together(
         plans.sparkSession,
         lambda: dimensions.dim_payer(issuers),
-        lambda: dimensions.dim_plan(plans),
+        lambda: dimensions.dim_plan(plans, plan_salts=f"int(ceil(count(*) / {lines_per_salt}))"),
         lambda: dimensions.dim_geography(plans),
     )
     dim_denial_reason = dimensions.dim_denial_reason(taxonomy)
@@ -24,17 +77,5 @@ def build_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame) -> fac
         "dim_geography": dim_geography,
         "dim_denial_reason": dim_denial_reason,
         "fact_claims_summary": facts.fact_claims(issuers, dim_payer, dim_geography),
-        "fact_denials": facts.fact_denials(plans, dim_plan, dim_denial_reason, dim_geography),
+        "fact_denials": facts.salted_denials(plans, dim_plan, dim_denial_reason, dim_geography),
     }
-
-
-def model(outputs: Outputs, taxonomy: DataFrame) -> DataFrame:
-    """Publish the star schema and check its keys as read back. Orphans are reported and kept.
-
-    Returns one row per published table, describing it.
-    """
-    outputs.write_all(**build_star(outputs.read("plan_panel"), outputs.read("issuer_panel"), taxonomy))
-    published = outputs.star()
-    integrity = materialize(facts.fact_integrity(published))
-    outputs.write("key_check", facts.orphan_keys(integrity))
-    return facts.star_inventory(published, integrity)
