@@ -1,5 +1,6 @@
 """Literals, and shorthands for applying named SQL expressions to a DataFrame."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 def double(value: float) -> str:
     """A DOUBLE literal. A bare ``0.02`` would be read as a decimal."""
-    return f"({float(value)!r}D)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def text(value: str) -> str:

@@ -33,11 +33,11 @@ FINDING_KINDS = {
 }
 
 
-def cell_findings(lines: DataFrame) -> DataFrame:
-    """From unparsed plan lines, per year and measure: withheld cells (DQ-001) and negative counts (DQ-002)."""
+def cell_findings(census: DataFrame) -> DataFrame:
+    """From a census of the cells, per year and measure: withheld cells (DQ-001) and negative counts (DQ-002)."""
     breakdown = ", ".join(f"IF({label} > 0, concat('{label} ', {label}), NULL)" for label in SUPPRESSION_MARKERS)
     return _log(
-        quality.cell_census(lines),
+        census,
         _finding(
             "DQ-001",
             "plan_year",
@@ -49,11 +49,6 @@ def cell_findings(lines: DataFrame) -> DataFrame:
     )
 
 
-def dropped_rows(filings: DataFrame) -> DataFrame:
-    """Per plan year, the filed rows that aren't plan lines."""
-    return summarize(filings, ["plan_year"], dropped=f"count_if(NOT {IS_PLAN_LINE})")
-
-
 def footer_findings(dropped: DataFrame) -> DataFrame:
     """From counts of ``dropped`` rows, per year: legends and other rows without ids (DQ-004)."""
     return _log(summarize(dropped, ["plan_year"], dropped="sum(dropped)"), _footer_finding("dropped"))
@@ -75,11 +70,6 @@ def header_findings(defects: DataFrame) -> DataFrame:
     )
 
 
-def panel_findings(plans: DataFrame) -> DataFrame:
-    """The findings on the plan panel as a whole."""
-    return figure_findings(plans).unionByName(key_findings(plans, is_line="true"))
-
-
 def figure_findings(plans: DataFrame) -> DataFrame:
     """Unreconciled reasons (DQ-006), impossible rates (DQ-007), and the warning that issuer figures repeat (DQ-009)."""
     issuers = summarize(
@@ -91,7 +81,11 @@ def figure_findings(plans: DataFrame) -> DataFrame:
         summed="sum(issuer_claims_received_total)",
         once=f"min_by(issuer_claims_received_total, {line_position(plans)})",
     )
-    totals = summarize(issuers, **{column: sum_or_zero(column) for column in issuers.columns[2:]})
+    return total_findings(summarize(issuers, **{column: sum_or_zero(column) for column in issuers.columns[2:]}))
+
+
+def total_findings(totals: DataFrame) -> DataFrame:
+    """:func:`figure_findings` from one row of counts, with the issuer claims ``summed`` over lines and taken ``once``."""
     overstated = (
         "format_string('lines repeat the figures of their issuer; summed they give %,.0f claims instead of %,.0f, "
         "%.1f times as many', summed, once, summed / greatest(once, 1D))"

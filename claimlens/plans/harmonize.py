@@ -1,14 +1,40 @@
 """The harmonize stage: filings in; both panels, the quality log and an account of what was left out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from claimlens.operators import findings, panels, sheets
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from claimlens.functions.rates import sum_or_zero
+from claimlens.functions.sql import derive, double
+from claimlens.operators import findings, panels, quality, sheets
+from claimlens.operators.tallies import PanelTally
 from claimlens.parallel import run_together, spread
 from claimlens.plans.outputs import Outputs
 from claimlens.sources.workbooks import decode_workbooks, decoded_files, decoded_rows
 from claimlens.storage import materialize, temporary_table
 
 
+class Load(NamedTuple):
+    """Decoded workbooks: their plan ``lines`` as typed, each sheet's layout, and each file's outcome."""
+
+    lines: DataFrame
+    layouts: DataFrame
+    outcomes: DataFrame
+
+
+@contextmanager
+def loaded(workbooks: DataFrame, column_map: DataFrame, spark: SparkSession) -> Iterator[Load]:
+    """Decode the workbooks once, into scratch tables that last as long as the block."""
+    with temporary_table(decode_workbooks(workbooks), spark) as decoded:
+        rows = decoded_rows(decoded)
+        with temporary_table(sheets.resolve_layouts(sheets.find_headers(rows), column_map), spark) as layouts:
+            lines = sheets.as_plan_lines(sheets.map_rows(rows, layouts))
+            yield Load(lines, layouts, sheets.workbook_outcomes(decoded_files(decoded), layouts))
+
+
 def scan_workbooks(outputs: Outputs, workbooks: DataFrame) -> DataFrame:
     """Publish the raw rows of the workbooks' data sheets and list the unusable files. Returns the stored rows."""
     with temporary_table(decode_workbooks(workbooks), outputs.spark) as decoded:
@@ -19,45 +45,60 @@ def scan_workbooks(outputs: Outputs, workbooks: DataFrame) -> DataFrame:
 
 def store_plan_panel(outputs: Outputs, lines: DataFrame) -> DataFrame:
     """Publish the plan panel of the plan lines, and return it as read back."""
-    return outputs.store("plan_panel", panels.plan_panel(spread(lines, panels.line_position(lines))))
+    return outputs.store("plan_panel", _plan_panel(lines))
 
 
 def store_panels(outputs: Outputs, lines: DataFrame) -> None:
-    """Publish the plan panel of the plan lines, and the issuer panel of that."""
-    outputs.write("issuer_panel", panels.issuer_panel(store_plan_panel(outputs, lines)))
+    """Publish the plan panel of the plan lines together with its issuer panel."""
+    with outputs.release() as release:
+        release.write("issuer_panel", panels.issuer_panel(store_plan_panel(release, lines)))
 
 
 def harmonize_filings(outputs: Outputs, filings: DataFrame) -> None:
-    """Harmonize filings that already have canonical column names."""
-    _store_panels_and_log(outputs, panels.plan_lines(filings), findings.footer_findings(findings.dropped_rows(filings)))
+    """Harmonize filings that already have canonical column names, as one release."""
+    with outputs.release() as release:
+        lines = panels.plan_lines(filings)
+        tally = _store_tallied(release, lines)
+        _store_issuers_and_log(release, lines, tally, findings.key_findings(filings))
 
 
 def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: DataFrame) -> None:
-    """Harmonize XLSX filings. Also lists the rejected workbooks, and reconciles each sheet with what was kept."""
-    with temporary_table(decode_workbooks(workbooks), outputs.spark) as decoded:
-        rows = decoded_rows(decoded)
-        layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
-        rejected = sheets.workbook_outcomes(decoded_files(decoded), layouts).where("status <> 'ok'")
-        with temporary_table(sheets.as_plan_lines(sheets.map_rows(rows, layouts)), outputs.spark) as lines:
-            files = sheets.with_kept_rows(layouts, lines)
+    """Harmonize XLSX filings as one release, which lists the rejected ones and reconciles each sheet's rows."""
+    with outputs.release() as release, loaded(workbooks, column_map, outputs.spark) as load:
+        tally = _store_tallied(release, load.lines)
+        plans = release.read("plan_panel")
+        with temporary_table(sheets.with_kept_rows(load.layouts, plans), outputs.spark) as files:
             footers = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
             headers = findings.header_findings(sheets.header_defects(files))
+            on_rows = footers.unionByName(headers).unionByName(findings.key_findings(plans, is_line="true"))
             run_together(
                 outputs.spark,
-                lambda: _store_panels_and_log(outputs, lines, footers.unionByName(headers)),
-                lambda: outputs.write("row_reconciliation", sheets.row_reconciliation(files)),
-                lambda: outputs.write("rejected_workbooks", rejected),
+                lambda: _store_issuers_and_log(release, load.lines, tally, on_rows),
+                lambda: release.write("row_reconciliation", sheets.row_reconciliation(files)),
+                lambda: release.write("rejected_workbooks", load.outcomes.where("status <> 'ok'")),
             )
 
 
-def _store_panels_and_log(outputs: Outputs, lines: DataFrame, load_findings: DataFrame) -> None:
-    plans, source_findings = run_together(
-        outputs.spark,
-        lambda: store_plan_panel(outputs, lines),
-        lambda: materialize(findings.cell_findings(lines).unionByName(load_findings)),
-    )
-    run_together(
-        outputs.spark,
-        lambda: outputs.write("issuer_panel", panels.issuer_panel(plans)),
-        lambda: outputs.write("quality_log", findings.combine(source_findings, findings.panel_findings(plans))),
+def _plan_panel(lines: DataFrame) -> DataFrame:
+    return panels.plan_panel(spread(lines, panels.line_position(lines)))
+
+
+def _store_tallied(release: Outputs, lines: DataFrame) -> PanelTally:
+    """The only pass over the lines' cells: it writes the panel, and counts what is wrong with them on the way."""
+    tally = PanelTally(_plan_panel(lines))
+    release.write("plan_panel", tally.plans)
+    return tally
+
+
+def _store_issuers_and_log(release: Outputs, lines: DataFrame, tally: PanelTally, other_findings: DataFrame) -> None:
+    claims = Observation()
+    issuers = panels.issuer_panel(release.read("plan_panel"))
+    counted = issuers.observe(claims, F.expr(sum_or_zero("issuer_claims_received_total")).alias("once"))
+    _, others = run_together(
+        release.spark, lambda: release.write("issuer_panel", counted), lambda: materialize(other_findings)
     )
+    census = tally.cell_census()
+    on_cells = findings.cell_findings(quality.cell_census(lines) if census is None else census)
+    on_lines = findings.total_findings(derive(tally.line_totals(), once=double(claims.get["once"])))
+    # The log has a few dozen rows per plan year, which one task sorts without a shuffle.
+    release.write("quality_log", findings.combine(on_cells.unionByName(on_lines).unionByName(others).coalesce(1)))

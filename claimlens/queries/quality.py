@@ -15,7 +15,7 @@ def quality_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Publish every finding on the filings as CSV, most severe first, and return the log as read back."""
     tables = Tables(spark, data_dir)
     log = findings.combine(
-        findings.cell_findings(tables.raw_lines()),
+        findings.cell_findings(quality.cell_census(tables.raw_lines())),
         findings.key_findings(tables["plan_filings"]),
         findings.figure_findings(tables.counted_lines()),
     )

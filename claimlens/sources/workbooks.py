@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimlens.operators.skew import filter_by_keys
 from claimlens.sources import xlsx
 from claimlens.storage import materialize_table
 
@@ -32,7 +33,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
     workbooks = identify_workbooks(with_empty_files(files.selectExpr("*", LISTED_AS), listed.toDF("listed_as")))
-    return mark_shared_ids(workbooks, workbooks.select("file_id"))
+    return mark_shared_ids(workbooks, materialize_table(shared_ids(workbooks)))
 
 
 def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
@@ -41,10 +42,14 @@ def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
     return files.select("path", "content").union(skipped.selectExpr("listed_as AS path", "X'' AS content"))
 
 
-def mark_shared_ids(workbooks: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``shares_id`` for each ``file_id`` that is claimed more than once. Such files would be read as one sheet."""
-    shared = claims.groupBy("file_id").count().where("count > 1").selectExpr("file_id", "true AS shares_id")
-    return workbooks.join(materialize_table(shared), "file_id", "left").fillna({"shares_id": False})
+def shared_ids(claims: DataFrame) -> DataFrame:
+    """Each ``file_id`` that is claimed more than once. Such files would be read as one sheet."""
+    return claims.groupBy("file_id").count().where("count > 1").selectExpr("file_id", "true AS shares_id")
+
+
+def mark_shared_ids(workbooks: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``shares_id``. Store the :func:`shared_ids` first, so that Spark knows them to be few and moves no file."""
+    return workbooks.join(shared, "file_id", "left").fillna({"shares_id": False})
 
 
 def identify_workbooks(files: DataFrame) -> DataFrame:
@@ -76,8 +81,14 @@ def decode_workbooks(workbooks: DataFrame, sheet_match: str = DATA_SHEET) -> Dat
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
-    """One row per sheet row that has a non-empty cell; ``cells`` runs from column A to the last such cell."""
+    """One row per sheet row that has a non-empty cell; ``cells`` runs from column A to the last such cell.
+
+    A file that proved damaged gives no row, even if its first rows were sound.
+    """
     rows = decoded.where("row_num IS NOT NULL AND plan_year IS NOT NULL")
+    withdrawn = decoded.where("withdraws").select("file_id")
+    if withdrawn.count():
+        rows = filter_by_keys(rows, withdrawn, "left_anti")
     return rows.select("file_id", "row_num", "plan_year", "sheet_name", "cells")
 
 

@@ -1,19 +1,25 @@
-"""The part of workbook ingestion that runs inside a task: pulling cell text out of one XLSX sheet."""
+"""The part of workbook ingestion that runs inside a task: pulling cell text out of one XLSX sheet.
+
+Beside the compressed file itself, a task holds one batch of rows, however long the sheet is.
+"""
 
 import functools
 import io
+import itertools
+import json
 import posixpath
 import re
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 ROWS_PER_BATCH = 4096
+STRINGS_PER_BLOCK, UNPACKED_BLOCKS = 128, 1024
 
 DECODED = pa.schema(
     [
@@ -22,6 +28,7 @@ DECODED = pa.schema(
         ("plan_year", pa.int32()),
         ("status", pa.string()),
         ("reason", pa.string()),
+        ("withdraws", pa.bool_()),
         ("sheet_name", pa.string()),
         ("row_num", pa.int32()),
         ("cells", pa.list_(pa.string())),
@@ -47,50 +54,70 @@ _ESCAPED_UNITS = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def decode_batches(workbooks: Iterator[pa.RecordBatch], sheet_match: str) -> Iterator[pa.RecordBatch]:
-    """For each workbook, one row with its ``status``, then one row per non-empty row of its data sheet."""
+    """For each workbook, one row per non-empty row of its data sheet, and then one row with its ``status``.
+
+    Rows leave as they are decoded, a batch at a time. If the file proves damaged after some have left, its last row
+    ``withdraws`` them.
+    """
     for batch in workbooks:
         for index in range(batch.num_rows):
             (workbook,) = batch.slice(index, 1).to_pylist()
             content, shares_id = workbook.pop("file_bytes"), workbook.pop("shares_id")
-            try:
-                outcome, sheet = (_SHARED_ID, []) if shares_id else _decode(content, workbook, sheet_match)
-            except _DAMAGE as error:
-                outcome, sheet = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}, []
-            yield pa.RecordBatch.from_pylist([workbook | outcome], DECODED)
-            yield from sheet
-
-
-def _decode(content: bytes, workbook: dict, sheet_match: str) -> tuple[dict, list[pa.RecordBatch]]:
-    """The rows are held back, in compact form, until the sheet's end: a damaged file must give none at all."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
-        tab = next((tab for tab in tabs if sheet_match in tab.attrib["name"]), None)
-        if tab is None:
-            return {"status": "no_sheet", "reason": f"No sheet name contains '{sheet_match}'"}, []
-
-        parts, shared = {}, []
-        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = part
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_string(item, namespace) for item, namespace in _elements(archive, part, "si")]
-
-        link_id = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}["id"]
-        origin = {"file_id": workbook["file_id"], "plan_year": workbook["plan_year"], "sheet_name": tab.get("name")}
-        batches, pending = [], []
-        for row_num, cells in _rows(archive, parts[link_id], shared):
-            pending.append(origin | {"row_num": row_num, "cells": cells})
-            if len(pending) == ROWS_PER_BATCH:
-                batches.append(pa.RecordBatch.from_pylist(pending, DECODED))
-                pending = []
-        batches.append(pa.RecordBatch.from_pylist(pending, DECODED))
-        return {"status": "ok", "sheet_name": tab.get("name")}, batches
-
-
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+            if shares_id:
+                yield pa.RecordBatch.from_pylist([workbook | _SHARED_ID], DECODED)
+            else:
+                yield from _decode(content, workbook, sheet_match)
+
+
+def _decode(content: bytes, workbook: dict, sheet_match: str) -> Iterator[pa.RecordBatch]:
+    outcome, has_sent = {"status": "no_sheet", "reason": f"No sheet name contains '{sheet_match}'"}, False
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+            if (tab := next((tab for tab in tabs if sheet_match in tab.attrib["name"]), None)) is not None:
+                origin = workbook | {"file_name": None, "sheet_name": tab.get("name")}
+                for rows in itertools.batched(_sheet_rows(archive, tab), ROWS_PER_BATCH):
+                    records = [origin | {"row_num": row_num, "cells": cells} for row_num, cells in rows]
+                    yield pa.RecordBatch.from_pylist(records, DECODED)
+                    has_sent = True
+                outcome = {"status": "ok", "sheet_name": tab.get("name")}
+    except _DAMAGE as error:
+        outcome = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}", "withdraws": has_sent}
+    yield pa.RecordBatch.from_pylist([workbook | outcome], DECODED)
+
+
+class _SharedStrings:
+    """The texts that a workbook's cells refer to by number.
+
+    Any cell may ask for any text, so all are kept, but compressed in blocks: about the room that they take in the file.
+    The blocks used last stay unpacked. Texts are numbered as they first occur, so those are nearly always the ones needed.
+    """
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        blocks = [zlib.compress(json.dumps(some).encode(), 1) for some in itertools.batched(texts, STRINGS_PER_BLOCK)]
+        self._unpacked = functools.lru_cache(UNPACKED_BLOCKS)(lambda block: json.loads(zlib.decompress(blocks[block])))
+
+    def __getitem__(self, number: int) -> str:
+        if number < 0:
+            raise IndexError(f"there is no shared string {number}")
+        return self._unpacked(number // STRINGS_PER_BLOCK)[number % STRINGS_PER_BLOCK]
+
+
+def _sheet_rows(archive: zipfile.ZipFile, tab: ElementTree.Element) -> Iterator[tuple[int, list[str | None]]]:
+    parts, shared = {}, _SharedStrings(())
+    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = part
+        if link.attrib["Type"].endswith("/sharedStrings"):
+            shared = _SharedStrings(itertools.starmap(_string, _elements(archive, part, "sst", "si")))
+    link_id = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}["id"]
+    return _rows(archive, parts[link_id], shared)
+
+
+def _rows(archive: zipfile.ZipFile, part: str, shared: _SharedStrings) -> Iterator[tuple[int, list[str | None]]]:
     """Rows and cells may leave out their address, and then follow the one before."""
     row_num, column_number = 0, functools.cache(_column_number)
-    for row, namespace in _elements(archive, part, "row"):
+    for row, namespace in _elements(archive, part, "sheetData", "row"):
         row_num = int(row.get("r", row_num + 1))
         column, filled, value_tag = 0, {}, f"{namespace}v"
         for cell in row.findall(f"{namespace}c"):
@@ -108,14 +135,24 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
             yield row_num, list(map(filled.get, range(1, max(filled) + 1)))
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream the part's elements of one kind, each with its namespace, emptying them after use."""
-    suffix = f"}}{tag}"
+def _elements(archive: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """Stream the children of one kind of the part's ``parent`` element, each with its namespace, and let go of them."""
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
+        events = ElementTree.iterparse(stream, ("start",))
+        holder = next((element for _, element in events if element.tag.endswith(f"}}{parent}")), None)
+        if holder is None:
+            return
+        # An element is complete once the next one has begun, or the part has ended.
+        namespace, complete = holder.tag.removesuffix(parent), None
+        wanted = namespace + tag
+        for _, element in events:
+            if element.tag == wanted:
+                if complete is not None:
+                    yield complete, namespace
+                complete = element
+                del holder[:]
+        if complete is not None:
+            yield complete, namespace
 
 
 def _string(item: ElementTree.Element, namespace: str) -> str:

@@ -1,14 +1,17 @@
 """Loading XLSX filings as they land, with a ledger of what became of each file."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.sql import derive, summarize
-from claimlens.operators import panels, sheets
+from claimlens.operators import panels
+from claimlens.plans import harmonize
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.sources import workbooks
 from claimlens.sources.formats import Dataset
-from claimlens.storage import materialize, temporary_table
+from claimlens.storage import temporary_table
 from claimlens.streaming import runtime
 
 _LEDGER_NAME = "workbook_ledger"
@@ -26,7 +29,8 @@ def start_workbook_ingest(
     """Append each workbook's plan lines to the plan panel, and one row for it to the ledger, exactly once.
 
     Workbooks may land anywhere under ``folder``, and must be moved there whole. ``options`` go to the file source.
-    A file is refused as ``shared_id`` if another in its batch, or one loaded before, has its id.
+    A file is refused as ``shared_id`` if another in its batch, or one loaded before, has its id. A batch's scratch
+    tables are removed when it ends.
     """
     source = outputs.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     source = source.options(**runtime.LANDING_OPTIONS | workbooks.FILE_OPTIONS | options)
@@ -34,10 +38,13 @@ def start_workbook_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         listed = runtime.batch_files(batch.sparkSession, outputs, _LEDGER_NAME, batch_id).toDF("listed_as")
-        files = materialize(workbooks.identify_workbooks(workbooks.with_empty_files(batch, listed)))
-        files = workbooks.mark_shared_ids(files, files.select("file_id").union(_loaded_ids(outputs, files, batch_id)))
-        with temporary_table(workbooks.decode_workbooks(files), outputs.spark) as decoded:
-            _load_batch(outputs, column_map, decoded, batch_id)
+        landed = workbooks.identify_workbooks(workbooks.with_empty_files(batch, listed))
+        with ExitStack() as scratch:
+            files = scratch.enter_context(temporary_table(landed, outputs.spark))
+            claims = files.select("file_id").union(_loaded_ids(outputs, files, batch_id))
+            shared = scratch.enter_context(temporary_table(workbooks.shared_ids(claims), outputs.spark))
+            marked = workbooks.mark_shared_ids(files, shared)
+            _append(outputs, scratch.enter_context(harmonize.loaded(marked, column_map, outputs.spark)), batch_id)
 
     return runtime.writer(arriving, outputs, _LEDGER_NAME, every).foreachBatch(load).start()
 
@@ -56,16 +63,12 @@ def _loaded_ids(outputs: Outputs, files: DataFrame, batch_id: int) -> DataFrame:
     return entered.where(f"batch < {batch_id} AND status = 'ok'").where(in_range).select("file_id")
 
 
-def _load_batch(outputs: Outputs, column_map: DataFrame, decoded: DataFrame, batch_id: int) -> None:
-    rows = workbooks.decoded_rows(decoded)
-    layouts = materialize(sheets.resolve_layouts(sheets.find_headers(rows), column_map))
-    plans = panels.plan_panel(sheets.as_plan_lines(sheets.map_rows(rows, layouts)))
-
-    panel = DATASETS["plan_panel"]
+def _append(outputs: Outputs, load: harmonize.Load, batch_id: int) -> None:
+    plans, panel = panels.plan_panel(load.lines), DATASETS["plan_panel"]
     stored = panel.read(outputs.spark, runtime.append_batch(plans, batch_id, outputs.path("plan_panel"), panel))
     loaded = summarize(stored, ["file_id"], kept="count(*)", reconciling="count_if(reason_reconciles)")
     entries = derive(
-        sheets.workbook_outcomes(workbooks.decoded_files(decoded), layouts).join(loaded, "file_id", "left"),
+        load.outcomes.join(loaded, "file_id", "left"),
         source_rows="body_rows",
         kept_rows="IF(status = 'ok', coalesce(kept, 0), NULL)",
         reconciling_rows="IF(status = 'ok', coalesce(reconciling, 0), NULL)",

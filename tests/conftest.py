@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # The tests are many and tiny, so the JVM's optimizing compiler would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

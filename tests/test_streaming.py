@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimlens import storage
 from claimlens import cli
 from claimlens.fields import PAYMENT_FEEDS
 from claimlens.operators.funnel import funnel
@@ -203,6 +204,7 @@ def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_co
         },
     )
     (tmp_path / "in").mkdir()
+    scratch_before = storage.list_names(spark, storage.shared_folder(spark))
     for delivery in deliveries:
         crash_before_commit()
         for file_id, content in delivery.items():
@@ -221,6 +223,7 @@ def test_each_workbook_is_loaded_or_refused_once(spark, outputs, crash_before_co
         ],
     )
     assert sorted(row.plan_id for row in outputs.read("plan_panel").collect()) == ["A", "B"]
+    assert storage.list_names(spark, storage.shared_folder(spark)) == scratch_before
 
 
 def test_workbooks_that_share_an_id_are_refused_and_the_others_loaded(spark, outputs, crash_before_commit, tmp_path):
