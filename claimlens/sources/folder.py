@@ -33,6 +33,10 @@ class InputFolder:
         """The file or subfolder of that name."""
         return f"{self.root}/{name}"
 
+    def locations(self, *names: str) -> list[str]:
+        """Every path at which the named inputs may lie: as a subfolder, a Parquet table or CSV."""
+        return [path for name in names for path in (self.path(name), table_path(self.root, name), self.path(f"{name}.csv"))]
+
     def has_workbooks(self) -> bool:
         """Whether there are workbooks, as files or as a table."""
         return storage.exists(self.spark, self.path(WORKBOOK_FILES)) or "filing_workbooks" in self
