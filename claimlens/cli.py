@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from claimlens.operators.reports import measure_report
+from claimlens.operators.restatements import star_changes
 from claimlens.parameters import ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, TARGET_MIN_CLAIMS, ReportCase
-from claimlens.plans import dashboard
-from claimlens.plans.outputs import Outputs
+from claimlens.plans import dashboard, what_if
+from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
 from claimlens.session import build_session
@@ -68,11 +69,38 @@ def _dashboard(arguments: argparse.Namespace) -> None:
         session = dashboard.Session(arguments.session, arguments.min_claims, arguments.severities)
     except ValueError as refusal:
         raise SystemExit(str(refusal)) from refusal
-    outputs = Outputs(build_session(), arguments.published)
+    outputs = Outputs(build_session(), arguments.published).pinned()
     dashboard.publish_overview(outputs)
+    if outputs.has("headline_metrics") and outputs.has("payment_reconciliation"):
+        dashboard.publish_provenance(outputs)
     dashboard.serve(outputs, session).orderBy("position").show(truncate=40)
 
 
+def _what_if(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    outputs, asked = Outputs(spark, arguments.published), InputFolder(spark, arguments.requests)
+    if arguments.input:
+        print(f"Published anew: {', '.join(what_if.update_basis(outputs, InputFolder(spark, arguments.input))) or 'nothing'}")
+    if not outputs.has("national_funnel"):
+        raise SystemExit(f"{arguments.published} has no rates yet; give --input, or run a refresh first")
+    _deliver(what_if.answer(outputs, asked["provider_scenarios"], asked["provider_profiles"]), arguments.save)
+
+
+def _changes(arguments: argparse.Namespace) -> None:
+    current = Outputs(build_session(), arguments.published).pinned()
+    earlier = current.before("fact_denials")
+    if not earlier.has("fact_denials"):
+        raise SystemExit(f"{arguments.published} has no earlier star schema to compare with")
+    _deliver(star_changes(earlier.star(), current.star()).where("change <> 'unchanged'"), arguments.save)
+
+
+def _tables(arguments: argparse.Namespace) -> None:
+    outputs = Outputs(build_session(), arguments.published).pinned()
+    current = (f"{name}\t{outputs.path(name)}" for name in DATASETS if outputs.has(name))
+    for line in outputs.releases.superseded() if arguments.superseded else current:
+        print(line)
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
@@ -133,6 +161,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--severity", dest="severities", action="append", help="one to show; by default all")
     command.set_defaults(run=_dashboard)
 
+    command = commands.add_parser("what-if", help="answer what-if requests from the published rates")
+    command.add_argument("requests", help="folder with the tables provider_scenarios and provider_profiles")
+    command.add_argument("published", help="folder with the rates, reason mix and claim value, which gets the answers")
+    command.add_argument("--input", help="folder of filings and payments; what has changed there is published first")
+    command.add_argument("--save", help="new folder for the whole result, as Parquet")
+    command.set_defaults(run=_what_if)
+
+    command = commands.add_parser("changes", help="list the figures that the last star schema added or restated")
+    command.add_argument("published", help="output folder of two or more refreshes")
+    command.add_argument("--save", help="new folder for the whole result, as Parquet")
+    command.set_defaults(run=_changes)
+
+    command = commands.add_parser("tables", help="list where the current state of each published table lies")
+    command.add_argument("published", help="an output folder")
+    command.add_argument("--superseded", action="store_true", help="list the releases that may be expired instead")
+    command.set_defaults(run=_tables)
+
     command = commands.add_parser("stream", help="work off the files that have landed since the last run")
     command.add_argument("job", choices=list(STREAMS))
     command.add_argument("input", help="folder with the job's landing folders, and any tables that it needs")

@@ -71,6 +71,8 @@ CLAIM_VALUE = Assumption(
     "avg_allowed_amount_per_claim", 1336.32, 1002.0, 1737.0, "Standing value, used when none has been derived"
 )
 
+DERIVED_FROM_PAYMENTS = "Blended from the payment files"
+
 ASSUMPTIONS: Assumptions = (
     CLAIM_VALUE,
     Assumption("appeal_cost_per_hour", 62.0, 45.0, 90.0, "Staff cost of one hour spent on an appeal"),
@@ -92,7 +94,7 @@ CALIBRATION_BAND = (0.03, 0.05)
 
 def with_claim_value(base: float, low: float, high: float, assumptions: Assumptions = ASSUMPTIONS) -> Assumptions:
     """The assumptions, with the claim value replaced by one derived from payment data."""
-    derived = replace(CLAIM_VALUE, base=base, low=low, high=high, source="Blended from the payment files")
+    derived = replace(CLAIM_VALUE, base=base, low=low, high=high, source=DERIVED_FROM_PAYMENTS)
     return tuple(derived if assumption.name == derived.name else assumption for assumption in assumptions)
 
 

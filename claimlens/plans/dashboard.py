@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from claimlens.operators import findings, funnel, panels, peers, quality
+from claimlens.operators import findings, funnel, panels, peers, provenance, quality
 from claimlens.operators.ordering import with_dense_key
 from claimlens.operators.skew import with_fixed_rows
 from claimlens.parameters import MIN_CLAIMS_RANGE, TARGET_MIN_CLAIMS
@@ -31,6 +31,7 @@ class Session:
 
 def publish_overview(outputs: Outputs) -> None:
     """Publish what all readers share: the yearly trend, the latest year's states, and how well reasons reconcile."""
+    outputs = outputs.pinned()
     issuers = outputs.read("issuer_panel")
     states = funnel.state_summary(panels.latest_year(issuers)).where("denial_rate IS NOT NULL")
     outputs.write_all(
@@ -40,8 +41,24 @@ def publish_overview(outputs: Outputs) -> None:
     )
 
 
+def publish_provenance(outputs: Outputs) -> None:
+    """Publish where a refresh's figures come from: its rows by source file, its model inputs and its claim value."""
+    outputs = outputs.pinned()
+    sources = provenance.payment_sources(outputs.read("payment_reconciliation"))
+    if outputs.published_together("plan_panel", "row_reconciliation"):
+        tables = map(outputs.read, ("row_reconciliation", "rejected_workbooks", "plan_panel"))
+        sources = provenance.workbook_sources(*tables).unionByName(sources, allowMissingColumns=True)
+    derivation, log = outputs.read("claim_value_derivation"), outputs.read("quality_log")
+    outputs.write_all(
+        dashboard_sources=sources,
+        dashboard_inputs=provenance.model_inputs(outputs.read("headline_metrics"), outputs.read("reason_mix")),
+        dashboard_claim_value=provenance.with_scope_caveat(derivation, log),
+    )
+
+
 def serve(outputs: Outputs, session: Session) -> DataFrame:
     """Publish one reader's payer table and findings under ``sessions/<name>``. Returns the payers as read back."""
+    outputs = outputs.pinned()
     own, log = Outputs(outputs.spark, outputs.path(f"sessions/{session.name}")), outputs.read("quality_log")
     shown = own.store("dashboard_findings", findings.combine(findings.of_severities(log, session.severities)))
     cohort = peers.payer_quadrant(

@@ -160,10 +160,11 @@ def star_schema_build(spark: SparkSession, data_dir: str, output_dir: str | None
 def star_measure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the star schema, and from it report all measures by year for each state, owner and payer."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
-    outputs.write_all(**model.build_star(tables.reconciled_lines(), tables.issuers_with_plans(), tables.taxonomy()))
+    model.publish_star(outputs, tables.reconciled_lines(), materialize(tables.issuers_with_plans()), tables.taxonomy())
+    star = outputs.star()
 
     def answer(name: str, attribute: str, where: dict[str, str]) -> DataFrame:
-        report = measure_report(outputs.star(), ["dim_date.experience_year", attribute], where)
+        report = measure_report(star, ["dim_date.experience_year", attribute], where)
         return report.withColumnRenamed(report.columns[1], "member").select(F.lit(name).alias("report"), "*")
 
     reports = run_together(spark, *(partial(answer, name, *report) for name, report in _STANDING_REPORTS.items()))
@@ -185,6 +186,17 @@ def dashboard_tables(
     return reduce(DataFrame.unionByName, labelled).orderBy("session", "position")
 
 
+def source_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh, and from what that published trace each workbook and payment table to the rows and figures it supplies.
+
+    The dashboard also gets each model input with its source, and the claim value's derivation with its caveat.
+    """
+    outputs = Outputs.at(spark, output_dir)
+    refresh.refresh(outputs, refresh.Inputs.from_folder(Tables(spark, data_dir)))
+    dashboard.publish_provenance(outputs)
+    return outputs.read("dashboard_sources")
+
+
 def plan_year_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panels as they stood when the latest plan year began, then reload that year with its late files.
 
@@ -205,9 +217,7 @@ def dim_payer_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     The merge runs twice, as after a retry, which changes nothing. Returns each stored version and what became of it.
     """
     outputs = Outputs.at(spark, output_dir)
-    issuers = materialize(
-        Tables(spark, data_dir).issuers().select("plan_year", "experience_year", "issuer_id", "issuer_name", "state")
-    )
+    issuers = materialize(Tables(spark, data_dir).issuer_names())
     latest = F.lit(panels.latest_plan_year(issuers))
     outputs.write("payer_history", dimensions.payer_history(issuers.where(issuers.plan_year < latest)))
     for _ in range(2):

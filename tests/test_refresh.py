@@ -56,7 +56,7 @@ def test_from_workbooks_and_csv_files_to_reports_and_again(spark, tmp_path, caps
     cli.main(command)
     assert "PASS" in capsys.readouterr().out
 
-    (document,) = [json.loads(path.read_text()) for path in target.glob("headline_metrics/*.json")]
+    (document,) = [json.loads(path.read_text()) for path in target.glob("releases/*/headline_metrics/*.json")]
     claim_value = 17500 * 2.1 * 0.02 + 5000 * 1.4 * 2.6 * 0.015 + 40 * 1.9 * 3 * 2.6 * 0.3 + 40 * 2.3 * 1.4 * 0.665
     assert len(document) == 10
     assert document["assumptions"]["avg_allowed_amount_per_claim"]["value"] == round(claim_value, 2)
@@ -80,6 +80,21 @@ def test_from_workbooks_and_csv_files_to_reports_and_again(spark, tmp_path, caps
     assert_same_rows(spark.sql(owners).collect(), [("Patient Access", 40.0), ("Revenue Integrity", 60.0)])
     assert spark.sql("SELECT * FROM quality_log WHERE dq_id = 'DQ-010'").count() == 1
 
+    cli.main(["changes", str(target), "--save", str(tmp_path / "changes")])
+    assert spark.read.parquet(str(tmp_path / "changes")).isEmpty()
+
+    cli.main(["dashboard", str(target)])
+    assert_same_rows(
+        outputs.read("dashboard_sources").select("source_kind", "source_rows", "kept_rows", "claims_denied").collect(),
+        [("workbook", 1, 1, 20_000.0), ("payments", 3, 2, None), ("payments", 2, 1, None), ("payments", 1, 1, None)],
+    )
+    inputs = {row.input: (row.value, row.kind) for row in outputs.read("dashboard_inputs").collect()}
+    assert inputs["denial_rate"] == (0.2, "Observed") and inputs["den_other.share_of_denials"] == (0.6, "Observed")
+    assert inputs["avg_allowed_amount_per_claim"] == (round(claim_value, 2), "Derived")
+    assert inputs["appeal_cost_per_hour"] == (80, "Assumed")
+    warned = {row.setting for row in outputs.read("dashboard_claim_value").collect() if row.caveat}
+    assert warned == {"outpatient_procedural", "outpatient_ancillary", "BLENDED"}
+
     cli.main([*command, "--resume", "--claims", "200000"])
     doubled = outputs.read("headline_metrics").first().provider_opportunity.total_opportunity
     assert doubled == pytest.approx(2 * document["provider_opportunity"]["total_opportunity"])
@@ -98,7 +113,7 @@ class TestProgress:
                 if name == self.failing:
                     raise OSError("made-up failure")
                 for dataset in stage.publishes:
-                    folder = tmp_path / dataset / ("version-00000001" if dataset == "quality_log" else "")
+                    folder = tmp_path / dataset
                     folder.mkdir(parents=True, exist_ok=True)
                     (folder / "_SUCCESS").touch()
 

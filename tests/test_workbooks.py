@@ -3,18 +3,21 @@
 import csv
 import io
 import re
+import tracemalloc
 import zipfile
 from pathlib import Path
 from xml.dom import minidom
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from claimlens.plans import harmonize
+from claimlens.fields import REASONS
+from claimlens.plans import dashboard, harmonize
 from claimlens.plans.outputs import Outputs
 from claimlens.queries import jobs
 from claimlens.queries.sql import definition
-from claimlens.sources import workbooks
+from claimlens.sources import workbooks, xlsx
 from claimlens.sources.defaults import COLUMN_MAP, default_column_map
 from claimlens.sources.tables import read_table, table_path
 from tests import builders
@@ -85,6 +88,38 @@ def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path)
     }
 
 
+def test_the_rows_of_a_long_sheet_are_withdrawn_if_its_end_is_damaged(spark, tmp_path):
+    rows = '<row><c><v>1</v></c></row>' * (2 * xlsx.ROWS_PER_BATCH)
+    files = as_table(spark, *(builders.workbook({"Ind QHP": rows + end}) for end in ("", "<row><c>", '<row r="x"/>')))
+    outputs = Outputs(spark, str(tmp_path))
+    scanned = harmonize.scan_workbooks(outputs, files)
+    assert dict(scanned.groupBy("file_id").count().collect()) == {0: 2 * xlsx.ROWS_PER_BATCH}
+    assert dict(outputs.read("rejected_workbooks").select("file_id", "status").collect()) == dict.fromkeys((1, 2), "unreadable")
+
+
+def test_decoding_needs_no_more_memory_for_a_longer_sheet(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", 256)
+    monkeypatch.setattr(xlsx, "UNPACKED_BLOCKS", 4)
+
+    def peak_beside_the_file(rows):
+        sheet = "".join(f'<row><c t="s"><v>{n}</v></c><c t="s"><v>0</v></c></row>' for n in range(rows))
+        content = builders.workbook({"Ind QHP": sheet}, [f"<t>Plan number {n}</t>" for n in range(rows)])
+        files = pa.RecordBatch.from_pylist([{"file_id": 1, "file_bytes": content, "shares_id": False}])
+        tracemalloc.start()
+        held_before, held, decoded = pa.total_allocated_bytes(), 0, 0
+        for batch in xlsx.decode_batches([files], "Ind QHP"):
+            held = max(held, pa.total_allocated_bytes() - held_before)
+            for cells in batch["cells"].drop_null().to_pylist():
+                assert cells == [f"Plan number {decoded}", "Plan number 0"]
+                decoded += 1
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert decoded == rows
+        return peak + held - 2 * len(content)
+
+    assert peak_beside_the_file(30_000) < 1.2 * peak_beside_the_file(2000)
+
+
 def test_every_escaped_character_is_decoded(spark):
     content = builders.workbook({"Ind QHP": [["a_x2028_b", "_xD83D__xde00_", "_x005F_x0041_", "_xD800_"]]})
     decoded = workbooks.decode_workbooks(builders.frame(spark, "filing_workbooks", [(1, "a.xlsx", 2026, content)]))
@@ -123,7 +158,7 @@ def test_harmonizing_accounts_for_every_file_row_and_column(spark, tmp_path):
         outputs.read("rejected_workbooks").select("file_id", "status").collect(), [(1, "no_header"), (2, "unreadable")]
     )
 
-    log = [row for path in sorted(tmp_path.glob("quality_log/*/*.csv")) for row in csv.DictReader(path.open())]
+    log = [row for path in sorted(tmp_path.glob("releases/*/quality_log/*.csv")) for row in csv.DictReader(path.open())]
     assert [(row["dq_id"], row["rows_affected"]) for row in log] == [
         ("DQ-009", "3"),
         ("DQ-003", "4"),
@@ -166,6 +201,19 @@ def test_a_refresh_of_the_sample_workbooks_matches_a_plain_reading_of_them(spark
     figures = map(headline.get, ["basis_year", "latest_denial_rate", "total_opportunity", "calibration_status"])
     assert_same_rows(summary.collect(), [(len(files) - loaded_files, *counts, claim_value["claim_value"], *figures)])
 
+    supplied, seen = {row["file_id"]: [0, 0, 0, 0, 0.0, 0.0] for row in records("sheet_headers", folder)}, set()
+    for line in expected:
+        adds = [1, line["reason_reconciles"], sum((line[reason] or 0) > 0 for reason in REASONS), 0, 0, 0]
+        if (line["plan_year"], line["issuer_id"]) not in seen:
+            seen.add((line["plan_year"], line["issuer_id"]))
+            adds[3:] = 1, line["issuer_claims_received_total"] or 0, line["issuer_claims_denied_total"] or 0
+        supplied[line["file_id"]] = [total + added for total, added in zip(supplied[line["file_id"]], adds)]
+    dashboard.publish_provenance(outputs)
+    sources = outputs.read("dashboard_sources").where("source_kind = 'workbook'")
+    traced = sources.where("status = 'ok'").selectExpr("bigint(source_id)", "kept_rows", "reconciling_rows", *sources.columns[-4:])
+    assert_same_rows(traced.collect(), [(file_id, *totals) for file_id, totals in supplied.items()])
+    assert sources.count() == len(files)
+
 
 def records(name, folder):
     columns, rows = run_sql(definition(name), folder)
