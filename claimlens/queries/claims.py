@@ -4,7 +4,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.models import appeals
-from claimlens.operators import recalibration, remittances, scenarios
+from claimlens.operators import negotiation, peers, recalibration, remittances, scenarios
+from claimlens.parallel import run_together
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.storage import materialize_summary, materialize_table
@@ -59,6 +60,16 @@ def claim_appeal_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def payer_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's losses and appeal results per issuer, against other providers' and the public scorecard."""
+    tables = Tables(spark, data_dir)
+    decisions, scorecard = run_together(
+        spark, lambda: _decisions(tables), lambda: peers.issuer_scorecard(tables.issuers_with_plans(latest=True))
+    )
+    ledger = remittances.ledger(remittances.denied_claims(*decisions), tables.taxonomy())
+    return negotiation.payer_review(ledger, scorecard)
+
+
 def _decisions(tables: Tables) -> tuple[DataFrame, DataFrame]:
     denials = materialize_table(remittances.first_denials(tables["remittance_lines"], tables["adjustment_codes"]))
     return denials, remittances.later_decisions(tables["remittance_lines"], denials)
