@@ -1,11 +1,13 @@
 """Nearest neighbours by inner product, over one vantage-point tree per shard (Yianilos, 1993).
 
-Rows are dealt to shards by a hash of their id, so a vector that very many rows share is spread like any other. A task
-holds one shard and one block of queries, and passes on ``k`` matches per query.
+A shard holds vectors of similar length. Its tree measures them against its longest, so one far longer would crowd all
+others together, and a relaxed search would prune them blindly. Within a band of lengths, rows are dealt by a hash of
+their id, so a vector that very many rows share is spread like any other. A task holds one shard and one block of
+queries, and passes on ``k`` matches per query.
 
 Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, and neither do rows without
-an id. Rows that share an id count once, with the greatest of their vectors. Only vectors of one length are compared.
-Other columns are ignored.
+an id. Rows that share an id count once, with the greatest of their vectors. Only vectors of equal dimensions are
+compared. Other columns are ignored.
 """
 
 import math
@@ -13,6 +15,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlens.functions.sql import derive, summarize
 from claimlens.llm import vantage_tree
@@ -21,6 +24,9 @@ from claimlens.storage import materialize_table
 SHARD_ROWS = QUERY_BLOCK_ROWS = 1 << 14
 RELAXATION = 2.0
 
+# The longest vector of a band is at most so many times its shortest. All doubles span 7,000 such bands.
+BAND_RATIO = 1.25
+
 _INDEX = "dimensions int, shard bigint, vec_id bigint, embedding {vector}, place bigint, radius double"
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
              AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
@@ -34,8 +40,12 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
         order, radii = vantage_tree.arrange(_matrix(shard))
         return shard.take(order).append_column("place", [np.arange(len(order))]).append_column("radius", [radii])
 
-    shards = _parts(vectors, shard_rows)
-    dealt = _usable(vectors).selectExpr("dimensions", f"pmod(xxhash64(vec_id), {shards}) shard", "vec_id", "embedding")
+    banded = materialize_table(_with_band(_usable(vectors)))
+    bands = summarize(banded, ["band"], shards=f"ceil(count(*) / {shard_rows})")
+    numbered = derive(bands, first_shard="sum(shards) OVER (ORDER BY band) - shards")
+    dealt = banded.join(F.broadcast(numbered), "band").selectExpr(
+        "dimensions", "first_shard + pmod(xxhash64(vec_id), shards) AS shard", "vec_id", "embedding"
+    )
     schema = _INDEX.format(vector=dict(dealt.dtypes)["embedding"])
     return materialize_table(dealt.groupBy("dimensions", "shard").applyInArrow(arrange, schema))
 
@@ -84,6 +94,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return derive(summarize(rows, ["vec_id"], embedding="max(embedding)"), dimensions="size(embedding)")
 
 
+def _with_band(vectors: DataFrame) -> DataFrame:
+    """Length 1 lies in the middle of a band. Components are scaled first, so that no square overflows or vanishes."""
+    scaled = derive(vectors, largest="array_max(transform(embedding, x -> abs(double(x))))")
+    squares = "aggregate(embedding, 0D, (total, x) -> total + (x / largest) * (x / largest))"
+    return derive(scaled, band=f"int(rint((ln(largest) + ln({squares}) / 2) / ln({BAND_RATIO})))").drop("largest")
+
+
 def _parts(rows: DataFrame, size: int) -> int:
     return max(math.ceil(rows.count() / size), 1)
 

@@ -36,6 +36,23 @@ def test_factor_one_is_exact_with_unequal_lengths_and_one_very_common_vector(spa
     assert_same_rows(found.collect(), _brute_force(rows, range(0, 1800, 20), 20))
 
 
+@pytest.mark.parametrize(("longest", "shard_rows"), [(1.11, 4000), (2, 4000), (10, 500), (1000, 4000), (None, 500)])
+def test_the_default_factor_finds_nine_in_ten_whatever_the_lengths(spark, longest, shard_rows):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if longest:
+        points[7] *= longest
+    else:
+        points *= random.lognormal(sigma=0.25, size=(2000, 1))
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(n, m) for n in range(0, 2000, 20) for m in np.argsort(-scores[n])[:20].tolist()}
+    vectors = _vectors(spark, list(enumerate(points.tolist())))
+    found = neighbours.search(neighbours.build_index(vectors, shard_rows), vectors.where("vec_id % 20 = 0"), 20)
+    assert len(true & {(row.query_id, row.vec_id) for row in found.collect()}) >= 0.9 * len(true)
+
+
 def test_relaxing_trades_comparisons_for_recall():
     points = np.random.default_rng(1).normal(size=(20_000, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
