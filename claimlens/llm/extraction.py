@@ -9,6 +9,7 @@ Null HTML is an empty page. Pages with the same outline and text count once, so
 template. A page whose URL names no host is judged by itself, like the only page of a host.
 """
 
+import math
 from collections import ChainMap
 from collections.abc import Iterable, Iterator
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from claimlens.functions.sql import derive, summarize
-from claimlens.llm import page_pruning
-from claimlens.llm.page_outline import Outline
+from claimlens.llm import page_markup, page_pruning
+from claimlens.llm.page_outline import Block, Outline
 from claimlens.llm.page_pruning import SiteTree, Standing
 from claimlens.llm.texts import whole_text
 from claimlens.operators.skew import lookup, with_group_values
@@ -170,8 +171,8 @@ def _few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _observations(outline: Outline, trust_markup: bool) -> np.ndarray:
     """Rows of ``_OBSERVATION``: one per distinct line of prose, and one with no prose for each layout above any."""
-    holders = page_pruning.holders(outline)
-    lines = {block for block in page_pruning.candidate_blocks(outline, trust_markup) if block.prose}
+    holders, emphasis = page_pruning.holders(outline), page_pruning.emphasis(page_markup.priors(outline, trust_markup))
+    lines = {Block(node, text, math.ceil(prose * emphasis[node])) for node, text, prose in outline.blocks if prose}
     occupied = {outline.nodes[0], *(block.node for block in lines)}
     for node in reversed(outline.nodes[1:]):
         if node in occupied:

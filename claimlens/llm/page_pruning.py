@@ -3,13 +3,14 @@
 A branch's *importance*, from 0 to 1, blends how much its layout varies over the site with how much its text does; text
 in links counts for nothing. A container's *weight* is its importance times the prose it usually holds. The heaviest is
 the page's main branch. Branches far lighter than it go, and so do those inside it whose importance is low.
+The markup only scales importance and weight, by the priors of :mod:`page_markup`.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from claimlens.llm import page_markup
 from claimlens.llm.page_outline import GROUPINGS, HEADINGS, ITEMS, PARAGRAPHS, Block, Node, Outline
 
 # How much of a node's importance comes from below it, for each layout that it has on the site.
@@ -23,18 +24,6 @@ MIN_IMPORTANCE = 0.05
 _DECLARED_BONUS = 4.0
 _AUTHORED = PARAGRAPHS | ITEMS | GROUPINGS
 
-# The elements, roles and words in class names or ids by which pages declare their furniture and their content.
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_FURNITURE_ROLES = frozenset("navigation menu banner contentinfo complementary search form dialog alert".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar widget related share
-    social cookie cookies consent notice banner popup modal newsletter subscribe ad ads advert advertisement sponsor
-    sponsored promo""".split()
-)
-_COMMENT_WORDS = frozenset("comment comments reply replies".split())
-_CONTENT_WORDS = frozenset("article content main post entry story has with no".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
 
 class Standing(NamedTuple):
     """What the pages of a site show of one node. The defaults are for a node that no other page has.
@@ -80,90 +69,69 @@ def holders(outline: Outline) -> dict[Node, Node]:
     return found
 
 
-def candidate_blocks(outline: Outline, trust_markup: bool) -> list[Block]:
-    """The blocks, less those that the markup declares as furniture if it is to be trusted.
-
-    A wrapper is spared that holds most of the page and its headline or main element, or is also named as content.
-    """
-    if not trust_markup:
-        return outline.blocks
-    prose, has_core = defaultdict(int), set()
-    for block in outline.blocks:
-        prose[block.node] += block.prose * (block.node.tag not in HEADINGS)
-    for node in reversed(outline.nodes):
-        prose[node.parent] += prose[node]
-        if node in has_core or node.tag in ("h1", "main"):
-            has_core.add(node.parent)
-
-    furniture, in_article = set(), set()
-    for node in outline.nodes[1:]:
-        if node.parent in in_article or _is_declared(node):
-            in_article.add(node)
-        if node.parent in furniture:
-            furniture.add(node)
-        elif node.attributes or node.tag in _FURNITURE_TAGS:
-            names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}"
-            words, tags = {word.lower() for word in _NAME_WORD.findall(names)}, _FURNITURE_TAGS
-            if node in has_core and (node in in_article or words & _CONTENT_WORDS):
-                words, tags = words - {"header"}, tags - {"header"}
-            declared = node.tag in tags or node.attributes.get("role") in _FURNITURE_ROLES or words & _COMMENT_WORDS
-            is_wrapper = node in has_core or not declared and (words & _CONTENT_WORDS or _is_declared(node))
-            if (declared or words & _FURNITURE_WORDS) and not (is_wrapper and 2 * prose[node] > prose[None]):
-                furniture.add(node)
-    return [block for block in outline.blocks if block.node not in furniture]
+def emphasis(priors: Mapping[Node, float]) -> dict[Node, float]:
+    """What a character of each node's text counts for in a weight. Comments may be a hundred times an article's size."""
+    return {node: prior**3 for node, prior in priors.items()}
 
 
 def main_text(outline: Outline, site: SiteTree, trust_markup: bool) -> str:
-    """The blocks that survive, in page order and one to a line."""
-    blocks, holder_of = candidate_blocks(outline, trust_markup), holders(outline)
+    """The blocks that survive, in page order and one to a line. Of equally heavy branches the first is the main one."""
+    blocks, holder_of, priors = outline.blocks, holders(outline), page_markup.priors(outline, trust_markup)
     if not blocks:
         return ""
-    own, importance, unlinked = _importances(outline, blocks, site)
+    counts_for = emphasis(priors)
+    own, importance, unlinked = _importances(outline, site, counts_for)
     declared = {None: None}
     for node in outline.nodes:
-        declared[node] = node if trust_markup and _is_declared(node) else declared[node.parent]
+        declared[node] = node if trust_markup and page_markup.is_content(node) else declared[node.parent]
 
     held = {holder_of[block.node]: site.standings.get(holder_of[block.node].key, _UNSEEN).held for block in blocks}
     for block in blocks:
         if site.standings.get(block.node.key, _UNSEEN).holder != holder_of[block.node].key:
-            held[holder_of[block.node]] += block.prose
+            held[holder_of[block.node]] += block.prose * counts_for[block.node]
     weights = {
         node: prose * max(importance[node], MIN_IMPORTANCE) * (_DECLARED_BONUS if declared[node] else 1)
         for node, prose in held.items()
     }
     main = max(weights, key=weights.get)
+    above = page_markup.around([main])
     if not declared[main] and (not weights[main] or site.is_bystander(main.key)):
         return ""
-
-    branches, floor = _article_branches(outline, main, weights, declared[main]), NOISE_RATIO * importance[main]
+    if priors[main] < NOISE_RATIO:
+        in_landmark = any(page_markup.is_landmark(node) and priors[node] < NOISE_RATIO for node in (main, *above))
+        if importance[main] < NOISE_RATIO or in_landmark and not declared[main]:
+            return ""
+
+    floor = NOISE_RATIO * importance[main]
+    varying = {node for node in importance if importance[node] >= floor}
+    branches = {declared[main] or main, *_article_branches(outline, site, main, weights, varying)}
     inside, authored = set(branches), set(branches)
     for node in outline.nodes:
         if node.parent in inside:
             inside.add(node)
-            # Plain paragraphs, lists and tables of the article are its author's, even where other pages repeat them.
-            if node.parent in authored and node.label in _AUTHORED:
+            if node.parent in authored and _is_authored(node, node in varying):
                 authored.add(node)
 
     def is_kept(node: Node) -> bool:
+        prior = min(priors[node] / priors[main], 1)
+        if prior < NOISE_RATIO:
+            return False
         if node in authored:
             return node.tag in PARAGRAPHS and node.parent in branches or unlinked[node.parent] >= NOISE_RATIO
-        return own[node] >= floor and unlinked[node] >= NOISE_RATIO
+        return own[node] * prior >= floor and unlinked[node] >= NOISE_RATIO
 
-    first = next(place for place, block in enumerate(blocks) if block.node in inside)
-    headlines = [place for place, block in enumerate(blocks) if block.node.tag == "h1" and is_kept(block.node)]
-    # An article whose main branch has no headline begins at the last one above that branch.
-    has_own = any(blocks[place].node in inside for place in headlines)
-    start = first if has_own else max((place for place in headlines if place < first), default=first)
-    chosen = (block for place, block in enumerate(blocks) if block.node in inside or start <= place < first)
-    return "\n".join(block.text for block in chosen if is_kept(block.node))
+    kept = [block for block in blocks if is_kept(block.node)]
+    first = next((place for place, block in enumerate(kept) if block.node in inside), len(kept))
+    start = _headline(kept, first, inside, above)
+    return "\n".join(block.text for place, block in enumerate(kept) if block.node in inside or start <= place < first)
 
 
-def _importances(outline: Outline, blocks: list[Block], site: SiteTree) -> tuple[dict[Node, float], ...]:
+def _importances(outline: Outline, site: SiteTree, counts_for: Mapping[Node, float]) -> tuple[dict[Node, float], ...]:
     """By node: the importance of its own text, that of its whole branch, and the branch's share of unlinked text."""
-    size, prose, varying = defaultdict(int), defaultdict(int), defaultdict(float)
-    for block in blocks:
-        size[block.node] += len(block.text)
-        prose[block.node] += len(block.text) if block.node.tag == "h1" else block.prose
+    size, prose, varying = defaultdict(float), defaultdict(float), defaultdict(float)
+    for node, text, unlinked_text in outline.blocks:
+        size[node] += counts_for[node] * len(text)
+        prose[node] += counts_for[node] * (len(text) if node.tag == "h1" else unlinked_text)
     for node in size:
         varying[node] = site.standings.get(node.key, _UNSEEN).content * prose[node]
     own, branch, unlinked = {node: varying[node] / size[node] for node in size}, {}, {None: 1.0}
@@ -179,16 +147,41 @@ def _importances(outline: Outline, blocks: list[Block], site: SiteTree) -> tuple
     return own, branch, unlinked
 
 
-def _article_branches(outline: Outline, main: Node, weights: Mapping[Node, float], declared: Node | None) -> set[Node]:
-    """The main container, the element declared around it, and containers of its kind or above it that continue it."""
+def _article_branches(
+    outline: Outline, site: SiteTree, main: Node, weights: Mapping[Node, float], varying: set[Node]
+) -> Iterator[Node]:
+    """The main container, and containers of its kind or above it that continue it.
+
+    One of its kind does so at any size if its text varies. Only where neither a class nor another page vouches for
+    that does it need a weight of its own.
+    """
     kinds, kind_of = {}, {None: None}
     for node in outline.nodes:
         kind_of[node] = kinds.setdefault((kind_of[node.parent], node.label), len(kinds))
-    least = 0 if main.tag == "section" else SEQUEL_RATIO * weights[main]
-    related = (node for node in weights if kind_of[node] == kind_of[main] or node is main.parent and node.parent)
-    return {main, declared or main, *(node for node in related if weights[node] >= least)}
+    least, main_class = 0 if main.tag == "section" else SEQUEL_RATIO * weights[main], main.attributes.get("class")
+    for node, weight in weights.items():
+        is_alike = kind_of[node] == kind_of[main] or node.parent is main.parent and node.tag == main.tag == "section"
+        is_vouched_for = node.attributes.get("class") == main_class and (main_class or node.key in site.standings)
+        if is_alike and is_vouched_for and node in varying:
+            yield node
+        elif (is_alike or node is main.parent and node.parent) and weight >= least:
+            yield node
+
+
+def _is_authored(node: Node, varies: bool) -> bool:
+    """Whether a part of the article is its author's, and so stays even where other pages repeat some of it."""
+    if node.tag in HEADINGS:
+        return "class" not in node.attributes
+    return node.label in _AUTHORED or varies and (node.tag in GROUPINGS or node.tag == "section")
+
+
+def _headline(kept: list[Block], first: int, inside: set[Node], above: set[Node]) -> int:
+    """Where the article begins: at the last title before its first block that outranks its own headings, if any."""
+    own_rank = min((block.node.tag for block in kept if block.node in inside and block.node.tag in HEADINGS), default="h7")
 
+    def is_title(node: Node) -> bool:
+        is_near = node.parent in above or node.parent.tag in ("header", "hgroup") and node.parent.parent in above
+        return node.tag < own_rank and (node.tag == "h1" or is_near)
 
-def _is_declared(node: Node) -> bool:
-    role = node.attributes.get("role", node.tag)
-    return role in ("article", "main") or node.attributes.get("itemprop") == "articleBody"
+    titles = [place for place, block in enumerate(kept[:first]) if block.node.tag in HEADINGS and is_title(block.node)]
+    return min(titles, key=lambda place: (kept[place].node.tag, -place), default=first)

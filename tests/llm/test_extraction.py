@@ -3,6 +3,7 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -35,6 +36,26 @@ DECLARED = {
                 <div class=comment-list><p>{rant}</p></div><div class=sidebar>{advert}</div></div></form>""",
 }
 
+# Articles whose markup looks like furniture, each with the parts that its text consists of.
+MISLEADING = {
+    "state": ('<article class="post comments-open"><h2>{title}</h2>{body}</article>', "title body"),
+    "form": ("<form id=aspnetForm>{menu}<div><h2>{title}</h2>{body}</div><div>{notice}</div></form>", "title body"),
+    "words": (
+        """<article><h1>{title}</h1>{body}<section id=related-work><h2>Also</h2><p>{closing}</p></section>
+        <h2 id=social-security>Also</h2><div class=ad>{advert}</div><table class=share-price><tr><th>Also<td>{closing}
+        </table><div class=comments><p>{rant}</p></div></article>""",
+        "title body Also closing Also Also closing",
+    ),
+    "boxed": ("<div><h1>{title}</h1>{body}<div class=related-work><p>{closing}</p></div></div>", "title body closing"),
+    "header": ("<article><header><h2>{title}</h2></header>{body}</article>", "title body"),
+    "split": (
+        """<div><h2>{title}</h2><div class=text>{body}{body}</div><div class=advert>{advert}</div>
+        <div class=text><p>{closing}</p></div></div>""",
+        "title body body closing",
+    ),
+    "only": ("<div class=promo>{body}</div>", "body"),
+}
+
 
 def _page(template, n):
     title, lines = corpus.prose(5, n), [corpus.prose(30, 1000 * n + line) for line in range(1, 3 + n % 4)]
@@ -49,8 +70,11 @@ def _page(template, n):
         # Reader comments, made up for the test.
         "remarks": "".join(f"<div class=v><p>{corpus.prose(25, n + k, 'zo')}</p></div>" for k in range(n % 7)),
         "rant": corpus.prose(400, n, "zo"),
+        "closing": corpus.prose(6, n + 9000),
     }
-    return template.format(**parts), "\n".join([title, *lines, *items])
+    source, wanted = (template, "title body") if isinstance(template, str) else template
+    texts = parts | {"body": "\n".join([*lines, *items])}
+    return source.format(**parts), "\n".join(texts.get(part, part) for part in wanted.split())
 
 
 def _site(templates, numbers):
@@ -96,6 +120,46 @@ def test_declared_furniture_goes_even_if_it_varies_and_outweighs_the_article(spa
     assert_same_rows(extraction.extract(pages, extraction.site_trees(pages)).collect(), expected)
 
 
+def test_a_word_in_a_name_never_costs_an_article_its_prose(spark):
+    framed = {
+        host: (f"<nav>{{menu}}</nav>{source}<footer>{{notice}}</footer>", parts)
+        for host, (source, parts) in MISLEADING.items()
+    }
+    rows, expected = _site(framed, range(1, 21))
+    pages = frame(spark, PAGES, rows)
+    assert_same_rows(extraction.extract(pages, extraction.site_trees(pages)).collect(), expected)
+    # Without other pages an unnamed notice may stay, but nothing of the article may go.
+    assert all(_alone(source).startswith(text) for (_, _, source), (_, _, text) in zip(rows, expected))
+
+
+def test_the_merged_tree_equals_one_merged_page_by_page(spark):
+    rows, _ = _site({"apart": UNDECLARED["apart"]}, range(1, 13))
+    layouts, lines = defaultdict(Counter), defaultdict(Counter)
+    for page in (Outline(source) for _, _, source in rows):
+        occupied = set()
+        for node, text, prose in {block for block in page.blocks if block.prose}:
+            lines[node.key][text, prose] += 1
+            while node:
+                occupied.add(node)
+                node = node.parent
+        for node in occupied:
+            layouts[node.key][tuple(node.layout)] += 1
+
+    expected = []
+    for key, styles in layouts.items():
+        if (pages := styles.total()) > 1:
+            presentation = -sum(k / pages * math.log(k / pages, pages) for k in styles.values())
+            characters = sum(k * prose for (_, prose), k in lines[key].items())
+            repeated = sum(k * prose * math.log(k, pages) for (_, prose), k in lines[key].items())
+            expected.append((key, pages / len(rows), len(styles), presentation, 1 - repeated / max(characters, 1)))
+    (site,) = extraction.site_trees(frame(spark, PAGES, rows), trust_markup=False).collect()
+    assert_same_rows([node[:5] for node in site.tree], expected)
+
+
+def test_of_equally_heavy_branches_the_first_is_the_article():
+    assert _alone("<div class=a><p>one text</div><div class=b><p>two text</div>") == "one text"
+
+
 def test_importance_is_one_less_the_entropy(spark):
     sources = [f"<h1>page {n}</h1><h2>{'ab'[n % 2]}</h2><h3>same</h3>{'<p>more' * (n == 3)}" for n in range(4)]
     (site,) = extraction.site_trees(frame(spark, PAGES, [(0, "//Host:80/", page) for page in sources])).collect()
