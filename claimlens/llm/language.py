@@ -2,10 +2,14 @@
 
 A whole text is read in windows, in both directions. The network gives every byte a probability for each language, and
 a document's probabilities are the mean over its bytes. So a text in two languages scores about each one's share.
+
+The network can only choose among the languages that it knows. Whether a text is in none of them is told by its *novelty*:
+the share of its runs of three letter bytes that the training sample never showed.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +24,69 @@ from claimlens.llm.texts import per_text, whole_text
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_PER_LANGUAGE, MAX_LANGUAGES = 4096, 512
+WINDOWS_PER_LANGUAGE, TRAINING_WINDOWS = 4096, 1 << 18
 UNITS, TRAINING_STEPS = 12, 300
 
 # Below a half, so that a text in two known languages stays.
 MIN_SCORE = 0.4
 
-# So many windows are read at once; their states then stay in the processor's cache.
-_LANES = 512
+# A text is foreign if novel runs make up this much of those that a text in a learned language would have familiar.
+MAX_NOVELTY = 0.5
+
+# So many windows are read at once, or fewer for many languages; their states then stay in the processor's cache.
+_LANES, _LANES_TIMES_LANGUAGES = 512, 1 << 14
+
+_IS_LETTER = np.array([chr(byte).islower() or 0x80 <= byte for byte in range(gru.PAD)] + [False])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the network that tells them apart unless there are none."""
+    """The learned languages, and the network that tells them apart unless there are none.
+
+    ``familiar`` holds the sample's runs of letter bytes, and ``usual_novelty`` is what each language's own texts have.
+    """
 
     languages: tuple[str, ...]
     network: gru.Network | None
+    familiar: np.ndarray | None = None
+    usual_novelty: tuple[float, ...] = ()
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each non-null text, and its pooled probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        readable = _has_letters(texts)
         if self.languages and readable.any():
             windows, starts = _windows(texts.filter(readable).cast(pa.large_binary()).to_pylist())
-            lanes = np.split(windows, range(_LANES, len(windows), _LANES))
+            lanes = _in_lanes(windows, min(_LANES, math.ceil(_LANES_TIMES_LANGUAGES / len(self.languages))))
             sums = np.hstack([gru.label_positions(self.network, some).sum(axis=1) for some in lanes])
             pooled = np.add.reduceat(sums, starts, axis=1, dtype=np.float64)
             names[readable] = np.array(self.languages, object)[pooled.argmax(axis=0)]
             scores[readable] = pooled.max(axis=0) / pooled.sum(axis=0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def recognizes(self, texts: pa.Array, min_score: float = MIN_SCORE, max_novelty: float = MAX_NOVELTY) -> pa.Array:
+        """Whether each non-null text is in a learned language; if none was learned, whether it has letters."""
+        passing = _has_letters(texts)
+        if self.languages and passing.any():
+            readable = texts.filter(passing)
+            found, usual = self.predict(readable), dict(zip(self.languages, self.usual_novelty))
+            expected = np.array([usual[name] for name in found.field("lang_pred").to_pylist()])
+            is_familiar = self.novelty(readable) <= expected + max_novelty * (1 - expected)
+            passing[passing] = is_familiar & (found.field("score").to_numpy() >= min_score)
+        return pa.array(passing)
+
+    def novelty(self, texts: pa.Array) -> np.ndarray:
+        """The novelty of each text that isn't empty; 0 if it has no three letter bytes in a row."""
+        is_familiar = np.zeros(1 << 24, bool)
+        is_familiar[self.familiar] = True
+        windows, starts = _windows(texts.cast(pa.large_binary()).to_pylist())
+        counts = [
+            (np.count_nonzero(runs, axis=1), is_familiar[runs].sum(axis=1))
+            for runs in map(_letter_runs, _in_lanes(windows, _LANES))
+        ]
+        runs, familiar = np.add.reduceat(np.hstack(counts), starts, axis=1)
+        return (runs - familiar) / np.maximum(runs, 1)
+
 
 def fit(
     labelled: DataFrame,
@@ -57,59 +94,91 @@ def fit(
     units: int = UNITS,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
+    training_windows: int = TRAINING_WINDOWS,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` that isn't empty. Without any, no language is learned.
 
-    The fit sees a bounded sample: at most ``windows_per_language`` distinct windows for each of at most
-    ``MAX_LANGUAGES`` languages, drawn by hash from anywhere in the texts. ``doc_id`` serves only for that draw. Raise
-    ``units`` and ``steps`` for more than a dozen languages.
+    The fit sees a bounded sample, drawn by hash from anywhere in the texts: at most ``windows_per_language`` distinct
+    windows of each language, and at most ``training_windows`` in all, shared equally. Should there be more labels than
+    that, the sample holds the most frequent. ``doc_id`` serves only for the draw. Raise ``units`` and ``steps`` for more
+    than a dozen languages.
     """
     usable = labelled.selectExpr("doc_id", "lang", "binary(text) AS text").where("lang IS NOT NULL AND text <> X''")
     sized = derive(usable, windows=f"int(ceil(length(text) / {WINDOW_BYTES}))")
-    totals = dict(summarize(sized, ["lang"], windows="sum(windows)").limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The labels hold more than {MAX_LANGUAGES} languages")
-    if not totals:
+    totals = summarize(sized, ["lang"], total="sum(windows)").orderBy(F.desc("total"), "lang")
+    totals = totals.limit(training_windows).toArrow()
+    if not totals.num_rows:
         return LanguageModel((), None)
+    quota = min(windows_per_language, training_windows // totals.num_rows)
 
     def draw(window: Column) -> Column:
         return uniform("doc_id", F.length("text"), window, F.lit(seed))
 
-    # Twice the quota is drawn in the scan, so that little is shuffled and the quota is still met.
-    rates = F.create_map(*(F.lit(item) for lang, n in totals.items() for item in (lang, 2 * windows_per_language / n)))
+    # Over twice the quota is drawn in the scan, so that little is shuffled and the quota is still met.
+    rates = labelled.sparkSession.createDataFrame(totals).selectExpr("lang", f"{2 * quota + 32} / total AS rate")
     chosen = F.filter(F.expr("sequence(0, windows - 1)"), lambda window: draw(window) < F.col("rate"))
-    drawn = sized.withColumn("rate", rates[F.col("lang")]).withColumn("nth", F.explode(chosen))
+    drawn = sized.join(F.broadcast(rates), "lang").withColumn("nth", F.explode(chosen))
     window = F.expr(f"substring(text, nth * {WINDOW_BYTES} + 1, {WINDOW_BYTES})")
     distinct = drawn.groupBy("lang", window.alias("bytes")).agg(F.min(draw(F.col("nth"))).alias("draw"))
     ranked = derive(distinct, rank="row_number() OVER (PARTITION BY lang ORDER BY draw, bytes)")
-    sample = sorted(ranked.where(f"rank <= {windows_per_language}").select("lang", "bytes").collect())
+    sample = sorted(ranked.where(f"rank <= {quota}").select("lang", "bytes").collect())
     if not sample:
         return LanguageModel((), None)
 
     languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
     windows, _ = _windows([row.bytes for row in sample])
-    return LanguageModel(tuple(languages), gru.train(windows, labels, units, steps, seed))
+    network = gru.train(windows, labels, units, steps, seed)
+    return LanguageModel(tuple(languages), network, *_familiar_runs(windows, labels))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and its ``score`` from 0 to 1, which depend on the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if no language was learned. Ties
-    go to the language that sorts first. Each row stays one row.
+    go to the language that sorts first. Each row stays one row. A text takes about three times its size in memory.
     """
     found = _predicted(model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least that score."""
-    return docs.where(_predicted(model)["score"] >= max(min_score, math.ulp(0)))
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, max_novelty: float = MAX_NOVELTY
+) -> DataFrame:
+    """The rows, unchanged, whose text has letters, reaches that score in a learned language, and isn't foreign.
+
+    A model that learned no language has no ground to reject any, so then every text with letters stays.
+    """
+    recognizes = partial(model.recognizes, min_score=min_score, max_novelty=max_novelty)
+    return docs.where(per_text(recognizes, "boolean", whole_text()))
 
 
 def _predicted(model: LanguageModel) -> Column:
     return per_text(model.predict, "lang_pred string, score double", whole_text())
 
 
+def _has_letters(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _familiar_runs(windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, tuple[float, ...]]:
+    """The runs in the sample, and each language's novelty by Good and Turing: the share of its runs seen only once."""
+    runs = _letter_runs(windows)
+    familiar, times = np.unique(runs[runs > 0], return_counts=True)
+    once = np.isin(runs, familiar[times == 1]).sum(axis=1)
+    return familiar, tuple((np.bincount(labels, once) + 1) / (np.bincount(labels, np.count_nonzero(runs, axis=1)) + 1))
+
+
+def _letter_runs(windows: np.ndarray) -> np.ndarray:
+    """Every three bytes in a row as one number, or 0 unless each is a letter or part of a character beyond ASCII."""
+    letters, wide = _IS_LETTER[windows], windows.astype(np.int32)
+    runs = wide[:, :-2] << 16 | wide[:, 1:-1] << 8 | wide[:, 2:]
+    return runs * (letters[:, :-2] & letters[:, 1:-1] & letters[:, 2:])
+
+
+def _in_lanes(windows: np.ndarray, lanes: int) -> list[np.ndarray]:
+    return np.split(windows, range(lanes, len(windows), lanes))
+
+
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Texts with A to Z lower-cased, as rows of ``WINDOW_BYTES``, and the first row of each text."""
     rows = np.array([math.ceil(len(text) / WINDOW_BYTES) for text in texts])

@@ -1,5 +1,6 @@
 """The recurrent network, and languages predicted with it."""
 
+import math
 import zlib
 
 import numpy as np
@@ -35,6 +36,44 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_positions_are_labelled_as_by_a_network_run_byte_by_byte():
+    network, window = gru.new_network(3, 2, np.random.default_rng(1), np.float64), b"kaki zo"
+    inputs, recurrent, outputs, bias = (part.tolist() for part in network)
+
+    def states(direction, text):
+        state = [0.0] * 3
+        for byte in text:
+            seen = [gate[byte] for gate in inputs[direction]]
+            recalled = [[math.sumprod(state, column) for column in zip(*gate)] for gate in recurrent[direction]]
+            update, reset = ([min(max(x + h, 0), 1) for x, h in zip(seen[gate], recalled[gate])] for gate in (0, 1))
+            raw = [x + r * h for x, r, h in zip(seen[2], reset, recalled[2])]
+            state = [(1 - z) * old + z * x / (1 + abs(x)) for z, old, x in zip(update, state, raw)]
+            yield state
+
+    expected = []
+    for ahead, back in zip(states(0, window), reversed(list(states(1, window[::-1])))):
+        odds = [math.exp(math.sumprod(outputs[0][n] + outputs[1][n], ahead + back) + bias[n][0]) for n in (0, 1)]
+        expected.append(odds[0] / sum(odds))
+    assert gru.label_positions(network, np.array([list(window)], np.uint8))[0, :, 0] == pytest.approx(expected)
+
+
+def test_texts_in_an_unseen_script_or_language_are_not_recognized(model):
+    known = [corpus.prose(40, 1, lang) for lang in LANGUAGES]
+    # Made-up sentences, in Greek letters and in Latin ones.
+    foreign = ["Αλφα βήτα γάμμα δέλτα έψιλον ζήτα.", "Yxpra dwefq jubby glypse wrdth offhq."]
+    recognized = model.recognizes(pa.array([*known, known[0] + known[1], *foreign, "12 34"]))
+    assert recognized.to_pylist() == [True] * 4 + [False] * 3
+
+
+def test_hundreds_of_labels_share_one_bounded_sample(spark, monkeypatch):
+    sizes, train = [], gru.train
+    monkeypatch.setattr(gru, "train", lambda windows, *more: sizes.append(len(windows)) or train(windows, *more))
+    docs = corpus.docs(spark, [(n, corpus.prose(60, n), f"l{n}", None) for n in range(600)])
+    found = language.fit(docs, steps=2, training_windows=1300)
+    assert (len(found.languages), sizes) == (600, [1200])
+    assert found.predict(pa.array([corpus.prose(900, 1)]))[0]["lang_pred"].as_py() in found.languages
+
+
 def test_padding_changes_no_prediction():
     network = gru.new_network(4, 3, np.random.default_rng(0))
     plain, padded = np.array([[1, 2, 3]], np.uint8), np.array([[1, 2, 3, gru.PAD, gru.PAD]], np.uint8)
@@ -56,7 +95,9 @@ def test_awkward_rows_are_labelled_and_those_without_letters_rejected(spark, mod
     assert {row.doc_id - 200: row.lang_pred for row in found if (row.doc_id or 0) >= 200} == dict(enumerate(LANGUAGES))
 
     kept = language.keep_identified(docs, model).collect()
-    assert {row.doc_id for row in kept} == {row.doc_id for row in found if row.score >= language.MIN_SCORE}
+    # Rows 9 and 10 have scores like any other, but consist of odd characters that the model never saw.
+    sure = {row.doc_id for row in found if row.score >= language.MIN_SCORE}
+    assert {row.doc_id for row in kept} == sure - {9, 10}
     assert set(map(tuple, kept)) <= {(*row, *corpus.CLASHING, "score") for row in rows}
 
 
@@ -64,6 +105,7 @@ def test_awkward_rows_are_labelled_and_those_without_letters_rejected(spark, mod
 def test_without_labelled_text_no_language_is_learned(spark, rows):
     docs = corpus.docs(spark, rows)
     assert [row.lang_pred for row in language.with_language(docs, language.fit(docs)).collect()] == ["und"] * len(rows)
+    assert [tuple(row) for row in language.keep_identified(docs, language.fit(docs)).collect()] == rows[:1]
 
 
 def test_the_query_is_accurate_on_documents_whose_labels_it_cannot_have_seen(spark, medium_tables, tmp_path):

@@ -22,6 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         clean[1],
         (104, long, "ka", None),
         (105, f"{long} kaki", "ka", "c"),
+        (106, corpus.prose(150, 1, "ру"), None, "a"),
+        (None, corpus.prose(30_000, 98, "zo"), "zo", "d"),
     ]
     docs, ids = corpus.with_clashing_columns(corpus.docs(spark, clean + planted), "score", "size"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -29,9 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.dtypes == given.dtypes
         ids[name] = Counter(row.doc_id for row in docs.collect())
 
-    assert ids["language_id"] == Counter([*range(60), 1, 103, 104, 105])
-    assert ids["exact_dedup"] == Counter([*range(1, 60), 103, 104, 105])
-    assert ids["simhash_near_dedup"] == Counter([*range(1, 60), 103, 104])
+    assert ids["language_id"] == Counter([*range(60), 1, 103, 104, 105, None])
+    assert ids["exact_dedup"] == Counter([*range(1, 60), 103, 104, 105, None])
+    assert ids["simhash_near_dedup"] == Counter([*range(1, 60), 103, 104, None])
     assert ids["source_mixing"].keys() < ids["simhash_near_dedup"].keys() and max(ids["source_mixing"].values()) > 1
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
