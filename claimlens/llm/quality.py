@@ -118,7 +118,8 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Scorer:
 def with_quality(docs: DataFrame, scorer: Scorer, min_score: float = MIN_SCORE) -> DataFrame:
     """Add or replace ``score``, the probability that the whole text is good, and ``keep`` from ``min_score`` up.
 
-    A text that is null or has no words scores 0. Each row stays one row.
+    A text that is null or has no words scores 0. Each row stays one row. A very long text is read in one piece, which
+    takes some tens of times its size in memory.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -51,7 +51,8 @@ def group_near_copies(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named by the smallest id
     that a chain of links reaches. Null and wordless texts link like any other. A repeated row is returned again. A row
-    without an id links others, but names no component. Other columns are ignored, and no rows give no rows.
+    without an id links others, but names no component. Other columns are ignored, and no rows give no rows. A very long
+    text is hashed in one piece, which takes about ten times its size in memory.
     """
     return _components(docs, F.col("doc_id"), shingle_words, max_distance).selectExpr(
         "name AS doc_id", "format_string('%016x', node) AS fingerprint", "first_name AS component_id"

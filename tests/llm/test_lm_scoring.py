@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -102,6 +103,35 @@ def test_sharded_scores_equal_those_of_one_table_however_few_grams_are_broadcast
     assert [row.bits_per_byte for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_score_equals_that_of_a_mixer_run_bit_by_bit(spark, model):
+    seen = Counter()
+    for gram, times in model.grams.collect():
+        for length, place in product(range(6), range(8)):
+            seen[f"{gram:048b}"[40 - 8 * length : 41 + place]] += times
+    weight_sums, gate_uses, knot_ones, knot_uses = (part.tolist() for part in model.experience)
+
+    def squash(log_odds):
+        return 1 / (1 + math.exp(-log_odds))
+
+    def chance_of_one(before):
+        counts = [[seen[before[40 - 8 * length :] + bit] for bit in "01"] for length in range(6)]
+        gate = int(0 in counts[-1])
+        for enough in (1, 6, 48):
+            gate = 7 * gate + sum(sum(pair) >= enough for pair in counts)
+        weights = [total / gate_uses[gate] if gate_uses[gate] else 1 / 6 for total in weight_sums[gate :: len(gate_uses)]]
+        mixed = math.sumprod(weights, [math.log((ones + 0.3) / (zeros + 0.3)) for zeros, ones in counts])
+        mixed, refined = min(max(mixed, -12), 12), 0
+        for at in (math.floor(mixed), math.floor(mixed) + 1):
+            knot = 26 * int("1" + before[40:], 2) + at + 12
+            refined += (1 - abs(mixed - at)) * (knot_ones[knot] + 16 * squash(at)) / (knot_uses[knot] + 16)
+        return (squash(mixed) + refined) / 2
+
+    text = f"{corpus.prose(30, 3)} {corpus.prose(5, 3, 'zo')}"
+    paths = [f"{gram:048b}"[: 41 + place] for gram in _grams(text) for place in range(8)]
+    expected = sum(math.log10(abs((path[-1] == "0") - chance_of_one(path[:-1]))) for path in paths)
+    assert _scores(spark, model, [text])[0].score == pytest.approx(expected, rel=1e-3)
+
+
 def test_bit_counts_equal_brute_force():
     def bits(gram, length):
         path = f"{gram:048b}"[-8 * (length + 1) :]

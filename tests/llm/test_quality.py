@@ -1,5 +1,7 @@
 """The label model, and the scorer that it teaches."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,6 +22,28 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert [*model.accuracy_on_good, *model.accuracy_on_junk] == pytest.approx([*on_good, *on_junk], abs=0.02)
 
 
+def test_the_label_model_equals_expectation_maximisation_text_by_text():
+    random = np.random.default_rng(1)
+    right = (random.random((60, 4)) < 0.85) == (random.random((60, 1)) < 0.7)
+    votes = np.where(right, labellers.GOOD, labellers.JUNK) * (random.random((60, 4)) < 0.8)
+    rows = votes.tolist()
+    good = [max(1 - row.count(labellers.JUNK) / 2, 0) for row in rows]
+
+    def likelihoods(beliefs, truth):
+        accuracies = []
+        for own in zip(*rows):
+            cast = [(belief, vote) for belief, vote in zip(beliefs, own) if vote]
+            accuracies.append((sum(b for b, vote in cast if vote == truth) + 4) / (sum(b for b, _ in cast) + 5))
+        share = (sum(beliefs) + 1) / (len(rows) + 2)
+        return [share * math.prod(a if v == truth else 1 - a for a, v in zip(accuracies, row) if v) for row in rows]
+
+    for _ in range(500):
+        both = likelihoods(good, labellers.GOOD), likelihoods([1 - belief for belief in good], labellers.JUNK)
+        good = [if_good / (if_good + if_junk) for if_good, if_junk in zip(*both)]
+    model = quality.estimate_accuracies(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(votes) == pytest.approx(good, abs=1e-5)
+
+
 @pytest.mark.parametrize(
     ("spoil", "labeller"),
     # Deliberately corrupted text, made up for the test.
