@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. Its result is
 written as Parquet to the shared folder and read again, so a lost executor costs at most part of one stage. Nulls, empty
-texts and repeated rows fare as each operator's docstring says, and no documents give no sequences.
+texts and repeated rows fare as each operator's docstring says, and no documents give no sequences. The first four
+stages pass on every column, whatever its name, and rows without an id. Very long texts are read whole, one at a time.
 
 Idle Python workers of one stage stay beside those of the next, so the stages keep their Arrow batches small.
 """
@@ -16,7 +17,10 @@ from claimlens.storage import materialize_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop documents that have no letters or are in none of these languages."""
+    """Learn the labelled languages, and drop documents that have no letters or are in none of these languages.
+
+    Without any labelled document, only those that have no letters go.
+    """
     send_single_blocks(spark)
     return language.keep_identified(docs, language.fit(docs))
 
