@@ -65,19 +65,20 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
 
 def half_keys(sets: ShingleSets, keys: int, minhashes_per_key: int) -> np.ndarray:
     """Per set, ``keys`` hashes that each combine their own few minhashes. Those of different places never agree."""
-    multipliers = _mixed(np.arange(1, keys * minhashes_per_key + 1, dtype=np.uint64)) | np.uint64(1)
+    # In 32 bits, the processor multiplies and compares several shingles at once.
+    multipliers = _mixed(np.arange(1, keys * minhashes_per_key + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     filled = np.flatnonzero(sets.sizes())
     starts = sets.bounds[filled]
-    minima = np.full((len(multipliers), len(filled)), np.iinfo(np.uint64).max)
+    minima = np.full((len(multipliers), len(filled)), np.iinfo(np.uint32).max, np.uint32)
     for low in range(0, len(sets.hashes), _SHINGLES_AT_ONCE):
-        some = sets.hashes[low : low + _SHINGLES_AT_ONCE]
+        some = sets.hashes[low : low + _SHINGLES_AT_ONCE].astype(np.uint32)
         touched = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + len(some)))
         cuts = np.maximum(starts[touched] - low, 0)
         found = [np.minimum.reduceat(some * multiplier, cuts) for multiplier in multipliers]
         minima[:, touched] = np.minimum(minima[:, touched], found)
 
     combined = np.zeros((len(sets.bounds) - 1, keys), np.uint64)
-    combined[filled] = np.arange(keys)
+    combined[filled] = np.arange(keys) << 32
     for part in minima.reshape(minhashes_per_key, keys, len(filled)):
         combined[filled] = _mixed(combined[filled] + part.T)
     return combined.view(np.int64)
