@@ -30,7 +30,16 @@ from claimlens.llm import shingles
 from claimlens.llm.rows import boxed, unboxed
 from claimlens.llm.texts import per_text, whole_text
 from claimlens.operators.components import roots
-from claimlens.operators.skew import group_values, heaviest_keys, hot_keys, join_back, lookup, salted, with_group_values
+from claimlens.operators.skew import (
+    filter_by_keys,
+    group_values,
+    heaviest_keys,
+    hot_keys,
+    join_back,
+    lookup,
+    salted,
+    with_group_values,
+)
 from claimlens.storage import materialize_table
 
 # What tells rows apart, and orders them: a null id counts as the largest, and a hash of the text settles ties.
@@ -121,7 +130,8 @@ def _shared_halves(nodes: DataFrame, settings: Settings) -> DataFrame:
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:
     """The ``size``, ``shingles`` and ``sketch`` of each ``node`` that may meet another in a table."""
-    wanted = texts.join(candidates.select("name", "node"), "name").select("node", "text").distinct()
+    likely = filter_by_keys(derive(texts, key="xxhash64(name)"), candidates.selectExpr("xxhash64(name) AS key"))
+    wanted = likely.dropDuplicates(["name"]).join(candidates, "name")
     content = per_text(partial(_describe, settings), "size bigint, shingles array<bigint>, sketch binary", F.col("text"))
     return materialize_table(wanted.select("node", content.alias("content")).select("node", "content.*"))
 
@@ -220,8 +230,8 @@ def _likely_pairs(tiles: DataFrame, sets: DataFrame, settings: Settings, most: i
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     """An edge between the components of each pair whose full sets are similar enough."""
-    own = pairs.join(sets.select("node", "shingles"), "node", "left")
-    theirs = sets.selectExpr("node AS other", "shingles AS other_shingles")
+    own = pairs.join(filter_by_keys(sets.select("node", "shingles"), pairs.select("node")), "node", "left")
+    theirs = filter_by_keys(sets.selectExpr("node AS other", "shingles AS other_shingles"), pairs.select("other"))
     both = lookup(own, theirs, "other", "node", hot_keys(pairs, ["other"])["other"])
     compared = derive(both, common="bigint(size(array_intersect(shingles, other_shingles)))")
     is_link = f"100 * common >= {settings.min_percent} * (size(shingles) - common + size(other_shingles))"
