@@ -141,7 +141,10 @@ def _label_components(halves: DataFrame, sets: DataFrame, settings: Settings) ->
     led = summarize(
         halves.where("node <> leader"), ["node", "leader"], tables="count_if(is_left) * count_if(NOT is_left)"
     )
-    likeliest = summarize(led.where("tables > 0"), ["node"], other="-max(struct(tables, -leader AS lowest)).lowest")
+    # A pair that meets in far fewer tables than one at the threshold would can wait for its sketches to be compared.
+    expected = (settings.keys_per_side * (settings.min_percent / 100) ** settings.minhashes_per_key) ** 2
+    promising = led.where(f"tables > {expected / 2}")
+    likeliest = summarize(promising, ["node"], other="-max(struct(tables, -leader AS lowest)).lowest")
     first_pairs = materialize_table(derive(likeliest, component="node", other_component="other"))
     labels = _merged(sets.selectExpr("node", "node AS component"), _confirmed(first_pairs, sets, settings))
 
