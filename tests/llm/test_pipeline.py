@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (104, long, "ka", None),
         (105, f"{long} kaki", "ka", "c"),
         (106, corpus.prose(150, 1, "ру"), None, "a"),
-        (None, corpus.prose(30_000, 98, "zo"), "zo", "d"),
+        (None, corpus.prose(30_000, 98, "zo"), "zo", "c"),
     ]
     docs, ids = corpus.with_clashing_columns(corpus.docs(spark, clean + planted), "score", "size"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
