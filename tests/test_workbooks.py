@@ -180,7 +180,7 @@ def test_a_refresh_of_the_sample_workbooks_matches_a_plain_reading_of_them(spark
     }
     files = pq.read_table(table_path(medium_tables, "filing_workbooks")).to_pylist()
     folder = builders.write_tables(tmp_path, sheet_rows=[row for file in files for row in read_with_a_dom(file)])
-    loaded_files = len(records("sheet_headers", folder))
+    loaded_files = [row["file_id"] for row in records("sheet_headers", folder)]
     mapped = sorted(records("schema_map", folder), key=lambda row: (row["file_id"], row["row_num"]))
     ids = [re.fullmatch(r"\s*(\d+)(\.0)?\s*", row["issuer_id"]) for row in mapped]
     filed = builders.filings(*(row | {"issuer_id": match and int(match[1])} for row, match in zip(mapped, ids)))
@@ -199,9 +199,10 @@ def test_a_refresh_of_the_sample_workbooks_matches_a_plain_reading_of_them(spark
     (headline,), (claim_value,) = records("headline_metrics", folder), records("claim_value_summary", folder)
     counts = [len(records(name, folder)) for name in ("plan_panel", "issuer_panel", "fact_denials")]
     figures = map(headline.get, ["basis_year", "latest_denial_rate", "total_opportunity", "calibration_status"])
-    assert_same_rows(summary.collect(), [(len(files) - loaded_files, *counts, claim_value["claim_value"], *figures)])
+    rejected = len(files) - len(loaded_files)
+    assert_same_rows(summary.collect(), [(rejected, *counts, claim_value["claim_value"], *figures)])
 
-    supplied, seen = {row["file_id"]: [0, 0, 0, 0, 0.0, 0.0] for row in records("sheet_headers", folder)}, set()
+    supplied, seen = dict.fromkeys(loaded_files, [0, 0, 0, 0, 0.0, 0.0]), set()
     for line in expected:
         adds = [1, line["reason_reconciles"], sum((line[reason] or 0) > 0 for reason in REASONS), 0, 0, 0]
         if (line["plan_year"], line["issuer_id"]) not in seen:
