@@ -48,7 +48,7 @@ _NAME = "struct(doc_id IS NULL AS lacks_id, coalesce(doc_id, 0) AS id, xxhash64(
 
 @dataclass(frozen=True)
 class Settings:
-    """What counts as a link, and how links are looked for. ``tile_rows`` and ``first_partners`` change only the plan."""
+    """What counts as a link, and how links are found. ``tile_rows`` and ``first_partners`` change only the plan."""
 
     shingle_words: int = 5
     min_percent: int = 80
@@ -73,11 +73,11 @@ DEFAULTS = Settings()
 def group_near_copies(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Texts are linked if their sets of shingles overlap by ``min_percent`` of their union, and a component is named by the
-    smallest id that a chain of links reaches. No false link is made, and :meth:`Settings.miss_chance` bounds the loss of
-    a true one. Null and wordless texts link with nothing. A repeated row is returned again. A row without an id links
-    others, but names no component and isn't kept. A text is hashed in one piece, which takes some twenty times its size
-    in memory. Other columns are ignored, and no rows give no rows. The input is read twice.
+    Texts are linked if their sets of shingles overlap by ``min_percent`` of their union, and a component is named by
+    the smallest id that a chain of links reaches. No false link is made, and :meth:`Settings.miss_chance` bounds the
+    loss of a true one. Null and wordless texts link with nothing. A repeated row is returned again. A row without an id
+    links others, but names no component and isn't kept. A text is hashed in one piece, which takes some twenty times
+    its size in memory. Other columns are ignored, and no rows give no rows. The input is read twice.
     """
     named = _components(docs, settings).selectExpr(
         "IF(name.lacks_id, NULL, name.id) AS doc_id",
@@ -132,7 +132,8 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, settings: Settings) -> D
     """The ``size``, ``shingles`` and ``sketch`` of each ``node`` that may meet another in a table."""
     likely = filter_by_keys(derive(texts, key="xxhash64(name)"), candidates.selectExpr("xxhash64(name) AS key"))
     wanted = likely.dropDuplicates(["name"]).join(candidates, "name")
-    content = per_text(partial(_describe, settings), "size bigint, shingles array<bigint>, sketch binary", F.col("text"))
+    fields = "size bigint, shingles array<bigint>, sketch binary"
+    content = per_text(partial(_describe, settings), fields, F.col("text"))
     return materialize_table(wanted.select("node", content.alias("content")).select("node", "content.*"))
 
 
@@ -224,7 +225,8 @@ def _tiles(unsettled: DataFrame, settings: Settings) -> DataFrame:
 def _likely_pairs(tiles: DataFrame, sets: DataFrame, settings: Settings, most: int) -> DataFrame:
     """For each ``node``, at ``most`` so many ``other`` nodes whose sketches allow a link, ranked from the closest."""
     sketched = tiles.join(sets.select("node", "size", "sketch"), "node")
-    gathered = summarize(sketched, ["tile"], members="collect_list(struct(node, component, asks, answers, size, sketch))")
+    member = "struct(node, component, asks, answers, size, sketch)"
+    gathered = summarize(sketched, ["tile"], members=f"collect_list({member})")
     schema = "node bigint, component bigint, other bigint, other_component bigint, differing bigint"
     found = gathered.select("members").mapInArrow(partial(_screen, settings.min_percent, most), schema)
     rank = "dense_rank() OVER (PARTITION BY node ORDER BY differing, other)"
@@ -269,6 +271,6 @@ def _screen(percent: int, most: int, batches: Iterable[pa.RecordBatch]) -> Itera
         found = [np.zeros((5, 0), np.int64)]
         for tile in batch["members"]:
             named = np.array([tile.values.field("node"), tile.values.field("component")])
-            for asker, others, differing in shingles.likely_partners(tile.values, percent, most):
-                found.append(np.vstack([named[:, [asker] * len(others)], named[:, others], differing]))
+            askers, others, differing = shingles.likely_pairs(tile.values, percent, most)
+            found.append(np.vstack([named[:, askers], named[:, others], differing]))
         yield pa.record_batch(list(np.hstack(found)), ["node", "component", "other", "other_component", "differing"])

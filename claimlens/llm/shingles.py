@@ -4,6 +4,7 @@ A shingle stands for itself as a 64-bit hash. Two texts of a million words each
 ten million comparisons, and that moves their overlap by one.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,6 +20,7 @@ _WORD_BITS = 64
 
 # So many shingles are hashed by all functions in turn; they then stay in the processor's cache.
 _SHINGLES_AT_ONCE = 1 << 15
+_SKETCH_BYTES_AT_ONCE = 1 << 20
 
 
 class ShingleSets(NamedTuple):
@@ -94,29 +96,34 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
-def likely_partners(members: pa.StructArray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def likely_pairs(members: pa.StructArray, percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each member that ``asks``, those that ``answer`` from other components and that its sketch can't rule out.
 
-    Gives the asker's place, and the places and differing bits of at ``most`` so many, the closest first.
+    Gives the places of askers and partners, and the bits in which they differ; for each asker the ``most`` closest.
     """
     nodes, components, sizes = (members.field(name).to_numpy() for name in ("node", "component", "size"))
     asks, answers = (members.field(name).to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
-    sketches, folded = members.field("sketch").to_pylist(), {}
-    askers = np.flatnonzero(asks)
-    fitting = answers & (components[askers, np.newaxis] != components)
-    fitting &= 100 * np.minimum.outer(sizes[askers], sizes) >= percent * np.maximum.outer(sizes[askers], sizes)
-    for asker, fits in zip(askers.tolist(), fitting):
-        if len(others := np.flatnonzero(fits)):
-            # No set that fits in size has a shorter sketch than this.
-            words = _sketch_words(int(sizes[asker]) * percent // 100)
-            if words not in folded:
-                folded[words] = np.array([_folded(sketch, words) for sketch in sketches])
-            differing = np.bitwise_count(folded[words][others] ^ folded[words][asker]).sum(axis=1, dtype=np.int64)
-            close = (100 + percent) * differing <= (100 - percent) * (sizes[asker] + sizes[others])
-            if close.any():
-                others, differing = others[close], differing[close]
-                closest = np.lexsort((nodes[others], differing))[:most]
-                yield asker, others[closest], differing[closest]
+    askers, others = np.nonzero(asks[:, np.newaxis] & answers & (components[:, np.newaxis] != components))
+    fits = 100 * np.minimum(sizes[askers], sizes[others]) >= percent * np.maximum(sizes[askers], sizes[others])
+    askers, others = askers[fits], others[fits]
+
+    differing = _differing_bits(members.field("sketch").to_pylist(), askers, others)
+    close = np.flatnonzero((100 + percent) * differing <= (100 - percent) * (sizes[askers] + sizes[others]))
+    close = close[np.lexsort((nodes[others[close]], differing[close], askers[close]))]
+    closest = close[np.arange(len(close)) - np.searchsorted(askers[close], askers[close]) < most]
+    return askers[closest], others[closest], differing[closest]
+
+
+def _differing_bits(sketches: list[bytes], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For pairs of places, the bits in which their sketches differ once the longer is folded to the shorter."""
+    lengths, differing = np.fromiter(map(len, sketches), np.int64), np.zeros(len(ones), np.int64)
+    shorter = np.minimum(lengths[ones], lengths[others])
+    for length in np.unique(shorter).tolist():
+        folded = np.frombuffer(b"".join(_folded(sketch, length) for sketch in sketches), np.uint64)
+        folded, pairs = folded.reshape(len(sketches), -1), np.flatnonzero(shorter == length)
+        for some in np.array_split(pairs, math.ceil(len(pairs) * length / _SKETCH_BYTES_AT_ONCE)):
+            differing[some] = np.bitwise_count(folded[ones[some]] ^ folded[others[some]]).sum(axis=1)
+    return differing
 
 
 def _sketch_words(shingles: int) -> int:
@@ -124,12 +131,11 @@ def _sketch_words(shingles: int) -> int:
     return 1 << (max(2 * shingles - 1, 0) // _WORD_BITS).bit_length()
 
 
-def _folded(sketch: bytes, words: int) -> np.ndarray:
-    """The sketch that the same set would have with fewer words; zeros if it has fewer already."""
-    own = np.frombuffer(sketch, np.uint64)
-    if len(own) <= words:
-        return own if len(own) == words else np.zeros(words, np.uint64)
-    return np.bitwise_xor.reduce(own.reshape(-1, words))
+def _folded(sketch: bytes, length: int) -> bytes:
+    """The sketch that the same set would have in fewer bytes. A shorter one is only filled up."""
+    if len(sketch) <= length:
+        return sketch.ljust(length)
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, length)).tobytes()
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

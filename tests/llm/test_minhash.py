@@ -81,7 +81,12 @@ def test_components_equal_brute_force_also_through_crowded_buckets(spark, settin
 
 def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
     compared, confirm = [], minhash._confirmed
-    monkeypatch.setattr(minhash, "_confirmed", lambda pairs, *more: compared.append(pairs.count()) or confirm(pairs, *more))
+
+    def count_and_confirm(pairs, *more):
+        compared.append(pairs.count())
+        return confirm(pairs, *more)
+
+    monkeypatch.setattr(minhash, "_confirmed", count_and_confirm)
     chance = random.Random(6)
     base, passage = words(200, chance), words(100, chance)
     texts = [edited(base, 1, chance) for _ in range(1500)] + [passage + words(25, chance) for _ in range(1500)]
@@ -120,7 +125,7 @@ def test_sketches_never_rule_out_a_link_across_their_sizes():
             dict(node=n, component=n, size=len(one), asks=True, answers=True, sketch=shingles.parity_sketch(one))
             for n, one in enumerate(pair)
         ]
-        assert [asker for asker, _, _ in shingles.likely_partners(pa.array(members), 85, 1)] == [0, 1]
+        assert shingles.likely_pairs(pa.array(members), 85, 1)[1].tolist() == [1, 0]
 
 
 def test_no_rows_give_no_rows(spark):
