@@ -77,9 +77,10 @@ def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
 def with_scores(docs: DataFrame, model: CompressionModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Add or replace ``score``, the log10 probability of the whole text, and its ``bits_per_byte``.
 
-    The model learns nothing from the texts it scores, so a score depends on its own text alone. A null or empty text
-    is the closing line feed by itself. Each row stays one row, and ``frequent_grams`` doesn't change the result. A very
-    long text is read in one piece, which takes some tens of times its size in memory, and 8 bytes of its row per rare gram.
+    The model learns nothing from the texts it scores, so a score depends on its own text alone. A null or empty text is
+    the closing line feed by itself. Each row stays one row, and ``frequent_grams`` doesn't change the result. A very
+    long text is read in one piece, which takes some tens of times its size in memory, and 8 bytes of its row per rare
+    gram.
     """
     return finish_scores(begin_scores(docs, model, frequent_grams), model)
 

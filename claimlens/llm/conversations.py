@@ -1,8 +1,8 @@
 """Repairing conversations, so that each is an optional system turn and then pairs of user and assistant turns.
 
-Turns are ordered by ``turn`` with nulls first, then by role and text. A turn has the first of three faults that applies:
-it is *blank* if it is all white space, a *duplicate* if its role and text came earlier, and *truncated* if it doesn't
-end in ``.``, ``!`` or ``?``. Blank and duplicate turns must go. Roles are known by their first character.
+Turns are ordered by ``turn`` with nulls first, then by role and text. A turn has the first of three faults that
+applies: it is *blank* if it is all white space, a *duplicate* if its role and text came earlier, and *truncated* if it
+doesn't end in ``.``, ``!`` or ``?``. Blank and duplicate turns must go. Roles are known by their first character.
 
 The texts stay in the JVM; the auction in ``edit_auction`` sees two characters per turn. A conversation of any length is
 cut into segments. Each segment's auction prices all ways through it, these are chained in a tree to find the state at
@@ -43,8 +43,8 @@ def repair(
     """Repair rows of ``conv_id, turn, role, text`` at the least cost, giving one row per segment of a conversation.
 
     A row has ``conv_id``, its ``segment`` from 0, whether that is the ``whole`` conversation, the ``repaired`` turns as
-    ``role`` and ``text``, the ``audit`` with a letter per edit (Delete, Insert, Keep, Rerole), and the ``COUNTS``, which
-    add up over segments. Of equally cheap repairs, the one whose audit sorts first is made.
+    ``role`` and ``text``, the ``audit`` with a letter per edit (Delete, Insert, Keep, Rerole), and the ``COUNTS``,
+    which add up over segments. Of equally cheap repairs, the one whose audit sorts first is made.
 
     A null role or text is one space, so a null or empty text is blank. Rows without a ``conv_id`` are one conversation.
     A repeated row is a duplicate. Other columns are ignored, and no rows give no rows. A task holds whole texts, but
@@ -134,7 +134,9 @@ def _segments(placed: DataFrame, last_segment: int, segments_per_task: int) -> D
     priced = F.arrow_udf(_crossings, _CROSSINGS)(F.expr(_SHAPE), "closing")
     outlines = materialize_table(outlines.withColumn("crossings", priced))
 
-    before = outlines.selectExpr("conv", "segment + 1 AS segment", "last.turn AS turn_before", "last.role AS role_before")
+    before = outlines.selectExpr(
+        "conv", "segment + 1 AS segment", "last.turn AS turn_before", "last.role AS role_before"
+    )
     routed = outlines.join(_routes(outlines, last_segment, segments_per_task), key).join(before, key, "left")
     texts = summarize(placed, key, turns="sort_array(collect_list(struct(turn, role, text)))")
     return derive(texts.join(routed, key, "left"), whole="false")

@@ -20,7 +20,13 @@ TRUNCATION_COST = 1
 # Who spoke last. A conversation may close before anyone spoke or after the assistant.
 NOBODY, SYSTEM, USER, ASSISTANT, CLOSED = range(5)
 OPEN_STATES = (NOBODY, SYSTEM, USER, ASSISTANT)
-_AFTER = {(NOBODY, "s"): SYSTEM, (NOBODY, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
+_AFTER = {
+    (NOBODY, "s"): SYSTEM,
+    (NOBODY, "u"): USER,
+    (SYSTEM, "u"): USER,
+    (USER, "a"): ASSISTANT,
+    (ASSISTANT, "u"): USER,
+}
 
 # A shape has two characters per turn: its role's initial, and one of these marks.
 SOUND, TRUNCATED, UNUSABLE = ".tx"

@@ -43,6 +43,8 @@ def group_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
 
     Of equal texts exactly one row is kept: that with the largest ``doc_id``, a null id being the smallest. A repeated
     row is one more copy. Other columns are ignored, and no rows give no rows.
+
+    The input is read several times, and has to give each row in the same partition each time, as a stored table does.
     """
     digests = _marked_rows(docs.select("doc_id", "text"), spare_bits).select("row.doc_id", "text_sha256", "suspect")
     rows = materialize_table(derive(digests, row_id="monotonically_increasing_id()", is_suspect="suspect IS NOT NULL"))
@@ -63,7 +65,7 @@ def group_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
-    """The rows that :func:`group_copies` keeps, with all their columns as they were."""
+    """The rows that :func:`group_copies` keeps, with all their columns. It asks the same of its input."""
     marked = _marked_rows(docs, spare_bits)
     suspects = marked.where("suspect IS NOT NULL")
     kept = summarize(suspects, ["suspect"], row="max_by(row, struct(row.doc_id, row.text))").select("row")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from claimlens.functions.sql import derive, record, summarize
 from claimlens.llm import segment_bounds
@@ -89,8 +89,8 @@ def mine(
 
     Anchors are the indexed rows whose ``vec_id`` and ``label`` meet the condition. An anchor's positives are its best
     other rows of the same label. Each gets the best rows of other labels whose scores lie within the ``margin``, in
-    percent of its own, so a positive that scores below 0 gets none. Only vectors of one length are compared. No rows
-    or no anchors give no rows.
+    percent of its own, so a positive that scores below 0 gets none. Only vectors of equal dimensions are compared. No
+    rows or no anchors give no rows.
     """
     if min(positives, negatives) < 1 or not 0 <= margin[0] <= margin[1] <= 100:
         raise ValueError("Ask for at least one positive and negative, and for a margin within 0 to 100 percent")
@@ -138,14 +138,15 @@ def _best_in_ranges(
             found = searcher.run(_vectors(shard, lengths))
         return pa.table(list(found), names=["vec_id", "range_number", "match_id", "score"])
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         placed = rows.selectExpr(
             "*", f"pmod(xxhash64(vec_id), {parts}) AS {own}", f"explode(sequence(0L, {copies - 1})) AS {other}"
         )
         # Fresh column names, since a cogroup can't tell apart those of two sides that read the same table.
         return placed.toDF(*placed.columns).groupBy("dimensions", "shard", "block")
 
-    tasks = dealt(index.rows, "shard", shards, "block", blocks).cogroup(dealt(anchors, "block", blocks, "shard", shards))
+    candidates = dealt(index.rows, "shard", shards, "block", blocks)
+    tasks = candidates.cogroup(dealt(anchors, "block", blocks, "shard", shards))
     matches = tasks.applyInArrow(search, "vec_id bigint, range_number bigint, match_id bigint, score bigint")
     rank = "row_number() OVER (PARTITION BY vec_id, range_number ORDER BY score DESC, match_id)"
     return derive(matches, rank=rank).where(f"rank <= {k}")

@@ -3,8 +3,8 @@
 A whole text is read in windows, in both directions. The network gives every byte a probability for each language, and
 a document's probabilities are the mean over its bytes. So a text in two languages scores about each one's share.
 
-The network can only choose among the languages that it knows. Whether a text is in none of them is told by its *novelty*:
-the share of its runs of three letter bytes that the training sample never showed.
+The network can only choose among the languages that it knows. Whether a text is in none of them is told by its
+*novelty*: the share of its runs of three letter bytes that the training sample never showed.
 """
 
 import math
@@ -100,8 +100,8 @@ def fit(
 
     The fit sees a bounded sample, drawn by hash from anywhere in the texts: at most ``windows_per_language`` distinct
     windows of each language, and at most ``training_windows`` in all, shared equally. Should there be more labels than
-    that, the sample holds the most frequent. ``doc_id`` serves only for the draw. Raise ``units`` and ``steps`` for more
-    than a dozen languages.
+    that, the sample holds the most frequent. ``doc_id`` serves only for the draw. Raise ``units`` and ``steps`` for
+    more than a dozen languages.
     """
     usable = labelled.selectExpr("doc_id", "lang", "binary(text) AS text").where("lang IS NOT NULL AND text <> X''")
     sized = derive(usable, windows=f"int(ceil(length(text) / {WINDOW_BYTES}))")

@@ -39,6 +39,7 @@ def cut_pieces(
     its ``length``, and its ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is one piece of the
     end id alone. Every row is cut, also a repeated one or one without an id. Other columns are ignored. The tokenizer
     is a ``tokenizers`` file where the job is submitted, by default ``TOKENIZER`` in the folder ``$TOKENIZER_DIR``.
+    A very long text is tokenized in one piece, which takes some tens of times its size in memory.
     """
     path = Path(tokenizer_path) if tokenizer_path else Path(os.environ["TOKENIZER_DIR"], TOKENIZER)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})

@@ -70,7 +70,7 @@ def holders(outline: Outline) -> dict[Node, Node]:
 
 
 def emphasis(priors: Mapping[Node, float]) -> dict[Node, float]:
-    """What a character of each node's text counts for in a weight. Comments may be a hundred times an article's size."""
+    """What a character of each node's text counts for in a weight. Comments may far outgrow their article."""
     return {node: prior**3 for node, prior in priors.items()}
 
 
@@ -177,7 +177,7 @@ def _is_authored(node: Node, varies: bool) -> bool:
 
 def _headline(kept: list[Block], first: int, inside: set[Node], above: set[Node]) -> int:
     """Where the article begins: at the last title before its first block that outranks its own headings, if any."""
-    own_rank = min((block.node.tag for block in kept if block.node in inside and block.node.tag in HEADINGS), default="h7")
+    own_rank = min({block.node.tag for block in kept if block.node in inside} & HEADINGS, default="h7")
 
     def is_title(node: Node) -> bool:
         is_near = node.parent in above or node.parent.tag in ("header", "hgroup") and node.parent.parent in above

@@ -41,7 +41,8 @@ def awkward_vectors():
     rows += [(3000 + n, [], n % 2) for n in range(6)]
     unusable = [None, [None] * 21, [math.nan] * 21, [math.inf] * 21, [1e30] * 21]
     rows += [(4000 + 5 * n, vector, 1) for n, vector in enumerate(unusable)]
-    return [*rows, rows[0], (5000, [0.0] * 21, 1), (5005, [1.0] * 21, None), (5010, [1.0] * 21, 9), (None, [1.0] * 21, 1)]
+    ones = [1.0] * 21
+    return [*rows, rows[0], (5000, [0.0] * 21, 1), (5005, ones, None), (5010, ones, 9), (None, ones, 1)]
 
 
 def summarized(codes, labels):

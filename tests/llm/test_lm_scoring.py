@@ -118,7 +118,8 @@ def test_a_score_equals_that_of_a_mixer_run_bit_by_bit(spark, model):
         gate = int(0 in counts[-1])
         for enough in (1, 6, 48):
             gate = 7 * gate + sum(sum(pair) >= enough for pair in counts)
-        weights = [total / gate_uses[gate] if gate_uses[gate] else 1 / 6 for total in weight_sums[gate :: len(gate_uses)]]
+        uses = gate_uses[gate]
+        weights = [total / uses if uses else 1 / 6 for total in weight_sums[gate :: len(gate_uses)]]
         mixed = math.sumprod(weights, [math.log((ones + 0.3) / (zeros + 0.3)) for zeros, ones in counts])
         mixed, refined = min(max(mixed, -12), 12), 0
         for at in (math.floor(mixed), math.floor(mixed) + 1):
