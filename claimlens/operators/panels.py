@@ -17,6 +17,7 @@ from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import add_present, agrees, guarded_rate, sum_or_zero
 from claimlens.functions.sql import derive, summarize
 from claimlens.functions.strings import clean_code, clean_label
+from claimlens.parallel import spread
 from claimlens.parameters import RATE_FLOORS, RECONCILE_TOLERANCE, RateFloors
 
 # Legends and footnotes under the table lack one id or both.
@@ -24,6 +25,10 @@ IS_PLAN_LINE = "(issuer_id IS NOT NULL AND plan_id IS NOT NULL AND plan_id <> ''
 
 _ISSUER_YEAR = ("plan_year", "issuer_id")
 _FIRST_LINE_COLUMNS = ("issuer_name", "state", *ISSUER_FIGURES)
+_PLAN_SUMS = {
+    **{f"plan_claims_{stage}": f"plan_claims_{stage}_total" for stage in ("received", "denied")},
+    **{reason: reason for reason in REASONS},
+}
 
 
 def plan_lines(filings: DataFrame) -> DataFrame:
@@ -62,11 +67,6 @@ def with_attributes(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_flags(lines: DataFrame) -> DataFrame:
-    """Keep the reason why a cell is withheld in ``<measure>_flag``. Apply it while the cells are still text."""
-    return derive(lines, **{f"{measure}_flag": cell_flag(measure) for measure in MEASURES})
-
-
 def with_counts(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Turn cells into counts. Markers, junk and negative numbers become null."""
     return derive(lines, **{measure: cell_count(measure) for measure in measures})
@@ -118,20 +118,26 @@ def with_reason_counts(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates.
 
-    It also has ``negative_cells``, for :func:`was_negative`. That costs nothing unless it is used.
+    Every cell is needed here, so they are read in one loop; a formula for each would take longer to plan and compile
+    than most filings take to parse. The panel also keeps their ``numbers`` as filed, for :func:`was_negative`.
     """
-    numbered = derive(with_flags(with_attributes(lines)), **{measure: signed_count(measure) for measure in MEASURES})
-    counted = derive(
-        numbered,
-        negative_cells=f"array({', '.join(f'{measure} < 0' for measure in MEASURES)})",
-        **{measure: f"IF({measure} >= 0, abs({measure}), NULL)" for measure in MEASURES},
+    cells = f"array({', '.join(MEASURES)})"
+    read = derive(
+        with_attributes(lines),
+        numbers=f"transform({cells}, cell -> {signed_count('cell')})",
+        flags=f"transform({cells}, cell -> {cell_flag('cell')})",
     )
+    counted = derive(
+        read,
+        **{f"{measure}_flag": f"flags[{n}]" for n, measure in enumerate(MEASURES)},
+        **{measure: f"IF(numbers[{n}] >= 0, abs(numbers[{n}]), NULL)" for n, measure in enumerate(MEASURES)},
+    ).drop("flags")
     return with_reconciliation(with_plan_rates(with_network_totals(counted, "issuer", "plan"), floors), tolerance)
 
 
 def was_negative(measure: str) -> str:
     """Whether, on a row of :func:`plan_panel`, the measure is null because its cell held a negative number."""
-    return f"negative_cells[{MEASURES.index(measure)}]"
+    return f"numbers[{MEASURES.index(measure)}] < 0"
 
 
 def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
@@ -175,14 +181,15 @@ def issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **summed: s
     return with_issuer_rates(with_period(first_lines(lines, _FIRST_LINE_COLUMNS, **summed)), floors)
 
 
-def filed_issuers(lines: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
+def filed_issuers(lines: DataFrame, cells: Sequence[str] = (), **summed: str) -> DataFrame:
     """From plan lines as filed, each issuer-year's period, name and clean state, and any ``cells`` still as typed."""
-    return derive(with_period(first_lines(lines, ["issuer_name", "state", *cells])), state=clean_code("state"))
+    issuers = first_lines(lines, ["issuer_name", "state", *cells], **summed)
+    return derive(with_period(issuers), state=clean_code("state"))
 
 
-def filed_issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+def filed_issuer_years(lines: DataFrame, floors: RateFloors = RATE_FLOORS, **summed: str) -> DataFrame:
     """:func:`issuer_years` from plan lines as filed. Only the cells of the first lines are ever parsed."""
-    return with_issuer_rates(with_issuer_counts(filed_issuers(lines, ISSUER_MEASURES)), floors)
+    return with_issuer_rates(with_issuer_counts(filed_issuers(lines, ISSUER_MEASURES, **summed)), floors)
 
 
 def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -197,8 +204,14 @@ def with_plan_count(issuers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def issuer_panel(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
     """The issuer-years of a plan panel, each with its plans counted and their claims and denial reasons summed."""
-    claims = {f"plan_claims_{stage}": f"plan_claims_{stage}_total" for stage in ("received", "denied")}
-    return with_plan_count(issuer_years(plans, floors, **claims, **{reason: reason for reason in REASONS}), plans)
+    return with_plan_count(issuer_years(plans, floors, **_PLAN_SUMS), plans)
+
+
+def filed_issuer_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
+    """:func:`issuer_panel` from a table of filed lines. The issuers' cells are parsed on their first lines only."""
+    # Neighbouring lines mostly share their issuer, and stay together so that each task can reduce them.
+    counted = with_reason_counts(spread(lines, "line_id div 1024"))
+    return with_plan_count(filed_issuer_years(counted, floors, **_PLAN_SUMS), lines)
 
 
 def merge_duplicate_plans(plans: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:

@@ -17,7 +17,7 @@ def plan_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def issuer_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the issuer panel, in which each issuer's figures count once per year, and return it as read back."""
-    issuers = panels.issuer_panel(Tables(spark, data_dir).counted_lines())
+    issuers = panels.filed_issuer_panel(Tables(spark, data_dir).raw_lines())
     return Outputs.at(spark, output_dir).store("issuer_panel", issuers)
 
 
