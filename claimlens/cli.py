@@ -80,7 +80,8 @@ def _what_if(arguments: argparse.Namespace) -> None:
     spark = build_session()
     outputs, asked = Outputs(spark, arguments.published), InputFolder(spark, arguments.requests)
     if arguments.input:
-        print(f"Published anew: {', '.join(what_if.update_basis(outputs, InputFolder(spark, arguments.input))) or 'nothing'}")
+        renewed = what_if.update_basis(outputs, InputFolder(spark, arguments.input))
+        print(f"Published anew: {', '.join(renewed) or 'nothing'}")
     if not outputs.has("national_funnel"):
         raise SystemExit(f"{arguments.published} has no rates yet; give --input, or run a refresh first")
     _deliver(what_if.answer(outputs, asked["provider_scenarios"], asked["provider_profiles"]), arguments.save)

@@ -91,7 +91,7 @@ def fact_denials(
 def salted_denials(
     plans: DataFrame, dim_plan: DataFrame, dim_denial_reason: DataFrame, dim_geography: DataFrame
 ) -> DataFrame:
-    """:func:`fact_denials` with a ``plan_salt``, which deals a plan's lines over the ``plan_salts`` of its dimension."""
+    """:func:`fact_denials` with a ``plan_salt``, which deals a plan's lines over its dimension's ``plan_salts``."""
     columns = ["experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS]
     lines = plans.selectExpr(*columns, f"{line_position(plans)} AS position")
     hot = hot_keys(lines, ["plan_id", "state"])

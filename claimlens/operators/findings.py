@@ -85,7 +85,7 @@ def figure_findings(plans: DataFrame) -> DataFrame:
 
 
 def total_findings(totals: DataFrame) -> DataFrame:
-    """:func:`figure_findings` from one row of counts, with the issuer claims ``summed`` over lines and taken ``once``."""
+    """:func:`figure_findings` from a row of counts, with issuer claims ``summed`` over lines and taken ``once``."""
     overstated = (
         "format_string('lines repeat the figures of their issuer; summed they give %,.0f claims instead of %,.0f, "
         "%.1f times as many', summed, once, summed / greatest(once, 1D))"

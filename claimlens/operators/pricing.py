@@ -54,14 +54,13 @@ def price_parts(payments: DataFrame, by: Sequence[str] = ("setting",)) -> DataFr
 
 def unit_values(parts: DataFrame, by: Sequence[str] = ("setting",)) -> DataFrame:
     """From :func:`price_parts`, each group's volume-weighted unit price, with the rows, units and dollars behind it."""
-    totals = summarize(
-        parts, by, source_rows="sum(source_rows)", observed_units=_SUMS.total("volume"), total_amount=_SUMS.total("amount")
-    )
+    units, amount = _SUMS.total("volume"), _SUMS.total("amount")
+    totals = summarize(parts, by, source_rows="sum(source_rows)", observed_units=units, total_amount=amount)
     return derive(totals, unit_value=ratio("total_amount", "observed_units"))
 
 
 def feed_totals(payments: DataFrame) -> DataFrame:
-    """One row with each payment feed's ``filed_`` and priced ``rows_``, its ``units_``, ``amount_`` and ``unit_`` price."""
+    """One row with each feed's ``filed_`` and priced ``rows_``, its ``units_``, ``amount_`` and ``unit_`` price."""
     return _side_by_side(price_parts(payments))
 
 
@@ -158,7 +157,8 @@ def service_unit_prices(payments: DataFrame) -> DataFrame:
 
 def state_claim_values(payments: DataFrame, settings: Sequence[CareSetting] = CARE_SETTINGS) -> DataFrame:
     """The blended claim value per state. Where a state has no price for a setting, it borrows the national one."""
-    units, parts = [f"unit_{setting}" for setting in PAYMENT_FEEDS], materialize(price_parts(payments, ["state", "setting"]))
+    units = [f"unit_{setting}" for setting in PAYMENT_FEEDS]
+    parts = materialize(price_parts(payments, ["state", "setting"]))
     national = _side_by_side(_SUMS.regrouped(parts, ["setting"], _COUNTS)).selectExpr(
         *(f"{unit} AS national_{unit}" for unit in units), f"{_blend(settings)} AS national_value"
     )

@@ -10,7 +10,7 @@ from claimlens.operators.facts import DENIALS_COLUMN, DIMENSION_OF_KEY, FINEST_K
 # Sums that differ by no more than this are the same figure.
 TOLERANCE = 0.001
 
-# Surrogate keys may be renumbered between releases, so each fact is compared by the natural key of its finest dimension.
+# Surrogate keys may be renumbered between releases, so a fact is compared by its finest dimension's natural key.
 _MEMBER = {"fact_claims_summary": "string(issuer_id)", "fact_denials": "plan_id"}
 
 _ANSWER = ("basis_year", "total_opportunity", "calibration_status", "top_root_cause")
@@ -27,7 +27,8 @@ def star_changes(old: Star, new: Star, tolerance: float = TOLERANCE) -> DataFram
     )
     differs = f"""old_rows <> new_rows OR (old_denials IS NULL) <> (new_denials IS NULL)
                   OR abs(old_denials - new_denials) > {double(tolerance)}"""
-    return derive(compared, change=f"CASE WHEN old_rows = 0 THEN 'added' WHEN {differs} THEN 'restated' ELSE 'unchanged' END")
+    change = f"CASE WHEN old_rows = 0 THEN 'added' WHEN {differs} THEN 'restated' ELSE 'unchanged' END"
+    return derive(compared, change=change)
 
 
 def answer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -41,6 +42,5 @@ def _figures(star: Star, fact: str, side: str) -> DataFrame:
     key = FINEST_KEY[fact]
     sums = summarize(star[fact], ["date_key", key], fact_rows="count(*)", denials=f"sum({DENIALS_COLUMN[fact]})")
     members = star[DIMENSION_OF_KEY[key]].selectExpr(key, f"{_MEMBER[fact]} AS member")
-    return sums.join(members, key, "left").selectExpr(
-        f"{text(fact)} AS fact", "date_key AS experience_year", "member", f"{text(side)} AS side", "fact_rows", "denials"
-    )
+    named = sums.join(members, key, "left").selectExpr("date_key AS experience_year", "member", "fact_rows", "denials")
+    return derive(named, fact=text(fact), side=text(side))

@@ -1,8 +1,8 @@
 """Reading only the part of a fact that the filters on its dimensions leave.
 
-Filters are evaluated on the dimensions first. One that leaves few keys, as any on years, states or reasons does, becomes
-a list in the fact's scan: other years' folders aren't opened, and Parquet skips what it can of the rest. Only a filter
-that leaves many keys needs a join, and in a published star the plan dimension is joined bucket by bucket.
+Filters are evaluated on the dimensions first. One that leaves few keys, as any on years, states or reasons does,
+becomes a list in the fact's scan: other years' folders aren't opened, and Parquet skips what it can of the rest. Only a
+filter that leaves many keys needs a join, and in a published star the plan dimension is joined bucket by bucket.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -89,7 +89,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: Seq
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi", limit: int = BROADCAST_KEYS) -> DataFrame:
     """The rows whose BIGINT key is, or with ``left_anti`` isn't, in the one column of a stored table.
 
-    The keys are counted. Up to the limit they are broadcast and the rows stay where they are; beyond, both are shuffled.
+    The keys are counted. Up to the limit they are broadcast and the rows stay in place; beyond, both are shuffled.
     """
     return rows.join(F.broadcast(keys) if keys.count() <= limit else keys, keys.columns, how)
 

@@ -35,8 +35,9 @@ class ExactSums:
             bands[band] = f"int(floor(log2(abs({finite(column)})) / {_BAND_BITS}))"
             wholes[whole] = f"bigint({_scaled(column, f'-{band}', _MANTISSA_BITS)})"
             for limb in range(_LIMBS):
-                signed = f"shiftright({whole}, {limb * _LIMB_BITS})"
-                sums[f"{column}_limb{limb}"] = f"sum({signed if limb == _LIMBS - 1 else f'{signed} & {2**_LIMB_BITS - 1}'})"
+                # The highest limb keeps the sign.
+                mask = -1 if limb == _LIMBS - 1 else 2**_LIMB_BITS - 1
+                sums[f"{column}_limb{limb}"] = f"sum(shiftright({whole}, {limb * _LIMB_BITS}) & {mask})"
             # Zero, the infinities and NaN have no band. Their sum doesn't depend on order anyway.
             sums[f"{column}_unbanded"] = f"sum(IF({band} IS NULL, {column}, NULL))"
         return summarize(derive(derive(rows, **bands), **wholes), [*by, *bands], **sums, **counts)
@@ -50,7 +51,8 @@ class ExactSums:
 
     def total(self, column: str, where: str = "true") -> str:
         """The aggregate over a group's parts that gives the column's sum; null if it has no values."""
-        whole = " + ".join(f"{column}_limb{limb} * {double(2 ** (limb * _LIMB_BITS))}" for limb in reversed(range(_LIMBS)))
+        limbs = [f"{column}_limb{limb} * {double(2 ** (limb * _LIMB_BITS))}" for limb in range(_LIMBS)]
+        whole = " + ".join(reversed(limbs))
         part = f"coalesce({_scaled(f'({whole})', f'{column}_band', -_MANTISSA_BITS)}, {column}_unbanded)"
         in_order = f"sort_array(collect_list(IF({where}, {part}, NULL)))"
         return f"aggregate({in_order}, double(NULL), (so_far, part) -> coalesce(so_far + part, part))"

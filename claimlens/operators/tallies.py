@@ -50,7 +50,7 @@ class PanelTally:
         return self.plans.sparkSession.createDataFrame(pa.table({name: [seen[name]] for name in _LINE_TOTALS}))
 
     def cell_census(self) -> DataFrame | None:
-        """Per plan year and ``field``, the cells with each marker and the negative ones; none beyond the years' bound."""
+        """Per plan year and ``field``, the cells with each marker and the negative ones; none for too many years."""
         seen, counts = self._observation.get, defaultdict(lambda: dict.fromkeys(_KINDS, 0))
         if seen["plan_years"] > self._years:
             return None

@@ -13,7 +13,7 @@ from claimlens.storage import materialize_summary, temporary_table
 
 
 def price(outputs: Outputs, payments: Mapping[str, DataFrame]) -> None:
-    """Derive the claim value from the payment tables, given by setting, and publish it with its steps as one release."""
+    """Derive the claim value from the payment tables, given by setting, and publish it with its steps."""
     with outputs.release() as release:
 
         def publish_derivation() -> None:

@@ -35,7 +35,7 @@ class InputFolder:
 
     def locations(self, *names: str) -> list[str]:
         """Every path at which the named inputs may lie: as a subfolder, a Parquet table or CSV."""
-        return [path for name in names for path in (self.path(name), table_path(self.root, name), self.path(f"{name}.csv"))]
+        return [self.path(name + suffix) for name in names for suffix in ("", ".parquet", ".csv")]
 
     def has_workbooks(self) -> bool:
         """Whether there are workbooks, as files or as a table."""

@@ -90,7 +90,7 @@ class _SharedStrings:
     """The texts that a workbook's cells refer to by number.
 
     Any cell may ask for any text, so all are kept, but compressed in blocks: about the room that they take in the file.
-    The blocks used last stay unpacked. Texts are numbered as they first occur, so those are nearly always the ones needed.
+    The blocks used last stay unpacked. Texts are numbered as they first occur, so those are mostly the ones needed.
     """
 
     def __init__(self, texts: Iterable[str]) -> None:

@@ -84,7 +84,8 @@ def test_overlapping_jobs_never_mix_their_tables(spark, tmp_path, capsys):
 
 
 def test_a_star_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
-    outputs, in_time = Outputs(spark, str(tmp_path)), [{"plan_id": "B", "den_other": "5"}, {"plan_id": "C", "den_other": "1"}]
+    outputs = Outputs(spark, str(tmp_path))
+    in_time = [{"plan_id": "B", "den_other": "5"}, {"plan_id": "C", "den_other": "1"}]
     publish_star(outputs, *panels_of(spark, *in_time))
     old_reader = outputs.star()
     old = contents(old_reader)
@@ -129,7 +130,8 @@ def test_a_report_on_the_latest_year_reads_only_that_year_and_only_once(served,
     assert [executed.files_read(sums, "bucketed_denials") for sums in stored] == [[of_latest_year]]
     assert 3 * of_latest_year == len(list(folder.glob("*/*.parquet")))
     assert executed.files_read(report, "denials") == []
-    assert_same_rows(report.collect(), measure_report({name: star[name] for name in STAR_TABLES}, by, FILTERS).collect())
+    from_csv = measure_report({name: star[name] for name in STAR_TABLES}, by, FILTERS)
+    assert_same_rows(report.collect(), from_csv.collect())
     assert all(row.denial_rate_yoy is not None for row in report.collect())
 
 

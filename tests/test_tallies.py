@@ -44,7 +44,9 @@ def test_a_task_that_fails_after_most_of_its_rows_counts_once(spark, small_table
 
 
 def test_more_plan_years_than_a_tally_holds_are_counted_by_a_scan(spark, tmp_path):
-    rows = builders.filings(*({"plan_year": 1900 + n, "den_other": "**", "den_administrative": "-1"} for n in range(130)))
+    cells = {"den_other": "**", "den_administrative": "-1"}
+    rows = builders.filings(*({"plan_year": 1900 + n, **cells} for n in range(130)))
     outputs = Outputs(spark, str(tmp_path))
     harmonize.harmonize_filings(outputs, builders.frame(spark, "plan_filings", rows))
-    assert dict(outputs.read("quality_log").groupBy("dq_id").count().collect()) == {"DQ-001": 130, "DQ-002": 130, "DQ-009": 1}
+    logged = dict(outputs.read("quality_log").groupBy("dq_id").count().collect())
+    assert logged == {"DQ-001": 130, "DQ-002": 130, "DQ-009": 1}

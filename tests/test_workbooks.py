@@ -89,12 +89,13 @@ def test_unusable_files_in_a_folder_are_listed_and_give_no_rows(spark, tmp_path)
 
 
 def test_the_rows_of_a_long_sheet_are_withdrawn_if_its_end_is_damaged(spark, tmp_path):
-    rows = '<row><c><v>1</v></c></row>' * (2 * xlsx.ROWS_PER_BATCH)
+    rows = "<row><c><v>1</v></c></row>" * (2 * xlsx.ROWS_PER_BATCH)
     files = as_table(spark, *(builders.workbook({"Ind QHP": rows + end}) for end in ("", "<row><c>", '<row r="x"/>')))
     outputs = Outputs(spark, str(tmp_path))
     scanned = harmonize.scan_workbooks(outputs, files)
     assert dict(scanned.groupBy("file_id").count().collect()) == {0: 2 * xlsx.ROWS_PER_BATCH}
-    assert dict(outputs.read("rejected_workbooks").select("file_id", "status").collect()) == dict.fromkeys((1, 2), "unreadable")
+    rejected = outputs.read("rejected_workbooks").select("file_id", "status")
+    assert dict(rejected.collect()) == {1: "unreadable", 2: "unreadable"}
 
 
 def test_decoding_needs_no_more_memory_for_a_longer_sheet(monkeypatch):
@@ -211,7 +212,8 @@ def test_a_refresh_of_the_sample_workbooks_matches_a_plain_reading_of_them(spark
         supplied[line["file_id"]] = [total + added for total, added in zip(supplied[line["file_id"]], adds)]
     dashboard.publish_provenance(outputs)
     sources = outputs.read("dashboard_sources").where("source_kind = 'workbook'")
-    traced = sources.where("status = 'ok'").selectExpr("bigint(source_id)", "kept_rows", "reconciling_rows", *sources.columns[-4:])
+    loaded = sources.where("status = 'ok'")
+    traced = loaded.selectExpr("bigint(source_id)", "kept_rows", "reconciling_rows", *sources.columns[-4:])
     assert_same_rows(traced.collect(), [(file_id, *totals) for file_id, totals in supplied.items()])
     assert sources.count() == len(files)
 
