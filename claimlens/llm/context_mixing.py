@@ -26,6 +26,7 @@ from claimlens.llm import bit_mixer
 from claimlens.llm.bit_mixer import GRAM_BYTES, Experience, Mixer
 from claimlens.llm.rows import boxed, unboxed
 from claimlens.llm.texts import blocks, byte_view, hashed, per_text, whole_text
+from claimlens.operators.skew import BROADCAST_KEYS
 from claimlens.storage import materialize_table
 
 GRAMS_PER_STREAM = 1 << 17
@@ -186,9 +187,10 @@ def _shard_costs(requests: DataFrame, model: CompressionModel) -> DataFrame:
     asked = _with_shard(requests, model.shards)
     demand = materialize_table(summarize(asked, ["shard"], copies=f"ceil(count(*) / {REQUESTS_AT_ONCE})"))
     tasks = demand.selectExpr("coalesce(sum(copies), 1)").first()[0]
+    demand = F.broadcast(demand) if model.shards <= BROADCAST_KEYS else demand
 
     def dealt(rows: DataFrame, copy: str) -> GroupedData:
-        copied = derive(rows.join(F.broadcast(demand), "shard"), copy=copy).drop("copies")
+        copied = derive(rows.join(demand, "shard"), copy=copy).drop("copies")
         return copied.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
 
     shards = dealt(_with_shard(model.grams, model.shards), "explode(sequence(0L, copies - 1))")
