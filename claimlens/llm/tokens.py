@@ -20,6 +20,9 @@ _WORDS_PER_CALL = 4096
 # Every kind of ASCII white space, beside letters, digits, punctuation and a combining accent.
 _PROBE = " One two,\tthree's  4 5\r\n\x0b(six) .\x0će of the \n\nSeven. EIGHT, Ärger. "
 
+# Once normalised, the dotted I and some letters from Devanagari on end in a combining mark, which clings to a stop.
+_STAYS_A_LETTER = r"[^\x{130}\x{900}-\x{10FFFF}]$"
+
 
 class Encoder:
     """A ``tokenizers`` definition that encodes blocks of text.
@@ -68,6 +71,7 @@ class Encoder:
         stems = pc.ascii_rtrim(distinct, ".,")
         marks = pc.subtract(pc.binary_length(distinct), pc.binary_length(stems))
         is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(marks, 1))
+        is_plain = pc.and_(is_plain, pc.match_substring_regex(stems, _STAYS_A_LETTER))
         return _by_word(pc.if_else(is_plain, parted, distinct), self._recall)
 
     def _recall(self, distinct: pa.Array) -> pa.Array:

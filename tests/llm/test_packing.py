@@ -60,6 +60,12 @@ def test_the_encoder_equals_its_tokenizer_also_after_forgetting(monkeypatch, nam
     check()
 
 
+def test_a_stop_after_any_letter_is_encoded_as_by_the_tokenizer(tokenize):
+    text = " ".join(f"a{letter}. {letter}," for letter in map(chr, range(0x10000)) if letter.isalpha())
+    (encoded,) = tokens.Encoder(_definition()).encode(pa.array([text])).to_pylist()
+    assert _ids(encoded) == tokenize(text)[:-1]
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40) | st.integers(1, 10**11)), st.sampled_from([7, 16, 50]))
 def test_a_plan_holds_exactly_the_histogram(histogram, grid_steps):
