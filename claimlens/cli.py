@@ -97,7 +97,7 @@ def _changes(arguments: argparse.Namespace) -> None:
 
 def _tables(arguments: argparse.Namespace) -> None:
     outputs = Outputs(build_session(), arguments.published).pinned()
-    current = (f"{name}\t{outputs.path(name)}" for name in DATASETS if outputs.has(name))
+    current = (f"{name}\t{folder}" for name in filter(outputs.has, DATASETS) for folder in outputs.folders(name))
     for line in outputs.releases.superseded() if arguments.superseded else current:
         print(line)
 

@@ -6,20 +6,23 @@ from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import summarize
 from claimlens.operators import dimensions, panels
 from claimlens.parallel import spread
-from claimlens.plans.outputs import DATASETS, Outputs
+from claimlens.plans.outputs import Outputs
 
 
 def reload_plan_year(outputs: Outputs, lines: DataFrame, plan_year: int) -> None:
     """Rebuild one year of both stored panels from all its plan lines. Other years' files aren't touched.
 
-    A year without any lines is left as stored, so that a missing delivery can't empty it. This is the one job that
-    changes a release in place; if it stops between the two panels, run it again.
+    Both panels change in one release, so a reload that dies changes neither, and an open reader keeps the old year. A
+    year without any lines is left as stored, so that a missing delivery can't empty it. Resuming the refresh afterwards
+    brings reports and star schema up to date; the quality log goes on describing the last whole load.
     """
     year = f"plan_year = {int(plan_year)}"
-    plans = panels.plan_panel(spread(lines.where(year), panels.line_position(lines)))
-    DATASETS["plan_panel"].replace_partitions(plans, outputs.path("plan_panel"))
-    issuers = panels.issuer_panel(outputs.read("plan_panel").where(year))
-    DATASETS["issuer_panel"].replace_partitions(issuers, outputs.path("issuer_panel"))
+    delivered = lines.where(year)
+    if delivered.isEmpty():
+        return
+    with outputs.release() as release:
+        release.amend("plan_panel", panels.plan_panel(spread(delivered, panels.line_position(lines))))
+        release.amend("issuer_panel", panels.issuer_panel(release.read("plan_panel").where(year)))
 
 
 def stored_years(outputs: Outputs) -> DataFrame:

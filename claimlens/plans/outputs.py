@@ -1,6 +1,6 @@
 """Everything that jobs publish, with its format and declared schema, and the folder that holds it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,7 +17,7 @@ from claimlens.parallel import run_together
 from claimlens.parameters import ASSUMPTIONS, CARE_SETTINGS
 from claimlens.sources.buckets import BucketedDataset
 from claimlens.sources.formats import Dataset
-from claimlens.sources.releases import Releases
+from claimlens.sources.releases import Releases, newest_partitions
 from claimlens.sources.tables import FINDING_SCHEMA, typed
 
 
@@ -287,10 +287,17 @@ class Outputs:
             self.releases.commit(draft)
 
     def path(self, name: str) -> str:
-        """The folder with a dataset's current files. What is in no release, like a stream's table, lies at the top."""
+        """The folder with a dataset's newest files. What is in no release, like a stream's table, lies at the top."""
         holder = self.releases.holder(name, self._visible()) if name in DATASETS else None
         return self.releases.path(holder, name) if holder else f"{self.root}/{name}"
 
+    def folders(self, name: str) -> list[str]:
+        """Where all of a dataset's current files lie: in its :meth:`path`, or once amended in a folder per partition."""
+        amended = self._amended_partitions(name)
+        if amended is None:
+            return [self.path(name)]
+        return [f"{folder}/{partition}" for folder, partitions in amended.items() for partition in partitions]
+
     def has(self, name: str) -> bool:
         """Whether the dataset was written to its end."""
         return storage.is_complete(self.spark, self.path(name))
@@ -301,9 +308,17 @@ class Outputs:
         holders = {self.releases.holder(name, visible) for name in names}
         return len(holders) == 1 and None not in holders
 
+    def is_outdated(self, names: Sequence[str], sources: Sequence[str]) -> bool:
+        """Whether any of the ``sources`` was published or amended after any of the named datasets."""
+        visible = self._visible()
+        newest = max(filter(None, (self.releases.holder(source, visible) for source in sources)), default=None)
+        return bool(newest) and any((self.releases.holder(name, visible) or "") < newest for name in names)
+
     def read(self, name: str) -> DataFrame:
         """The dataset under its declared schema. The frame stays as it is when the dataset is published again."""
-        dataset = DATASETS[name]
+        dataset, amended = DATASETS[name], self._amended_partitions(name)
+        if amended is not None:
+            return dataset.read_partitions(self.spark, amended)
         return (dataset.read_if_present if name in _START_EMPTY else dataset.read)(self.spark, self.path(name))
 
     def write(self, name: str, frame: DataFrame, **layout: int) -> None:
@@ -311,6 +326,14 @@ class Outputs:
         with self.release() as release:
             DATASETS[name].write(frame, self.releases.path(release.draft, name), **layout)
 
+    def amend(self, name: str, frame: DataFrame) -> None:
+        """Publish new states of the partitions that the frame has rows for. The others are neither read nor copied."""
+        if not _can_be_amended(DATASETS[name]):
+            raise ValueError(f"{name} can only be published whole")
+        with self.release() as release:
+            release.write(name, frame)
+            self.releases.mark_amendment(release.draft, name)
+
     def write_all(self, /, **frames: DataFrame) -> None:
         """Publish several datasets, all or none."""
         with self.release() as release:
@@ -336,3 +359,14 @@ class Outputs:
 
     def _visible(self) -> tuple[str, ...]:
         return self.releases.committed() if self.pinned_to is None else self.pinned_to
+
+    def _amended_partitions(self, name: str) -> dict[str, list[str]] | None:
+        """The current partitions by the folder that they are in, or None if the dataset lies in one folder."""
+        if not _can_be_amended(DATASETS[name]):
+            return None
+        amendments, whole = self.releases.lineage(name, self._visible())
+        return newest_partitions(self.spark, [*amendments, whole or f"{self.root}/{name}"]) if amendments else None
+
+
+def _can_be_amended(dataset: Dataset) -> bool:
+    return len(dataset.partition_by) == 1 and not isinstance(dataset, BucketedDataset)

@@ -19,6 +19,7 @@ from claimlens.plans.outputs import Outputs
 from claimlens.plans.price import price, published_assumptions
 from claimlens.sources.folder import InputFolder
 
+_PANELS = ("plan_panel", "issuer_panel")
 _PROGRESS = "progress"
 _MARKER = re.compile(r"(?P<run>\d+)\.(?P<stage>\w+)\.(?P<event>\w+)")
 
@@ -49,10 +50,11 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of a refresh, the datasets without which it isn't finished, and whether they depend on the provider."""
+    """One step of a refresh, the datasets without which it isn't finished, and what these depend on."""
 
     run: Callable[[Outputs, Inputs], object]
     publishes: tuple[str, ...]
+    reads: tuple[str, ...] = ()
     values_provider: bool = False
 
 
@@ -72,7 +74,7 @@ def _harmonize(outputs: Outputs, inputs: Inputs) -> None:
 
 
 STAGES = {
-    "harmonize": Stage(_harmonize, ("plan_panel", "issuer_panel", "quality_log")),
+    "harmonize": Stage(_harmonize, (*_PANELS, "quality_log")),
     "price": Stage(lambda outputs, inputs: price(outputs, inputs.payments), ("claim_value_derivation",)),
     "analyze": Stage(
         lambda outputs, inputs: analyze(outputs, inputs.taxonomy, inputs.provider),
@@ -87,9 +89,10 @@ STAGES = {
             "calibration",
             "headline_metrics",
         ),
+        reads=_PANELS,
         values_provider=True,
     ),
-    "model": Stage(lambda outputs, inputs: model(outputs, inputs.taxonomy), (*STAR_TABLES, "key_check")),
+    "model": Stage(lambda outputs, inputs: model(outputs, inputs.taxonomy), (*STAR_TABLES, "key_check"), _PANELS),
 }
 
 
@@ -116,15 +119,16 @@ def refresh(outputs: Outputs, inputs: Inputs, resume: bool = False, stop_after:
 def finished_stages(outputs: Outputs, provider: ReportCase | None = None) -> dict[str, int]:
     """The leading stages that needn't run again, each with the number of the run that executed it.
 
-    A stage counts if its last start ran to the end, no stage before it has run since, and its datasets are whole.
-    Given a ``provider``, a stage that valued another one doesn't count.
+    A stage counts if its last start ran to the end, no stage before it has run since, and its datasets are whole and
+    newer than any reloaded year. Given a ``provider``, a stage that valued another one doesn't count.
     """
     progress, finished = _progress(outputs), {}
     for name, stage in STAGES.items():
         last_run = max((run for run, stage_name, _ in progress if stage_name == name), default=0)
         is_current = (last_run, name, "finished") in progress and last_run >= max(finished.values(), default=0)
         is_same_case = not (provider and stage.values_provider) or (last_run, name, _case_event(provider)) in progress
-        if not (is_current and is_same_case and all(map(outputs.has, stage.publishes))):
+        is_whole = all(map(outputs.has, stage.publishes))
+        if not (is_current and is_same_case and is_whole) or outputs.is_outdated(stage.publishes, stage.reads):
             break
         finished[name] = last_run
     return finished

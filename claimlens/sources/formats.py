@@ -1,11 +1,12 @@
 """Lossless CSV, JSON and Parquet datasets under a declared schema."""
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from claimlens import storage
@@ -55,20 +56,24 @@ class Dataset:
 
     def write(self, frame: DataFrame, path: str) -> None:
         """Store the frame in place of what the path held before."""
-        self._save(frame, path, "static")
-
-    def replace_partitions(self, frame: DataFrame, path: str) -> None:
-        """Store the frame in place of the partitions it has rows for, leaving the others' files untouched."""
-        self._save(frame, path, "dynamic")
+        options = {
+            **_WRITE_OPTIONS[self.format],
+            "partitionOverwriteMode": "static",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+        self.conform(frame).write.save(path, self.format, "overwrite", list(self.partition_by), **options)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Load the stored table."""
-        reader = spark.read.format(self.format).schema(self.schema).options(**_READ_OPTIONS[self.format])
-        if self.format == "csv":
-            # Only text can hold line breaks. Files without any, such as the facts, stay splittable.
-            has_text = any(isinstance(field.dataType, StringType) for field in self.struct)
-            reader = reader.option("multiLine", has_text)
-        return self.conform(reader.load(path))
+        return self.conform(self._reader(spark).load(path))
+
+    def read_partitions(self, spark: SparkSession, partitions: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Load as one table the named partition folders of several stored ones. Filters still prune them."""
+        parts = [
+            self.conform(self._reader(spark).load([f"{folder}/{name}" for name in names], basePath=folder))
+            for folder, names in partitions.items()
+        ]
+        return reduce(DataFrame.union, parts) if parts else self.empty(spark)
 
     def read_if_present(self, spark: SparkSession, path: str) -> DataFrame:
         """The stored table, or an empty one if nothing has been written to the path yet."""
@@ -78,10 +83,10 @@ class Dataset:
         """A table of this schema without rows."""
         return self.conform(spark.range(0))
 
-    def _save(self, frame: DataFrame, path: str, overwrite: str) -> None:
-        options = {
-            **_WRITE_OPTIONS[self.format],
-            "partitionOverwriteMode": overwrite,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        self.conform(frame).write.save(path, self.format, "overwrite", list(self.partition_by), **options)
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format(self.format).schema(self.schema).options(**_READ_OPTIONS[self.format])
+        if self.format == "csv":
+            # Only text can hold line breaks. Files without any, such as the facts, stay splittable.
+            has_text = any(isinstance(field.dataType, StringType) for field in self.struct)
+            reader = reader.option("multiLine", has_text)
+        return reader

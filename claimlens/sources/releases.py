@@ -3,6 +3,9 @@
 A job writes its tables into a folder of its own, which no reader looks at. It then commits by creating one empty file
 beside that folder. This needs no rename and no lock, so it is as safe on an object store as on HDFS. A job that dies
 before leaves an unused folder and nothing else. A table is read from the newest committed release that has it.
+
+A release may also *amend* a partitioned table: it then holds only the partitions that changed, and the others are read
+from the releases before it. No published file is ever changed or removed.
 """
 
 import re
@@ -15,6 +18,7 @@ from pyspark.sql import SparkSession
 from claimlens import storage
 
 _COMMITTED = ".committed"
+_AMENDMENT = "_amendment"
 _NAME = re.compile(r"(?P<number>\d{8})-[0-9a-f]{12}")
 
 
@@ -48,12 +52,42 @@ class Releases:
         """The first of the releases that has the table."""
         return next((release for release in among if storage.exists(self.spark, self.path(release, table))), None)
 
+    def mark_amendment(self, release: str, table: str) -> None:
+        """Declare, before the commit, that the release holds only some of the table's partitions."""
+        storage.touch(self.spark, f"{self.path(release, table)}/{_AMENDMENT}")
+
+    def lineage(self, table: str, among: Sequence[str]) -> tuple[list[str], str | None]:
+        """The table's folders in the releases: those of its amendments, newest first, and the whole one below them."""
+        amendments = []
+        for folder in (self.path(release, table) for release in among):
+            if storage.exists(self.spark, folder):
+                if not storage.exists(self.spark, f"{folder}/{_AMENDMENT}"):
+                    return amendments, folder
+                amendments.append(folder)
+        return amendments, None
+
     def superseded(self) -> list[str]:
-        """The folders of committed releases whose every table has a newer state, oldest first."""
-        replaced, found = set(), []
-        for release in self.committed():
-            tables = set(storage.list_names(self.spark, f"{self.root}/{release}"))
-            if tables and tables <= replaced:
-                found.append(f"{self.root}/{release}")
-            replaced |= tables
-        return found[::-1]
+        """The folders of committed releases that no table's current state needs, oldest first."""
+        committed = self.committed()
+        folders = [f"{self.root}/{release}" for release in reversed(committed)]
+        tables_in = {folder: storage.list_names(self.spark, folder) for folder in folders}
+        needed = set()
+        for table in set().union(*tables_in.values()):
+            amendments, whole = self.lineage(table, committed)
+            # Even with every partition amended, the whole state hides those of still older ones.
+            needed |= {whole, *newest_partitions(self.spark, amendments)}
+        return [
+            folder
+            for folder, tables in tables_in.items()
+            if tables and needed.isdisjoint(f"{folder}/{table}" for table in tables)
+        ]
+
+
+def newest_partitions(spark: SparkSession, folders: Sequence[str]) -> dict[str, list[str]]:
+    """For a table's folders, newest first, the partitions that each is the first to have. It is left out if none."""
+    found, seen = {}, set()
+    for folder in folders:
+        if fresh := [name for name in storage.list_names(spark, folder, "*=*") if name not in seen]:
+            found[folder] = fresh
+            seen.update(fresh)
+    return found
