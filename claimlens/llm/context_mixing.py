@@ -1,8 +1,9 @@
 """Scoring texts by how well a context-mixing compressor predicts them.
 
-The model reads a text as its words with A to Z lower-cased, joined by single spaces and closed by a line feed. What it
-predicts depends only on a few bytes, so the corpus is first reduced to the counts of its grams, and each distinct gram
-is expanded into bits once instead of at every occurrence. :mod:`bit_mixer` describes the model itself.
+The model reads a text as its words with A to Z lower-cased, joined by single spaces and closed by a line feed. What
+:mod:`bit_mixer` predicts depends only on a few bytes, so the corpus is first reduced to the counts of its grams, and each
+distinct gram is expanded into bits once instead of at every occurrence. :mod:`phrases` adds a context of whole words,
+under which passages that the corpus repeats are cheap.
 
 The counts are exact and grow with the corpus. Grams are hashed to shards by the three bytes before their last, so a
 shard has all that is known of its longer contexts. The costs of the most frequent grams are broadcast and added up in
@@ -21,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import derive, double, summarize
-from claimlens.llm import bit_mixer
+from claimlens.llm import bit_mixer, phrases
 from claimlens.llm.bit_mixer import GRAM_BYTES, Experience, Mixer
 from claimlens.llm.rows import boxed, unboxed
 from claimlens.llm.texts import blocks, byte_view, hashed, per_text, whole_text
@@ -46,12 +48,13 @@ _LOOKUPS_AT_ONCE, _MEMO_BITS, _RARE = 1 << 17, 22, -1
 
 
 class CompressionModel(NamedTuple):
-    """The ``counts`` of short contexts, all ``grams`` with their ``times``, and what the mixer learned over them."""
+    """The ``counts`` of short contexts, all ``grams`` with their ``times``, what the mixer learned, and the phrases."""
 
     counts: Broadcast
     grams: DataFrame
     shards: int
     experience: Experience | None
+    memory: phrases.Memory
 
 
 def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
@@ -66,12 +69,19 @@ def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
             found = pc.value_counts(pa.array(_grams(block["text"])[0]))
             yield pa.record_batch({"gram": found.field("values"), "times": found.field("counts")})
 
-    counted = docs.select(whole_text().alias("text")).mapInArrow(count, "gram bigint, times bigint")
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found = phrases.cut(*_grams(block["text"]))
+            yield pa.record_batch({"context": found.contexts, "phrase": found.hashes})
+
+    texts = docs.select(whole_text().alias("text"))
+    memory = phrases.remember(texts.mapInArrow(cut, "context bigint, phrase bigint"))
+    counted = texts.mapInArrow(count, "gram bigint, times bigint")
     grams = materialize_table(summarize(counted.where(f"gram & 255 <> {ord(_LEAD_IN)}"), ["gram"], times="sum(times)"))
     endings = grams.selectExpr(f"gram & {256**_SHARD_BYTES - 1} AS gram", "times")
     short = _counts(summarize(endings, ["gram"], times="sum(times)").toArrow(), range(_SHARD_BYTES))
     shards = math.ceil(grams.count() / GRAMS_PER_STREAM)
-    model = CompressionModel(docs.sparkSession.sparkContext.broadcast(short), grams, max(shards, 1), None)
+    model = CompressionModel(docs.sparkSession.sparkContext.broadcast(short), grams, max(shards, 1), None, memory)
     return model._replace(experience=_train_mixer(model, seed)) if shards else model
 
 
@@ -80,8 +90,8 @@ def with_scores(docs: DataFrame, model: CompressionModel, frequent_grams: int =
 
     The model learns nothing from the texts it scores, so a score depends on its own text alone. A null or empty text is
     the closing line feed by itself. Each row stays one row, and ``frequent_grams`` doesn't change the result. A very
-    long text is read in one piece, which takes some tens of times its size in memory, and 8 bytes of its row per rare
-    gram.
+    long text is read in one piece, which takes some tens of times its size in memory. Its row holds 8 bytes per rare
+    gram, and about as many per word for its phrases.
     """
     return finish_scores(begin_scores(docs, model, frequent_grams), model)
 
@@ -96,24 +106,33 @@ def begin_scores(docs: DataFrame, model: CompressionModel, frequent_grams: int =
     def measure(texts: pa.Array) -> pa.Array:
         grams, starts = _grams(texts)
         costs = np.concatenate([memo.costs(part) for part in _parts(grams, _LOOKUPS_AT_ONCE)])
-        missing, bounds = np.flatnonzero(costs == _RARE), np.append(starts, len(grams))
+        missing, found = np.flatnonzero(costs == _RARE), phrases.cut(grams, starts)
         costs[missing] = 0
-        rare = pa.ListArray.from_arrays(missing.searchsorted(bounds).astype(np.int32), grams[missing])
-        fields = np.add.reduceat(costs, starts, dtype=np.int64), np.diff(bounds) - (GRAM_BYTES - 1), rare
-        return pa.StructArray.from_arrays(fields, ["cost", "size", "rare"])
-
-    return docs.withColumn("score", per_text(measure, "cost bigint, size bigint, rare array<bigint>", whole_text()))
+        each = {
+            "context": found.contexts,
+            "phrase": found.hashes,
+            "cost": np.add.reduceat(costs, found.starts, dtype=np.int64),
+            "rare": _lists(pa.array(grams[missing]), missing, found.starts),
+        }
+        whole = {
+            "cost": np.add.reduceat(each["cost"], found.starts.searchsorted(starts)),
+            "size": np.diff(starts, append=len(grams)) - (GRAM_BYTES - 1),
+            "parts": _lists(pa.record_batch(each).to_struct_array(), found.starts, starts),
+        }
+        return pa.record_batch(whole).to_struct_array()
+
+    part = "struct<context bigint, phrase bigint, cost bigint, rare array<bigint>>"
+    return docs.withColumn("score", per_text(measure, f"cost bigint, size bigint, parts array<{part}>", whole_text()))
 
 
 def finish_scores(begun: DataFrame, model: CompressionModel) -> DataFrame:
-    """Let the shards cost the grams that :func:`begin_scores` left, and give ``score`` and ``bits_per_byte``."""
+    """Cost the rare grams and the phrases that :func:`begin_scores` left, and give ``score`` and ``bits_per_byte``."""
     slim = boxed(begun, seen=F.col("score")).withColumn("row", F.col("row").withField("score", F.lit(0)))
     rows = materialize_table(slim.selectExpr("row", "seen.*", "monotonically_increasing_id() AS row_id"))
-    rare = _shard_costs(rows.selectExpr("row_id AS asker", "explode(rare) AS gram"), model)
-    rest = summarize(rare.selectExpr("asker AS row_id", "cost"), ["row_id"], rare_cost="sum(cost)")
+    rest = _corrections(rows.selectExpr("row_id", "posexplode(parts) AS (nth, part)"), model)
     scored = derive(
-        rows.drop("rare").join(rest, "row_id", "left"),
-        bits=f"(cost + coalesce(rare_cost, 0)) / {_UNITS_PER_BIT}",
+        rows.drop("parts").join(rest, "row_id", "left"),
+        bits=f"(cost + coalesce(correction, 0)) / {_UNITS_PER_BIT}",
         score=f"bits * {double(-math.log10(2))}",
         bits_per_byte="bits / size",
     )
@@ -145,6 +164,22 @@ class _CostMemo:
         return costs
 
 
+def _corrections(parts: DataFrame, model: CompressionModel) -> DataFrame:
+    """Per ``row_id``, what its rare grams and remembered contexts change in its cost. Other phrases change nothing."""
+    key = ["row_id", "nth"]
+    rare = _shard_costs(parts.selectExpr(*key, "explode(part.rare) AS gram"), model)
+    asked = parts.select(*key, "part.context", "part.phrase", F.col("part.cost").alias("counted"))
+    touched = phrases.recall(asked, model.memory, ", ".join(key)).unionByName(rare, allowMissingColumns=True)
+    merged = summarize(touched, key, **{name: sum_or_zero(name) for name in ("counted", "cost", "weight", "share")})
+    bits = phrases.mixed_bits(f"(counted + cost) / {_UNITS_PER_BIT}")
+    return summarize(merged, ["row_id"], correction=f"sum(bigint(rint({bits} * {_UNITS_PER_BIT})) - counted)")
+
+
+def _lists(values: pa.Array, places: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each run of bytes that begins at one of the ``starts``, the values whose sorted ``places`` lie in it."""
+    return pa.ListArray.from_arrays(np.append(places.searchsorted(starts), len(places)).astype(np.int32), values)
+
+
 def _parts(values: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(values, range(size, len(values), size))
 
@@ -171,18 +206,18 @@ def _with_shard(grams: DataFrame, shards: int) -> DataFrame:
 
 
 def _shard_costs(requests: DataFrame, model: CompressionModel) -> DataFrame:
-    """For rows of ``asker`` and ``gram``, rows of ``asker`` and ``cost`` that add up to what its grams cost.
+    """For rows of ``gram`` and other columns that name an asker, rows whose ``cost`` adds up to that of its grams.
 
-    A shard is copied as often as its requests need, so a much-wanted context is spread over many tasks.
+    A shard is copied as often as its requests need, so a much-wanted context or a long text is spread over many tasks.
     """
-    short, experience = model.counts, model.experience
+    short, experience, asker = model.counts, model.experience, requests.drop("gram").columns
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         grams, index = np.unique(asked["gram"].to_numpy(), return_inverse=True)
         costs = np.rint(_shard_mixer(short, shard, experience).costs(grams) * _UNITS_PER_BIT).astype(np.int64)
-        answers = pa.table({"asker": asked["asker"], "cost": costs[index]})
-        sums = answers.group_by("asker", use_threads=False).aggregate([("cost", "sum")])
-        return pa.table({"asker": sums["asker"], "cost": sums["cost_sum"]})
+        answers = asked.select(asker).append_column("cost", pa.array(costs[index]))
+        sums = answers.group_by(asker, use_threads=False).aggregate([("cost", "sum")])
+        return sums.select(asker).append_column("cost", sums["cost_sum"])
 
     asked = _with_shard(requests, model.shards)
     demand = materialize_table(summarize(asked, ["shard"], copies=f"ceil(count(*) / {REQUESTS_AT_ONCE})"))
@@ -194,8 +229,8 @@ def _shard_costs(requests: DataFrame, model: CompressionModel) -> DataFrame:
         return copied.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
 
     shards = dealt(_with_shard(model.grams, model.shards), "explode(sequence(0L, copies - 1))")
-    paired = dealt(asked, "pmod(xxhash64(asker), copies)").cogroup(shards)
-    return paired.applyInArrow(answer, "asker bigint, cost bigint")
+    paired = dealt(asked, f"pmod(xxhash64(gram, {', '.join(asker)}), copies)").cogroup(shards)
+    return paired.applyInArrow(answer, requests.select(asker).schema.toNullable().add("cost", "long"))
 
 
 def _frequent_costs(model: CompressionModel, at_most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,8 @@
 import math
 import random
 import zlib
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import batched, product
 
 import numpy as np
 import pytest
@@ -18,6 +18,13 @@ _BASELINE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 # Random letters, made up for the test: nearly every gram of theirs is a new one.
 _WIDE = ["".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=150_000)), corpus.prose(3000, 1)]
 
+# One text once and one twice, many that end in the same passage, and many empty ones.
+_REPETITIVE = [
+    *(corpus.prose(400, seed) for seed in (1, 2, 2)),
+    *(f"{corpus.prose(300, seed)} {corpus.prose(60, 3)}" for seed in range(10, 40)),
+    *[""] * 20,
+]
+
 
 def _baseline(rows, training):
     def tokens(row):
@@ -35,6 +42,46 @@ def _grams(text):
     return [int.from_bytes(data[start : start + 6]) for start in range(len(data) - 5)]
 
 
+def _phrases(text):
+    """Each phrase's context and bytes, with the first and the last place of these."""
+    grams, start = _grams(text), 0
+    data = bytes(gram % 256 for gram in grams)
+    for end, gram in enumerate(grams, 1):
+        if end == len(data) or gram % 256 == 32 and (gram * 0x9E3779B97F4A7C15 % 2**64 >> 32) % 12 == 0:
+            yield tuple((b"\t" + data[:start]).rsplit(b" ", 3)[-3:]), data[start:end], slice(start, end)
+            start = end
+
+
+def _plain_memory(training):
+    """A function that mixes the costs of a text's bytes with the remembered phrases, one phrase at a time."""
+    followers, hits, uses = defaultdict(Counter), Counter(), Counter()
+    occurrences = [(context, phrase) for text in training for context, phrase, _ in _phrases(text)]
+    for context, phrase in occurrences:
+        followers[context][phrase] += 1
+
+    def gate(seen):
+        return (seen.total() - len(seen)).bit_length(), len(seen).bit_length()
+
+    for context, phrase in occurrences:
+        others = followers[context] - Counter([phrase])
+        uses[gate(others)] += 1
+        hits[gate(others)] += others[phrase] > 1
+
+    def bits(text, byte_costs):
+        total = 0
+        for context, phrase, places in _phrases(text):
+            seen, spelled = followers[context], math.fsum(byte_costs[places])
+            repeats = seen.total() - len(seen)
+            weight = repeats and (hits[gate(seen)] + 16 * repeats / (seen.total() + 1)) / (uses[gate(seen)] + 16)
+            if seen[phrase] > 1:
+                total -= math.log2(weight * (seen[phrase] - 1) / repeats + (1 - weight) * 2**-spelled)
+            else:
+                total += spelled - math.log2(1 - weight)
+        return total
+
+    return bits
+
+
 def _scores(spark, model, texts, partitions=3):
     docs = corpus.with_clashing_columns(corpus.docs(spark, list(enumerate(texts)), partitions), "score")
     return context_mixing.with_scores(docs, model).orderBy("doc_id").select("score", "bits_per_byte").collect()
@@ -50,6 +97,11 @@ def wide_model(spark):
     return context_mixing.fit(corpus.docs(spark, list(enumerate(_WIDE))))
 
 
+@pytest.fixture(scope="module")
+def repetitive_model(spark):
+    return context_mixing.fit(corpus.docs(spark, list(enumerate(_REPETITIVE))))
+
+
 @pytest.mark.parametrize("frequent_words", [0, 30, unigram.FREQUENT_WORDS])
 def test_the_baseline_equals_brute_force_however_few_words_are_broadcast(spark, frequent_words):
     rows = corpus.awkward_rows() + [(50 + n, "x" * 99 + " unseen" * n, None, None) for n in range(2)]
@@ -127,12 +179,29 @@ def test_a_score_equals_that_of_a_mixer_run_bit_by_bit(spark, model):
             refined += (1 - abs(mixed - at)) * (knot_ones[knot] + 16 * squash(at)) / (knot_uses[knot] + 16)
         return (squash(mixed) + refined) / 2
 
-    text = f"{corpus.prose(30, 3)} {corpus.prose(5, 3, 'zo')}"
+    text = f"{corpus.prose(30, 3)} {corpus.prose(5, 3, 'zo')} {corpus.prose(30, 77)}"
     paths = [f"{gram:048b}"[: 41 + place] for gram in _grams(text) for place in range(8)]
-    expected = sum(math.log10(abs((path[-1] == "0") - chance_of_one(path[:-1]))) for path in paths)
+    bit_costs = (-math.log2(abs((path[-1] == "0") - chance_of_one(path[:-1]))) for path in paths)
+    with_phrases = _plain_memory(row[1] for row in corpus.awkward_rows())
+    expected = -math.log10(2) * with_phrases(text, [sum(byte) for byte in batched(bit_costs, 8)])
     assert _scores(spark, model, [text])[0].score == pytest.approx(expected, rel=1e-3)
 
 
+@pytest.mark.parametrize("frequent_grams", [0, 1 << 20])
+def test_repeated_passages_are_cheap_and_cost_what_a_plain_memory_says(spark, repetitive_model, frequent_grams):
+    once, twice, unseen = _REPETITIVE[0], _REPETITIVE[1], corpus.prose(400, 99)
+    texts = [once, twice, unseen, f"{corpus.prose(20, 98, 'zo')} {twice[500:]}", None, *_REPETITIVE[3::7]]
+    scored = context_mixing.with_scores(corpus.docs(spark, list(enumerate(texts))), repetitive_model, frequent_grams)
+    costs = [row.bits_per_byte for row in sorted(scored.collect())]
+    # A text that the corpus has only once gains nothing from its own phrases.
+    assert 5 * costs[1] < costs[0] == pytest.approx(costs[2], rel=0.1)
+
+    table = bit_mixer.count_contexts(*np.array(repetitive_model.grams.collect()).T, range(bit_mixer.GRAM_BYTES))
+    mixer, with_phrases = bit_mixer.Mixer(table, repetitive_model.experience), _plain_memory(_REPETITIVE)
+    expected = [with_phrases(text, mixer.costs(np.array(_grams(text)))) / len(_grams(text)) for text in texts]
+    assert costs == pytest.approx(expected, rel=1e-6)
+
+
 def test_bit_counts_equal_brute_force():
     def bits(gram, length):
         path = f"{gram:048b}"[-8 * (length + 1) :]
