@@ -19,7 +19,7 @@ from claimlens.llm import (
     simhash,
     unigram,
 )
-from claimlens.llm.texts import whole_text
+from claimlens.llm.texts import single_blocks, whole_text
 from claimlens.sources.tables import table_path
 from claimlens.storage import materialize_table
 
@@ -85,8 +85,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under context mixing and under a unigram baseline, with a seventh held out."""
     docs = documents(spark, data_dir).select("doc_id", in_fold(2, of=7).alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    model, vocabulary = context_mixing.fit(training), unigram.count_tokens(training)
-    scored = context_mixing.finish_scores(unigram.score(context_mixing.begin_scores(docs, model), vocabulary), model)
+    with single_blocks(spark):
+        model, vocabulary = context_mixing.fit(training), unigram.count_tokens(training)
+        begun = unigram.score(context_mixing.begin_scores(docs, model), vocabulary)
+        scored = context_mixing.finish_scores(begun, model)
     counts = ("n_tokens", "n_known", "train_tokens")
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

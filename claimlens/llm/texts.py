@@ -1,6 +1,7 @@
 """Whole texts as Arrow arrays inside a task: cutting a batch into blocks, and a block into words."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,17 @@ def send_single_blocks(spark: SparkSession) -> None:
     spark.conf.set(BATCH_SETTING, BLOCK_BYTES * 15 // 16)
 
 
+@contextmanager
+def single_blocks(spark: SparkSession) -> Iterator[None]:
+    """:func:`send_single_blocks` for the jobs that run inside. Afterwards the session has its own setting again."""
+    before = spark.conf.get(BATCH_SETTING)
+    send_single_blocks(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def whole_text(column: str = "text") -> Column:
     """The column, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
