@@ -1,9 +1,9 @@
 """Scoring texts by how well a context-mixing compressor predicts them.
 
 The model reads a text as its words with A to Z lower-cased, joined by single spaces and closed by a line feed. What
-:mod:`bit_mixer` predicts depends only on a few bytes, so the corpus is first reduced to the counts of its grams, and each
-distinct gram is expanded into bits once instead of at every occurrence. :mod:`phrases` adds a context of whole words,
-under which passages that the corpus repeats are cheap.
+:mod:`bit_mixer` predicts depends only on a few bytes, so the corpus is first reduced to the counts of its grams, and
+each distinct gram is expanded into bits once instead of at every occurrence. :mod:`phrases` adds a context of whole
+words, under which passages that the corpus repeats are cheap.
 
 The counts are exact and grow with the corpus. Grams are hashed to shards by the three bytes before their last, so a
 shard has all that is known of its longer contexts. The costs of the most frequent grams are broadcast and added up in
@@ -170,7 +170,9 @@ def _corrections(parts: DataFrame, model: CompressionModel) -> DataFrame:
     rare = _shard_costs(parts.selectExpr(*key, "explode(part.rare) AS gram"), model)
     asked = parts.select(*key, "part.context", "part.phrase", F.col("part.cost").alias("counted"))
     touched = phrases.recall(asked, model.memory, ", ".join(key)).unionByName(rare, allowMissingColumns=True)
-    merged = summarize(touched, key, **{name: sum_or_zero(name) for name in ("counted", "cost", "weight", "share")})
+    # One shuffle serves both sums. A text's phrases came in one row, so they fit into one task.
+    sums = {name: sum_or_zero(name) for name in ("counted", "cost", "weight", "share")}
+    merged = summarize(touched.repartition("row_id"), key, **sums)
     bits = phrases.mixed_bits(f"(counted + cost) / {_UNITS_PER_BIT}")
     return summarize(merged, ["row_id"], correction=f"sum(bigint(rint({bits} * {_UNITS_PER_BIT})) - counted)")
 

@@ -26,6 +26,9 @@ WORDS_PER_PHRASE, CONTEXT_WORDS = 12, 2
 # A gate starts as if it had been used so often, at the share of its context's phrases that were repeats.
 _PRIOR_USES = 16
 
+# One row in so many shows which keys to salt. That changes only the plan; all rows are looked up.
+_PROBE_EVERY = 31
+
 
 class Phrases(NamedTuple):
     """Where each phrase of a block starts, the hash of its context, and that of context and phrase together."""
@@ -77,7 +80,7 @@ def remember(seen: DataFrame) -> Memory:
 
 def recall(asked: DataFrame, memory: Memory, spread_by: str) -> DataFrame:
     """The rows whose ``context`` is remembered, with its ``weight`` and their ``phrase``'s ``share`` of its repeats."""
-    hot = hot_keys(asked, ["context", "phrase"])
+    hot = hot_keys(asked.where(f"xxhash64({spread_by}) % {_PROBE_EVERY} = 0"), ["context", "phrase"])
     known = where_derived(lookup(asked, memory.contexts, "context", spread_by, hot["context"]), "weight IS NOT NULL")
     counted = lookup(known.drop("context"), memory.phrases, "phrase", spread_by, hot["phrase"])
     return derive(counted, share="coalesce(times - 1, 0) / repeats").drop("phrase", "times", "repeats")
@@ -90,7 +93,7 @@ def mixed_bits(spelled_bits: str) -> str:
 
 
 def _learn_gates(contexts: DataFrame) -> DataFrame:
-    """Per gate, its ``uses`` and ``hits`` if each phrase of the corpus is predicted with itself left out of the counts."""
+    """Per gate, its ``uses`` and ``hits`` if every phrase is predicted with itself left out of the counts."""
     cases = [
         (_gate("repeats", "variety - 1"), "singles", "false"),
         (_gate("repeats - 1", "variety"), "2 * doubles", "false"),

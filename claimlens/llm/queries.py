@@ -87,8 +87,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where("NOT held_out")
     with single_blocks(spark):
         model, vocabulary = context_mixing.fit(training), unigram.count_tokens(training)
-        begun = unigram.score(context_mixing.begin_scores(docs, model), vocabulary)
-        scored = context_mixing.finish_scores(begun, model)
+        # The mixer's working values are the bulkier, so they are settled first.
+        begun = unigram.begin_scores(context_mixing.begin_scores(docs, model), vocabulary)
+        scored = unigram.finish_scores(context_mixing.finish_scores(begun, model), vocabulary)
     counts = ("n_tokens", "n_known", "train_tokens")
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

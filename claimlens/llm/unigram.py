@@ -46,9 +46,11 @@ def score(docs: DataFrame, vocabulary: DataFrame, frequent_words: int = FREQUENT
     of all and ``V`` that of the distinct ones. A null or empty text has the end token alone. Under an empty vocabulary
     every score is 0. Columns of the same names are replaced, and ``frequent_words`` doesn't change the result.
     """
-    total, distinct, ends = vocabulary.selectExpr(
-        "coalesce(sum(occurrences), 0)", "count(*)", f"coalesce(sum(occurrences) FILTER (WHERE token = '{_END}'), 0)"
-    ).first()
+    return finish_scores(begin_scores(docs, vocabulary, frequent_words), vocabulary)
+
+
+def begin_scores(docs: DataFrame, vocabulary: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """The half of :func:`score` that reads the text, and drops it. It leaves its working values in ``base_score``."""
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, frequent_words))
 
     def score_frequent(texts: pa.Array) -> pa.Array:
@@ -63,7 +65,15 @@ def score(docs: DataFrame, vocabulary: DataFrame, frequent_words: int = FREQUENT
         return pa.StructArray.from_arrays(fields, ["words", "logs", "rare"])
 
     seen = per_text(score_frequent, "words bigint, logs double, rare array<string>", whole_text())
-    slim = boxed(docs, seen=seen).withColumn("row", F.col("row").withField("text", F.lit("")))
+    return docs.withColumn("base_score", seen).drop("text")
+
+
+def finish_scores(begun: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Look up the rare words that :func:`begin_scores` left, and give the columns of :func:`score`."""
+    total, distinct, ends = vocabulary.selectExpr(
+        "coalesce(sum(occurrences), 0)", "count(*)", f"coalesce(sum(occurrences) FILTER (WHERE token = '{_END}'), 0)"
+    ).first()
+    slim = boxed(begun, seen=F.col("base_score")).withColumn("row", F.col("row").withField("base_score", F.lit(0)))
     rows = materialize_table(slim.selectExpr("row", "seen.*", "monotonically_increasing_id() AS row_id"))
     rare = lookup(rows.selectExpr("row_id", "posexplode(rare) AS (nth, token)"), vocabulary, "token", "row_id, nth")
     rest = summarize(rare, ["row_id"], rare_logs="sum(log10(occurrences + 1))", unknown="count_if(occurrences IS NULL)")
@@ -75,7 +85,7 @@ def score(docs: DataFrame, vocabulary: DataFrame, frequent_words: int = FREQUENT
         base_score=f"""logs + coalesce(rare_logs, 0) + {double(math.log10(ends + 1))}
                        - n_tokens * {double(math.log10(total + distinct + 1))}""",
     )
-    return unboxed(scored, "n_tokens", "n_known", "train_tokens", "base_score").drop("text")
+    return unboxed(scored, "n_tokens", "n_known", "train_tokens", "base_score")
 
 
 def _most_frequent(vocabulary: DataFrame, at_most: int) -> pa.Table:
