@@ -66,8 +66,8 @@ def fit(docs: DataFrame, seed: int = 0) -> CompressionModel:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found = pc.value_counts(pa.array(_grams(block["text"])[0]))
-            yield pa.record_batch({"gram": found.field("values"), "times": found.field("counts")})
+            found, times = np.unique(_grams(block["text"])[0], return_counts=True)
+            yield pa.record_batch({"gram": found, "times": times})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
