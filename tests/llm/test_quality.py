@@ -1,6 +1,7 @@
 """The label model, and the scorer that it teaches."""
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,37 @@ from claimlens.sources.tables import table_path
 from tests.llm import corpus
 
 
+def _plain_features(text):
+    """How often each bucket occurs per word, counted one word at a time."""
+    words, counts, before = text.encode().split(), np.zeros(2**14), -1
+    for word, shape in zip(words, labellers.Reading(pa.array([text])).shapes.tolist(), strict=True):
+        for key in (zlib.crc32(word) + 2**32, shape, (before + 2) * 2**16 + shape):
+            counts[key * 0x9E3779B97F4A7C15 % 2**64 >> 50] += 1
+        before = shape
+    return counts / len(words)
+
+
+def test_the_scorer_equals_a_plain_regression_on_the_posteriors(spark):
+    # Every third text is deliberately corrupted, made up for the test.
+    texts = [corpus.prose(80, n, "zo").replace(" ", " " if n % 3 else "### | ") for n in range(60)]
+    docs = corpus.docs(spark, list(enumerate(texts)))
+    scorer = quality.fit(docs)
+    scores = [row.score for row in sorted(quality.with_quality(docs, scorer).collect())]
+    features = np.array([_plain_features(text) for text in texts])
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ scorer.weights - scorer.bias)))
+
+    # Newton's method, within the span of the texts' features. The bias comes last, and isn't penalised.
+    directions, lengths, _ = np.linalg.svd(features, full_matrices=False)
+    design = np.column_stack([directions * lengths, np.ones(len(texts))])
+    posteriors = scorer.label_model.posterior(labellers.votes(labellers.Reading(pa.array(texts))))
+    ridge, weights = np.diag([1e-5 * len(texts)] * len(texts) + [0]), np.zeros(len(texts) + 1)
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (expected * (1 - expected)) @ design + ridge
+        weights -= np.linalg.solve(curvature, design.T @ (expected - posteriors) + ridge @ weights)
+    assert scores == pytest.approx(expected, abs=0.005) and min(scores) < 0.1 < 0.9 < max(scores)
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     random = np.random.default_rng(0)
     on_good, on_junk = np.array([0.95, 0.9, 0.8, 0.7, 0.99]), np.array([0.7, 0.9, 0.85, 0.6, 0.4])
