@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.sql import derive, summarize, where_derived
 from claimlens.llm import shingles
-from claimlens.llm.rows import boxed, unboxed
+from claimlens.llm.survivors import NAME, keep_firsts
 from claimlens.llm.texts import per_text, whole_text
 from claimlens.operators.components import roots
 from claimlens.operators.skew import (
@@ -42,9 +42,6 @@ from claimlens.operators.skew import (
 )
 from claimlens.storage import materialize_table
 
-# What tells rows apart, and orders them: a null id counts as the largest, and a hash of the text settles ties.
-_NAME = "struct(doc_id IS NULL AS lacks_id, coalesce(doc_id, 0) AS id, xxhash64(text) AS text_hash)"
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -92,13 +89,12 @@ def drop_near_copies(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
     A null id counts as the largest. Rows with the same id and text are one document, and stay or go together.
     """
-    dropped = where_derived(_components(docs, settings), "name > first_name").select("name")
-    return unboxed(boxed(docs, name=F.expr(_NAME)).join(materialize_table(dropped), "name", "left_anti"))
+    return keep_firsts(docs, _components(docs, settings))
 
 
 def _components(docs: DataFrame, settings: Settings) -> DataFrame:
     """Each row's ``name``, the ``size`` of its set, and the ``first_name`` in its component."""
-    texts = docs.select(F.expr(_NAME).alias("name"), whole_text().alias("text"))
+    texts = docs.select(F.expr(NAME).alias("name"), whole_text().alias("text"))
     signature = per_text(partial(_sign, settings), "size bigint, digest binary, halves array<bigint>", F.col("text"))
     signed = texts.select("name", signature.alias("signature"))
     signed = materialize_table(signed.selectExpr("name", "signature.*", "monotonically_increasing_id() AS node"))

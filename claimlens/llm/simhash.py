@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimlens.functions.sql import derive, summarize, where_derived
-from claimlens.llm.rows import boxed, unboxed
+from claimlens.llm.survivors import NAME, keep_firsts
 from claimlens.llm.texts import per_text, whole_text
 from claimlens.operators.components import roots
 from claimlens.operators.skew import lookup, with_group_values
@@ -67,9 +67,7 @@ def drop_near_copies(
     A null id counts as the largest, and a hash of the text settles ties, so texts that share an id are judged each on
     its own. Rows with the same id and text are one document, and stay or go together. No rows give no rows.
     """
-    name = F.expr("struct(doc_id IS NULL AS lacks_id, coalesce(doc_id, 0) AS id, xxhash64(text) AS digest)")
-    dropped = where_derived(_components(docs, name, shingle_words, max_distance), "name > first_name").select("name")
-    return unboxed(boxed(docs, name=name).join(materialize_table(dropped), "name", "left_anti"))
+    return keep_firsts(docs, _components(docs, F.expr(NAME), shingle_words, max_distance))
 
 
 def near_edges(nodes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
