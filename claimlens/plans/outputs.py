@@ -292,7 +292,7 @@ class Outputs:
         return self.releases.path(holder, name) if holder else f"{self.root}/{name}"
 
     def folders(self, name: str) -> list[str]:
-        """Where all of a dataset's current files lie: in its :meth:`path`, or once amended in a folder per partition."""
+        """Where a dataset's current files lie: in its :meth:`path`, or once amended in a folder per partition."""
         amended = self._amended_partitions(name)
         if amended is None:
             return [self.path(name)]
