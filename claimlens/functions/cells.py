@@ -40,8 +40,9 @@ def is_flagged(cell: str) -> str:
 
 def cell_flag(cell: str) -> str:
     """The label of the cell's suppression marker, or null if it holds none."""
-    labels = ",".join(f"{marker}:{label}" for label, group in SUPPRESSION_MARKERS.items() for marker in group)
-    as_typed, padded = (f"try_element_at(str_to_map({text(labels)}), {marker})" for marker in (cell, trimmed(cell)))
+    # Not str_to_map: its first use makes the JVM build Spark's ICU case tables, which takes seconds.
+    labels = ", ".join(texts([marker, label]) for label, group in SUPPRESSION_MARKERS.items() for marker in group)
+    as_typed, padded = (f"try_element_at(map({labels}), {marker})" for marker in (cell, trimmed(cell)))
     return f"IF({_starts_without_digit(cell)}, coalesce({as_typed}, {padded}), NULL)"
 
 
