@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from claimlens.operators.reports import measure_report
 from claimlens.operators.restatements import star_changes
 from claimlens.parameters import ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, TARGET_MIN_CLAIMS, ReportCase
-from claimlens.plans import dashboard, what_if
+from claimlens.plans import dashboard, incremental, what_if
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.plans.refresh import STAGES, Inputs, finished_stages, refresh, refresh_summary
 from claimlens.queries.catalog import QUERIES
@@ -42,6 +42,20 @@ def _refresh(arguments: argparse.Namespace) -> None:
         refresh_summary(outputs).show(vertical=True)
 
 
+def _reload(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    outputs, folder = Outputs(spark, arguments.published), InputFolder(spark, arguments.input)
+    if not outputs.has("plan_panel"):
+        raise SystemExit(f"{arguments.published} has no panels yet; run a refresh first")
+    if folder.has_workbooks():
+        reloaded = incremental.reload_workbooks(outputs, folder.workbooks(), folder.column_map(), arguments.year)
+    else:
+        reloaded = incremental.reload_plan_year(outputs, folder["plan_filings"], arguments.year)
+    if not reloaded:
+        raise SystemExit(f"{arguments.input} has no plan lines for {arguments.year}; nothing was changed")
+    incremental.stored_years(outputs).orderBy("plan_year").show()
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session()
     start = STREAMS[arguments.job]
@@ -137,6 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stop-after", choices=list(STAGES), help="the last stage to run")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("reload", help="replace one plan year in the published panels and quality log")
+    command.add_argument("input", help="folder with all filings of that year")
+    command.add_argument("published", help="output folder of a refresh")
+    command.add_argument("--year", type=int, required=True, help="the plan year")
+    command.set_defaults(run=_reload)
+
     command = commands.add_parser("query", help="run one query and show or save its result")
     command.add_argument("name", choices=list(QUERIES), metavar="name", help="see 'claimlens list'")
     command.add_argument("input", help="folder of input tables")

@@ -31,6 +31,7 @@ FINDING_KINDS = {
     "DQ-009": ("Critical", "Issuer figures are taken once per issuer and year, from its first line"),
     "DQ-010": ("Critical", "Routine outpatient claims are priced from professional services with an uplift"),
 }
+_ON_FILINGS = tuple(dq_id for dq_id in FINDING_KINDS if dq_id != "DQ-010")
 
 
 def cell_findings(census: DataFrame) -> DataFrame:
@@ -137,6 +138,17 @@ def upsert(log: DataFrame, findings: DataFrame) -> DataFrame:
     return combine(log.where(log.dq_id.isNull() | ~F.array_contains(kinds, log.dq_id)), findings)
 
 
+def covers_filings(log: DataFrame) -> bool:
+    """Whether the log describes a load of filings. Every load leaves the warning that issuer figures repeat."""
+    return not log.where("dq_id = 'DQ-009'").isEmpty()
+
+
+def without_year(log: DataFrame, plan_year: int) -> DataFrame:
+    """The log without what new filings for the year outdate: findings on its filings, or on those of all years."""
+    outdated = f"dq_id IN ({texts(_ON_FILINGS)}) AND plan_year IN ('{int(plan_year)}', 'all')"
+    return log.where(f"({outdated}) IS NOT TRUE")
+
+
 def of_severities(log: DataFrame, severities: Sequence[str] | None) -> DataFrame:
     """The findings of the chosen severities, or all of them if there is no choice."""
     return log if severities is None else log.where(log.severity.isin(list(severities)))

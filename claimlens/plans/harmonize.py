@@ -68,9 +68,7 @@ def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: Data
         tally = _store_tallied(release, load.lines)
         plans = release.read("plan_panel")
         with temporary_table(sheets.with_kept_rows(load.layouts, plans), outputs.spark) as files:
-            footers = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
-            headers = findings.header_findings(sheets.header_defects(files))
-            on_rows = footers.unionByName(headers).unionByName(findings.key_findings(plans, is_line="true"))
+            on_rows = file_findings(files).unionByName(findings.key_findings(plans, is_line="true"))
             run_together(
                 outputs.spark,
                 lambda: _store_issuers_and_log(release, load.lines, tally, on_rows),
@@ -79,6 +77,12 @@ def harmonize_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: Data
             )
 
 
+def file_findings(files: DataFrame) -> DataFrame:
+    """From the sheets' layouts with their kept rows: the findings on rows left out, and on headers."""
+    footers = findings.footer_findings(files.selectExpr("plan_year", "body_rows - kept_rows AS dropped"))
+    return footers.unionByName(findings.header_findings(sheets.header_defects(files)))
+
+
 def _plan_panel(lines: DataFrame) -> DataFrame:
     return panels.plan_panel(spread(lines, panels.line_position(lines)))
 

@@ -1,28 +1,54 @@
-"""Updating published tables for one plan year, at the cost of that year alone."""
+"""Updating published tables for one plan year, without decoding, parsing or writing any other year."""
 
 from pyspark.sql import DataFrame
 
 from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import summarize
-from claimlens.operators import dimensions, panels
-from claimlens.parallel import spread
-from claimlens.plans.outputs import Outputs
+from claimlens.operators import dimensions, findings, panels, sheets
+from claimlens.operators.tallies import PanelTally
+from claimlens.parallel import run_together, spread
+from claimlens.plans import harmonize
+from claimlens.plans.outputs import DATASETS, Outputs
+from claimlens.storage import materialize_summary, temporary_table
 
 
-def reload_plan_year(outputs: Outputs, lines: DataFrame, plan_year: int) -> None:
-    """Rebuild one year of both stored panels from all its plan lines. Other years' files aren't touched.
+def reload_plan_year(outputs: Outputs, filings: DataFrame, plan_year: int) -> bool:
+    """Rebuild one year of both stored panels from all its filed rows, and restate the quality log if there is one.
 
-    Both panels change in one release, so a reload that dies changes neither, and an open reader keeps the old year. A
-    year without any lines is left as stored, so that a missing delivery can't empty it. Resuming the refresh afterwards
-    brings reports and star schema up to date; the quality log goes on describing the last whole load.
+    All change in one release, so a reload that dies changes nothing, and an open reader keeps the old year. A year
+    without any plan lines is left as stored, so that a missing delivery can't empty it; the result is then false.
+    Resuming the refresh afterwards brings reports and star schema up to date.
+
+    Reloads of different years may overlap as far as the panels go. The log is then that of the one begun last, which
+    lacks the other's changes until that year is reloaded again.
     """
-    year = f"plan_year = {int(plan_year)}"
-    delivered = lines.where(year)
-    if delivered.isEmpty():
-        return
+    delivered = filings.where(_of_year(plan_year))
+    lines = panels.plan_lines(delivered)
+    if lines.isEmpty():
+        return False
+    dropped = delivered.selectExpr("plan_year", f"int(NOT {panels.IS_PLAN_LINE}) AS dropped")
     with outputs.release() as release:
-        release.amend("plan_panel", panels.plan_panel(spread(delivered, panels.line_position(lines))))
-        release.amend("issuer_panel", panels.issuer_panel(release.read("plan_panel").where(year)))
+        tally = _amend_panels(release, lines, plan_year)
+        _restate_log(release, plan_year, tally, findings.footer_findings(dropped))
+    return True
+
+
+def reload_workbooks(outputs: Outputs, workbooks: DataFrame, column_map: DataFrame, plan_year: int) -> bool:
+    """:func:`reload_plan_year` from XLSX filings. It also renews the year's row reconciliation and rejected files."""
+    spark, year = outputs.spark, _of_year(plan_year)
+    with outputs.release() as release, harmonize.loaded(workbooks.where(year), column_map, spark) as load:
+        if load.lines.isEmpty():
+            return False
+        tally = _amend_panels(release, load.lines, plan_year)
+        plans = release.read("plan_panel").where(year)
+        with temporary_table(sheets.with_kept_rows(load.layouts, plans), spark) as files:
+            run_together(
+                spark,
+                lambda: _restate_log(release, plan_year, tally, harmonize.file_findings(files)),
+                lambda: _replace_year(release, "row_reconciliation", year, sheets.row_reconciliation(files)),
+                lambda: _replace_year(release, "rejected_workbooks", year, load.outcomes.where("status <> 'ok'")),
+            )
+    return True
 
 
 def stored_years(outputs: Outputs) -> DataFrame:
@@ -46,3 +72,32 @@ def stored_years(outputs: Outputs) -> DataFrame:
 def merge_payer_year(outputs: Outputs, issuers: DataFrame) -> None:
     """Merge one new year's issuer-years into the stored payer history, or start one. No stored key changes."""
     outputs.write("payer_history", dimensions.merge_payer_year(outputs.read("payer_history"), issuers))
+
+
+def _of_year(plan_year: int) -> str:
+    return f"plan_year = {int(plan_year)}"
+
+
+def _amend_panels(release: Outputs, lines: DataFrame, plan_year: int) -> PanelTally:
+    tally = PanelTally(panels.plan_panel(spread(lines, panels.line_position(lines))), years=1)
+    release.amend("plan_panel", tally.plans)
+    release.amend("issuer_panel", panels.issuer_panel(release.read("plan_panel").where(_of_year(plan_year))))
+    return tally
+
+
+def _restate_log(release: Outputs, plan_year: int, tally: PanelTally, on_files: DataFrame) -> None:
+    """The year's cells were counted during the write. Findings over all years take a few stored columns of each."""
+    if not (release.has("quality_log") and findings.covers_filings(log := release.read("quality_log"))):
+        return
+    plans = release.read("plan_panel")
+    of_year = findings.cell_findings(tally.cell_census()).unionByName(on_files)
+    overall = findings.figure_findings(plans).unionByName(findings.key_findings(plans, is_line="true"))
+    restated = materialize_summary(of_year.unionByName(overall))
+    release.write("quality_log", findings.combine(findings.without_year(log, plan_year), restated))
+
+
+def _replace_year(release: Outputs, name: str, year: str, rows: DataFrame) -> None:
+    """Publish anew a listing of files, with the given rows in place of the year's."""
+    dataset = DATASETS[name]
+    others = dataset.read_if_present(release.spark, release.path(name)).where(f"({year}) IS NOT TRUE")
+    release.write(name, others.unionByName(dataset.conform(rows)))

@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 
 from claimlens import cli
+from claimlens.functions.sql import derive
 from claimlens.operators import panels
-from claimlens.plans import harmonize, refresh
-from claimlens.plans.incremental import reload_plan_year, stored_years
+from claimlens.plans import harmonize, price, refresh
+from claimlens.plans.incremental import reload_plan_year, reload_workbooks, stored_years
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.sources.formats import Dataset
+from claimlens.sources.tables import table_path
 from tests import builders, executed
+from tests.comparing import assert_same_rows
 
 
 def lines(spark, *years):
@@ -97,3 +100,48 @@ def test_resuming_after_a_reload_redoes_reports_and_star_but_not_the_load(spark,
     assert refresh.finished_stages(outputs) == {"harmonize": 1, "price": 1, "analyze": 2, "model": 2}
     assert dict(outputs.read("national_funnel").select("experience_year", "issuers").collect()) == {2023: 1, 2024: 2}
     assert outputs.read("fact_claims_summary").count() == 3
+
+
+def test_a_reload_restates_the_log_and_keeps_the_findings_on_other_years_and_prices(spark, tmp_path):
+    earlier = {"plan_year": 2025, "den_other": "*"}
+    impossible = {"plan_claims_received_total": "200", "plan_claims_denied_total": "300", "den_other": "-1"}
+    corrected = builders.filings(earlier, {"plan_id": "A", "den_other": "**"}, {"plan_id": "A"}, {"plan_id": None})
+    folder, outputs = str(tmp_path / "in"), Outputs(spark, str(tmp_path / "out"))
+    builders.frame(spark, "plan_filings", corrected).write.parquet(table_path(folder, "plan_filings"))
+    harmonize.harmonize_filings(outputs, builders.frame(spark, "plan_filings", builders.filings(earlier, impossible)))
+    price.log_price_scope(outputs, builders.frame(spark, "outpatient_payments", []))
+
+    def logged():
+        return sorted(map(tuple, outputs.read("quality_log").select("dq_id", "plan_year", "rows_affected").collect()))
+
+    assert {("DQ-002", "2026", 1), ("DQ-007", "all", 1)} < set(logged())
+    for _ in range(2):
+        cli.main(["reload", folder, outputs.root, "--year", "2026"])
+        assert logged() == [
+            ("DQ-001", "2025", 1),
+            ("DQ-001", "2026", 1),
+            ("DQ-004", "2026", 1),
+            ("DQ-008", "all", 2),
+            ("DQ-009", "all", 3),
+            ("DQ-010", "n/a", 0),
+        ]
+    with pytest.raises(SystemExit, match="nothing was changed"):
+        cli.main(["reload", folder, outputs.root, "--year", "2024"])
+
+
+def test_reloading_a_years_workbooks_equals_loading_all_of_them(spark, small_tables, tmp_path):
+    tables = Tables(spark, small_tables)
+    workbooks, column_map = tables.workbooks(), tables.column_map()
+    whole, amended = (Outputs(spark, str(tmp_path / name)) for name in ("whole", "amended"))
+    harmonize.harmonize_workbooks(whole, workbooks, column_map)
+    year, late_file = whole.read("plan_panel").selectExpr("max(struct(plan_year, file_id))").first()[0]
+    # One file is cut off for the test, and arrives whole afterwards.
+    cut_off = derive(workbooks, file_bytes=f"IF(file_id = {late_file}, substring(file_bytes, 1, 99), file_bytes)")
+    harmonize.harmonize_workbooks(amended, cut_off, column_map)
+    assert amended.read("rejected_workbooks").where(f"file_id = {late_file}").count() == 1
+
+    assert not reload_workbooks(amended, cut_off.where(f"file_id = {late_file}"), column_map, year)
+    assert reload_workbooks(amended, workbooks, column_map, year)
+    assert len(amended.releases.committed()) == 2
+    for name in ("plan_panel", "issuer_panel", "quality_log", "row_reconciliation", "rejected_workbooks"):
+        assert_same_rows(amended.read(name).collect(), whole.read(name).collect())
