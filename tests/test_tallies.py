@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from claimlens.fields import MEASURES
 from claimlens.operators import panels, quality
 from claimlens.operators.tallies import PanelTally
 from claimlens.plans import harmonize
@@ -43,6 +44,20 @@ def test_a_task_that_fails_after_most_of_its_rows_counts_once(spark, small_table
     assert_same_rows(counted.collect(), scanned.collect())
 
 
+def test_the_census_has_every_measure_even_if_no_cell_is_unusual(spark):
+    plain = dict.fromkeys(MEASURES, "1,200")
+    unusual = ({**plain, "den_other": cell} for cell in (" 1e3", "-1", " ** ", "junk", None))
+    rows = builders.filings({**plain, "plan_year": 2025}, plain, *unusual)
+    census = quality.cell_census(builders.frame(spark, "plan_filings", rows)).collect()
+    kinds = ("plan_lines", *quality.CELL_CLASSES)
+    found = {row[:2]: {kind: row[kind] for kind in kinds if row[kind]} for row in census}
+    others = dict.fromkeys(("negative", "suppressed_small_cell", "unparseable", "absent"), 1)
+    assert found == {
+        **{(year, field): {"plan_lines": n, "counted": n} for year, n in ((2025, 1), (2026, 6)) for field in MEASURES},
+        (2026, "den_other"): {"plan_lines": 6, "counted": 2, **others},
+    }
+
+
 def test_more_plan_years_than_a_tally_holds_are_counted_by_a_scan(spark, tmp_path):
     cells = {"den_other": "**", "den_administrative": "-1"}
     rows = builders.filings(*({"plan_year": 1900 + n, **cells} for n in range(130)))
