@@ -1,6 +1,7 @@
 """Decoding XLSX files, and harmonizing them. The workbooks built here are made up, some damaged on purpose."""
 
 import csv
+import gc
 import io
 import re
 import tracemalloc
@@ -106,6 +107,8 @@ def test_decoding_needs_no_more_memory_for_a_longer_sheet(monkeypatch):
         sheet = "".join(f'<row><c t="s"><v>{n}</v></c><c t="s"><v>0</v></c></row>' for n in range(rows))
         content = builders.workbook({"Ind QHP": sheet}, [f"<t>Plan number {n}</t>" for n in range(rows)])
         files = pa.RecordBatch.from_pylist([{"file_id": 1, "file_bytes": content, "shares_id": False}])
+        # This empties Python's free lists, whose objects one call would pay for and the next reuse untraced.
+        gc.collect()
         tracemalloc.start()
         held_before, held, decoded = pa.total_allocated_bytes(), 0, 0
         for batch in xlsx.decode_batches([files], "Ind QHP"):
