@@ -8,6 +8,10 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 
+# Codes and labels that are clean as typed. Recognising them costs far less than trimming and mapping their case.
+_CLEAN_CODE = r"r'^[A-Z]++\z'"
+_CLEAN_LABEL = r"r'^[A-Z][a-z]*+(?: [A-Z][a-z]*+)?+\z'"
+
 
 def trimmed(value: str) -> str:
     """The text without white space at either end, tabs and no-break spaces included."""
@@ -16,7 +20,7 @@ def trimmed(value: str) -> str:
 
 def clean_code(value: str) -> str:
     """A code such as a state: trimmed and upper-cased, null if empty."""
-    return f"upper(nullif({trimmed(value)}, ''))"
+    return f"IF({value} RLIKE {_CLEAN_CODE}, {value}, upper(nullif({trimmed(value)}, '')))"
 
 
 def title_cased(value: str) -> str:
@@ -30,7 +34,8 @@ def title_cased(value: str) -> str:
 
 def clean_label(value: str) -> str:
     """A label such as a metal level: trimmed and title-cased, null if empty."""
-    return title_cased(f"nullif({trimmed(value)}, '')")
+    cleaned = title_cased(f"nullif({trimmed(value)}, '')")
+    return f"IF({value} RLIKE {_CLEAN_LABEL}, {value}, {cleaned})"
 
 
 def or_unknown(value: str) -> str:

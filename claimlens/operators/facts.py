@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens.fields import REASONS
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import derive, named, record, summarize, text, texts
+from claimlens.functions.sql import derive, named, record, summarize, text, texts, where_derived
 from claimlens.operators.panels import line_position
 from claimlens.operators.skew import hot_keys, lookup
 
@@ -89,16 +89,28 @@ def fact_denials(
 
 
 def salted_denials(
-    plans: DataFrame, dim_plan: DataFrame, dim_denial_reason: DataFrame, dim_geography: DataFrame
+    plans: DataFrame,
+    dim_plan: DataFrame,
+    dim_denial_reason: DataFrame,
+    dim_geography: DataFrame,
+    hot: Mapping[str, Sequence[int]] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """:func:`fact_denials` with a ``plan_salt``, which deals a plan's lines over its dimension's ``plan_salts``."""
+    """:func:`fact_denials` with a ``plan_salt``, which deals a plan's lines over its dimension's ``plan_salts``.
+
+    The ``hot`` values of ``plan_id`` and ``state`` are found here unless given. With a number of ``buckets``, lines are
+    shuffled into these and sorted while each is still one row, which leaves a bucketed write little to do.
+    """
     columns = ["experience_year AS date_key", "plan_id", "state", "reason_reconciles", *REASONS]
     lines = plans.selectExpr(*columns, f"{line_position(plans)} AS position")
-    hot = hot_keys(lines, ["plan_id", "state"])
+    hot = hot or hot_keys(lines, ["plan_id", "state"])
+    with_denials = where_derived(lines, f"greatest({', '.join(REASONS)}) > 0")
     plan_keys = dim_plan.select("plan_id", "plan_key", "plan_salts")
-    with_plan = lookup(lines, plan_keys, "plan_id", "position", hot["plan_id"])
+    with_plan = lookup(with_denials, plan_keys, "plan_id", "position", hot["plan_id"])
     keyed = lookup(with_plan, dim_geography, "state", "position", hot["state"])
     dealt = derive(keyed, plan_salt="int(pmod(xxhash64(position), plan_salts))")
+    if buckets:
+        dealt = dealt.repartition(buckets, *BUCKET_KEY).sortWithinPartitions("date_key", *BUCKET_KEY)
     denials = denials_by_reason(dealt, "date_key", *BUCKET_KEY, "geo_key", "reason_reconciles")
     return with_reason_dimension(denials, dim_denial_reason).select(
         *FOREIGN_KEYS["fact_denials"], "denials", "reason_reconciles", "plan_salt"

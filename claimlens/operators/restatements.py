@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from claimlens.functions.sql import derive, double, summarize, text
-from claimlens.operators.facts import DENIALS_COLUMN, DIMENSION_OF_KEY, FINEST_KEY, Star
+from claimlens.operators.facts import BUCKET_KEY, BUCKETED_COPY, DENIALS_COLUMN, DIMENSION_OF_KEY, FINEST_KEY, Star
 
 # Sums that differ by no more than this are the same figure.
 TOLERANCE = 0.001
@@ -38,9 +38,15 @@ def answer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _figures(star: Star, fact: str, side: str) -> DataFrame:
-    """Summed by key first, a plan has one row per year when it meets its dimension, however many it has in the fact."""
-    key = FINEST_KEY[fact]
-    sums = summarize(star[fact], ["date_key", key], fact_rows="count(*)", denials=f"sum({DENIALS_COLUMN[fact]})")
-    members = star[DIMENSION_OF_KEY[key]].selectExpr(key, f"{_MEMBER[fact]} AS member")
+    """Summed by key first, a plan has one row per year when it meets its dimension, however many it has in the fact.
+
+    Tables that were published in matching buckets are summed and joined there, without a shuffle.
+    """
+    tables, key = (fact, DIMENSION_OF_KEY[FINEST_KEY[fact]]), [FINEST_KEY[fact]]
+    if all(BUCKETED_COPY.get(table) in star for table in tables):
+        tables, key = map(BUCKETED_COPY.get, tables), list(BUCKET_KEY)
+    rows, dimension = (star[table] for table in tables)
+    sums = summarize(rows, ["date_key", *key], fact_rows="count(*)", denials=f"sum({DENIALS_COLUMN[fact]})")
+    members = dimension.selectExpr(*key, f"{_MEMBER[fact]} AS member")
     named = sums.join(members, key, "left").selectExpr("date_key AS experience_year", "member", "fact_rows", "denials")
     return derive(named, fact=text(fact), side=text(side))

@@ -1,14 +1,16 @@
 """The modelling stage: stored panels in; the star schema and a check of its keys out, as one release."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from claimlens.functions.rates import sum_or_zero
+from claimlens.functions.sql import derive, summarize
 from claimlens.operators import dimensions, facts
+from claimlens.operators.skew import heaviest_keys
 from claimlens.parallel import run_together
 from claimlens.plans.outputs import Outputs
-from claimlens.storage import materialize
+from claimlens.storage import materialize, materialize_table
 
 # The plan lines whose denials go into one bucket, and the most of one plan that stay together there.
 LINES_PER_BUCKET, LINES_PER_SALT = 2_000_000, 20_000
@@ -16,7 +18,7 @@ LINES_PER_BUCKET, LINES_PER_SALT = 2_000_000, 20_000
 
 def build_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame) -> facts.Star:
     """The five dimensions and two facts of the panels, by name. Keys are assigned here; the facts stay lazy."""
-    star = _salted_star(plans, issuers, taxonomy, LINES_PER_SALT)
+    star = _salted_star(plans, issuers, taxonomy, _line_counts(plans), LINES_PER_SALT)
     return {name: table.drop("plan_salt", "plan_salts") for name, table in star.items()}
 
 
@@ -29,11 +31,12 @@ def publish_star(
     without a shuffle. A plan with more than ``lines_per_salt`` lines is dealt over several buckets, and the copy of the
     dimension repeats its row in each.
     """
-    spark, copy_of = outputs.spark, facts.BUCKETED_COPY
-    star, lines = run_together(spark, partial(_salted_star, plans, issuers, taxonomy, lines_per_salt), plans.count)
+    spark, copy_of, counts = outputs.spark, facts.BUCKETED_COPY, _line_counts(plans)
+    lines = counts.selectExpr(sum_or_zero("lines")).first()[0]
     busy_cores = min(math.ceil(lines / lines_per_salt), spark.sparkContext.defaultParallelism)
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(max(math.ceil(lines / LINES_PER_BUCKET), busy_cores, 1), allowed)
+    star = _salted_star(plans, issuers, taxonomy, counts, lines_per_salt, buckets)
 
     with outputs.release() as release:
 
@@ -62,20 +65,35 @@ def model(outputs: Outputs, taxonomy: DataFrame) -> DataFrame:
     return facts.star_inventory(published, integrity)
 
 
-def _salted_star(plans: DataFrame, issuers: DataFrame, taxonomy: DataFrame, lines_per_salt: int) -> facts.Star:
-    dim_payer, dim_plan, dim_geography = run_together(
+def _line_counts(plans: DataFrame) -> DataFrame:
+    """The ``lines`` per year and state. This one pass gives two dimensions, the hot states and the star's size."""
+    return materialize_table(summarize(plans, ["experience_year", "state"], lines="count(*)"))
+
+
+def _salted_star(
+    plans: DataFrame,
+    issuers: DataFrame,
+    taxonomy: DataFrame,
+    counts: DataFrame,
+    lines_per_salt: int,
+    buckets: int | None = None,
+) -> facts.Star:
+    dim_payer, counted_plans, dim_geography, hot_states = run_together(
         plans.sparkSession,
         lambda: dimensions.dim_payer(issuers),
-        lambda: dimensions.dim_plan(plans, plan_salts=f"int(ceil(count(*) / {lines_per_salt}))"),
-        lambda: dimensions.dim_geography(plans),
+        lambda: dimensions.dim_plan(plans, lines="count(*)"),
+        lambda: dimensions.dim_geography(counts),
+        lambda: heaviest_keys(summarize(counts, ["state"], lines="sum(lines)"), "state", "lines"),
     )
+    hot = {"plan_id": heaviest_keys(counted_plans, "plan_id", "lines"), "state": hot_states}
+    dim_plan = derive(counted_plans, plan_salts=f"int(ceil(lines / {lines_per_salt}))").drop("lines")
     dim_denial_reason = dimensions.dim_denial_reason(taxonomy)
     return {
-        "dim_date": dimensions.dim_date(plans),
+        "dim_date": dimensions.dim_date(counts),
         "dim_payer": dim_payer,
         "dim_plan": dim_plan,
         "dim_geography": dim_geography,
         "dim_denial_reason": dim_denial_reason,
         "fact_claims_summary": facts.fact_claims(issuers, dim_payer, dim_geography),
-        "fact_denials": facts.salted_denials(plans, dim_plan, dim_denial_reason, dim_geography),
+        "fact_denials": facts.salted_denials(plans, dim_plan, dim_denial_reason, dim_geography, hot, buckets),
     }

@@ -23,6 +23,12 @@ def files_read(frame: DataFrame, dataset: str) -> list[int]:
     return [scan.metrics().apply("numFiles").value() for scan in own]
 
 
+def rows_shuffled(frame: DataFrame) -> list[int]:
+    """The number of rows that each shuffle wrote."""
+    shuffles = [step for step in operators(frame) if step.getClass().getSimpleName() == "ShuffleExchangeExec"]
+    return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
+
+
 def _walk(operator) -> Iterator:
     kind = operator.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec":

@@ -55,6 +55,12 @@ def test_labels_get_a_capital_after_every_non_letter(spark):
     assert_gives(spark, strings.clean_label("v"), labels)
 
 
+def test_only_codes_and_labels_that_are_clean_stay_as_typed(spark):
+    assert_gives(spark, strings.clean_code("v"), {"TX": "TX", "TX\n": "TX", "Tx": "TX", "": None, None: None})
+    spellings = ["Expanded Bronze", "Expanded bronze", "Expanded BRonze", "Expanded Bronze\n", "Expanded Bronze "]
+    assert_gives(spark, strings.clean_label("v"), dict.fromkeys(spellings, "Expanded Bronze") | {None: None})
+
+
 def test_a_host_is_bare_and_lower_case(spark):
     spellings = [" HTTPS://WWW.A.example/x", "www.a.example:80", "http://a.example?b.c", "a.example#"]
     hosts = dict.fromkeys(spellings, "a.example")

@@ -13,6 +13,7 @@ from claimlens.operators.restatements import star_changes
 from claimlens.operators.selection import Selection
 from claimlens.plans.model import publish_star
 from claimlens.plans.outputs import DATASETS, Outputs
+from claimlens.sources.buckets import BucketedDataset
 from claimlens.sources.defaults import default_taxonomy
 from claimlens.sources.formats import Dataset
 from claimlens.storage import materialize_table
@@ -161,3 +162,27 @@ def test_denials_meet_their_plans_without_a_shuffle_and_a_hot_plan_stays_spread(
     assert "SortMergeJoinExec" in names and not [name for name in names if "Exchange" in name]
     sizes = [size for _, size in rows.where("plan_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1199 and max(sizes) < 0.45 * sum(sizes)
+
+
+def test_only_lines_with_denials_are_shuffled_and_before_they_multiply(spark, tmp_path, monkeypatch, like_a_cluster):
+    shuffled, write = [], BucketedDataset.write
+
+    def count_shuffled(dataset, frame, path, buckets):
+        if dataset is DATASETS["bucketed_denials"]:
+            shuffled.extend(executed.rows_shuffled(frame.repartition(buckets, *dataset.bucket_by)))
+        write(dataset, frame, path, buckets)
+
+    monkeypatch.setattr(BucketedDataset, "write", count_shuffled)
+    denied = {"plan_id": "A", "den_other": "1", "den_administrative": "2", "den_benefit_limit": "3"}
+    outputs = Outputs(spark, str(tmp_path))
+    publish_star(outputs, *panels_of(spark, *[denied, {"plan_id": "B", "den_other": "0"}] * 200), lines_per_salt=50)
+    assert max(shuffled) == 200
+    assert tuple(outputs.read("fact_denials").selectExpr("count(*)", "sum(denials)").first()) == (600, 1200)
+
+
+def test_stars_are_compared_in_their_buckets_as_they_are_without_them(served):
+    star = served.star()
+    changes = star_changes(star, {name: star[name] for name in STAR_TABLES})
+    assert len(executed.files_read(changes, "bucketed_denials")) == 1
+    assert {row.change for row in changes.collect()} == {"unchanged"}
+    assert sum(row.old_rows for row in changes.collect() if row.member == "hot") == 1199
