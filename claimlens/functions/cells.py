@@ -12,6 +12,9 @@ SUPPRESSION_MARKERS = {
     "blank": ("", "nan", "NaN", "None"),
 }
 
+# The cells without a count that the quality log tells apart.
+ODD_KINDS = (*SUPPRESSION_MARKERS, "negative")
+
 # Spark's cast also takes 1d, 2f, 0x1p3, NaN and inf, so text has to match this first.
 _DECIMAL = r"r'^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z'"
 
@@ -61,9 +64,21 @@ def cell_count(cell: str) -> str:
     return _unless_plain(cell, f"abs({_decimal_where(_unformatted(cell), f'n >= 0 AND n < {_INFINITY}')})")
 
 
-def signed_count(cell: str) -> str:
-    """:func:`cell_count` that keeps a negative number, for callers that also want to know which cells had one."""
-    return _unless_plain(cell, cell_number(cell))
+def cell_reading(cell: str) -> str:
+    """Count and flag in one number: :func:`cell_count`, or else -1, -2 and so on for the ``ODD_KINDS``, or null."""
+    code = {kind: f"{-1 - place}D" for place, kind in enumerate(ODD_KINDS)}
+    codes = ", ".join(f"{text(mark)}, {code[kind]}" for kind, group in SUPPRESSION_MARKERS.items() for mark in group)
+    as_typed, padded = (f"try_element_at(map({codes}), {marker})" for marker in (cell, trimmed(cell)))
+    number = f"transform(array({cell_number(cell)}), signed -> IF(signed < 0, {code['negative']}, abs(signed)))[0]"
+    return (
+        f"IF({cell} IS NULL, NULL, "
+        f"IF({is_plain_count(cell)}, double(replace({cell}, ',')), coalesce({as_typed}, {padded}, {number})))"
+    )
+
+
+def odd_kind(reading: str) -> str:
+    """The place in ``ODD_KINDS`` that a :func:`cell_reading` stands for, or null if it is none of them."""
+    return f"IF({reading} < 0, int(-1 - {reading}), NULL)"
 
 
 def whole_number(cell: str) -> str:

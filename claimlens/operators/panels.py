@@ -5,17 +5,17 @@ has one row per issuer and plan year. The ``with_*`` steps each parse one family
 doesn't need the whole panel can take only its own part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.fields import ISSUER_FIGURES, ISSUER_MEASURES, LINE_POSITION, MEASURES, PLAN_MEASURES, REASONS
-from claimlens.functions.cells import cell_count, cell_flag, signed_count
+from claimlens.functions.cells import ODD_KINDS, SUPPRESSION_MARKERS, cell_count, cell_reading, odd_kind
 from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import add_present, agrees, guarded_rate, sum_or_zero
-from claimlens.functions.sql import derive, summarize
+from claimlens.functions.sql import derive, summarize, texts
 from claimlens.functions.strings import clean_code, clean_label
 from claimlens.parallel import spread
 from claimlens.parameters import RATE_FLOORS, RECONCILE_TOLERANCE, RateFloors
@@ -52,6 +52,12 @@ def line_position(lines: DataFrame) -> str:
     return columns[0] if len(columns) == 1 else f"struct({', '.join(columns)})"
 
 
+def line_block(lines: DataFrame) -> str:
+    """An expression shared by up to 1,024 neighbouring lines. They mostly share issuers, and compress well together."""
+    columns = [column for column in LINE_POSITION if column in lines.columns]
+    return f"xxhash64({', '.join(column if column == 'file_id' else f'{column} div 1024' for column in columns)})"
+
+
 def with_period(rows: DataFrame) -> DataFrame:
     """Add the experience year and the schema generation that the plan year implies."""
     return derive(rows, experience_year=experience_year(), schema_generation=schema_generation())
@@ -74,29 +80,17 @@ def with_counts(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def with_network_totals(lines: DataFrame, *levels: str) -> DataFrame:
     """Total the ``issuer`` or ``plan`` counts. Early filings report totals, which win; later ones the two sides."""
-    totals = {}
-    for level, stage in product(levels, ("received", "denied", "resubmitted")):
-        total, inside, outside = (f"{level}_claims_{stage}_{side}" for side in ("total", "in", "out"))
-        sides = add_present([inside, outside])
-        totals[total] = f"coalesce({total}, {sides})" if total in MEASURES else sides
-    return derive(lines, **totals)
+    return derive(lines, **_network_totals(levels))
 
 
 def with_plan_rates(lines: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
     """Rate the plan's denials overall and per network side. Needs the plan's totals."""
-    rates = {
-        rate: guarded_rate(f"plan_claims_denied_{side}", f"plan_claims_received_{side}", floors.claims)
-        for rate, side in (("denial_rate", "total"), ("denial_rate_in", "in"), ("denial_rate_out", "out"))
-    }
-    return derive(lines, **rates)
+    return derive(lines, **_plan_rates(floors))
 
 
 def with_reconciliation(lines: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """Sum the reason counts and test whether they add up to the plan's total denials."""
-    return derive(
-        derive(lines, plan_denials_classified=add_present(REASONS)),
-        reason_reconciles=f"{agrees('plan_denials_classified', 'plan_claims_denied_total', tolerance)} IS TRUE",
-    )
+    return derive(derive(lines, plan_denials_classified=add_present(REASONS)), reason_reconciles=_reconciles(tolerance))
 
 
 def with_issuer_counts(lines: DataFrame) -> DataFrame:
@@ -119,25 +113,23 @@ def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: fl
     """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates.
 
     Every cell is needed here, so they are read in one loop; a formula for each would take longer to plan and compile
-    than most filings take to parse. The panel also keeps their ``numbers`` as filed, for :func:`was_negative`.
+    than most filings take to parse. The panel also keeps their ``readings``, for :func:`was_negative`.
+    All columns come from those in one step, since each further step would copy the whole wide row.
     """
-    cells = f"array({', '.join(MEASURES)})"
-    read = derive(
-        with_attributes(lines),
-        numbers=f"transform({cells}, cell -> {signed_count('cell')})",
-        flags=f"transform({cells}, cell -> {cell_flag('cell')})",
-    )
-    counted = derive(
-        read,
-        **{f"{measure}_flag": f"flags[{n}]" for n, measure in enumerate(MEASURES)},
-        **{measure: f"IF(numbers[{n}] >= 0, abs(numbers[{n}]), NULL)" for n, measure in enumerate(MEASURES)},
-    ).drop("flags")
-    return with_reconciliation(with_plan_rates(with_network_totals(counted, "issuer", "plan"), floors), tolerance)
+    cells, labels = f"array({', '.join(MEASURES)})", f"array({texts(SUPPRESSION_MARKERS)})"
+    read = derive(with_attributes(lines), readings=f"transform({cells}, cell -> {cell_reading('cell')})")
+    readings = {measure: f"readings[{n}]" for n, measure in enumerate(MEASURES)}
+    flags = {f"{measure}_flag": f"get({labels}, {odd_kind(reading)})" for measure, reading in readings.items()}
+    figures = {measure: f"IF({reading} >= 0, {reading}, NULL)" for measure, reading in readings.items()}
+    figures |= _network_totals(("issuer", "plan"), figures.get)
+    figures |= _plan_rates(floors, figures.get)
+    figures["plan_denials_classified"] = add_present([figures[reason] for reason in REASONS])
+    return derive(read, **flags, **figures, reason_reconciles=_reconciles(tolerance, figures.get))
 
 
 def was_negative(measure: str) -> str:
     """Whether, on a row of :func:`plan_panel`, the measure is null because its cell held a negative number."""
-    return f"numbers[{MEASURES.index(measure)}] < 0"
+    return f"{odd_kind(f'readings[{MEASURES.index(measure)}]')} = {ODD_KINDS.index('negative')}"
 
 
 def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:
@@ -232,3 +224,24 @@ def merge_duplicate_plans(plans: DataFrame, floors: RateFloors = RATE_FLOORS) ->
         reason_reconciles=f"{agrees('denials_classified', 'claims_denied')} IS TRUE",
         denial_rate=guarded_rate("claims_denied", "claims_received", floors.claims),
     )
+
+
+def _network_totals(levels: Sequence[str], sql: Callable[[str], str] = str) -> dict[str, str]:
+    """The totals' formulas. Here and below, ``sql`` gives a figure's expression, by default the column of its name."""
+    totals = {}
+    for level, stage in product(levels, ("received", "denied", "resubmitted")):
+        total, inside, outside = (f"{level}_claims_{stage}_{side}" for side in ("total", "in", "out"))
+        sides = add_present([sql(inside), sql(outside)])
+        totals[total] = f"coalesce({sql(total)}, {sides})" if total in MEASURES else sides
+    return totals
+
+
+def _plan_rates(floors: RateFloors, sql: Callable[[str], str] = str) -> dict[str, str]:
+    return {
+        rate: guarded_rate(sql(f"plan_claims_denied_{side}"), sql(f"plan_claims_received_{side}"), floors.claims)
+        for rate, side in (("denial_rate", "total"), ("denial_rate_in", "in"), ("denial_rate_out", "out"))
+    }
+
+
+def _reconciles(tolerance: float, sql: Callable[[str], str] = str) -> str:
+    return f"{agrees(sql('plan_denials_classified'), sql('plan_claims_denied_total'), tolerance)} IS TRUE"

@@ -20,3 +20,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy. Large inputs pass unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, F.expr(key)) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def spread_filtered(rows: DataFrame, key: str) -> DataFrame:
+    """Repartition what a filter left of a scan. However many splits that has, the rows may all lie in a few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), F.expr(key))

@@ -6,7 +6,7 @@ from claimlens.functions.rates import sum_or_zero
 from claimlens.functions.sql import summarize
 from claimlens.operators import dimensions, findings, panels, sheets
 from claimlens.operators.tallies import PanelTally
-from claimlens.parallel import run_together, spread
+from claimlens.parallel import run_together, spread_filtered
 from claimlens.plans import harmonize
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.storage import materialize_summary, temporary_table
@@ -79,7 +79,7 @@ def _of_year(plan_year: int) -> str:
 
 
 def _amend_panels(release: Outputs, lines: DataFrame, plan_year: int) -> PanelTally:
-    tally = PanelTally(panels.plan_panel(spread(lines, panels.line_position(lines))), years=1)
+    tally = PanelTally(panels.plan_panel(spread_filtered(lines, panels.line_block(lines))), years=1)
     release.amend("plan_panel", tally.plans)
     release.amend("issuer_panel", panels.issuer_panel(release.read("plan_panel").where(_of_year(plan_year))))
     return tally

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Literal
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from claimlens import storage
+from claimlens.settings import TemporaryDefaults
 
 # RFC 4180: quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -36,6 +38,17 @@ _READ_OPTIONS = {
     "parquet": {},
 }
 
+PARTITIONED_WRITES = TemporaryDefaults(
+    {
+        # A task keeps a file open per partition, instead of sorting and spilling its rows. Beyond so many, it sorts.
+        "spark.sql.maxConcurrentOutputFileWriters": "12",
+        # Fused into one method, a panel's columns exceed the size that the JVM compiles.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+)
+# Each open file buffers one row group.
+_PARTITIONED_OPTIONS = {"parquet.block.size": str(32 * 2**20)}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -58,10 +71,12 @@ class Dataset:
         """Store the frame in place of what the path held before."""
         options = {
             **_WRITE_OPTIONS[self.format],
+            **(_PARTITIONED_OPTIONS if self.partition_by else {}),
             "partitionOverwriteMode": "static",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
-        self.conform(frame).write.save(path, self.format, "overwrite", list(self.partition_by), **options)
+        with PARTITIONED_WRITES.applied(frame.sparkSession) if self.partition_by else nullcontext():
+            self.conform(frame).write.save(path, self.format, "overwrite", list(self.partition_by), **options)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Load the stored table."""

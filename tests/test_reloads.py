@@ -3,14 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from claimlens import cli
+from claimlens.functions import cells
 from claimlens.functions.sql import derive
 from claimlens.operators import panels
 from claimlens.plans import harmonize, price, refresh
 from claimlens.plans.incremental import reload_plan_year, reload_workbooks, stored_years
 from claimlens.plans.outputs import DATASETS, Outputs
 from claimlens.queries.inputs import Tables
+from claimlens.settings import TemporaryDefaults
 from claimlens.sources.formats import Dataset
 from claimlens.sources.tables import table_path
 from tests import builders, executed
@@ -145,3 +148,47 @@ def test_reloading_a_years_workbooks_equals_loading_all_of_them(spark, small_tab
     assert len(amended.releases.committed()) == 2
     for name in ("plan_panel", "issuer_panel", "quality_log", "row_reconciliation", "rejected_workbooks"):
         assert_same_rows(amended.read(name).collect(), whole.read(name).collect())
+
+
+def test_a_year_that_lies_in_one_of_many_splits_is_reloaded_by_several_tasks(spark, outputs):
+    filed = spark.range(160_000, numPartitions=8).selectExpr(
+        "id AS line_id", "int(2019 + id div 20000) AS plan_year", "id div 100 AS issuer_id", "string(id) AS plan_id"
+    )
+    reload_plan_year(outputs, filed.to(lines(spark).schema), 2026)
+    per_file = outputs.read("plan_panel").where("plan_year = 2026").selectExpr("input_file_name() AS file")
+    written = [size for _, size in per_file.groupBy("file").count().collect()]
+    assert sum(written) == 20_000 and max(written) < 10_000
+
+
+def test_the_panel_reads_each_cell_as_its_own_formulas_do(spark):
+    markers = [f"{pad}{mark}" for group in cells.SUPPRESSION_MARKERS.values() for mark in group for pad in ("", "\xa0")]
+    typed = [*markers, None, "0", "-0", "1,200.5", " $7", "-1", "-2", "-6", "-0.5", "1e999", "2f", "****", "junk"]
+    filed = builders.frame(spark, "plan_filings", builders.filings(*({"den_other": cell} for cell in typed)))
+    expected = filed.selectExpr("line_id", cells.cell_count("den_other"), cells.cell_flag("den_other"))
+    found = panels.plan_panel(filed).select("line_id", "den_other", "den_other_flag")
+    assert_same_rows(found.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("years", [5, 30])
+def test_mixed_years_are_written_to_files_kept_open_and_the_session_is_left_as_it_was(spark, tmp_path, years):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def with_open_files(batches):
+        assert int(TaskContext.get().getLocalProperty(setting) or 0) >= 5
+        yield from batches
+
+    issuers = spark.range(300, numPartitions=1).selectExpr(f"int(2000 + id % {years}) AS plan_year", "id AS issuer_id")
+    stored = Outputs(spark, str(tmp_path)).store("issuer_panel", issuers.mapInArrow(with_open_files, issuers.schema))
+    assert_same_rows(stored.select(issuers.columns).collect(), issuers.collect())
+    assert spark.conf.get(setting, None) is None
+
+
+def test_temporary_defaults_outlast_overlapping_blocks_and_yield_to_the_session(spark, configure):
+    configure({"made.up.own": "kept"})
+    defaults = TemporaryDefaults({"made.up.own": "1", "made.up.other": "2"})
+    earlier = defaults.applied(spark)
+    earlier.__enter__()
+    with defaults.applied(spark):
+        earlier.__exit__(None, None, None)
+        assert (spark.conf.get("made.up.own"), spark.conf.get("made.up.other")) == ("kept", "2")
+    assert (spark.conf.get("made.up.own"), spark.conf.get("made.up.other", None)) == ("kept", None)
