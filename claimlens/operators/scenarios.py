@@ -3,6 +3,8 @@
 A case is a provider at base assumptions, an accepted what-if request, or the one standard provider of the reports.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.functions.cells import finite
@@ -10,6 +12,9 @@ from claimlens.functions.sql import double, named
 from claimlens.operators.skew import lookup
 from claimlens.parameters import ANNUAL_CLAIMS_RANGE, ASSUMPTIONS, STANDARD_ANNUAL_CLAIMS, Assumptions
 
+# The cases whose reasons and variants one task sums in memory.
+CASES_PER_TASK = 4_000
+
 
 def base_values(assumptions: Assumptions = ASSUMPTIONS) -> dict[str, str]:
     """Each assumption's base value as a literal."""
@@ -74,6 +79,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 def colocated(cases: DataFrame, key: str) -> DataFrame:
     """Partition cases by their unique key while each is still one row.
 
-    The sums and windows over a case's reasons and variants, up to 130 rows, then need no shuffle of their own.
+    The sums and windows over a case's reasons and variants, up to 130 rows, then need no shuffle of their own. The
+    cases are counted to size the partitions: Spark would go by their bytes before they multiply, and make too few.
     """
-    return cases.repartition(key)
+    return cases.repartition(max(math.ceil(cases.count() / CASES_PER_TASK), 1), key)

@@ -132,6 +132,14 @@ def test_a_chain_that_takes_many_passes_still_ends(spark):
     assert_same_rows(found.groupBy("root").count().collect(), [(0, 20_000)])
 
 
+@pytest.mark.parametrize("providers", [12_000, 60_000])
+def test_the_cases_that_one_task_values_do_not_grow_with_their_number(spark, providers):
+    profiles = spark.range(providers).selectExpr("id AS provider_id", "'AA' AS state", "50000L AS annual_claims")
+    cases = scenarios.colocated(scenarios.provider_cases(profiles), "provider_id")
+    sizes = [size for _, size in cases.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == providers and max(sizes) < 5_000
+
+
 def test_a_fixed_table_that_outgrows_its_bound_is_refused(spark):
     with pytest.raises(Exception, match="at most 2 row"):
         skew.with_fixed_rows(spark.range(1), spark.range(3).toDF("n"), at_most=2).collect()
