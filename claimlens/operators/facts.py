@@ -43,6 +43,9 @@ FOREIGN_KEYS = {
 }
 STAR_TABLES = (*DIMENSION_OF_KEY.values(), *FOREIGN_KEYS)
 
+# The keys of the dimensions that don't grow with the data: a row per year, and one per reason.
+_FIXED_KEYS = ("date_key", "reason_key")
+
 FINEST_KEY = {"fact_claims_summary": "payer_key", "fact_denials": "plan_key"}
 DENIALS_COLUMN = {"fact_claims_summary": "claims_denied", "fact_denials": "denials"}
 
@@ -134,12 +137,13 @@ def fact_integrity(star: Star) -> DataFrame:
     """Per fact, in one scan: its rows, its denials, its rows with any unresolved key, and the count for each key."""
     checked = []
     for fact, keys in FOREIGN_KEYS.items():
-        rows = summarize(star[fact], keys, copies="count(*)", denials=f"sum({DENIALS_COLUMN[fact]})")
-        # Once the one key with many values is checked and summed away, few rows are left for the keys with few.
-        finest, coarse = FINEST_KEY[fact], [key for key in keys if key != FINEST_KEY[fact]]
-        rows = _with_presence(rows, star, [finest])
-        rows = summarize(rows, [*coarse, f"has_{finest}"], copies="sum(copies)", denials="sum(denials)")
-        rows = _with_presence(rows, star, coarse)
+        # Each key is summed away once it is checked: the fixed ones in the scan, so that a plan or payer is shuffled as
+        # one row per task, then the one with many values, after which few rows are left for the states.
+        rows, columns = star[fact].selectExpr(*keys, "1L AS copies", f"{DENIALS_COLUMN[fact]} AS denials"), keys
+        for step in ([key for key in keys if key in _FIXED_KEYS], [FINEST_KEY[fact]]):
+            columns = [f"has_{column}" if column in step else column for column in columns]
+            rows = summarize(_with_presence(rows, star, step), columns, copies="sum(copies)", denials="sum(denials)")
+        rows = _with_presence(rows, star, [key for key in keys if key in columns])
         per_key = ", ".join(
             record(
                 foreign_key=text(key),
@@ -185,7 +189,9 @@ def star_inventory(star: Star, integrity: DataFrame) -> DataFrame:
 
 def _with_presence(rows: DataFrame, star: Star, keys: Sequence[str]) -> DataFrame:
     """Add ``has_<key>``: whether the key is in its dimension. A key that is there twice doubles no row."""
-    matches = {key: star[DIMENSION_OF_KEY[key]].where(F.col(key) == F.col(f"fact.{key}").outer()) for key in keys}
+    tables = {key: star[DIMENSION_OF_KEY[key]] for key in keys}
+    tables |= {key: F.broadcast(tables[key]) for key in keys if key in _FIXED_KEYS}
+    matches = {key: table.where(F.col(key) == F.col(f"fact.{key}").outer()) for key, table in tables.items()}
     return rows.alias("fact").withColumns({f"has_{key}": found.exists() for key, found in matches.items()})
 
 

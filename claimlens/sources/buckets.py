@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import storage
 from claimlens.functions.sql import text
-from claimlens.sources.formats import Dataset
+from claimlens.sources.formats import PARTITIONED_WRITES, Dataset
 
 # An empty file with this name, followed by the number of buckets, lies among the data.
 _COUNT_MARKER = "_buckets-"
@@ -22,20 +22,24 @@ _catalog_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class BucketedDataset(Dataset):
-    """A dataset whose rows are bucketed, and within a file sorted, by the ``bucket_by`` columns."""
+    """A dataset whose rows are bucketed by the ``bucket_by`` columns."""
 
     bucket_by: tuple[str, ...] = ()
 
     def write(self, frame: DataFrame, path: str, buckets: int | None = None) -> None:
-        """Store the frame in a new folder, by default with as many buckets as the session has shuffle partitions."""
+        """Store the frame in a new folder, by default with as many buckets as the session has shuffle partitions.
+
+        A frame that is partitioned like the buckets is written as it comes, without a shuffle or a sort.
+        """
         spark = frame.sparkSession
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Shuffled by the buckets' own hash, each bucket is one file per partition instead of one per task.
         writer = self.conform(frame).repartition(buckets, *self.bucket_by).write
-        writer = writer.bucketBy(buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        writer = writer.bucketBy(buckets, *self.bucket_by)
         # The catalog would look for a relative path under its warehouse.
         writer = writer.option("path", storage.absolute(spark, path))
-        writer.saveAsTable(_table_name(path), self.format, partitionBy=list(self.partition_by) or None)
+        with PARTITIONED_WRITES.applied(spark):
+            writer.saveAsTable(_table_name(path), self.format, partitionBy=list(self.partition_by) or None)
         storage.touch(spark, f"{path}/{_COUNT_MARKER}{buckets}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +56,7 @@ class BucketedDataset(Dataset):
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING {self.format} {partitions}
-            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(marker.removeprefix(_COUNT_MARKER))} BUCKETS
+            CLUSTERED BY ({key}) INTO {int(marker.removeprefix(_COUNT_MARKER))} BUCKETS
             LOCATION {text(storage.absolute(spark, path))}"""
         )
         if self.partition_by:

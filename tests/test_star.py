@@ -11,6 +11,7 @@ from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.queries.sql import definition
 from claimlens.storage import materialize
+from tests import executed
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -64,6 +65,21 @@ def test_keys_missing_from_a_dimension_are_orphans_and_repeated_ones_do_no_harm(
     assert row[3:] == (denials.count(), denials.where("plan_key = 1").count(), "FAIL")
 
 
+def test_the_key_check_shuffles_a_row_per_plan_and_finds_the_orphans_of_every_key(spark, like_a_cluster):
+    keys = ("int(id % 5) AS date_key", "nullif(id div 5 % 10, 9) AS reason_key", "id div 50 % 4 AS geo_key")
+    denials = spark.range(10_000, numPartitions=2).selectExpr(*keys, "id div 50 AS plan_key", "2D AS denials")
+    claims = denials.where("plan_key = 0").selectExpr("*", "plan_key AS payer_key", "denials AS claims_denied")
+    known = {"date_key": 4, "reason_key": 10, "geo_key": 3, "plan_key": 190, "payer_key": 1}
+    tables = {facts.DIMENSION_OF_KEY[key]: spark.range(size).toDF(key) for key, size in known.items()}
+    integrity = facts.fact_integrity(tables | {"fact_denials": denials, "fact_claims_summary": claims})
+    # Each of the 200 plans has rows with and without a known year, and with and without a known reason.
+    assert max(executed.rows_shuffled(integrity)) == 200 * 2 * 2
+    (found,) = (row for row in integrity.collect() if row.fact_table == "fact_denials")
+    assert found[1:4] == (10_000, 20_000, 10_000 - 143 * 4 * 9)
+    orphans = {row.foreign_key: row.orphan_rows for row in found.relationships}
+    assert orphans == {"date_key": 2000, "plan_key": 500, "reason_key": 1000, "geo_key": 2500}
+
+
 def test_claim_measures_over_the_keyed_star(star, awkward_tables):
     claims = measures.claims_view(star)
     cube = measures.claim_measures_cube(claims, {"experience_year": "year", "state": "state"})
