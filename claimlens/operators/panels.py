@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.fields import ISSUER_FIGURES, ISSUER_MEASURES, LINE_POSITION, MEASURES, PLAN_MEASURES, REASONS
-from claimlens.functions.cells import ODD_KINDS, SUPPRESSION_MARKERS, cell_count, cell_reading, odd_kind
+from claimlens.functions.cells import SUPPRESSION_MARKERS, cell_count, cell_reading, odd_kind
 from claimlens.functions.periods import experience_year, schema_generation
 from claimlens.functions.rates import add_present, agrees, guarded_rate, sum_or_zero
 from claimlens.functions.sql import derive, summarize, texts
@@ -113,7 +113,7 @@ def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: fl
     """The whole plan panel from plan lines: clean attributes, counts, flags, totals, reconciliation and rates.
 
     Every cell is needed here, so they are read in one loop; a formula for each would take longer to plan and compile
-    than most filings take to parse. The panel also keeps their ``readings``, for :func:`was_negative`.
+    than most filings take to parse. The panel also keeps their ``readings``, for :func:`kind_of_cell`.
     All columns come from those in one step, since each further step would copy the whole wide row.
     """
     cells, labels = f"array({', '.join(MEASURES)})", f"array({texts(SUPPRESSION_MARKERS)})"
@@ -127,9 +127,9 @@ def plan_panel(lines: DataFrame, floors: RateFloors = RATE_FLOORS, tolerance: fl
     return derive(read, **flags, **figures, reason_reconciles=_reconciles(tolerance, figures.get))
 
 
-def was_negative(measure: str) -> str:
-    """Whether, on a row of :func:`plan_panel`, the measure is null because its cell held a negative number."""
-    return f"{odd_kind(f'readings[{MEASURES.index(measure)}]')} = {ODD_KINDS.index('negative')}"
+def kind_of_cell(measure: str) -> str:
+    """On a row of :func:`plan_panel`, which of the ``ODD_KINDS`` the measure's cell was, by place; null if none."""
+    return odd_kind(f"readings[{MEASURES.index(measure)}]")
 
 
 def with_issuer_rates(issuers: DataFrame, floors: RateFloors = RATE_FLOORS) -> DataFrame:

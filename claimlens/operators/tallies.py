@@ -6,23 +6,28 @@ shuffle, whose tasks count again when lost output is recomputed: observe a frame
 """
 
 from collections import defaultdict
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlens.fields import MEASURES
-from claimlens.functions.cells import SUPPRESSION_MARKERS
+from claimlens.functions.cells import ODD_KINDS
 from claimlens.functions.rates import sum_or_zero
-from claimlens.functions.sql import named
+from claimlens.functions.sql import derive, named
 from claimlens.operators import quality
-from claimlens.operators.panels import was_negative
+from claimlens.operators.panels import kind_of_cell
 
-# An observation can't group, so each measure's years and kinds are the items of a frequent-items sketch. With room for
+# An observation can't group, so the measures' years and kinds are the items of a frequent-items sketch. With room for
 # several times as many items as this many plan years can give, it never evicts one, and its counts are exact.
 TALLIED_YEARS = 100
 
-_KINDS = (*SUPPRESSION_MARKERS, "negative")
+# Observed expressions aren't compiled, and run for every line. So they take ready numbers, each for three measures:
+# the plan year, followed by a digit per measure that is 0 or counts its cell's kind from 1.
+_GROUPS = {f"_cells{number}": measures for number, measures in enumerate(batched(MEASURES, 3))}
+_BASE = len(ODD_KINDS) + 1
+
 _LINE_TOTALS = {
     "plan_lines": "count(*)",
     "unreconciled": f"count_if({quality.IS_UNRECONCILED})",
@@ -35,14 +40,12 @@ class PanelTally:
     """The counts on a plan panel. Write ``plans`` once, and then ask for them."""
 
     def __init__(self, plans: DataFrame, years: int = TALLIED_YEARS) -> None:
-        self._observation, self._years, items = Observation(), years, 2 * years * len(_KINDS)
-        odd_cells = {
-            measure: f"plan_year || ' ' || coalesce({measure}_flag, IF({was_negative(measure)}, 'negative', NULL))"
-            for measure in MEASURES
-        }
-        sketches = {measure: f"approx_top_k({item}, {items}, {2 * items})" for measure, item in odd_cells.items()}
+        self._observation, self._years = Observation(), years
+        items = {name: 2 * years * _BASE ** len(measures) for name, measures in _GROUPS.items()}
+        sketches = {name: f"approx_top_k({name}, {room}, {2 * room})" for name, room in items.items()}
         metrics = {**_LINE_TOTALS, "plan_years": "approx_count_distinct(plan_year)", **sketches}
-        self.plans = plans.observe(self._observation, *map(F.expr, named(metrics)))
+        coded = derive(plans, **{name: _item(measures) for name, measures in _GROUPS.items()})
+        self.plans = coded.observe(self._observation, *map(F.expr, named(metrics))).drop(*_GROUPS)
 
     def line_totals(self) -> DataFrame:
         """One row: the lines, the unreconciled and impossible ones, and the issuer claims ``summed`` over all lines."""
@@ -51,14 +54,19 @@ class PanelTally:
 
     def cell_census(self) -> DataFrame | None:
         """Per plan year and ``field``, the cells with each marker and the negative ones; none for too many years."""
-        seen, counts = self._observation.get, defaultdict(lambda: dict.fromkeys(_KINDS, 0))
+        seen, counts = self._observation.get, defaultdict(lambda: dict.fromkeys(ODD_KINDS, 0))
         if seen["plan_years"] > self._years:
             return None
-        for measure in MEASURES:
-            for item, cells in seen[measure] or ():
-                if item is not None:
-                    year, kind = item.split()
-                    counts[int(year), measure][kind] = cells
-        schema = pa.schema({"plan_year": pa.int32(), "field": pa.string(), **dict.fromkeys(_KINDS, pa.int64())})
+        for name, measures in _GROUPS.items():
+            for item, lines in seen[name] or ():
+                for place, measure in enumerate(measures):
+                    if item is not None and (digit := item // _BASE**place % _BASE):
+                        counts[item // _BASE ** len(measures), measure][ODD_KINDS[digit - 1]] += lines
+        schema = pa.schema({"plan_year": pa.int32(), "field": pa.string(), **dict.fromkeys(ODD_KINDS, pa.int64())})
         rows = [{"plan_year": year, "field": field, **kinds} for (year, field), kinds in counts.items()]
         return self.plans.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _item(measures: tuple[str, ...]) -> str:
+    digits = (f"coalesce({kind_of_cell(measure)} + 1, 0) * {_BASE**place}" for place, measure in enumerate(measures))
+    return f"plan_year * {_BASE ** len(measures)}L + {' + '.join(digits)}"

@@ -12,7 +12,7 @@ from claimlens.plans import harmonize
 from claimlens.plans.outputs import Outputs
 from claimlens.queries.inputs import Tables
 from claimlens.queries.sql import definition
-from tests import builders
+from tests import builders, executed
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 COUNTED = ("dq_id", "plan_year", "field", "severity", "rows_affected")
@@ -65,3 +65,14 @@ def test_more_plan_years_than_a_tally_holds_are_counted_by_a_scan(spark, tmp_pat
     harmonize.harmonize_filings(outputs, builders.frame(spark, "plan_filings", rows))
     logged = dict(outputs.read("quality_log").groupBy("dq_id").count().collect())
     assert logged == {"DQ-001": 130, "DQ-002": 130, "DQ-009": 1}
+
+
+def test_cells_of_any_year_are_tallied_without_building_a_text_for_each(spark):
+    years = (-7, 0, 2026, 2**31 - 1)
+    cells = {"den_other": "*", "den_administrative": "-1"}
+    rows = builders.filings(*({"plan_year": year, **cells} for year in years))
+    tally = PanelTally(panels.plan_panel(builders.frame(spark, "plan_filings", rows)))
+    (counting,) = (step for step in executed.operators(tally.plans) if step.nodeName() == "CollectMetrics")
+    assert "concat" not in counting.simpleString(1000)
+    expected = [(year, *counts) for year in years for counts in (("den_other", 1, 0), ("den_administrative", 0, 1))]
+    assert_same_rows(tally.cell_census().select("plan_year", "field", "not_available", "negative").collect(), expected)
