@@ -3,6 +3,7 @@
 The steps are :func:`cut_pieces`, :func:`pack` or :func:`pack_tightly`, and :func:`sequences`. A document is cut where
 it exceeds the window, and by :func:`pack_tightly` also where its length would leave much padding. Just the histogram of
 lengths leaves the executors; :mod:`packing_plan` turns it into patterns, and each piece finds its place by its rank.
+Only the keys of the pieces are shuffled to rank them. Their token ids are stored once and stay in their partitions.
 """
 
 import os
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.sql import derive, summarize
 from claimlens.llm import packing_plan
-from claimlens.llm.rows import boxed, unboxed
+from claimlens.llm.rows import boxed, pinned, unboxed, zipped
 from claimlens.llm.texts import blocks, whole_text
 from claimlens.llm.tokens import ID_BYTES, Encoder
 from claimlens.operators.ordering import with_dense_key
@@ -58,6 +59,7 @@ def cut_pieces(
                     own = ids[start * ID_BYTES : (start + window) * ID_BYTES]
                     pieces.append((doc_id, start, len(own) // ID_BYTES, tokens, own))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
+        shared.value["encoder"].release_working_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
@@ -130,12 +132,18 @@ def _cut_further(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFr
 
 
 def _placed(stored: DataFrame, histogram: Mapping[int, int], patterns: Iterable[packing_plan.Pattern]) -> DataFrame:
+    """Rank the keys alone, and zip each place onto the partition that has its piece. A join would shuffle the ids."""
+    if not histogram:
+        return unboxed(derive(stored, sequence_id="bigint(NULL)", offset="bigint(NULL)"), "sequence_id", "offset")
+    pieces = pinned(stored)
+    keys = derive(pieces.select(*_ORDER), home="spark_partition_id()", line="monotonically_increasing_id()")
+    ranked = with_dense_key(materialize_table(keys), "rank", _ORDER)
     # Each pattern all but uses up a length or a solved combination, so the window bounds this table.
     places = stored.sparkSession.createDataFrame(_places(histogram, patterns))
-    ranked = with_dense_key(stored, "rank", _ORDER)
     own = derive(ranked.join(F.broadcast(places), "length"), nth="rank - first_rank").where("nth >= 0 AND nth < pieces")
     placed = derive(own, sequence_id="first_sequence + nth % repeats", offset="first_offset + nth div repeats * length")
-    return unboxed(placed, "sequence_id", "offset")
+    returned = placed.repartitionById(pieces.rdd.getNumPartitions(), "home").sortWithinPartitions("line")
+    return unboxed(zipped(pieces.select("row"), returned.select("sequence_id", "offset")), "sequence_id", "offset")
 
 
 def _places(histogram: Mapping[int, int], patterns: Iterable[packing_plan.Pattern]) -> pa.Table:

@@ -13,8 +13,9 @@ from claimlens.llm.texts import split_words
 
 ID_BYTES = 4
 
-# The remembered words and their ids are forgotten when they take more memory than this.
-_MEMORY_BYTES = 96 << 20
+# The rarer words are forgotten when words and ids take more memory than this. Adding to them takes as much again.
+_MEMORY_BYTES = 16 << 20
+_OFFSET_BYTES_PER_WORD = 12
 _WORDS_PER_CALL = 4096
 
 # Every kind of ASCII white space, beside letters, digits, punctuation and a combining accent.
@@ -27,7 +28,7 @@ _STAYS_A_LETTER = r"[^\x{130}\x{900}-\x{10FFFF}]$"
 class Encoder:
     """A ``tokenizers`` definition that encodes blocks of text.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct word is then
+    If the tokenizer drops white space, a text's ids are those of its words in a row. Frequent words are then
     encoded once and remembered, which is several times faster. If it also ignores case and parts a word from the stop
     or comma after it, those spellings are one word. A probe tells; any other tokenizer gets the whole texts.
     """
@@ -38,7 +39,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.large_binary()), np.zeros(0)
         probe = pa.array([_PROBE])
         self.drops_white_space = _by_word(probe, self._recall).equals(self._whole(probe))
         self._shares_stems = _by_word(probe, self._recall_stems).equals(self._whole(probe))
@@ -46,6 +47,10 @@ class Encoder:
     def __del__(self) -> None:
         """Hand the memory back to the system, since the worker lives on for other jobs."""
         vars(self).clear()
+        self.release_working_memory()
+
+    def release_working_memory(self) -> None:
+        """Hand back what earlier blocks took, which an idle worker would hold on to. The remembered words stay."""
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
@@ -55,8 +60,12 @@ class Encoder:
             return self._whole(texts)
         return _by_word(texts, self._recall_stems if self._shares_stems else self._recall)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+    def _forget_rare(self) -> None:
+        """Fill half the memory with the words that most blocks had. Their counts fade, so new words get their turn."""
+        sizes = pc.add(pc.binary_length(self._words), pc.binary_length(self._ids)).to_numpy() + _OFFSET_BYTES_PER_WORD
+        ranking = np.argsort(-self._uses, kind="stable")
+        kept = ranking[np.cumsum(sizes[ranking]) <= _MEMORY_BYTES // 2]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] / 2
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         encoded = []
@@ -76,7 +85,7 @@ class Encoder:
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            self._forget_rare()
         # Looking the memory up in the block builds the hash table over the smaller of the two.
         met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
@@ -85,6 +94,7 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(fresh))
         self._words = pa.concat_arrays([self._words, fresh])
         self._ids = pa.concat_arrays([self._ids, self._whole(fresh)])
+        self._uses = np.concatenate([self._uses + (met >= 0), np.ones(len(fresh))])
         return self._ids.take(places)
 
 

@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from claimlens.llm import packing, packing_plan, queries, tokens
+from claimlens.storage import shared_folder
 from tests.llm import corpus
 
 
@@ -60,6 +62,23 @@ def test_the_encoder_equals_its_tokenizer_also_after_forgetting(monkeypatch, nam
     check()
 
 
+def test_ever_new_words_neither_fill_the_memory_nor_push_out_the_frequent_ones(monkeypatch):
+    encoder, random, encoded = tokens.Encoder(_definition()), np.random.default_rng(0), Counter()
+    whole, before = encoder._whole, pa.total_allocated_bytes()
+
+    def counting(words):
+        encoded.update(word for word in words.to_pylist() if word == "frequent")
+        return whole(words)
+
+    monkeypatch.setattr(encoder, "_whole", counting)
+    for block in range(40):
+        # Digests made up for the test, none of which comes twice. With their ids they take about 1 MB a block.
+        digests = [random.bytes(64).hex() for _ in range(2000)]
+        encoder.encode(pa.array([" ".join(digests), "frequent" if block > 9 else ""]))
+        assert pa.total_allocated_bytes() - before < 20 << 20
+    assert encoded == {"frequent": 1}
+
+
 def test_a_stop_after_any_letter_is_encoded_as_by_the_tokenizer(tokenize):
     text = " ".join(f"a{letter}. {letter}," for letter in map(chr, range(0x10000)) if letter.isalpha())
     (encoded,) = tokens.Encoder(_definition()).encode(pa.array([text])).to_pylist()
@@ -141,5 +160,36 @@ def test_further_cuts_keep_repeated_rows_and_clashing_columns(spark, tokenize):
     assert read == dict.fromkeys(enumerate(tokenize(text)), 40)
 
 
+def test_pieces_get_their_places_without_their_ids_being_moved_or_stored_again(spark, like_a_cluster):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(urlparse(shared_folder(spark)).path).rglob("*.parquet"))
+
+    random = np.random.default_rng(0)
+    lengths = random.integers(1, 4097, 600).tolist()
+    ids = [random.bytes(length * tokens.ID_BYTES) for length in lengths]
+    table = pa.table({"doc_id": range(600), "start": [0] * 600, "length": lengths, "ids": ids})
+    pieces = spark.createDataFrame(table).repartition(6).selectExpr("*", "spark_partition_id() AS home", "0 AS line")
+    before = stored_bytes()
+    packed = packing.pack(pieces).selectExpr("*", "spark_partition_id() AS partition").collect()
+
+    assert stored_bytes() - before < 1.5 * sum(map(len, ids))
+    assert len({(piece.home, piece.partition) for piece in packed}) == 6
+    assert sorted((piece.doc_id, piece.ids, piece.line) for piece in packed) == [(*own, 0) for own in enumerate(ids)]
+    filled = defaultdict(int)
+    for piece in sorted(packed, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] <= 4096 - piece.length
+        filled[piece.sequence_id] += piece.length
+
+
+def test_places_are_the_same_however_the_stored_pieces_are_split(spark, configure):
+    pieces = spark.range(3000, numPartitions=2).selectExpr("id AS doc_id", "0L AS start", "1 + id * 7 % 64 AS length")
+    expected = sorted(packing.pack(pieces.coalesce(1), 64).collect())
+    # Splits are smaller than row groups, so a file has several partitions and some of them are empty.
+    configure({"parquet.block.size": "8192", "spark.sql.files.maxPartitionBytes": "4k"})
+    packed = packing.pack(pieces, 64)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert sorted(packed.collect()) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert queries.packing_manifest(corpus.docs(spark, [])).collect() == []
